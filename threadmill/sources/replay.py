@@ -1,0 +1,60 @@
+"""Stored tables as streams, to run the live jobs over history."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadmill.session import stream_partitions
+from threadmill.sources.filesystem import Location
+from threadmill.sources.stored import Batches
+
+MICRO_BATCHES = 3
+END_OF_INPUT = "TIMESTAMP '9999-01-01T00:00:00Z'"
+
+
+def _data_files(folder: Location) -> list[Location]:
+    return [folder / name for name in folder.names("part-")]
+
+
+def replay(
+    rows: DataFrame, folder: Location, order: Sequence[str], micro_batches: int = MICRO_BATCHES
+) -> DataFrame:
+    """Stream ``rows`` in ``order``, in about so many micro-batches.
+
+    The rows are sorted into files below ``folder`` once; a restarted job finds them there and goes
+    on. Spark takes files by modification time, so those times are set to follow the sort order.
+    Where the storage does not keep them, everything comes in one micro-batch.
+    """
+    if micro_batches < 1:
+        raise ValueError(f"micro_batches must be at least 1, got {micro_batches}")
+    spark = rows.sparkSession
+
+    def sort_into(path: str) -> None:
+        parts = micro_batches * stream_partitions(spark)
+        rows.repartitionByRange(parts, *order).write.mode("overwrite").parquet(path)
+        written = Location(spark, path)
+        now = written.modified()
+        for position, file in enumerate(_data_files(written)):
+            file.set_modified(now + position)
+
+    staged = Batches(folder)
+    staged.commit(0, sort_into)
+    times = [file.modified() for file in _data_files(staged.location(0))]
+    reader = spark.readStream.schema(rows.schema)
+    if all(earlier < later for earlier, later in pairwise(times)):
+        reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(len(times) / micro_batches)))
+    return reader.parquet(staged.location(0).path)
+
+
+def replay_arrivals(
+    deliveries: DataFrame, folder: Location, id_column: str, micro_batches: int = MICRO_BATCHES
+) -> DataFrame:
+    """Stream deliveries in arrival order, followed by the heartbeat that says the input is over."""
+    end = deliveries.sparkSession.range(1).select(F.expr(END_OF_INPUT).alias("arrival_ts"))
+    closed = deliveries.unionByName(end, allowMissingColumns=True)
+    return replay(closed, folder, ["arrival_ts", id_column], micro_batches)
