@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -32,7 +33,8 @@ def sample_dir(scale: str) -> str:
 
 def sql_for(name: str) -> str | None:
     """The DuckDB statement that says what a job returns, if there is one."""
-    return getattr(import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
 def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:

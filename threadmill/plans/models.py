@@ -1 +1,112 @@
-"""Jobs that learn from history."""
+"""Jobs that learn from history.
+
+Each supervised job trains on what happened before ``cut``, stores its model, scores with the model
+as read back from storage, and reports its quality on what happened afterwards in ``quality.json``.
+"""
+
+from __future__ import annotations
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadmill.learning import author_tastes, comment_risk, follow_ranking, post_engagement, segments
+from threadmill.learning.training import ranking_quality
+from threadmill.operators.interactions import directed_counts
+from threadmill.operators.recommend import LIST_LENGTH
+from threadmill.plans.interactions import parent_interactions
+from threadmill.plans.steps import read_export, read_target_audience
+from threadmill.sources.output import Output
+from threadmill.sources.scratch import materialize
+from threadmill.sources.tables import read_table
+
+FEED_CUT = datetime(2024, 4, 11, tzinfo=UTC)
+EXPORT_CUT = datetime(2024, 3, 18, tzinfo=UTC)
+
+
+def _stored(model: Model, output: Output) -> Model:
+    path = (output.folder / "model").path
+    model.write().overwrite().save(path)
+    return type(model).load(path)
+
+
+def learned_follow_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cut: datetime = FEED_CUT,
+    period: timedelta = timedelta(days=4),
+) -> DataFrame:
+    """Learn how to weigh the recommender's features, and estimate who will interact next."""
+    output, audience = Output(spark, output_dir), read_target_audience(spark, data_dir)
+    history = materialize(parent_interactions(spark, data_dir).drop("delivery_id", "kind"))
+    past = follow_ranking.examples(history, audience, cut - period, period)
+    model = _stored(follow_ranking.train(past), output)
+    current = follow_ranking.examples(history, audience, cut, period)
+    estimates = output.table("follow_probabilities", follow_ranking.score(model, current))
+    output.report("weights", follow_ranking.weights(model))
+    output.report("quality", ranking_quality(estimates, "interacted", "probability"))
+    return estimates
+
+
+def learned_author_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cut: datetime = FEED_CUT,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Learn tastes from who answered whom, and suggest five new authors to every active person."""
+    output, history = Output(spark, output_dir), parent_interactions(spark, data_dir)
+    names = {"actor_id": "person_id", "owner_id": "candidate_id"}
+    is_earlier = F.col("event_ts") < cut
+    answered = materialize(directed_counts(history.where(is_earlier)).withColumnsRenamed(names))
+    later = directed_counts(history.where(~is_earlier)).withColumnsRenamed(names)
+
+    author_tastes.train(answered).save(output)
+    model = author_tastes.TasteModel.load(output)
+    suggestions = output.table("author_suggestions", author_tastes.suggest(model, answered, k))
+    output.report("quality", author_tastes.quality(suggestions, model, answered, later, k))
+    return suggestions
+
+
+def predict_post_engagement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cut: datetime = FEED_CUT
+) -> DataFrame:
+    """Predict from a post's first hour how much more activity its first 12 hours will bring."""
+    output, feed = Output(spark, output_dir), read_table(spark, data_dir, "feed")
+    past = post_engagement.examples(feed.where(F.col("event_ts") < cut))
+    finished = past.where(F.col("posted_ts") <= cut - post_engagement.LIFETIME)
+    model = _stored(post_engagement.train(finished), output)
+    new_posts = post_engagement.examples(feed).where(F.col("posted_ts") >= cut)
+    predictions = output.table("predictions", post_engagement.predict(model, new_posts))
+    output.report("quality", post_engagement.quality(predictions))
+    return predictions
+
+
+def predict_blacklisted_comments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cut: datetime = EXPORT_CUT
+) -> DataFrame:
+    """Learn from past bans which new comments moderators should look at first."""
+    output, export = Output(spark, output_dir), read_export(spark, data_dir)
+    is_earlier = F.col("created_ts") < cut
+    past = comment_risk.labelled_comments(export.comments.where(is_earlier), export.blacklist)
+    new = comment_risk.labelled_comments(export.comments.where(~is_earlier), export.blacklist)
+    model = _stored(comment_risk.train(past), output)
+    risks = output.table("comment_risks", comment_risk.score(model, new))
+    output.report("quality", ranking_quality(risks, "listed", "risk"))
+    return risks
+
+
+def person_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5
+) -> DataFrame:
+    """Group people into five kinds of user, and store the mean of each kind."""
+    people = materialize(segments.habits(read_table(spark, data_dir, "feed")))
+    points = segments.cluster_habits(people, k)
+    means = Output(spark, output_dir).table("segment_means", segments.segment_means(points))
+    return segments.assign(people, points, means)
