@@ -100,11 +100,11 @@ class TraitIndex:
         pairs = salted_join(pairs, own, ["person_id"], "left", costly=True)
         pairs = salted_join(pairs, other, ["candidate_id"], "left", costly=True)
         totals = [
-            f"{name} + size(filter(shared, trait -> startswith(trait, '{prefix}'))) AS {name}"
+            f"{name} + size(filter(_shared, trait -> startswith(trait, '{prefix}'))) AS {name}"
             for name, prefix in counts.items()
         ]
         shared = F.expr("coalesce(array_intersect(own, other), array())")
-        return pairs.withColumn("shared", shared).selectExpr(*PAIR, *totals, *flags)
+        return pairs.withColumn("_shared", shared).selectExpr(*PAIR, *totals, *flags)
 
     def _crowded_traits(self) -> DataFrame | None:
         """Per side and person, the sorted array of ``traits`` that are matched by combination."""

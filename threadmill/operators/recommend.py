@@ -103,7 +103,8 @@ class Audience:
     def __init__(self, seekers: DataFrame, candidates: DataFrame, profiles: Profiles):
         self.seekers, self.candidates = sized(seekers), sized(candidates)
         listed = profiles.knows.selectExpr("person_id", "friend_id AS candidate_id")
-        self.friends = sized(keep_listed(listed, self.seekers).distinct())
+        listed = sized(keep_listed(listed, self.seekers).distinct())
+        self.friends = sized(keep_listed(listed, self.candidates))
         traits = sized(profiles.traits())
         self.seeker_traits = sized(keep_listed(traits, self.seekers))
         offered = traits.withColumnRenamed("person_id", "candidate_id")
@@ -132,7 +133,7 @@ class Audience:
             [
                 repeat_for_each(candidates, self.seekers),
                 shared.selectExpr(*PAIR, *features),
-                keep_listed(self.friends, self.candidates).withColumn("is_friend", F.lit(1)),
+                self.friends.withColumn("is_friend", F.lit(1)),
                 *pair_facts,
             ]
         )

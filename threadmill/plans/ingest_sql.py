@@ -142,11 +142,13 @@ PUBLISH_EVENTS = statement(
 
 TOPIC_HEALTH = statement(
     DECODED,
-    f"""SELECT topic, date_trunc('hour', {utc("m.arrival_ts")}) AS window_start,
-               count(*) AS messages, count(*) FILTER (event_ts IS NULL) AS rejected,
-               count(*) FILTER (epoch_ms(m.arrival_ts) - epoch_ms(event_ts) > 60000) AS delayed,
-               max(epoch_ms(m.arrival_ts) - epoch_ms(event_ts)) AS max_delay_ms
-        FROM topic_messages m LEFT JOIN decoded USING (message_id) GROUP BY 1, 2""",
+    f"""delays AS (
+        SELECT topic, date_trunc('hour', {utc("m.arrival_ts")}) AS window_start,
+               epoch_us(m.arrival_ts) // 1000 - epoch_ms(event_ts) AS delay
+        FROM topic_messages m LEFT JOIN decoded USING (message_id))""",
+    """SELECT topic, window_start, count(*) AS messages, count(*) - count(delay) AS rejected,
+              count(*) FILTER (delay > 60000) AS delayed, max(delay) AS max_delay_ms
+       FROM delays GROUP BY 1, 2""",
 )
 
 MERGE_MESSAGES_INTO_FEED = statement(

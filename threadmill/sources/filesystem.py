@@ -22,6 +22,10 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def is_local(self) -> bool:
+        """Whether this lies on a mounted disk rather than on HDFS or in an object store."""
+        return self.hadoop()[0].getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         storage, path = self.hadoop()

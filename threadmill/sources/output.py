@@ -20,6 +20,8 @@ PIPE_SEPARATED = {
     "sep": "|",
     "header": "true",
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then be lost from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

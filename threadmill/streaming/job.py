@@ -25,6 +25,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
+# On a local disk, Hadoop keeps checksums already and the default manager forks for every rename.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -108,8 +116,9 @@ class LiveJob:
         else:
             writer = writer.trigger(processingTime=f"{self._interval.total_seconds()} seconds")
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoints" / name).path)
-        partitions = {"spark.sql.shuffle.partitions": str(stream_partitions(self.spark))}
-        with overridden(self.spark, STATE_SETTINGS | partitions):
+        settings = {**STATE_SETTINGS, **(LOCAL_DISK_SETTINGS if self.folder.is_local() else {})}
+        settings["spark.sql.shuffle.partitions"] = str(stream_partitions(self.spark))
+        with overridden(self.spark, settings):
             self._queries.append(writer.start())
 
     def _wait(self) -> None:
