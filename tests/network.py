@@ -153,7 +153,7 @@ def _messages(rng: random.Random, feed: list[tuple]) -> list[tuple]:
 
 
 def _profiles(rng: random.Random) -> dict[str, list[tuple]]:
-    """Most people share a place and a few tags. Two know nearly everyone, and two hold many tags."""
+    """Most people share a place and some tags. Two know nearly everyone; two hold many tags."""
     knows = [(person, rng.randrange(20)) for person in PEOPLE for _ in range(rng.randrange(5))]
     knows += [(hub, other) for hub in (1, 30) for other in PEOPLE[:-3]] + [(900, 1), (2, 900)]
     interests = [(person, tag) for person in PEOPLE for tag in range(3) if rng.random() < 0.7]

@@ -75,7 +75,8 @@ def test_sketches_hold_their_bounds_once_they_overflow(spark):
     [(_, heavy, estimate, _)] = rows_of(sketches.heavy_posts(activity, share=0.002))
     assert heavy == -1 and abs(estimate - events / 500) <= events / 1000
 
-    daily = sketches.daily_audience_sketches(activity.selectExpr("0 AS post_id", "* EXCEPT (post_id)"))
+    one_post = activity.selectExpr("0 AS post_id", "person_id", "event_ts")
+    daily = sketches.daily_audience_sketches(one_post)
     assert rows_of(daily.selectExpr("length(sketch) < 20000")) == [(True,)]
     [(people,)] = rows_of(sketches.lifetime_audience(daily), "approx_users")
     assert people == pytest.approx(events, rel=0.03)

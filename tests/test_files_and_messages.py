@@ -18,6 +18,7 @@ from threadmill.sources.output import Output
 from threadmill.sources.tables import SCHEMAS
 from threadmill.sources.topics import FolderTopics, from_kafka_records, write_reports
 
+TRICKY_CHARACTERS = '|"\\\r\n\t\0 #a,\ufeff'
 VALID = '"personId":1,"postId":2,"timestamp":3'
 
 
@@ -67,9 +68,9 @@ def test_rejected_lines_are_quarantined_with_file_and_reason(spark, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text('|"\\\r\n\t\0 #a,\ufeff') | st.text(), min_size=40, max_size=40))
+@given(st.lists(st.none() | st.text(TRICKY_CHARACTERS) | st.text(), min_size=40, max_size=40))
 @example(TEXTS)
-@example(["".join(chars) for chars in product('|"\\\r\n\0 a', repeat=3)])
+@example(["".join(chars) for chars in product(TRICKY_CHARACTERS, repeat=3)])
 def test_pipe_separated_files_keep_any_text(spark, texts):
     rows = frame(spark, "n long, a string, b string", [(n, t, t) for n, t in enumerate(texts)])
     assert rows_of(Output(spark).files("texts", rows.coalesce(2))) == rows_of(rows)
@@ -116,9 +117,8 @@ def test_messages_are_judged_strictly(spark):
         "": "not one JSON object",
         None: "no payload",
     }
-    sent = frame(
-        spark, SCHEMAS["topic_messages"], [(n, "likeStream", at(), p) for n, p in enumerate(expected)]
-    )
+    rows = [(n, "likeStream", at(), payload) for n, payload in enumerate(expected)]
+    sent = frame(spark, SCHEMAS["topic_messages"], rows)
     verdicts = rows_of(messages.decode(sent), "message_id", "reason")
     assert verdicts == list(enumerate(expected.values()))
 

@@ -37,7 +37,8 @@ def test_repair_makes_the_stored_table_true_and_is_then_done(spark, awkward_dir,
 
 
 def test_a_late_row_that_opens_a_window_brings_the_other_active_posts_into_it(spark, tmp_path):
-    feed = [(1, "l", 9, 1, None, None, at(0), at(0)), (2, "l", 9, 2, None, None, at(11, 45), at(20))]
+    likes = [(1, at(0), at(0)), (2, at(11, 45), at(20))]
+    feed = [(post, "l", 9, post, None, None, *times) for post, *times in likes]
     fixes = post_stats.repair_late_windows(spark, write_tables(tmp_path, feed=feed))
     assert rows_of(fixes, "window_end", "post_id", "action") == [
         (at(12), 1, "insert"),

@@ -19,7 +19,7 @@ from threadmill.plans.steps import read_profiles
 from threadmill.sources.tables import read_table
 
 
-def test_every_hour_for_everyone_when_nearly_all_traits_are_crowded(spark, awkward_dir, monkeypatch):
+def test_every_hour_for_everyone_when_most_traits_are_crowded(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(overlap, "MAX_COMBINED_TRAITS", 4)
     persons = read_table(spark, awkward_dir, "persons")
     audience = Audience.among_everyone(persons, persons, read_profiles(spark, awkward_dir))

@@ -29,7 +29,8 @@ def test_salted_join_equals_a_plain_join(large, how):
 def test_only_hot_keys_are_spread_and_replicated(large):
     rows = _skewed(large)
     salt = joins.Salt.sampled_from(rows, ["key"])
-    for salted in (salt.spread(rows, "lane"), salt.replicate(rows.select("key").distinct(), "lane")):
+    table = rows.select("key").distinct()
+    for salted in (salt.spread(rows, "lane"), salt.replicate(table, "lane")):
         lanes = salted.groupBy("key").agg(F.count_distinct("lane").alias("lanes"))
         assert rows_of(lanes.where("lanes > 1")) == [(7, salt.lanes), (None, salt.lanes)]
 

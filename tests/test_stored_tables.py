@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import JOBS, assert_matches_sql, frame, report, rows_of, sql_for
+from threadmill.session import concurrently
 from threadmill.sources import scratch, stored
 from threadmill.sources.filesystem import Location
-from threadmill.sources.stored import BatchTable, CarriedRows, KeyedTable
+from threadmill.sources.stored import BatchTable, CarriedRows, KeyedTable, ParkedRows
 
 ENTRY = "key long, value string"
 
@@ -54,11 +55,22 @@ def test_carried_rows_free_only_what_the_same_run_wrote(spark, folder):
     assert BatchTable(folder, "id long").ids() == [0, 3, 4]
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
-    table = scratch.ScratchTable(spark.range(3).coalesce(1))
-    file = Path(table.rows.inputFiles()[0].removeprefix("file://"))
-    assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    table.discard()
+def test_released_rows_are_swept_out_when_the_log_is_folded(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "CHANGES_PER_SNAPSHOT", 2)
+    rows = frame(spark, ENTRY, [(key, value) for key in (1, 2, 3, 4) for value in "ab"])
+    parked = ParkedRows(folder, rows.schema, ["key"])
+    parked.record(rows.where("key <= 2"), rows.limit(0), 0)
+    parked.record(rows.where("key = 3"), rows.where("key = 1"), 1)
+    parked.record(rows.where("key = 4"), rows.limit(0), 2)
+    assert rows_of(parked.before(1)) == rows_of(rows.where("key <= 2"))
+    assert rows_of(parked.before(3)) == rows_of(rows.where("key >= 2"))
+
+
+def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
+    with scratch.scratch_scope():
+        [rows] = concurrently(spark, lambda: scratch.materialize(spark.range(3)))
+        file = Path(rows.inputFiles()[0].removeprefix("file://"))
+        assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
 
 

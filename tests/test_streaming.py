@@ -64,7 +64,8 @@ class CrashingJob(LiveJob):
             handle(batch, batch_id)
             raise ConnectionError("crashed on purpose")
 
-        super().for_each_batch(name, stream, handle_and_crash if name == self.victim else handle, mode)
+        chosen = handle_and_crash if name == self.victim else handle
+        super().for_each_batch(name, stream, chosen, mode)
 
 
 def _run_in_pieces(spark, folder, start, victim, **pieces):
@@ -87,7 +88,7 @@ def _run_in_pieces(spark, folder, start, victim, **pieces):
 
 
 def _count(awkward_dir, sql, condition="true"):
-    return duck(awkward_dir).execute(f"SELECT count(*) FROM ({sql}) WHERE {condition}").fetchall()[0][0]
+    return len(duck(awkward_dir).execute(f"FROM ({sql}) WHERE {condition}").fetchall())
 
 
 def test_active_posts(spark, awkward_dir, tmp_path):
@@ -123,7 +124,8 @@ def test_interactions_within_a_retention(large, awkward_dir, tmp_path):
 
     result = _run_in_pieces(large, tmp_path, start, "interactions", feed=_feed_pieces(4))
     assert_matches_sql(result, replays_sql.STREAM_INTERACTIONS_RETAINED, awkward_dir)
-    remembered = rows_of(large.read.parquet(str(max(tmp_path.glob("in_reach/batch-*")))), "arrival_ts")
+    newest = max(tmp_path.glob("in_reach/batch-*"))
+    remembered = rows_of(large.read.parquet(str(newest)), "arrival_ts")
     assert remembered[-1][0] - remembered[0][0] <= timedelta(hours=12)
 
 
@@ -135,8 +137,8 @@ def test_likes_that_come_before_their_posts(spark, awkward_dir, tmp_path):
 
 def test_replies_that_come_before_their_ancestors(spark, awkward_dir, tmp_path):
     comments = random.Random(0).sample(NETWORK["post_comments"], len(NETWORK["post_comments"]))
-    pieces = _pieces(comments, 3)
-    result = _run_in_pieces(spark, tmp_path, cleaning.resolve_roots, "comments", post_comments=pieces)
+    pieces = {"post_comments": _pieces(comments, 3)}
+    result = _run_in_pieces(spark, tmp_path, cleaning.resolve_roots, "comments", **pieces)
     resolved = assert_matches_sql(result, replays_sql.STREAM_RESOLVE_ROOTS, awkward_dir)
     assert report(tmp_path) == {"waiting": len(set(comments)) - resolved}
 
@@ -149,7 +151,8 @@ def test_recommendations_and_the_serving_table(spark, awkward_dir, tmp_path):
 
     result = _run_in_pieces(spark, tmp_path, start, "recommendations", feed=_feed_pieces(2))
     assert_matches_sql(result, replays_sql.STREAM_WHO_TO_FOLLOW, awkward_dir)
-    serving = KeyedTable(Location(spark, f"{tmp_path}/serving"), result.schema, ["person_id", "rank"])
+    folder = Location(spark, f"{tmp_path}/serving")
+    serving = KeyedTable(folder, result.schema, ["person_id", "rank"])
     rows = rows_of(result)
     assert rows_of(serving.read()) == [row for row in rows if row[0] == rows[-1][0]]
 

@@ -30,14 +30,18 @@ def _climb(parents, marks, node):
 def test_nearest_marks_on_any_parent_links(spark, parent_list, marked):
     parents = dict(enumerate(parent_list))
     marks = {node: 100 + node if node in marked else None for node in parents}
-    links = frame(spark, "node long, parent long, mark long", [(*l, marks[l[0]]) for l in parents.items()])
+    rows = [(node, parent, marks[node]) for node, parent in parents.items()]
+    links = frame(spark, "node long, parent long, mark long", rows)
     found = forest.nearest_marks(links, ["mark"])
     assert rows_of(found) == [(node, *_climb(parents, marks, node)) for node in parents]
 
 
 def test_a_chain_over_a_thousand_deep_with_two_kinds_of_mark(either_size):
     links = either_size.range(1100).selectExpr(
-        "id AS node", "id - 1 AS parent", "if(id = 0, 5, NULL) AS top", "if(id = 64, 6, NULL) AS ban"
+        "id AS node",
+        "id - 1 AS parent",
+        "if(id = 0, 5, NULL) AS top",
+        "if(id = 64, 6, NULL) AS ban",
     )
     assert rows_of(forest.nearest_marks(links, ["top", "ban"])) == [
         (node, 5, node, *((6, node - 64) if node >= 64 else (None, None))) for node in range(1100)
@@ -53,7 +57,7 @@ def test_cycle_minimum_ignores_smaller_ids_on_the_way_in(either_size):
 
 def test_subtree_sizes_of_a_deep_and_bushy_forest(either_size):
     rng = random.Random(0)
-    parents = {n: rng.choice([n - 1, n - 1, n - 1, max(n - 3, 0)]) if n % 90 else None for n in range(200)}
+    parents = {n: max(n - rng.choice([1, 1, 1, 3]), 0) if n % 90 else None for n in range(200)}
     children, descendants, height = (dict.fromkeys(parents, 0) for _ in range(3))
     for node, parent in reversed(parents.items()):
         if parent is not None:

@@ -26,6 +26,11 @@ def require_multiple(name: str, duration: timedelta, step: timedelta) -> None:
         raise ValueError(f"{name} must be a multiple of the window length {step}, got {duration}")
 
 
+def at_micros(epoch_micros: int | None) -> Column:
+    """A constant time from epoch microseconds, or null."""
+    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
+
+
 def shift(ts: Column | str, by: timedelta) -> Column:
     """``ts`` moved by an exact duration, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(by))

@@ -49,7 +49,7 @@ class TasteModel:
 
 
 def train(answered: DataFrame) -> TasteModel:
-    """Factorise stored rows of distinct ``person_id`` and ``candidate_id`` with ``interactions``."""
+    """Factorise a stored table of ``interactions`` per ``person_id`` and ``candidate_id``."""
     pairs = answered.count()
     if not pairs:
         none = answered.selectExpr("person_id", "array(0F)")
@@ -57,8 +57,9 @@ def train(answered: DataFrame) -> TasteModel:
     # MLlib wants 32-bit ids, so people are numbered.
     everyone = answered.select(F.explode(F.array(*PAIR)).alias("person_id")).distinct()
     index = materialize(numbered(everyone, [], ["person_id"], "id"))
-    ratings = salted_join(answered, index.toDF("person_id", "user"), ["person_id"])
-    ratings = salted_join(ratings, index.toDF("candidate_id", "item"), ["candidate_id"], costly=True)
+    users, items = index.toDF("person_id", "user"), index.toDF("candidate_id", "item")
+    ratings = salted_join(answered, users, ["person_id"])
+    ratings = salted_join(ratings, items, ["candidate_id"], costly=True)
     blocks = MIN_BLOCKS + pairs // PAIRS_PER_BLOCK
     model = ALS(
         rank=TASTES,
@@ -125,7 +126,9 @@ def quality(
     return (
         judged.withColumn("eligible", model.authors.count() - F.col("count"))
         .selectExpr(
-            "count(*) AS people", "avg(sign(hits)) AS hit_rate", f"avg(1 - {miss}) AS random_hit_rate"
+            "count(*) AS people",
+            "avg(sign(hits)) AS hit_rate",
+            f"avg(1 - {miss}) AS random_hit_rate",
         )
         .first()
         .asDict()

@@ -1,4 +1,4 @@
-"""How likely a target and a candidate are to interact soon, learned from the recommender's features.
+"""How likely a target and a candidate are to interact soon, given the recommender's features.
 
 The model is trained by stepping back one period: features from before that earlier moment explain
 the interactions since. It is then applied to the features of the present.
@@ -34,7 +34,7 @@ ITERATIONS = 30
 def examples(
     interactions: DataFrame, audience: Audience, moment: datetime, period: timedelta
 ) -> DataFrame:
-    """Per pair, ``features`` from before ``moment``, and whether it ``interacted`` in ``period``."""
+    """Per pair, ``features`` before ``moment`` and whether it ``interacted`` within ``period``."""
     is_earlier = F.col("event_ts") < moment
     known = both_ways(between_people(interactions.where(F.col("event_ts") < moment + period)))
     people = ScratchTable(known.where(is_earlier).groupBy("person_id").count(), mean=F.avg("count"))

@@ -46,7 +46,7 @@ def cluster_habits(people: DataFrame, k: int) -> DataFrame:
 
 def segment_means(points: DataFrame) -> DataFrame:
     """The size and the mean point of each segment."""
-    means = (f"sum(people * {value}) / sum(people) AS {name}" for name, value in COORDINATES.items())
+    means = (f"sum(people * {sql}) / sum(people) AS {name}" for name, sql in COORDINATES.items())
     return points.groupBy("segment").agg(F.sum("people").alias("size"), *map(F.expr, means))
 
 

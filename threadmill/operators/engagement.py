@@ -15,8 +15,8 @@ from threadmill.sources.scratch import sized
 
 def by_tag(posts: DataFrame, likes: DataFrame, interests: DataFrame) -> DataFrame:
     """Per tag: its posts, their valid likes and likers, and likes from people who follow it."""
-    tagged = posts.select("post_id", F.col("created_ts").alias("post_ts"), tag_ids("tags").alias("tags"))
-    tagged = sized(tagged.where("size(tags) > 0").distinct())
+    parsed = posts.withColumn("tags", tag_ids("tags")).where("size(tags) > 0")
+    tagged = sized(parsed.selectExpr("post_id", "created_ts AS post_ts", "tags").distinct())
     followed = interests.selectExpr("tag_id", "person_id", "true AS interested").distinct()
     likers = (
         salted_join(likes, tagged, ["post_id"])
@@ -26,7 +26,10 @@ def by_tag(posts: DataFrame, likes: DataFrame, interests: DataFrame) -> DataFram
         .agg(F.count("*").alias("like_count"))
         .join(followed, ["tag_id", "person_id"], "left")
         .selectExpr(
-            "tag_id", "like_count", "1 AS likers", "if(interested, like_count, 0) AS interested_likes"
+            "tag_id",
+            "like_count",
+            "1 AS likers",
+            "if(interested, like_count, 0) AS interested_likes",
         )
     )
     uses = tagged.selectExpr("explode(tags) AS tag_id", "1 AS post_count")
@@ -37,8 +40,9 @@ def by_tag(posts: DataFrame, likes: DataFrame, interests: DataFrame) -> DataFram
 def by_forum_and_place(posts: DataFrame, activity: DataFrame) -> DataFrame:
     """Posts, activity and exact unique users at each ``grain``: place, forum and all."""
     located = sized(posts.select("post_id", "forum_id", "place_id").distinct())
+    answers = activity.select("post_id", "person_id", "kind")
     visitors = (
-        salted_join(activity.select("post_id", "person_id", "kind"), located, ["post_id"], costly=True)
+        salted_join(answers, located, ["post_id"], costly=True)
         .groupBy("forum_id", "place_id", "person_id")
         .agg(*kind_counts())
     )

@@ -92,12 +92,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> Da
 def random_walks(
     edges: DataFrame, origins: DataFrame, iterations: int, damping: float = DAMPING
 ) -> DataFrame:
-    """For each ``origin``, the ``closeness`` of the nodes that a restarting walk from it reaches."""
+    """For each ``origin``, the ``closeness`` of the nodes that a restarting walk reaches."""
     restart = origins.selectExpr("origin", "origin AS node", f"{1 - damping!r}D AS closeness")
+    passed_on = F.col("closeness") * F.col("share") * damping
     with _along(_shares(materialize(edges))) as send:
 
         def step(values: DataFrame) -> DataFrame:
-            moved = send(values).selectExpr("origin", "neighbour", f"closeness * share * {damping}D")
+            moved = send(values).select("origin", "neighbour", passed_on)
             per_node = restart.union(moved).groupBy("origin", "node")
             return per_node.agg(F.sum("closeness").alias("closeness"))
 
@@ -122,7 +123,7 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a symmetric graph with its ``component``, the least node in it, and ``size``.
+    """Each ``node`` of a symmetric graph with its ``component``'s least node and ``size``.
 
     Every node hooks onto its least smaller neighbour, and the trees that form are contracted.
     The graph at least halves in two passes, however long its paths are.
@@ -133,7 +134,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hook = F.expr("min(if(neighbour < node, neighbour, NULL))").alias("parent")
         roots = _roots(graph.rows.groupBy("node").agg(hook))
         merges.append(roots.where("node <> component").selectExpr("node", "component AS parent"))
-        half = salted_join(graph.rows, roots, ["node"]).selectExpr("neighbour AS node", "component AS far")
+        half = salted_join(graph.rows, roots, ["node"])
+        half = half.selectExpr("neighbour AS node", "component AS far")
         contracted = salted_join(half, roots, ["node"], costly=True).where("component <> far")
         contracted = contracted.selectExpr("component AS node", "far AS neighbour").distinct()
         graph = ScratchTable(contracted, edges=F.count("*"))
@@ -147,9 +149,10 @@ def _roots(links: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """For each ``origin`` and other reachable ``node``, the fewest ``hops`` and least first hop ``via``.
+    """For each ``origin`` and each other ``node`` that it reaches, the fewest ``hops``.
 
-    The search is breadth-first: only the newest layer is joined to the edges.
+    ``via`` is the least first hop of such a path. The search is breadth-first: only the newest
+    layer is joined to the edges.
     """
     edges = materialize(edges.where("node <> neighbour").distinct())
     first = keep_listed(edges, sized(origins.selectExpr("origin AS node"))).selectExpr(

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.time import HOUR, window_end
+from threadmill.operators.joins import keep_listed, null_safe_key
+from threadmill.operators.windows import occupied_windows
+
 # Deliveries that agree in these columns, with nulls equal, are copies of one event.
 EVENT_IDENTITY = (
     "event_type",
@@ -24,11 +28,17 @@ def distinct_events(deliveries: DataFrame) -> DataFrame:
 
 
 def merged_events(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The history rows that further ``deliveries`` add or change; ``is_new`` tells which."""
-    identity = F.struct(*EVENT_IDENTITY).alias("identity")
-    known = stored.select(identity, F.struct("first_arrival_ts", "deliveries").alias("old"))
-    arrived = distinct_events(deliveries).select("*", identity)
-    return arrived.join(known, "identity", "left").selectExpr(
+    """The history rows that further ``deliveries`` add or change; ``is_new`` tells which.
+
+    Only the stored events of the hours that the deliveries touch are shuffled.
+    """
+    hours = occupied_windows(deliveries, HOUR)
+    nearby = keep_listed(stored.withColumn("window_end", window_end("event_ts", HOUR)), hours)
+    identity = null_safe_key(EVENT_IDENTITY)
+    old = F.struct("first_arrival_ts", "deliveries").alias("old")
+    known = nearby.withColumns(identity).select(*identity, old)
+    arrived = distinct_events(deliveries).withColumns(identity)
+    return arrived.join(known, list(identity), "left").selectExpr(
         *EVENT_IDENTITY,
         "least(first_arrival_ts, old.first_arrival_ts) AS first_arrival_ts",
         "deliveries + coalesce(old.deliveries, 0) AS deliveries",

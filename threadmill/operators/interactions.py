@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.time import HOUR, utc_date, window_end
 from threadmill.operators.activity import COUNTS, activity, kind_counts, sums
-from threadmill.operators.joins import salted_join
+from threadmill.operators.history import EVENT_IDENTITY
+from threadmill.operators.joins import salted_join, union_all
 from threadmill.operators.ranking import top_k
 from threadmill.operators.windows import sliding_distinct
 
@@ -205,21 +206,22 @@ def author_scorecards(interactions: DataFrame) -> DataFrame:
 
 def integrity_counts(feed: DataFrame) -> DataFrame:
     """Per day and event type: deliveries, repeats, orphans, impossible times and wrong roots."""
-    identity = ["person_id", "post_id", "comment_id", "reply_to_comment_id", "event_ts"]
-    distinct = feed.where(_IS_EVENT).groupBy("event_type", *identity)
-    events = with_parent_key(distinct.agg(F.count("*").alias("copies")))
-    parents = _least_parents(feed, *ARRIVAL_ORDER, "post_id", "event_ts")
+    events = feed.where(_IS_EVENT)
+    day = [utc_date("event_ts").alias("event_date"), "event_type"]
+    volumes = (
+        events.groupBy(*EVENT_IDENTITY)
+        .agg(F.count("*").alias("deliveries"))
+        .select(*day, "deliveries", (F.col("deliveries") - 1).alias("repeats"))
+    )
     faults = {
-        "no_parent": "event_type <> 'p' AND parent IS NULL",
+        "no_parent": "parent IS NULL",
         "not_later": "event_ts <= parent.event_ts",
         "wrong_root": "post_id <> parent.post_id",
     }
-    return (
-        salted_join(events, parents, PARENT_KEY, "left", costly=True)
-        .groupBy(utc_date("event_ts").alias("event_date"), "event_type")
-        .agg(
-            F.sum("copies").alias("deliveries"),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-            *(F.expr(f"sum(if({test}, copies, 0)) AS {name}") for name, test in faults.items()),
-        )
+    answers = children(events, "event_type", "post_id").drop("kind", "actor_id")
+    parents = _least_parents(events, *ARRIVAL_ORDER, "post_id", "event_ts")
+    findings = salted_join(answers, parents, PARENT_KEY, "left").select(
+        *day, *(F.expr(f"int({test}) AS {name}") for name, test in faults.items())
     )
+    per_day = union_all([volumes, findings]).groupBy("event_date", "event_type")
+    return per_day.agg(*sums("deliveries", "repeats", *faults))

@@ -30,6 +30,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def null_safe_key(columns: Sequence[str]) -> dict[str, Column]:
+    """Columns to join on so that nulls in ``columns`` are equal. The hash keeps sorting cheap."""
+    return {"_key_hash": F.xxhash64(*columns), "_key": F.struct(*columns)}
+
+
 @dataclass(frozen=True)
 class Salt:
     """The hot keys of a table, by hash, and the lanes that their rows are spread over."""

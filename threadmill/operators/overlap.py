@@ -30,6 +30,8 @@ CROWD = 64
 # Only so many of a person's most crowded traits are combined. The others are joined directly.
 MAX_COMBINED_TRAITS = 12
 
+_SIDES = {"person_id": "seeks", "candidate_id": "NOT seeks"}
+
 
 def seeker_depths(seekers: DataFrame, passed_over: DataFrame, k: int) -> ScratchTable:
     """Each seeker's ``depth``, given one row in ``passed_over`` per candidate that it avoids."""
@@ -95,16 +97,21 @@ class TraitIndex:
         )
         if not self.has_crowds:
             return pairs
-        own = self._combined.where("seeks").selectExpr("id AS person_id", "traits AS own")
-        other = self._combined.where("NOT seeks").selectExpr("id AS candidate_id", "traits AS other")
-        pairs = salted_join(pairs, own, ["person_id"], "left", costly=True)
-        pairs = salted_join(pairs, other, ["candidate_id"], "left", costly=True)
+        for person, side in _SIDES.items():
+            held = self._combined.where(side).selectExpr(
+                f"id AS {person}",
+                *(
+                    f"filter(traits, trait -> startswith(trait, '{prefix}')) AS {name}_of_{person}"
+                    for name, prefix in counts.items()
+                ),
+            )
+            pairs = salted_join(pairs, held, [person], "left", costly=True)
         totals = [
-            f"{name} + size(filter(_shared, trait -> startswith(trait, '{prefix}'))) AS {name}"
-            for name, prefix in counts.items()
+            f"{n} + coalesce(array_size(array_intersect({n}_of_person_id, {n}_of_candidate_id)), 0)"
+            f" AS {n}"
+            for n in counts
         ]
-        shared = F.expr("coalesce(array_intersect(own, other), array())")
-        return pairs.withColumn("_shared", shared).selectExpr(*PAIR, *totals, *flags)
+        return pairs.selectExpr(*PAIR, *totals, *flags)
 
     def _crowded_traits(self) -> DataFrame | None:
         """Per side and person, the sorted array of ``traits`` that are matched by combination."""
@@ -166,8 +173,10 @@ class TraitIndex:
     def _group_pairs(self, pools: DataFrame | None) -> DataFrame:
         """Each seeker with the leaders of its crowded groups and the members of its small ones."""
         groups = self._groups()
-        seekers = groups.where("seeks").selectExpr("id AS person_id", "combination", "crowded")
-        members = groups.where("NOT seeks").selectExpr("id AS candidate_id", "combination", "crowded")
+        seekers, members = (
+            groups.where(side).selectExpr(f"id AS {person}", "combination", "crowded")
+            for person, side in _SIDES.items()
+        )
         few = many_to_many_join(
             seekers.where("NOT crowded").drop("crowded"),
             members.where("NOT crowded").drop("crowded"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.time import (
     HALF_HOUR,
     HOUR,
+    at_micros,
     require_multiple,
     shift,
     window_bounds,
@@ -203,7 +204,7 @@ def current_board(
 ) -> DataFrame:
     """The posts that are active at the end of the newest window, with author and totals."""
     newest = F.unix_micros(window_end(F.max("event_ts"), cadence.every))
-    as_of = F.timestamp_micros(F.lit(activity.select(newest).first()[0]).cast("long"))
+    as_of = at_micros(activity.select(newest).first()[0])
     recent = activity.where(F.col("event_ts") >= shift(as_of, -cadence.expiry))
     active = sized(recent.select("post_id").distinct())
     history = keep_listed(activity.select("post_id", "person_id", "kind", "event_ts"), active)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.time import millis_between, shift, window_end
-from threadmill.operators.joins import keep_listed, salted_join
+from threadmill.operators.joins import salted_join
 from threadmill.operators.ranking import running_sums, top_k
 from threadmill.operators.windows import occupied_windows, sliding_distinct
 from threadmill.sources.scratch import materialize, sized
@@ -16,8 +16,9 @@ from threadmill.sources.scratch import materialize, sized
 
 def trending(activity: DataFrame, horizon: timedelta, every: timedelta, k: int) -> DataFrame:
     """Per window with activity, the ``k`` posts that drew most people within ``horizon``."""
-    stamped = activity.withColumns({"window_end": window_end("event_ts", every), "events": F.lit(1)})
-    recent = sliding_distinct(stamped, ["post_id"], ["person_id"], horizon, every)
+    stamped = activity.withColumn("window_end", window_end("event_ts", every))
+    sightings = stamped.withColumn("events", F.lit(1))
+    recent = sliding_distinct(sightings, ["post_id"], ["person_id"], horizon, every)
     best = top_k(recent, ["window_end"], [F.desc("members"), F.desc("events"), "post_id"], k)
     return best.join(occupied_windows(activity, every), "window_end", "left_semi").selectExpr(
         "window_end", "rank", "post_id", "members AS recent_users", "events AS recent_events"

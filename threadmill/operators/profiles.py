@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.joins import keep_listed, salted_join, union_all
-from threadmill.sources.scratch import ScratchTable, materialize, sized
+from threadmill.sources.scratch import ScratchTable, materialize
 
 # A person has any number of values in the first two relations and one in each of the others.
 KNOWS, INTERESTS, PLACES, STUDIES = RELATIONS = ("knows", "interests", "places", "studies")
@@ -64,7 +64,8 @@ def with_slot(facts: DataFrame) -> DataFrame:
 
 def current_facts(statements: DataFrame, order: Column) -> DataFrame:
     """Keep every distinct friend and tag, and the last place and organisation unless it is null."""
-    last = with_slot(statements).groupBy(*FACT_KEY).agg(F.max_by("value_id", order).alias("value_id"))
+    slots = with_slot(statements).groupBy(*FACT_KEY)
+    last = slots.agg(F.max_by("value_id", order).alias("value_id"))
     return last.where("value_id IS NOT NULL").drop("slot")
 
 
@@ -187,6 +188,4 @@ def compare_profiles(pairs: DataFrame, profiles: Profiles) -> DataFrame:
         "shares_tag": shares_tag,
         "is_friend": F.col("is_friend"),
     }
-    return both.select(
-        *pairs.columns, *(F.coalesce(flag, F.lit(False)).alias(name) for name, flag in flags.items())
-    )
+    return both.withColumns(flags).select(*pairs.columns, *flags).fillna(False, list(flags))

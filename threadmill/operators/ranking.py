@@ -80,6 +80,8 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
         raise ValueError(f"k must be at least 1, got {k}")
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return numbered(rows, keys, order).where(F.col("rank") <= k)
+    if not keys:
+        rows = rows.orderBy(*order).limit(k)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.scoring import Weights
-from threadmill.functions.time import HOUR, micros, shift, window_bounds, window_end
+from threadmill.functions.time import HOUR, at_micros, micros, shift, window_bounds, window_end
 from threadmill.operators.activity import is_activity
 from threadmill.operators.interactions import (
     between_people,
@@ -28,6 +27,7 @@ from threadmill.operators.overlap import CROWD, PAIR, TraitIndex, seeker_depths
 from threadmill.operators.profiles import TRAIT_FEATURES, Profiles, non_targets, targets
 from threadmill.operators.ranking import take_leading, top_k
 from threadmill.operators.windows import slide
+from threadmill.session import concurrently
 from threadmill.sources.scratch import ScratchTable, materialize, sized
 
 HORIZON = timedelta(hours=4)
@@ -68,33 +68,34 @@ class Recent:
         """
         newest = F.unix_micros(window_end(F.max("event_ts"), every))
         since = (feed.where(is_activity()).select(newest).first()[0] or 0) - 2 * micros(horizon)
-        for answers in (feed.where(F.col("event_ts") >= F.timestamp_micros(F.lit(since))), feed):
+        for answers in (feed.where(F.col("event_ts") >= at_micros(since)), feed):
             counts = windowed_counts(feed_interactions(feed, answers), every)
             stored = ScratchTable(counts, last=F.unix_micros(F.max("window_end")))
             last = stored.metrics["last"]
             if last is not None and last - micros(horizon) >= since:
                 break
-        end = F.timestamp_micros(F.lit(last).cast("long"))
+        # With one window to report on, the steps within its horizon need not be told apart.
+        end = at_micros(last)
         counts = stored.rows.where(F.col("window_end") > shift(end, -horizon))
-        windows = counts.where(F.col("window_end") == end).select("window_end").distinct()
-        return cls(counts, sized(windows), horizon, every)
+        counts = counts.withColumn("window_end", end)
+        return cls(counts, counts.select("window_end").limit(1), every, every)
 
-    def online(self, candidates: DataFrame) -> DataFrame:
-        """Per window, the candidates at either end of a recent interaction."""
+    def present(self, candidates: DataFrame) -> DataFrame:
+        """Per single step of time, the candidates at either end of an interaction."""
         ends = F.explode(F.array("owner_id", "actor_id")).alias("candidate_id")
-        present = self.counts.select("window_end", ends).distinct()
-        offered = present.join(candidates, "candidate_id", "left_semi")
-        return self._into_windows(offered).distinct()
+        seen = self.counts.select("window_end", ends).distinct()
+        return seen.join(candidates, "candidate_id", "left_semi")
 
     def contacts(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
         """Per window, seeker and candidate, their recent ``interactions`` in either direction."""
         sought = keep_listed(both_ways(between_people(self.counts)), seekers)
         offered = keep_listed(sought.withColumnRenamed("other_id", "candidate_id"), candidates)
-        per_pair = self._into_windows(offered).groupBy("window_end", *PAIR)
+        per_pair = self.into_windows(offered).groupBy("window_end", *PAIR)
         return per_pair.agg(F.sum("interactions").alias("interactions"))
 
-    def _into_windows(self, rows: DataFrame) -> DataFrame:
-        return keep_listed(slide(rows, self.horizon, self.every), self.windows)
+    def into_windows(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows of single steps for each reported window that has them in its horizon."""
+        return keep_listed(slide(rows, self.horizon, self.every), self.windows, costly=True)
 
 
 class Audience:
@@ -145,8 +146,10 @@ class Recommender:
     """Ranks the exact best ``k`` candidates per seeker while scoring only a shortlist.
 
     A winner in a window has either interacted with the seeker, or is among the best ``k`` by
-    profile of the people online, or is among the best ``k`` by profile of all. People who share
-    nothing with the seeker all tie, so only the smallest ids among them can win.
+    profile of the people present in one step of the horizon, or is among the best ``k`` by profile
+    of all. People who share nothing with the seeker all tie, so only the smallest ids among them
+    can win. A pair that reaches the shortlist with a feature missing is beaten by ``k`` others even
+    with it, so every row that is returned is complete.
     """
 
     def __init__(
@@ -161,22 +164,23 @@ class Recommender:
         self._index = TraitIndex(
             audience.seeker_traits, audience.candidate_traits, self._depths, crowd
         )
+        self._fillers = self._smallest_ids(audience.candidates, [])
+        # Without crowds the same pairs suit every window, so their features are computed once.
+        self._fixed = None if self._index.has_crowds else materialize(self._similar())
 
     def rank(self, recent: Recent) -> DataFrame:
         """The best ``k`` candidates per window and seeker, with ``rank`` and all ``FEATURES``."""
-        similar, contenders = self._online_contenders(recent, friends_too=True)
-        constant = self._best_by_profile(similar, ["person_id"]).select(*PAIR)
-        contenders.append(repeat_for_each(constant, recent.windows))
-        return self._best(self._scored(contenders, similar), recent)
+        similar, online = self._online_shortlist(recent, friends_too=True)
+        constant = self._best_by_profile(similar, ["person_id"]).drop("rank")
+        return self._best(union_all([online, repeat_for_each(constant, recent.windows)]), recent)
 
     def rank_online_strangers(self, recent: Recent) -> DataFrame:
         """Like :meth:`rank`, among the candidates who are online and not yet friends."""
-        similar, contenders = self._online_contenders(recent, friends_too=False)
-        return self._best(self._scored(contenders, similar).where("is_friend = 0"), recent)
+        return self._best(self._online_shortlist(recent, friends_too=False)[1], recent)
 
     def rank_by_profile(self) -> DataFrame:
         """The best ``k`` candidates who are not yet friends and whose profiles earn any points."""
-        strangers = self._similar().where("is_friend = 0")
+        strangers = (self._fixed or self._similar()).where("is_friend = 0")
         scored = strangers.withColumn("score", self.weights.profile_score()).where("score > 0")
         best = self._best_by_profile(scored, ["person_id"])
         return best.select("person_id", "rank", "candidate_id", *TRAIT_FEATURES, "score")
@@ -185,56 +189,47 @@ class Recommender:
         first = top_k(candidates, keys, ["candidate_id"], self._depths.metrics["deepest"])
         return take_leading(self._depths.rows, first).where("person_id <> candidate_id")
 
+    def _strangers(self, pairs: DataFrame) -> DataFrame:
+        return pairs.join(self.audience.friends, list(PAIR), "left_anti")
+
     def _similar(self, *also: DataFrame, pools: DataFrame | None = None) -> DataFrame:
         friends = self.audience.friends.withColumn("is_friend", F.lit(1))
-        return self._index.overlaps(TRAIT_FEATURES, union_all([friends, *also]), pools)
-
-    @cached_property
-    def _fillers(self) -> DataFrame:
-        return self._smallest_ids(self.audience.candidates, [])
-
-    @cached_property
-    def _all_similar(self) -> DataFrame:
-        """Without crowds the profile features suit every window, so they are computed once."""
-        return materialize(self._similar(self._fillers))
-
-    def _online_contenders(
-        self, recent: Recent, friends_too: bool
-    ) -> tuple[DataFrame, list[DataFrame]]:
-        """The profile features of all contenders, and the contenders who are online."""
-        online = materialize(recent.online(self.audience.candidates))
-        contacts = recent.contacts(self.audience.seekers, self.audience.candidates)
-        if self._index.has_crowds:
-            contacts, pools = sized(contacts), online.withColumnRenamed("window_end", "pool")
-            similar = materialize(self._similar(self._fillers, contacts.select(*PAIR), pools=pools))
-        else:
-            similar = self._all_similar
-        eligible = similar if friends_too else similar.where("is_friend = 0")
-        alike = many_to_many_join(eligible, online, ["candidate_id"])
-        contenders = [
-            contacts,
-            self._best_by_profile(alike, ["window_end", "person_id"]).select("window_end", *PAIR),
-            self._smallest_ids(online, ["window_end"]),
-        ]
-        return similar, [rows.withColumn("is_online", F.lit(1)) for rows in contenders]
+        pairs = union_all([friends, self._fillers, *also])
+        return self._index.overlaps(TRAIT_FEATURES, pairs, pools)
+
+    def _online_shortlist(self, recent: Recent, friends_too: bool) -> tuple[DataFrame, DataFrame]:
+        """The pairs with their profile features, and the shortlist among the people online."""
+        audience = self.audience
+        present, contacts = concurrently(
+            recent.counts.sparkSession,
+            lambda: materialize(recent.present(audience.candidates)),
+            lambda: materialize(recent.contacts(audience.seekers, audience.candidates)),
+        )
+        pools = present.withColumnRenamed("window_end", "pool")
+        similar = self._fixed or materialize(self._similar(contacts.select(*PAIR), pools=pools))
+        if not friends_too:
+            similar, contacts = similar.where("is_friend = 0"), self._strangers(contacts)
+
+        alike = many_to_many_join(similar, present, ["candidate_id"])
+        leaders = union_all(
+            [
+                self._best_by_profile(alike, ["window_end", "person_id"]).drop("rank"),
+                self._strangers(self._smallest_ids(present, ["window_end"])),
+            ]
+        )
+        online = [recent.into_windows(leaders), contacts, contacts.join(similar, list(PAIR))]
+        return similar, union_all(online).withColumn("is_online", F.lit(1))
 
     def _best_by_profile(self, pairs: DataFrame, keys: list[str]) -> DataFrame:
         return top_k(pairs, keys, [self.weights.profile_score().desc(), "candidate_id"], self.k)
 
-    def _scored(self, contenders: list[DataFrame], similar: DataFrame) -> DataFrame:
-        return (
-            union_all(contenders)
-            .groupBy("window_end", *PAIR)
-            .agg(
-                F.max("interactions").alias("interactions"),
-                F.max("is_online").cast("long").alias("is_online"),
-            )
-            .join(similar, list(PAIR), "left")
-            .fillna(0, ["interactions", "is_online", "is_friend", *TRAIT_FEATURES])
+    def _best(self, shortlist: DataFrame, recent: Recent) -> DataFrame:
+        known = ("is_online", "interactions", *TRAIT_FEATURES, "is_friend")
+        scored = (
+            shortlist.groupBy("window_end", *PAIR)
+            .agg(*(F.expr(f"coalesce(max({name}), 0L) AS {name}") for name in known))
             .withColumns(self.weights.points())
         )
-
-    def _best(self, scored: DataFrame, recent: Recent) -> DataFrame:
         best = top_k(scored, ["window_end", "person_id"], [F.desc("score"), "candidate_id"], self.k)
         return best.select(
             *window_bounds(recent.every), "person_id", "rank", "candidate_id", *FEATURES
@@ -242,8 +237,8 @@ class Recommender:
 
 
 def all_scores(audience: Audience, recent: Recent, weights: Weights = Weights()) -> DataFrame:
-    """The features and score of every candidate for every seeker, in one window."""
-    online = recent.online(audience.candidates).selectExpr("candidate_id", "1 AS is_online")
+    """The features and score of every candidate for every seeker, in the newest window."""
+    online = recent.present(audience.candidates).selectExpr("candidate_id", "1 AS is_online")
     contacts = recent.contacts(audience.seekers, audience.candidates).drop("window_end")
     grid = audience.grid(audience.candidates.join(online, "candidate_id", "left"), contacts)
     scored = grid.withColumns({"window_end": recent.windows.scalar(), **weights.points()})

@@ -71,8 +71,9 @@ def _with_a_long_list(tags: DataFrame, threshold: Fraction, longest_short: int)
     prefixes = ordered.where(_reaches(rest, "tag_count", rest, threshold))
     prefixes = materialize(prefixes.select("tag_id", "person_id", "tag_count"))
     long_lists = prefixes.where(F.col("tag_count") > longest_short)
+    long_lists = long_lists.toDF("tag_id", "other_id", "other_tag_count")
     pairs = (
-        many_to_many_join(prefixes, long_lists.toDF("tag_id", "other_id", "other_tag_count"), ["tag_id"])
+        many_to_many_join(prefixes, long_lists, ["tag_id"])
         .where("(tag_count, person_id) < (other_tag_count, other_id)")
         .where(_reaches("tag_count", "tag_count", "other_tag_count", threshold))
         .drop("tag_id")
@@ -100,7 +101,7 @@ def similar_interests(
     short = stored.rows.where(F.col("tag_count") <= longest_short)
     pairs = _among_short_lists(short, threshold).select(columns)
     if stored.metrics["longest"] > longest_short:
-        pairs = pairs.union(_with_a_long_list(stored.rows, threshold, longest_short).select(columns))
+        pairs = pairs.union(_with_a_long_list(stored.rows, threshold, longest_short)[columns])
     return (
         pairs.where(F.col("common_tags") >= MIN_COMMON_TAGS)
         .where(_reaches("common_tags", "tag_count", "other_tag_count", threshold))

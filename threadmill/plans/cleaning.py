@@ -66,7 +66,8 @@ def clean_export_files(
         lines, bans = concurrently(spark, partial(scan, COMMENT_EXPORT), partial(scan, BLACKLIST))
         lines = lines.drop("folder", "location_ip", "body_text", "place_id")
         comments = cleaning.first_version_wins(lines, "comment_id", FILE_ORDER)
-        return _store_comment_files(output, cleaning.judge_comments(comments, bans), COMMENT_REASONS)
+        judged = cleaning.judge_comments(comments, bans)
+        return _store_comment_files(output, judged, COMMENT_REASONS)
 
     def clean_posts_and_likes() -> tuple[DataFrame, DataFrame]:
         lines, likes = concurrently(spark, partial(scan, POST_EXPORT), partial(scan, LIKE_EXPORT))

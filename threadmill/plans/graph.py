@@ -40,7 +40,9 @@ def influence_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20)
     return graph.page_rank(attention, iterations).toDF("person_id", "influence")
 
 
-def interaction_communities(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
+def interaction_communities(
+    spark: SparkSession, data_dir: str, *, iterations: int = 10
+) -> DataFrame:
     """Assign people to communities by whom they interact with most."""
     labels = graph.propagate_labels(_tie_edges(spark, data_dir), iterations)
     return labels.toDF("person_id", "community_id", "community_size")

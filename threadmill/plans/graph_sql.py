@@ -37,7 +37,8 @@ INFLUENCE_RANK = statement(
                       WHERE silent.person_id NOT IN (SELECT actor_id FROM links)) / n) AS influence
            FROM people LEFT JOIN (
                SELECT owner_id, sum(influence * share) AS received
-               FROM {last} JOIN links ON actor_id = person_id GROUP BY 1) ON owner_id = person_id""",
+               FROM {last} JOIN links ON actor_id = person_id GROUP BY 1
+           ) ON owner_id = person_id""",
         20,
     ),
     "SELECT * FROM step_20",
@@ -88,7 +89,8 @@ RANDOM_WALK_RECOMMENDATIONS = statement(
 FRIEND_DISTANCES = statement(
     """paths(person_id, other_id, hops, via_id) USING KEY (person_id, other_id) AS (
         SELECT DISTINCT person_id, friend_id, 1::BIGINT, friend_id FROM knows
-        WHERE person_id <> friend_id AND person_id IN (SELECT person_id FROM persons WHERE is_target)
+        WHERE person_id <> friend_id
+          AND person_id IN (SELECT person_id FROM persons WHERE is_target)
         UNION ALL
         SELECT p.person_id, k.friend_id, min(p.hops) + 1, min(p.via_id)
         FROM paths p JOIN knows k ON k.person_id = p.other_id AND k.friend_id <> p.person_id

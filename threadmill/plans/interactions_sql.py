@@ -44,7 +44,8 @@ ONLINE_PEOPLE_COUNTS = statement(
     f"""SELECT window_end, count(*) AS interactions,
                len(list_distinct(list(actor_id) || list(owner_id))) AS online_people,
                online_people - count(DISTINCT actor_id) AS passive_people,
-               count(DISTINCT list_sort([actor_id, owner_id])) FILTER (actor_id <> owner_id) AS pairs
+               count(DISTINCT list_sort([actor_id, owner_id]))
+                   FILTER (actor_id <> owner_id) AS pairs
         FROM (SELECT DISTINCT {end_of("event_ts", 60)} AS window_end FROM answers)
         JOIN answers ON event_ts >= window_end - INTERVAL 4 HOUR AND event_ts < window_end
         GROUP BY 1""",

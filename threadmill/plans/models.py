@@ -12,7 +12,13 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.learning import author_tastes, comment_risk, follow_ranking, post_engagement, segments
+from threadmill.learning import (
+    author_tastes,
+    comment_risk,
+    follow_ranking,
+    post_engagement,
+    segments,
+)
 from threadmill.learning.training import ranking_quality
 from threadmill.operators.interactions import directed_counts
 from threadmill.operators.recommend import LIST_LENGTH

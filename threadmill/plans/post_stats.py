@@ -48,9 +48,10 @@ def export_to_active_posts(
     """Backfill the active-post statistics from a raw export, storing the cleaned events too."""
     output = Output(spark, output_dir)
     events = store_clean_export(output, read_export(spark, data_dir))
-    stats = output.table("active_post_stats", post_stats.active_post_stats(activity(events), cadence))
+    stats = post_stats.active_post_stats(activity(events), cadence)
+    stored = output.table("active_post_stats", stats)
     output.report_counts()
-    return stats
+    return stored
 
 
 def post_stats_report(
@@ -139,7 +140,9 @@ def trending_posts(
     return post_trends.trending(_activity(spark, data_dir), horizon, every, k)
 
 
-def post_activity_spells(spark: SparkSession, data_dir: str, *, gap: timedelta = EXPIRY) -> DataFrame:
+def post_activity_spells(
+    spark: SparkSession, data_dir: str, *, gap: timedelta = EXPIRY
+) -> DataFrame:
     """Split each post's life into spells of activity, parted by more than 12 quiet hours."""
     return post_trends.activity_spells(_activity(spark, data_dir), gap)
 

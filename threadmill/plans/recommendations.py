@@ -116,7 +116,11 @@ def who_to_follow_everyone(
 
 
 def target_candidate_scores(
-    spark: SparkSession, data_dir: str, *, weights: Weights = Weights(), horizon: timedelta = HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Weights = Weights(),
+    horizon: timedelta = HORIZON,
 ) -> DataFrame:
     """Show every candidate's current features and score for each target, to explain the lists."""
     recent = Recent.at_newest_window(read_table(spark, data_dir, "feed"), horizon)

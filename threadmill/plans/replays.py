@@ -22,7 +22,15 @@ from threadmill.sources.replay import replay, replay_arrivals
 from threadmill.sources.stored import BatchTable, KeyedTable
 from threadmill.sources.tables import read_table
 from threadmill.sources.topics import FolderTopics
-from threadmill.streaming import cleaning, clock, ingest, interactions, post_stats, recommend, reports
+from threadmill.streaming import (
+    cleaning,
+    clock,
+    ingest,
+    interactions,
+    post_stats,
+    recommend,
+    reports,
+)
 from threadmill.streaming.job import LiveJob, SinkTable
 
 SHORTLIST_LENGTH = 30
@@ -147,7 +155,8 @@ def stream_active_post_reports(
 ) -> DataFrame:
     """Run the whole statistics job, from JSON messages to a text report every 30 minutes."""
     job = _Replay(spark, data_dir, output_dir)
-    return job.result(reports.active_post_reports(job, job.messages(), job.topics, cadence, disorder))
+    lines = reports.active_post_reports(job, job.messages(), job.topics, cadence, disorder)
+    return job.result(lines)
 
 
 def approx_online_people(

@@ -20,7 +20,8 @@ FILE_ORDER = ["file_name", "line_id"]
 
 def read_export(spark: SparkSession, data_dir: str) -> Export:
     """The four tables of the raw export."""
-    return Export(*read_tables(spark, data_dir, "posts", "post_comments", "post_likes", "blacklist"))
+    names = ("posts", "post_comments", "post_likes", "blacklist")
+    return Export(*read_tables(spark, data_dir, *names))
 
 
 def read_profiles(spark: SparkSession, data_dir: str) -> Profiles:
@@ -31,7 +32,8 @@ def read_profiles(spark: SparkSession, data_dir: str) -> Profiles:
 
 def read_target_audience(spark: SparkSession, data_dir: str) -> Audience:
     """The targets, with everyone else as their candidates."""
-    return Audience.of_targets(read_table(spark, data_dir, "persons"), read_profiles(spark, data_dir))
+    persons = read_table(spark, data_dir, "persons")
+    return Audience.of_targets(persons, read_profiles(spark, data_dir))
 
 
 def scan_files(output: Output, data_dir: str, *layouts: Layout, name: str = "") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,8 +47,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stream_partitions(spark: SparkSession) -> int:
-    """How many ways to split streaming state, which adaptive execution cannot coalesce later."""
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many ways to split work that is not coalesced later, such as streaming state."""
     if is_local(spark):
         return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return shuffle_partitions(spark)
@@ -92,6 +93,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that the tail of one does not idle the cluster."""
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

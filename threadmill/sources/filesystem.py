@@ -41,7 +41,11 @@ class Location:
         storage, path = self.hadoop()
         if not storage.exists(path):
             return []
-        children = (child.getPath().getName() for child in storage.listStatus(path))
+        # Joined on the JVM side, since asking for each name by itself is slow in a large folder.
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(path))
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        children = (child.rpartition("/")[2] for child in listing.split("\n"))
         return sorted(name for name in children if name.startswith(prefix))
 
     def rename_to(self, target: Location) -> None:

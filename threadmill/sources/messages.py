@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.fields import absent_as_null
 from threadmill.functions.time import window_start
+from threadmill.sources.tables import SCHEMAS
 
 # The topic of each event type, and the message field behind each integer column.
 EVENT_TOPICS = {"p": "postStream", "c": "commentStream", "l": "likeStream"}
 COMMON_FIELDS = {"epoch_ms": "timestamp", "person_id": "personId", "post_id": "postId"}
 COMMENT_FIELDS = {"comment_id": "commentId", "reply_to_comment_id": "replyToCommentId"}
 
+REJECTED_MESSAGE = f"{SCHEMAS['topic_messages']}, reason string"
 MAX_EPOCH_MS = 10**13 - 1
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

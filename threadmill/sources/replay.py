@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.session import stream_partitions
+from threadmill.session import fixed_partitions
 from threadmill.sources.filesystem import Location
 from threadmill.sources.stored import Batches
 
@@ -35,7 +35,7 @@ def replay(
     spark = rows.sparkSession
 
     def sort_into(path: str) -> None:
-        parts = micro_batches * stream_partitions(spark)
+        parts = micro_batches * fixed_partitions(spark)
         rows.repartitionByRange(parts, *order).write.mode("overwrite").parquet(path)
         written = Location(spark, path)
         now = written.modified()

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -16,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from threadmill.session import is_local, is_small
 from threadmill.sources.filesystem import Location
 
+_scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
+
 
 @cache
 def _local_fallback() -> str:
@@ -52,6 +57,8 @@ class ScratchTable:
         self._storage.deleteOnExit(self._own_path)
         self.rows = spark.read.schema(rows.schema).parquet(folder.path)
         self.metrics: dict[str, Any] = observation.get if metrics else {}
+        if (made := _scope.get()) is not None:
+            made.append(self)
 
     def discard(self) -> None:
         """Free the space now. Nothing may read ``rows`` afterwards."""
@@ -59,6 +66,19 @@ class ScratchTable:
         self._storage.cancelDeleteOnExit(self._own_path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables made within the block when it ends, so a long run stays lean."""
+    made: list[ScratchTable] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in made:
+            table.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a result that is read several times."""
     return ScratchTable(rows).rows

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.operators.joins import salted_join
+from threadmill.operators.joins import null_safe_key, salted_join, union_all
 from threadmill.sources.filesystem import Location
 
 BATCH_PREFIX = "batch-"
@@ -79,7 +79,7 @@ class BatchTable(Batches):
 
 
 class CarriedRows:
-    """Rows that each micro-batch hands to the next, such as answers that still wait for a parent."""
+    """Rows that each micro-batch hands to the next, such as the totals of unexpired posts."""
 
     def __init__(self, folder: Location, schema: StructType | str):
         self._versions = BatchTable(folder, schema)
@@ -104,6 +104,37 @@ class CarriedRows:
             storage.delete(outdated, True)
 
 
+class ParkedRows:
+    """Rows that wait until their key is released, at a cost that follows what each batch changes.
+
+    A key is released only once, so its rows can do no harm by staying. They are swept out now and
+    then, when the log of parked rows and released keys is folded into a snapshot.
+    """
+
+    def __init__(self, folder: Location, schema: StructType, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._snapshots = BatchTable(folder / "snapshots", schema)
+        self._log = BatchTable(folder / "log", StructType(list(schema)).add("_released", "boolean"))
+
+    def before(self, batch_id: int) -> DataFrame:
+        """All rows that earlier batches have left waiting, and maybe some that they released."""
+        return self._entries(batch_id).where("_released IS NULL").drop("_released")
+
+    def record(self, parked: DataFrame, released: DataFrame, batch_id: int) -> None:
+        """Log the rows that a batch has parked and those that it has released."""
+        keys = released.select(*self._keys, F.lit(True).alias("_released")).distinct()
+        logged = self._log.append(union_all([parked, keys]), batch_id)
+        if (batch_id + 1) % CHANGES_PER_SNAPSHOT == 0:
+            entries = self._entries(batch_id).union(logged)
+            rows, gone = entries.where("_released IS NULL"), entries.where("_released")[self._keys]
+            self._snapshots.append(salted_join(rows, gone, self._keys, "left_anti"), batch_id)
+
+    def _entries(self, batch_id: int) -> DataFrame:
+        since = batch_id - batch_id % CHANGES_PER_SNAPSHOT
+        snapshot = self._snapshots.read([since - 1] if since else [])
+        return union_all([self._log.read(range(since, batch_id)), snapshot])
+
+
 class KeyedTable:
     """A table with upserts and deletes by key, at a cost that follows the size of the change.
 
@@ -132,7 +163,7 @@ class KeyedTable:
         self._change(rows, False, version)
 
     def delete(self, keys: DataFrame, version: int | None = None) -> None:
-        """Remove all rows with these keys. They stay on disk until they are compacted away."""
+        """Remove all rows with these keys from the table; older files still hold them."""
         schema = self._snapshots.schema
         blanks = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in self.keys}
         self._change(keys.select(self.keys).withColumns(blanks), True, version)
@@ -160,13 +191,14 @@ class KeyedTable:
         pending = [version for version in self._changes.ids() if [version] > newest]
         if not pending:
             return snapshot
-        key = F.struct(*self.keys).alias("_key")
         changes = self._changes.read(pending)
-        last = F.max_by(F.struct(*self.columns, "_deleted"), "_version").alias("last")
-        changed = changes.groupBy(*self.keys).agg(last).select("last.*").where("NOT _deleted")
-        touched = changes.select(key).distinct()
-        untouched = salted_join(snapshot.select("*", key), touched, ["_key"], "left_anti")
-        return untouched.select(self.columns).union(changed.select(self.columns))
+        if len(pending) > 1:
+            last = F.max_by(F.struct(*self.columns, "_deleted"), "_version").alias("last")
+            changes = changes.groupBy(*self.keys).agg(last).select("last.*")
+        key = null_safe_key(self.keys)
+        touched = changes.withColumns(key).select(*key)
+        untouched = salted_join(snapshot.withColumns(key), touched, list(key), "left_anti")
+        return untouched.select(self.columns).union(changes.where("NOT _deleted")[self.columns])
 
     def compact(self) -> None:
         """Fold all change sets into a new snapshot. Older folders are no longer read afterwards."""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from threadmill.functions.time import iso_time
 from threadmill.operators.joins import union_all
+from threadmill.session import fixed_partitions
 from threadmill.sources.filesystem import Location
 from threadmill.sources.stored import Batches, BatchTable
 from threadmill.sources.tables import SCHEMAS
@@ -44,7 +45,9 @@ def write_reports(pages: DataFrame, path: str) -> None:
         # The text writer puts back the newline that ends a page.
         F.expr("left(report, length(report) - 1)").alias("text"),
     )
-    in_order = files.repartitionByRange(*order).sortWithinPartitions(*order).drop("page_no")
+    # Creating files costs more than filling them, so the tasks are not coalesced by size.
+    spread = files.repartitionByRange(fixed_partitions(pages.sparkSession), *order)
+    in_order = spread.sortWithinPartitions(*order).drop("page_no")
     in_order.write.mode("overwrite").partitionBy("window").text(path)
 
 

@@ -37,7 +37,8 @@ def resolve_roots(job: LiveJob, comments: DataFrame) -> BatchTable:
     each batch walks the new and waiting comments together, starting from the roots stored so far.
     """
     passed = ["person_id", "created_ts", "reply_to_comment_id"]
-    fresh = comments.select("comment_id", "reply_to_post_id", *passed).dropDuplicates(["comment_id"])
+    links = comments.select("comment_id", "reply_to_post_id", *passed)
+    fresh = links.dropDuplicates(["comment_id"])
     resolved = BatchTable(job.folder / "comments", ROOTED_COMMENT)
     waiting = CarriedRows(job.folder / "waiting", fresh.drop("reply_to_post_id").schema)
 

@@ -21,7 +21,7 @@ def decode_messages(job: LiveJob, messages: DataFrame) -> BatchTable:
     """
     decoded = codec.decode(messages)
     events = BatchTable(job.folder / "events", SCHEMAS["feed"])
-    rejects = BatchTable(job.folder / "quarantine/messages", codec.rejected_messages(decoded).schema)
+    rejects = BatchTable(job.folder / "quarantine/messages", codec.REJECTED_MESSAGE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         deliveries = codec.decoded_events(batch).withColumnRenamed("message_id", "delivery_id")
@@ -51,6 +51,7 @@ def drop_redeliveries(job: LiveJob, feed: DataFrame) -> BatchTable:
         per_event = repeated.read().groupBy("delivery_id").agg(F.max("sightings").alias("copies"))
         return per_event.selectExpr("coalesce(sum(copies - 1), 0)").first()[0]
 
-    job.for_each_batch("first_copies", least_so_far(copies, EVENT_IDENTITY, "first"), handle, "update")
+    earliest = least_so_far(copies, EVENT_IDENTITY, "first")
+    job.for_each_batch("first_copies", earliest, handle, "update")
     job.count("dropped_copies", dropped_copies)
     return firsts

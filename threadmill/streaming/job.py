@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from threadmill.session import overridden, stream_partitions
+from threadmill.session import overridden, fixed_partitions
 from threadmill.sources.filesystem import Location
 from threadmill.sources.output import Output
-from threadmill.sources.scratch import ScratchTable
+from threadmill.sources.scratch import ScratchTable, scratch_scope
 
 # Lifetime state outgrows any heap, so it lives in RocksDB and is checkpointed incrementally.
 STATE_SETTINGS = {
@@ -81,13 +81,13 @@ class LiveJob:
         """Start calling ``handle`` with each micro-batch and its number, again after a failure.
 
         The batch is stored first. Its state updates thus run once however often ``handle`` reads
-        it, and ``handle`` gets adaptive execution, which streaming plans lack.
+        it, and ``handle`` gets adaptive execution, which streaming plans lack. Scratch tables
+        last only as long as the batch.
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            stored = ScratchTable(batch, self.spark)
-            handle(stored.rows, batch_id)
-            stored.discard()
+            with scratch_scope():
+                handle(ScratchTable(batch, self.spark).rows, batch_id)
 
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(run))
 
@@ -117,7 +117,7 @@ class LiveJob:
             writer = writer.trigger(processingTime=f"{self._interval.total_seconds()} seconds")
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoints" / name).path)
         settings = {**STATE_SETTINGS, **(LOCAL_DISK_SETTINGS if self.folder.is_local() else {})}
-        settings["spark.sql.shuffle.partitions"] = str(stream_partitions(self.spark))
+        settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(self.spark))
         with overridden(self.spark, settings):
             self._queries.append(writer.start())
 

@@ -23,12 +23,16 @@ from threadmill.streaming.recommend import recommend
 POST_STATS_TOPIC = "resultStream1"
 RECOMMENDATION_TOPIC = "resultStream2"
 
+REPORT_LINE = "window_end timestamp, line_no long, line_text string"
+REPORT_TEXT = "window_end timestamp, report string"
+
 
 def _feed(job: LiveJob, messages: DataFrame, event_clock: bool) -> DataFrame:
     events = decode_messages(job, messages)
     job.next_stage()
-    feed = events.stream()
-    return feed.withColumn("arrival_ts", F.coalesce("event_ts", "arrival_ts")) if event_clock else feed
+    if event_clock:
+        return events.stream().withColumn("arrival_ts", F.coalesce("event_ts", "arrival_ts"))
+    return events.stream()
 
 
 def active_post_reports(
@@ -44,7 +48,7 @@ def active_post_reports(
     Set ``event_clock`` for history that was published long after it happened: every event is then
     taken to have arrived at its own time, and none is late.
     """
-    lines = BatchTable(job.folder / "report_lines", "window_end timestamp, line_no long, line_text string")
+    lines = BatchTable(job.folder / "report_lines", REPORT_LINE)
 
     def publish(snapshots: DataFrame, batch_id: int) -> None:
         stored = lines.append(reports.post_stats_lines(snapshots), batch_id)
@@ -64,7 +68,7 @@ def follow_reports(
     event_clock: bool = False,
 ) -> BatchTable:
     """Publish a report of the recommendations for each closed hour, and keep its text."""
-    texts = BatchTable(job.folder / "report_texts", "window_end timestamp, report string")
+    texts = BatchTable(job.folder / "report_texts", REPORT_TEXT)
 
     def publish(lists: DataFrame, batch_id: int) -> None:
         stored = texts.append(reports.recommendation_texts(lists), batch_id)
