@@ -80,3 +80,13 @@ def test_sketches_hold_their_bounds_once_they_overflow(spark):
     assert rows_of(daily.selectExpr("length(sketch) < 20000")) == [(True,)]
     [(people,)] = rows_of(sketches.lifetime_audience(daily), "approx_users")
     assert people == pytest.approx(events, rel=0.03)
+
+
+def test_repeating_and_reordering_rows_does_not_change_an_audience(spark):
+    def audience(people):
+        rows = people.selectExpr("0 AS post_id", "id AS person_id", "timestamp(0) AS event_ts")
+        daily = sketches.daily_audience_sketches(rows)
+        return rows_of(sketches.lifetime_audience(daily), "approx_users")
+
+    in_order = spark.range(50_000, numPartitions=1)
+    assert audience(in_order) == audience(in_order.union(in_order).repartition(5))

@@ -98,3 +98,12 @@ def test_an_update_that_is_stopped_and_repeated(spark, awkward_dir, tmp_path, na
 def test_a_rerun_replaces_the_earlier_output(spark, awkward_dir, empty_dir, tmp_path):
     assert not JOBS["active_post_stats"](spark, awkward_dir, tmp_path).isEmpty()
     assert JOBS["active_post_stats"](spark, empty_dir, tmp_path).isEmpty()
+
+
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward_dir, tmp_path):
+    precious = tmp_path / "like_load" / "mine.csv"
+    precious.parent.mkdir()
+    precious.touch()
+    with pytest.raises(FileExistsError):
+        JOBS["filter_early_likes"](spark, awkward_dir, tmp_path)
+    assert precious.exists()

@@ -61,6 +61,8 @@ def train(answered: DataFrame) -> TasteModel:
     ratings = salted_join(answered, users, ["person_id"])
     ratings = salted_join(ratings, items, ["candidate_id"], costly=True)
     blocks = MIN_BLOCKS + pairs // PAIRS_PER_BLOCK
+    # A fixed order of the ratings keeps the floating-point sums, and so the model, repeatable.
+    ratings = ratings.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
     model = ALS(
         rank=TASTES,
         maxIter=ITERATIONS,

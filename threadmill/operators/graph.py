@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.forest import nearest_marks
 from threadmill.operators.joins import Salt, keep_listed, salted_join, union_all
+from threadmill.operators.ranking import numbered
 from threadmill.session import cached, is_small
 from threadmill.sources.scratch import ScratchTable, materialize, sized
 
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 5
 MAX_SEARCH_LAYERS = 8
+WALKS_PER_ROW = 16
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -28,7 +30,7 @@ def _along(edges: DataFrame) -> Iterator[Step]:
     iteration shuffles only the values and a hub's edges do not end up in one task.
     """
     if is_small(edges):
-        yield lambda rows: rows.join(F.broadcast(edges), "node")
+        yield lambda rows: rows.join(edges, "node")
         return
     salt = Salt.sampled_from(edges, ["node"])
     key = ["node", "_lane"]
@@ -92,17 +94,32 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> Da
 def random_walks(
     edges: DataFrame, origins: DataFrame, iterations: int, damping: float = DAMPING
 ) -> DataFrame:
-    """For each ``origin``, the ``closeness`` of the nodes that a restarting walk reaches."""
-    restart = origins.selectExpr("origin", "origin AS node", f"{1 - damping!r}D AS closeness")
-    passed_on = F.col("closeness") * F.col("share") * damping
+    """For each ``origin``, the ``closeness`` of the nodes that a restarting walk reaches.
+
+    Walks soon reach nearly every node, so several of them share a row, one column each. A step
+    then follows each edge once per pack of walks instead of once per walk.
+    """
+    walks = ScratchTable(numbered(origins, [], ["origin"]), origins=F.count("*"))
+    width = max(1, min(walks.metrics["origins"], WALKS_PER_ROW))
+    seats = walks.rows.selectExpr(
+        "origin", f"(rank - 1) DIV {width} AS pack", f"int((rank - 1) % {width}) AS seat"
+    )
+    values = [f"walk_{seat}" for seat in range(width)]
+    start = seats.selectExpr(
+        "origin AS node", "pack", *(f"double(seat = {n}) AS {v}" for n, v in enumerate(values))
+    )
+    restart = start.withColumn("share", F.lit(1 - damping))
+    totals = [F.expr(f"sum({value} * share) AS {value}") for value in values]
     with _along(_shares(materialize(edges))) as send:
 
-        def step(values: DataFrame) -> DataFrame:
-            moved = send(values).select("origin", "neighbour", passed_on)
-            per_node = restart.union(moved).groupBy("origin", "node")
-            return per_node.agg(F.sum("closeness").alias("closeness"))
+        def step(state: DataFrame) -> DataFrame:
+            moved = send(state).select("neighbour", "pack", *values, F.col("share") * damping)
+            return restart.union(moved).groupBy("node", "pack").agg(*totals)
 
-        return _iterate(restart.withColumn("closeness", F.lit(1.0)), step, iterations)
+        packed = _iterate(start, step, iterations)
+    each_walk = F.posexplode(F.array(values)).alias("seat", "closeness")
+    reached = packed.select("node", "pack", each_walk).where("closeness > 0")
+    return salted_join(reached, seats, ["pack", "seat"]).select("origin", "node", "closeness")
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:

@@ -18,7 +18,8 @@ from threadmill.operators.joins import salted_join, union_all
 from threadmill.operators.ranking import top_k
 from threadmill.operators.windows import sliding_distinct
 
-PARENT_KEY = ("parent_kind", "parent_id")
+# The id comes first because Spark sorts fastest when the first key tells most rows apart.
+PARENT_KEY = ("parent_id", "parent_kind")
 ARRIVAL_ORDER = ("arrival_ts", "delivery_id")
 
 _IS_EVENT = "event_type IN ('p', 'c', 'l')"
@@ -42,7 +43,8 @@ def event_edges(feed: DataFrame) -> DataFrame:
         "delivery_id",
         "event_type AS kind",
         f"{_OWN_ID} AS event_id",
-        *PARENT_KEY,
+        "parent_kind",
+        "parent_id",
         "person_id",
         "event_ts",
     )
@@ -58,8 +60,8 @@ def children(events: DataFrame, *keep: str) -> DataFrame:
 def parent_rows(events: DataFrame, *fields: str) -> DataFrame:
     """Each post and comment row under the key that its answers name, as a struct ``parent``."""
     answerable = events.where("event_type IN ('p', 'c')").selectExpr(
-        "event_type AS parent_kind",
         f"{_OWN_ID} AS parent_id",
+        "event_type AS parent_kind",
         f"struct({', '.join(fields)}) AS parent",
     )
     return answerable.where("parent_id IS NOT NULL")

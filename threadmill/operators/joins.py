@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.session import is_small, shuffle_partitions
+from threadmill.session import estimated_bytes, fixed_partitions, is_small, shuffle_partitions
 from threadmill.sources.scratch import materialize, sized
 
 SAMPLE_FRACTION = 0.01
@@ -23,6 +23,7 @@ MIN_SAMPLED_ROWS = 5
 # Any key beyond these holds under 0.4% of the rows and is left to adaptive execution.
 MAX_HOT_KEYS = 256
 VALUES_PER_BLOCK = 1024
+FAN_OUT_BYTES = 64 * 1024
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -100,10 +101,18 @@ def keep_listed(rows: DataFrame, listed: DataFrame, *, costly: bool = False) ->
     return salted_join(rows, listed, listed.columns, "left_semi", costly=costly)
 
 
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Spread small ``rows``, which one task would read, before a step that multiplies them."""
+    tasks = min(estimated_bytes(rows) // FAN_OUT_BYTES, fixed_partitions(rows.sparkSession))
+    return rows.repartition(tasks, *rows.columns) if tasks > 1 and is_small(rows) else rows
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two stored tables in which a key may be hot on either side."""
-    if is_small(left) or is_small(right):
-        return left.join(right, list(keys))
+    columns = [*keys, *(name for name in left.columns + right.columns if name not in keys)]
+    smaller, larger = sorted((left, right), key=estimated_bytes)
+    if is_small(smaller):
+        return fan_out(larger).join(F.broadcast(smaller), list(keys)).select(columns)
     left_salt, right_salt = Salt.sampled_from(left, keys), Salt.sampled_from(right, keys)
     lanes = []
     if left_salt.hot:
@@ -112,7 +121,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     if right_salt.hot:
         left, right = right_salt.replicate(left, "_column"), right_salt.spread(right, "_column")
         lanes.append("_column")
-    return left.join(right, [*keys, *lanes]).drop(*lanes)
+    return left.join(right, [*keys, *lanes]).select(columns)
 
 
 def repeat_for_each(rows: DataFrame, values: DataFrame) -> DataFrame:
@@ -124,5 +133,6 @@ def repeat_for_each(rows: DataFrame, values: DataFrame) -> DataFrame:
     blocks = max(1, math.ceil(values.count() / VALUES_PER_BLOCK))
     block = F.pmod(F.hash(*values.columns), F.lit(blocks)).alias("_block")
     packed = values.groupBy(block).agg(F.collect_list(F.struct(*values.columns)).alias("_values"))
-    per_block = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    per_block = fan_out(rows).withColumn("_block", every_block)
     return salted_join(per_block, packed, ["_block"]).select(*rows.columns, F.inline("_values"))

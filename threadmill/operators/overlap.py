@@ -124,7 +124,7 @@ class TraitIndex:
         if not crowds.metrics["traits"]:
             return None
         held = salted_join(holders, crowds.rows, ["trait"])
-        worst = top_k(held, ["seeks", "id"], [F.desc("crowd"), "trait"], MAX_COMBINED_TRAITS)
+        worst = top_k(held, ["id", "seeks"], [F.desc("crowd"), "trait"], MAX_COMBINED_TRAITS)
         traits = F.sort_array(F.collect_list("trait")).alias("traits")
         return materialize(worst.groupBy("seeks", "id").agg(traits))
 

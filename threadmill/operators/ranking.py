@@ -35,7 +35,7 @@ def _running(
         so_far = so_far.partitionBy(*keys)
         return rows.withColumns({name: aggregate(name).over(so_far) for name in values})
 
-    part = ["_slice", *keys]
+    part = [*keys, "_slice"]
     in_order = rows.repartitionByRange(*keys, *order)
     sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

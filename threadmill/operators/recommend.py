@@ -106,7 +106,7 @@ class Audience:
         listed = profiles.knows.selectExpr("person_id", "friend_id AS candidate_id")
         listed = sized(keep_listed(listed, self.seekers).distinct())
         self.friends = sized(keep_listed(listed, self.candidates))
-        traits = sized(profiles.traits())
+        traits = materialize(profiles.traits())
         self.seeker_traits = sized(keep_listed(traits, self.seekers))
         offered = traits.withColumnRenamed("person_id", "candidate_id")
         self.candidate_traits = sized(keep_listed(offered, self.candidates))

@@ -21,6 +21,12 @@ def people_sketch() -> Column:
     return F.hll_sketch_agg("person_id", HLL_BITS).alias("sketch")
 
 
+def estimated_people(sketch: str) -> Column:
+    """The number of people in a sketch, whatever the order in which they entered it."""
+    # A sketch that was never merged uses an estimator that depends on that order.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def daily_audience_sketches(activity: DataFrame) -> DataFrame:
     """Per post and day, the number of ``events`` and a ``sketch`` of the people behind them."""
     days = activity.groupBy("post_id", utc_date("event_ts").alias("event_date"))
@@ -30,12 +36,10 @@ def daily_audience_sketches(activity: DataFrame) -> DataFrame:
 def lifetime_audience(daily: DataFrame) -> DataFrame:
     """Merge daily sketches into each post's events and estimated users up to each day."""
     days = Window.partitionBy("post_id").orderBy("event_date")
-    return daily.select(
-        "post_id",
-        "event_date",
-        F.sum("events").over(days).alias("event_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(days)).alias("approx_users"),
-    )
+    so_far = {"event_count": F.sum("events"), "sketch": F.hll_union_agg("sketch")}
+    merged = daily.withColumns({name: total.over(days) for name, total in so_far.items()})
+    users = estimated_people("sketch").alias("approx_users")
+    return merged.select("post_id", "event_date", "event_count", users)
 
 
 def delay_percentiles(feed: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def sliding_distinct(
     rows are repeated for overlapping windows. ``occupied`` tells whether the newest step of a
     window has rows of its own.
     """
-    sightings = Window.partitionBy(*keys, *member).orderBy("window_end")
+    sightings = Window.partitionBy(*member, *keys).orderBy("window_end")
     seen_again = F.least(F.lead("window_end").over(sightings), shift("window_end", horizon))
     spans = (
         rows.groupBy(*keys, *member, "window_end")

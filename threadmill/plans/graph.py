@@ -13,7 +13,7 @@ from threadmill.operators.profiles import non_targets, targets
 from threadmill.operators.ranking import top_k
 from threadmill.operators.recommend import LIST_LENGTH
 from threadmill.plans.interactions import parent_interactions
-from threadmill.sources.scratch import materialize, sized
+from threadmill.sources.scratch import sized
 from threadmill.sources.tables import read_tables
 
 # Closeness is compared at this precision, so that the order of additions cannot change a rank.
@@ -53,12 +53,11 @@ def random_walk_recommendations(
 ) -> DataFrame:
     """Recommend to each target the strangers closest to them in the whole interaction graph."""
     persons, knows = read_tables(spark, data_dir, "persons", "knows")
-    seekers = materialize(targets(persons))
+    seekers = sized(targets(persons))
     walks = graph.random_walks(_tie_edges(spark, data_dir), seekers.toDF("origin"), iterations)
     friends = sized(keep_listed(knows, seekers).toDF(*PAIR).distinct())
     strangers = (
         walks.toDF(*PAIR, "closeness")
-        .where("closeness > 0")
         .join(non_targets(persons), "candidate_id", "left_semi")
         .join(friends, list(PAIR), "left_anti")
     )

@@ -65,7 +65,7 @@ def post_stats_report(
     output = Output(spark, output_dir)
     stats = active_post_stats(spark, data_dir, output.folder.path, cadence=cadence)
     lines = output.table("report_lines", reports.post_stats_lines(stats))
-    write_reports(reports.paginate(lines), (output.folder / "reports").path)
+    write_reports(reports.paginate(lines), output.reserve("reports"))
     return lines
 
 

@@ -54,15 +54,19 @@ def fixed_partitions(spark: SparkSession) -> int:
     return shuffle_partitions(spark)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``, which for stored rows is their file size."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold.
+    """Whether the size estimate for ``rows`` is within the session's broadcast threshold.
 
     Spark broadcasts such a table by itself, and no key in it can overload a task, so operators
     skip their defences against skew. The check runs no job.
     """
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 @contextmanager

@@ -49,6 +49,15 @@ class Output:
         self.folder = Location(spark, str(folder)) if folder else new_folder(spark, "output")
         self.counts: dict[str, int] = {}
 
+    def reserve(self, name: str) -> str:
+        """The path for the result ``name``. A folder there that no job has written is refused."""
+        target, receipt = self.folder / name, self.folder / "_results" / name.replace("/", "-")
+        if not receipt.exists():
+            if target.exists():
+                raise FileExistsError(f"{target.path} is not an earlier result; it is left alone")
+            receipt.make_folder()
+        return target.path
+
     def table(self, name: str, rows: DataFrame, reasons: tuple[str, ...] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored.
 
@@ -83,5 +92,5 @@ class Output:
         written = Observation()
         by_reason = [F.count_if(F.col("reason") == why).alias(f"{name}/{why}") for why in reasons]
         writer = rows.observe(written, F.count("*").alias(name), *by_reason).write
-        writer.save((self.folder / name).path, file_format, "overwrite", **options)
+        writer.save(self.reserve(name), file_format, "overwrite", **options)
         self.counts.update(written.get)

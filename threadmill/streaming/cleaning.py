@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadmill.operators.cleaning import ROOTED_COMMENT, dropped, kept, like_reason, root_posts
 from threadmill.operators.joins import union_all
 from threadmill.sources.scratch import sized
 from threadmill.sources.stored import BatchTable, CarriedRows
-from threadmill.streaming.first_seen import hold_for_parents
+from threadmill.streaming.first_seen import hold_for_parents, least_so_far
 from threadmill.streaming.job import LiveJob
 
 TIMED_LIKE = "person_id long, post_id long, created_ts timestamp, post_ts timestamp"
@@ -37,13 +38,13 @@ def resolve_roots(job: LiveJob, comments: DataFrame) -> BatchTable:
     each batch walks the new and waiting comments together, starting from the roots stored so far.
     """
     passed = ["person_id", "created_ts", "reply_to_comment_id"]
-    links = comments.select("comment_id", "reply_to_post_id", *passed)
-    fresh = links.dropDuplicates(["comment_id"])
+    copies = comments.select("comment_id", F.struct("reply_to_post_id", *passed).alias("row"))
     resolved = BatchTable(job.folder / "comments", ROOTED_COMMENT)
-    waiting = CarriedRows(job.folder / "waiting", fresh.drop("reply_to_post_id").schema)
+    waiting = CarriedRows(job.folder / "waiting", comments.select("comment_id", *passed).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = union_all([batch, waiting.into(batch_id)])
+        fresh = batch.where("is_new").select("comment_id", "row.*")
+        pending = union_all([fresh, waiting.into(batch_id)])
         named = sized(pending.selectExpr("reply_to_comment_id AS comment_id").distinct())
         anchors = resolved.before(batch_id).join(named, "comment_id", "left_semi")
         anchors = anchors.selectExpr("comment_id", "post_id AS reply_to_post_id")
@@ -51,6 +52,6 @@ def resolve_roots(job: LiveJob, comments: DataFrame) -> BatchTable:
         resolved.append(traced.where("post_id IS NOT NULL"), batch_id)
         waiting.leave(traced.where("post_id IS NULL"), batch_id)
 
-    job.for_each_batch("comments", fresh, handle)
+    job.for_each_batch("comments", least_so_far(copies, ["comment_id"], "row"), handle, "update")
     job.count("waiting", lambda: waiting.current().count())
     return resolved

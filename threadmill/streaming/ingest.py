@@ -51,7 +51,8 @@ def drop_redeliveries(job: LiveJob, feed: DataFrame) -> BatchTable:
         per_event = repeated.read().groupBy("delivery_id").agg(F.max("sightings").alias("copies"))
         return per_event.selectExpr("coalesce(sum(copies - 1), 0)").first()[0]
 
-    earliest = least_so_far(copies, EVENT_IDENTITY, "first")
+    # Sorting is much cheaper with the time as the first key than with the event type.
+    earliest = least_so_far(copies, EVENT_IDENTITY[::-1], "first")
     job.for_each_batch("first_copies", earliest, handle, "update")
     job.count("dropped_copies", dropped_copies)
     return firsts
