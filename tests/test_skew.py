@@ -28,9 +28,9 @@ def test_salted_join_equals_a_plain_join(large, how):
 
 def test_only_hot_keys_are_spread_and_replicated(large):
     rows = _skewed(large)
-    salt = joins.Salt.sampled_from(rows, ["key"])
+    salt = joins.Salt.sampled_from(rows, ["key"], "lane")
     table = rows.select("key").distinct()
-    for salted in (salt.spread(rows, "lane"), salt.replicate(table, "lane")):
+    for salted in (salt.spread(rows), salt.replicate(table)):
         lanes = salted.groupBy("key").agg(F.count_distinct("lane").alias("lanes"))
         assert rows_of(lanes.where("lanes > 1")) == [(7, salt.lanes), (None, salt.lanes)]
 
@@ -38,7 +38,7 @@ def test_only_hot_keys_are_spread_and_replicated(large):
 def test_identical_rows_are_spread_too_and_the_same_way_each_time(large):
     copies = large.range(20_000, numPartitions=16).selectExpr("id DIV 20000 AS key")
     salt = joins.Salt.sampled_from(copies, ["key"])
-    first, again = (rows_of(salt.spread(copies, "lane").groupBy("lane").count()) for _ in range(2))
+    first, again = (rows_of(salt.spread(copies).groupBy(salt.lane).count()) for _ in range(2))
     assert first == again and len(first) == salt.lanes
 
 

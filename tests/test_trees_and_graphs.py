@@ -95,3 +95,14 @@ def test_page_rank_around_a_salted_hub(large):
     ranks = dict(rows_of(graph.page_rank(edges, iterations=3)))
     assert ranks[0] == pytest.approx(hub)
     assert ranks[spokes] == pytest.approx((1 - hub) / spokes)
+
+
+@pytest.mark.parametrize("node", ["id", "if(id % 3 = 0, 0, id)"], ids=["even", "hub"])
+def test_an_iteration_shuffles_the_values_but_not_the_edges(large, capsys, node):
+    edges = large.range(9000).selectExpr(f"{node} AS node", "id + 1 AS neighbour")
+    with graph.along(edges) as send:
+        sent = send(large.range(9000).toDF("node"))
+        assert len(sent.collect()) == 9000
+        sent.explain()
+    edge_side = capsys.readouterr().out.split("SortMergeJoin")[1].split("InMemoryTableScan")[0]
+    assert "Exchange" not in edge_side and "Sort" not in edge_side

@@ -23,20 +23,19 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 @contextmanager
-def _along(edges: DataFrame) -> Iterator[Step]:
+def along(edges: DataFrame) -> Iterator[Step]:
     """Give a function that joins rows to the stored ``edges`` that leave their ``node``.
 
-    Large edge tables are salted, partitioned and sorted once and then cached, so that an
-    iteration shuffles only the values and a hub's edges do not end up in one task.
+    Unless they can be broadcast, the edges are salted, partitioned and sorted once and then cached.
+    An iteration thus shuffles only the values, and a hub's edges do not end up in one task.
     """
     if is_small(edges):
         yield lambda rows: rows.join(edges, "node")
         return
     salt = Salt.sampled_from(edges, ["node"])
-    key = ["node", "_lane"]
-    laid_out = salt.spread(edges, "_lane").repartition(salt.lanes, *key).sortWithinPartitions(*key)
-    with cached(laid_out):
-        yield lambda rows: laid_out.join(salt.replicate(rows, "_lane"), key).drop("_lane")
+    key = ["node", *salt.columns]
+    with cached(salt.spread(edges).repartition(salt.lanes, *key).sortWithinPartitions(key)) as kept:
+        yield lambda rows: kept.join(salt.replicate(rows), key).drop(*salt.columns)
 
 
 def _iterate(state: DataFrame, step: Step, times: int) -> DataFrame:
@@ -76,7 +75,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = DAMPING) -> Da
     start = ends.groupBy("node").agg(F.max("sends").alias("sends"), F.lit(1.0).alias("rank"))
     state = ScratchTable(start, **metrics)
     nodes = state.metrics["nodes"]
-    with _along(_shares(edges)) as send:
+    with along(_shares(edges)) as send:
         for _ in range(iterations if nodes else 0):
             floor = 1 - damping + damping * state.metrics["stranded"] / nodes
             received = send(state.rows).selectExpr("neighbour AS node", "false", "rank * share")
@@ -110,7 +109,7 @@ def random_walks(
     )
     restart = start.withColumn("share", F.lit(1 - damping))
     totals = [F.expr(f"sum({value} * share) AS {value}") for value in values]
-    with _along(_shares(materialize(edges))) as send:
+    with along(_shares(materialize(edges))) as send:
 
         def step(state: DataFrame) -> DataFrame:
             moved = send(state).select("neighbour", "pack", *values, F.col("share") * damping)
@@ -129,7 +128,7 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     """
     edges = materialize(edges)
     winner = F.min_by("label", F.struct(-F.col("votes"), "label")).alias("label")
-    with _along(edges) as send:
+    with along(edges) as send:
 
         def step(labels: DataFrame) -> DataFrame:
             ballots = send(labels).groupBy(F.col("neighbour").alias("node"), "label")
@@ -177,7 +176,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     )
     frontier = ScratchTable(first, nodes=F.count("*"))
     layers = [frontier.rows]
-    with _along(edges) as send:
+    with along(edges) as send:
         while frontier.metrics["nodes"]:
             if len(layers) > MAX_SEARCH_LAYERS:
                 layers = [materialize(union_all(layers))]

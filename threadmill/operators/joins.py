@@ -43,30 +43,40 @@ class Salt:
     keys: tuple[str, ...]
     hot: tuple[int, ...]
     lanes: int
+    lane: str
 
     @classmethod
-    def sampled_from(cls, rows: DataFrame, keys: Sequence[str]) -> Salt:
+    def sampled_from(cls, rows: DataFrame, keys: Sequence[str], lane: str = "_lane") -> Salt:
         """Find the keys that would fill more than half of an average shuffle partition."""
         lanes = shuffle_partitions(rows.sparkSession)
         sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
         largest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
         counts = dict(largest.take(MAX_HOT_KEYS + 1))
         limit = max(counts.pop(None, 0) / (2 * lanes), MIN_SAMPLED_ROWS)
-        return cls(tuple(keys), tuple(key for key, n in counts.items() if n >= limit), lanes)
+        return cls(tuple(keys), tuple(key for key, n in counts.items() if n >= limit), lanes, lane)
 
-    def spread(self, rows: DataFrame, lane: str) -> DataFrame:
+    @property
+    def columns(self) -> list[str]:
+        """What to add to the join key: the lane, or nothing if no key is hot."""
+        return [self.lane] if self.hot else []
+
+    def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one lane.
 
         The partition id parts identical rows. Unlike a random number it is the same when a lost
         task runs again, so a retry can neither drop nor repeat a row.
         """
+        if not self.hot:
+            return rows
         chosen = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.lanes))
-        return rows.withColumn(lane, F.when(self._is_hot(), chosen).otherwise(0))
+        return rows.withColumn(self.lane, F.when(self._is_hot(), chosen).otherwise(0))
 
-    def replicate(self, rows: DataFrame, lane: str) -> DataFrame:
+    def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every lane that its key is spread over."""
+        if not self.hot:
+            return rows
         last = F.when(self._is_hot(), self.lanes - 1).otherwise(0)
-        return rows.withColumn(lane, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(self.lane, F.explode(F.sequence(F.lit(0), last)))
 
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(list(self.hot))
@@ -90,10 +100,8 @@ def salted_join(
     if costly:
         rows = materialize(rows)
     salt = Salt.sampled_from(rows, keys)
-    if salt.hot:
-        rows, table = salt.spread(rows, "_lane"), salt.replicate(table, "_lane")
-        keys = [*keys, "_lane"]
-    return rows.join(table, list(keys), how).drop("_lane")
+    joined = salt.spread(rows).join(salt.replicate(table), [*keys, *salt.columns], how)
+    return joined.drop(*salt.columns)
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, *, costly: bool = False) -> DataFrame:
@@ -113,15 +121,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     smaller, larger = sorted((left, right), key=estimated_bytes)
     if is_small(smaller):
         return fan_out(larger).join(F.broadcast(smaller), list(keys)).select(columns)
-    left_salt, right_salt = Salt.sampled_from(left, keys), Salt.sampled_from(right, keys)
-    lanes = []
-    if left_salt.hot:
-        left, right = left_salt.spread(left, "_row"), left_salt.replicate(right, "_row")
-        lanes.append("_row")
-    if right_salt.hot:
-        left, right = right_salt.replicate(left, "_column"), right_salt.spread(right, "_column")
-        lanes.append("_column")
-    return left.join(right, [*keys, *lanes]).select(columns)
+    down, across = Salt.sampled_from(left, keys, "_down"), Salt.sampled_from(right, keys, "_across")
+    left, right = across.replicate(down.spread(left)), down.replicate(across.spread(right))
+    return left.join(right, [*keys, *down.columns, *across.columns]).select(columns)
 
 
 def repeat_for_each(rows: DataFrame, values: DataFrame) -> DataFrame:
