@@ -9,13 +9,20 @@ from tests.network import write_tables
 from tests.support import assert_matches_sql, at, rows_of
 from threadmill.functions.scoring import Weights
 from threadmill.operators import overlap
-from threadmill.operators.recommend import Audience, Recent, Recommender, friends_of_friends
+from threadmill.operators.recommend import (
+    Audience,
+    Recent,
+    Recommender,
+    best_lists,
+    friends_of_friends,
+)
 from threadmill.operators.similarity import similar_interests
 from threadmill.plans import estimates_sql, recommendations, recommendations_sql
 from threadmill.plans.interactions import parent_interactions
 from threadmill.plans.recommendations_sql import ALL_PAIRS, best, scores
 from threadmill.plans.shared_sql import FEED_ANSWERS, statement
-from threadmill.plans.steps import read_profiles
+from threadmill.plans.steps import read_profiles, read_target_audience
+from threadmill.sources.scratch import materialize
 from threadmill.sources.tables import read_table
 
 
@@ -39,6 +46,17 @@ def test_other_weights_horizons_and_list_lengths(spark, awkward_dir, weights, k)
     assert_matches_sql(lists, sql, awkward_dir)
 
 
+def test_contenders_hold_the_best_candidates_under_any_weights(spark, awkward_dir):
+    recent = Recent.at_every_window(parent_interactions(spark, awkward_dir))
+    contenders = Recommender(read_target_audience(spark, awkward_dir)).contenders(recent)
+    flags = ["online_points DIV 30 AS is_online", "friend_penalty DIV -10000 AS is_friend"]
+    contenders = materialize(contenders.selectExpr("*", *flags))
+    for weights in (Weights(0, 0, 0, 9, 0, 0), Weights(1, 0, 50, 2, 1, -3), Weights(9, 1, 0, 0, 1)):
+        lists = best_lists(contenders.withColumns(weights.points()), 5)
+        sql = statement(FEED_ANSWERS, scores(weights=weights), best(), "SELECT * FROM best")
+        assert_matches_sql(lists, sql, awkward_dir)
+
+
 def test_the_newest_window_is_found_behind_a_long_tail_of_orphans(spark, tmp_path):
     events = [("p", 1, 10, at(0)), ("l", 2, 10, at(1)), ("l", 3, 99, at(50))]
     folder = write_tables(

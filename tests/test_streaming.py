@@ -158,10 +158,10 @@ def test_recommendations_and_the_serving_table(spark, awkward_dir, tmp_path):
 
 
 def test_learning_does_not_depend_on_batches_and_moves_the_weights(spark, awkward_dir, tmp_path):
-    shortlister = Recommender(read_target_audience(spark, awkward_dir), k=replays.SHORTLIST_LENGTH)
+    recommender = Recommender(read_target_audience(spark, awkward_dir))
 
     def start(job, feed):
-        return recommend.recommend_and_learn(job, feed, shortlister, k=5)
+        return recommend.recommend_and_learn(job, feed, recommender)
 
     in_pieces = _run_in_pieces(spark, tmp_path, start, "recommendations", feed=_feed_pieces(2))
     assert rows_of(in_pieces) == rows_of(replays.stream_learned_who_to_follow(spark, awkward_dir))

@@ -1,8 +1,9 @@
 """Authors that a person may like, from a factorisation of who answered whom.
 
 Non-negative factors make each dimension a *taste* that people and authors have more or less of.
-Scoring every author for every person would be quadratic. Instead a person is matched with the
-leading authors of their strongest tastes, and only those pairs get the full score.
+An author's score for a person is how well they serve the best-matching one of the person's main
+tastes. The top scores thus lie among the leading authors of those tastes, and are found without
+scoring every author for every person.
 """
 
 from __future__ import annotations
@@ -17,11 +18,10 @@ from threadmill.operators.joins import keep_listed, salted_join
 from threadmill.operators.overlap import PAIR, seeker_depths
 from threadmill.operators.ranking import numbered, take_leading, top_k
 from threadmill.sources.output import Output
-from threadmill.sources.scratch import materialize
+from threadmill.sources.scratch import materialize, sized
 
 TASTES = 8
-TASTES_PER_PERSON = 3
-AUTHORS_PER_TASTE = 15
+MAIN_TASTES = 3
 ITERATIONS = 6
 PENALTY = 0.1
 CONFIDENCE = 10.0
@@ -86,21 +86,19 @@ def train(answered: DataFrame) -> TasteModel:
 
 def suggest(model: TasteModel, answered: DataFrame, k: int) -> DataFrame:
     """For each person, ``k`` authors whom they have not answered yet, by ``score``."""
-    depths = seeker_depths(model.people, answered, max(k, AUTHORS_PER_TASTE))
-    by_strength = "transform(tastes, (strength, taste) -> struct(strength, taste))"
-    favourites = f"slice(sort_array({by_strength}, false), 1, {TASTES_PER_PERSON}).taste"
+    depths = seeker_depths(model.people, answered, k)
+    by_liking = "sort_array(transform(tastes, (liking, taste) -> struct(liking, taste)), false)"
     takers = model.people.join(depths.rows, "person_id").selectExpr(
-        "*", f"explode({favourites}) AS taste"
+        "person_id", "depth", f"inline(slice({by_liking}, 1, {MAIN_TASTES}))"
     )
-    strengths = model.authors.selectExpr("*", "posexplode(appeal) AS (taste, strength)")
+    strengths = model.authors.selectExpr("candidate_id", "posexplode(appeal) AS (taste, strength)")
     order = [F.desc("strength"), "candidate_id"]
     leaders = top_k(strengths, ["taste"], order, depths.metrics["deepest"])
-    dot_product = " + ".join(f"double(tastes[{i}]) * appeal[{i}]" for i in range(TASTES))
     scored = (
-        take_leading(takers, leaders, ["taste"])
+        take_leading(sized(takers), leaders, ["taste"])
         .where("person_id <> candidate_id")
         .groupBy(*PAIR)
-        .agg(F.expr(f"max({dot_product})").alias("score"))
+        .agg(F.expr("max(double(liking) * strength)").alias("score"))
         .join(answered, list(PAIR), "left_anti")
     )
     best = top_k(scored, ["person_id"], [F.desc("score"), "candidate_id"], k)

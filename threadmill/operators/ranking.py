@@ -35,9 +35,11 @@ def _running(
         so_far = so_far.partitionBy(*keys)
         return rows.withColumns({name: aggregate(name).over(so_far) for name in values})
 
-    part = [*keys, "_slice"]
     in_order = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
+    labels = {"_slice": F.spark_partition_id()}
+    if not keys:
+        keys, labels["_group"] = ["_group"], F.lit(0)
+    sliced, part = materialize(in_order.withColumns(labels)), [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*part)
@@ -81,7 +83,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         return numbered(rows, keys, order).where(F.col("rank") <= k)
     if not keys:
-        rows = rows.orderBy(*order).limit(k)
+        return numbered(rows.orderBy(*order).limit(k), keys, order)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -170,13 +171,19 @@ class Recommender:
 
     def rank(self, recent: Recent) -> DataFrame:
         """The best ``k`` candidates per window and seeker, with ``rank`` and all ``FEATURES``."""
-        similar, online = self._online_shortlist(recent, friends_too=True)
-        constant = self._best_by_profile(similar, ["person_id"]).drop("rank")
-        return self._best(union_all([online, repeat_for_each(constant, recent.windows)]), recent)
+        return best_lists(self._shortlist(recent), self.k)
 
     def rank_online_strangers(self, recent: Recent) -> DataFrame:
         """Like :meth:`rank`, among the candidates who are online and not yet friends."""
-        return self._best(self._online_shortlist(recent, friends_too=False)[1], recent)
+        return best_lists(self._shortlist(recent, online_strangers=True), self.k)
+
+    def contenders(self, recent: Recent) -> DataFrame:
+        """Pairs with their ``FEATURES``, among which the best ``k`` lie under any weights.
+
+        Candidates with the same profile features tie under all weights, so the smallest ids of
+        each such class are kept.
+        """
+        return self._shortlist(recent, classes=(*TRAIT_FEATURES, "is_friend"))
 
     def rank_by_profile(self) -> DataFrame:
         """The best ``k`` candidates who are not yet friends and whose profiles earn any points."""
@@ -197,8 +204,9 @@ class Recommender:
         pairs = union_all([friends, self._fillers, *also])
         return self._index.overlaps(TRAIT_FEATURES, pairs, pools)
 
-    def _online_shortlist(self, recent: Recent, friends_too: bool) -> tuple[DataFrame, DataFrame]:
-        """The pairs with their profile features, and the shortlist among the people online."""
+    def _shortlist(
+        self, recent: Recent, online_strangers: bool = False, classes: Sequence[str] = ()
+    ) -> DataFrame:
         audience = self.audience
         present, contacts = concurrently(
             recent.counts.sparkSession,
@@ -207,33 +215,41 @@ class Recommender:
         )
         pools = present.withColumnRenamed("window_end", "pool")
         similar = self._fixed or materialize(self._similar(contacts.select(*PAIR), pools=pools))
-        if not friends_too:
+        if online_strangers:
             similar, contacts = similar.where("is_friend = 0"), self._strangers(contacts)
 
         alike = many_to_many_join(similar, present, ["candidate_id"])
         leaders = union_all(
             [
-                self._best_by_profile(alike, ["window_end", "person_id"]).drop("rank"),
+                self._best_by_profile(alike, ["window_end", "person_id", *classes]),
                 self._strangers(self._smallest_ids(present, ["window_end"])),
             ]
         )
         online = [recent.into_windows(leaders), contacts, contacts.join(similar, list(PAIR))]
-        return similar, union_all(online).withColumn("is_online", F.lit(1))
-
-    def _best_by_profile(self, pairs: DataFrame, keys: list[str]) -> DataFrame:
-        return top_k(pairs, keys, [self.weights.profile_score().desc(), "candidate_id"], self.k)
-
-    def _best(self, shortlist: DataFrame, recent: Recent) -> DataFrame:
+        findings = [union_all(online).withColumn("is_online", F.lit(1))]
+        if not online_strangers:
+            constant = self._best_by_profile(similar, ["person_id", *classes])
+            findings.append(repeat_for_each(constant, recent.windows))
+        return self._scored(union_all(findings), recent.every)
+
+    def _scored(self, findings: DataFrame, every: timedelta) -> DataFrame:
+        """Merge what is known about each pair in each window, and add up its points."""
         known = ("is_online", "interactions", *TRAIT_FEATURES, "is_friend")
-        scored = (
-            shortlist.groupBy("window_end", *PAIR)
+        return (
+            findings.groupBy("window_end", *PAIR)
             .agg(*(F.expr(f"coalesce(max({name}), 0L) AS {name}") for name in known))
             .withColumns(self.weights.points())
+            .select(*window_bounds(every), *PAIR, *FEATURES)
         )
-        best = top_k(scored, ["window_end", "person_id"], [F.desc("score"), "candidate_id"], self.k)
-        return best.select(
-            *window_bounds(recent.every), "person_id", "rank", "candidate_id", *FEATURES
-        )
+
+    def _best_by_profile(self, pairs: DataFrame, keys: list[str]) -> DataFrame:
+        return top_k(pairs, keys, [self.weights.profile_score().desc(), "candidate_id"], self.k)
+
+
+def best_lists(scored: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` scored pairs per window and seeker; the smaller id wins a tie."""
+    best = top_k(scored, ["person_id", "window_end"], [F.desc("score"), "candidate_id"], k)
+    return best.select("window_start", "window_end", "person_id", "rank", "candidate_id", *FEATURES)
 
 
 def all_scores(audience: Audience, recent: Recent, weights: Weights = Weights()) -> DataFrame:

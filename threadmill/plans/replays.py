@@ -33,8 +33,6 @@ from threadmill.streaming import (
 )
 from threadmill.streaming.job import LiveJob, SinkTable
 
-SHORTLIST_LENGTH = 30
-
 
 class _Replay(LiveJob):
     """A live job whose sources are stored tables."""
@@ -258,14 +256,14 @@ def stream_learned_who_to_follow(
     weights: Weights = Weights(),
     horizon: timedelta = HORIZON,
     k: int = LIST_LENGTH,
-    shortlist: int = SHORTLIST_LENGTH,
     deadline: Deadline = Deadline(HOUR),
 ) -> DataFrame:
     """Keep relearning the recommendation weights, and serve each hour from the newest model.
 
-    ``weights`` pick a shortlist per target and are where the learning starts.
+    The learning starts from ``weights``. The columns are those of ``stream_who_to_follow``, with
+    the learned ``score``.
     """
     job = _Replay(spark, data_dir, output_dir)
-    shortlister = job.recommender(weights, max(k, shortlist))
-    lists = recommend.recommend_and_learn(job, job.feed(), shortlister, k, horizon, deadline)
+    recommender = job.recommender(weights, k)
+    lists = recommend.recommend_and_learn(job, job.feed(), recommender, horizon, deadline)
     return job.result(lists)

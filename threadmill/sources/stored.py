@@ -63,6 +63,9 @@ class BatchTable(Batches):
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all."""
         chosen = self.ids() if batch_ids is None else batch_ids
+        if not chosen:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.folder.spark.range(0).select(*nulls).limit(0)
         reader = self.folder.spark.read.schema(self.schema)
         return reader.parquet(*(self.location(batch_id).path for batch_id in chosen))
 
@@ -75,7 +78,7 @@ class BatchTable(Batches):
         """The table as the source of a further streaming query."""
         self.folder.make_folder()
         reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.parquet((self.folder / f"{BATCH_PREFIX}*").path)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
 class CarriedRows:
