@@ -26,18 +26,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large(spark):
-    """The session, made to treat every table as too large to broadcast.
-
-    Operators then take the paths that they take on a cluster. The time zone is half an hour off
-    the hour and changes to daylight saving within the test data, which must not matter.
-    """
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    with overridden(spark, settings):
+    """The session, made to treat every table as too large to broadcast."""
+    with overridden(spark, AS_IF_LARGE):
         yield spark
 
 

@@ -21,7 +21,14 @@ from pyspark.sql.types import StructType
 from threadmill.plans.catalog import jobs
 
 JOBS = jobs()
-# The day before clocks go forward in the time zone of the ``large`` fixture.
+# With these settings operators take the paths that they take on a cluster. The time zone is half
+# an hour off the hour and changes to daylight saving the night after START, which must not matter.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
 START = datetime(2024, 3, 9, 12, tzinfo=UTC)
 
 

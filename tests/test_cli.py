@@ -6,11 +6,15 @@ from tests.network import write_tables
 from tests.support import JOBS, rows_of
 from threadmill import cli
 
-# Made-up events: person 2 answers a post of person 1, and person 3 likes it.
-CLEANED_LINES = {
+# Made-up files: person 2 answers a post of person 1, and person 3 likes it.
+FILES = {
     "post_load": "10|1|2024-03-25T08:00:00Z",
     "comment_load": "20|2|2024-03-25T08:40:00Z|10|-1",
     "like_load": "3|10|2024-03-25T11:00:00Z",
+    "knows": "1|3",
+    "interests": "1|7\n3|7",
+    "places": "01|5\n2|5",
+    "studies": "1|0|2010\n4|00|2012",
 }
 
 
@@ -35,10 +39,22 @@ def test_options_reach_the_job(spark, run, awkward_dir, tmp_path):
     assert {end - start for start, end in windows} == {cli.duration("120m")}
 
 
+def _write_files(root):
+    for folder, lines in FILES.items():
+        (root / folder).mkdir()
+        (root / folder / "1.csv").write_text(f"header\n{lines}\n")
+
+
+def test_recommendations_from_nothing_but_text_files(spark, run, tmp_path):
+    _write_files(tmp_path)
+    run("files_to_who_to_follow", tmp_path, tmp_path / "out", "--target-ids", "1,1", "--k", "2")
+    lists = spark.read.parquet(f"{tmp_path}/out/recommendations")
+    ranked = [row[2:] for row in rows_of(lists, "window_end", "rank", "candidate_id", "score")]
+    assert ranked == [(2, 80), (4, 10), (2, 80), (4, 10)]
+
+
 def test_published_history_reaches_the_live_reports(run, tmp_path):
-    for folder, line in CLEANED_LINES.items():
-        (tmp_path / folder).mkdir()
-        (tmp_path / folder / "1.csv").write_text(f"header\n{line}\n")
+    _write_files(tmp_path)
     people = write_tables(tmp_path / "people", persons=[(1, True), (2, False)])
     topics = tmp_path / "topics"
     run("publish_events", tmp_path, tmp_path / "publish", "--topics", topics)

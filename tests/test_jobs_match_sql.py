@@ -1,46 +1,68 @@
 """Every job with an exact result against its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import JOBS, assert_matches_sql, sample_dir, sql_for
+from tests.support import AS_IF_LARGE, JOBS, assert_matches_sql, sample_dir, sql_for
+from threadmill.session import overridden
 
 EXACT_JOBS = [name for name in JOBS if sql_for(name)]
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+JOBS_AT_ONCE = 4
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_network(spark, awkward_dir, name, capsys):
-    result = JOBS[name](spark, awkward_dir)
-    assert assert_matches_sql(result, sql_for(name), awkward_dir) > 0
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+@pytest.fixture(scope="class")
+def results(request, spark, awkward_dir, empty_dir):
+    """The selected jobs of a test class, run side by side, as each mostly waits for Spark."""
+    test_class = request.cls
+    folder = {"awkward": awkward_dir, "empty": empty_dir}.get(test_class.data)
+    folder = folder or sample_dir(test_class.data)
+    selected = [item for item in request.session.items if item.cls is test_class]
+    names = [item.callspec.params["name"] for item in selected]
+    with overridden(spark, test_class.settings), ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield folder, {name: pool.submit(JOBS[name], spark, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["clean_export", "active_post_stats", "who_to_follow"])
-def test_main_jobs_on_the_sample(spark, name):
-    folder = sample_dir("sf0.01")
-    assert assert_matches_sql(JOBS[name](spark, folder), sql_for(name), folder) > 0
+class TestAwkwardNetwork:
+    data, settings = "awkward", {}
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job(self, results, name, capsys):
+        folder, running = results
+        result = running[name].result()
+        assert assert_matches_sql(result, sql_for(name), folder) > 0
+        result.explain()
+        plan = capsys.readouterr().out
+        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample(spark, name):
-    folder = sample_dir("sf0.001")
-    assert_matches_sql(JOBS[name](spark, folder), sql_for(name), folder)
+class TestAwkwardNetworkOnThePathsForLargeData(TestAwkwardNetwork):
+    settings = AS_IF_LARGE
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_network_on_the_paths_for_large_data(large, awkward_dir, name):
-    assert_matches_sql(JOBS[name](large, awkward_dir), sql_for(name), awkward_dir)
+class TestSample(TestAwkwardNetwork):
+    data = "sf0.001"
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if sql_for(name):
-        assert_matches_sql(result, sql_for(name), empty_dir)
-    else:
-        assert result.isEmpty()
+class TestEmptyTables:
+    data, settings = "empty", {}
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job(self, results, name):
+        folder, running = results
+        result = running[name].result()
+        if sql_for(name):
+            assert_matches_sql(result, sql_for(name), folder)
+        else:
+            assert result.isEmpty()
+
+
+@pytest.mark.parametrize("name", ["clean_export", "active_post_stats", "who_to_follow"])
+def test_main_jobs_on_a_sample_without_broadcasts(large, name):
+    folder = sample_dir("sf0.01")
+    assert assert_matches_sql(JOBS[name](large, folder), sql_for(name), folder) > 0

@@ -44,7 +44,12 @@ def moment(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-READERS = {int: int, float: float, timedelta: duration, datetime: moment}
+def ids(text: str) -> tuple[int, ...]:
+    """Read comma-separated ids."""
+    return tuple(int(part) for part in text.split(","))
+
+
+READERS = {int: int, float: float, timedelta: duration, datetime: moment, tuple: ids}
 
 
 def _tunables(function: Callable[..., Any]) -> dict[str, Any]:

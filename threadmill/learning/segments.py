@@ -15,6 +15,7 @@ from threadmill.sources.scratch import ScratchTable, materialize
 HABITS = ("post_count", *COUNTS)
 # A person's point has one coordinate per habit, on a logarithmic scale.
 COORDINATES = {f"log_{name}": f"ln(1 + {name})" for name in HABITS}
+MIN_TASKS = 4
 POINTS_PER_TASK = 500_000
 ITERATIONS = 50
 
@@ -36,7 +37,7 @@ def cluster_habits(people: DataFrame, k: int) -> DataFrame:
     points = ScratchTable(distinct, points=F.count("*"))
     if points.metrics["points"] < 2:
         return points.rows.withColumn("segment", F.lit(0).cast("long"))
-    tasks = 1 + points.metrics["points"] // POINTS_PER_TASK
+    tasks = MIN_TASKS + points.metrics["points"] // POINTS_PER_TASK
     laid_out = points.rows.repartition(tasks, *HABITS).sortWithinPartitions(*HABITS)
     with cached(laid_out.withColumn("features", feature_vector(COORDINATES.values()))) as rows:
         model = KMeans(k=k, weightCol="people", maxIter=ITERATIONS, seed=0).fit(rows)

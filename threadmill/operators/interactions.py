@@ -84,8 +84,9 @@ def feed_interactions(feed: DataFrame, answers: DataFrame | None = None) -> Data
 
 
 def export_interactions(events: DataFrame) -> DataFrame:
-    """The interactions among cleaned events, where rows that share an id are copies."""
-    matched = salted_join(children(events), _least_parents(events, "person_id"), PARENT_KEY)
+    """The interactions among cleaned events. Of rows that share an id, the oldest is the parent."""
+    owners = _least_parents(events, "event_ts", "person_id")
+    matched = salted_join(children(events), owners, PARENT_KEY)
     return matched.selectExpr("kind", "parent.person_id AS owner_id", "actor_id", "event_ts")
 
 

@@ -30,6 +30,16 @@ class Profiles:
     places: DataFrame
     studies: DataFrame
 
+    @classmethod
+    def from_facts(cls, facts: DataFrame) -> Profiles:
+        """The profiles that rows like those of :meth:`facts` describe."""
+        values = {KNOWS: "friend_id", INTERESTS: "tag_id", PLACES: "place_id", STUDIES: "org_id"}
+        tables = (
+            facts.where(F.col("relation") == relation).withColumnRenamed("value_id", value)
+            for relation, value in values.items()
+        )
+        return cls(*(table.withColumn("line_id", F.lit(0)) for table in tables))
+
     def facts(self, *relations: str) -> DataFrame:
         """The current ``(relation, person_id, value_id)`` rows of some relations, or of all."""
         return current_facts(self.statements(*relations), F.col("line_id"))

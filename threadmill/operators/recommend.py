@@ -56,8 +56,7 @@ class Recent:
         cls, interactions: DataFrame, horizon: timedelta = HORIZON, every: timedelta = HOUR
     ) -> Recent:
         """Report on each window that holds an interaction."""
-        counts = materialize(windowed_counts(interactions, every))
-        return cls(counts, sized(counts.select("window_end").distinct()), horizon, every)
+        return cls._of(windowed_counts(interactions, every), horizon, every)
 
     @classmethod
     def at_newest_window(
@@ -78,8 +77,12 @@ class Recent:
         # With one window to report on, the steps within its horizon need not be told apart.
         end = at_micros(last)
         counts = stored.rows.where(F.col("window_end") > shift(end, -horizon))
-        counts = counts.withColumn("window_end", end)
-        return cls(counts, counts.select("window_end").limit(1), every, every)
+        return cls._of(counts.withColumn("window_end", end), every, every)
+
+    @classmethod
+    def _of(cls, counts: DataFrame, horizon: timedelta, every: timedelta) -> Recent:
+        stored = materialize(counts)
+        return cls(stored, sized(stored.select("window_end").distinct()), horizon, every)
 
     def present(self, candidates: DataFrame) -> DataFrame:
         """Per single step of time, the candidates at either end of an interaction."""

@@ -8,14 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.functions.fields import absent_as_null
 from threadmill.functions.lateness import DISORDER
 from threadmill.functions.time import HOUR
 from threadmill.operators import history
-from threadmill.operators.cleaning import as_events
 from threadmill.operators.interactions import integrity_counts
 from threadmill.operators.joins import keep_listed
-from threadmill.plans.steps import scan_files
+from threadmill.plans.steps import scan_cleaned_events, scan_files
 from threadmill.session import cached, concurrently
 from threadmill.sources import messages, text_files
 from threadmill.sources.output import Output
@@ -68,10 +66,9 @@ def scan_cleaned_files(
 ) -> DataFrame:
     """Read cleaned post, comment and like files as typed events, without going through topics."""
     output = Output(spark, output_dir)
-    scans = (partial(scan_files, output, data_dir, layout) for layout in LOAD_LAYOUTS.values())
-    events = as_events(*concurrently(spark, *scans))
+    events = scan_cleaned_events(output, data_dir)
     output.report_counts()
-    return events.withColumn("reply_to_comment_id", absent_as_null("reply_to_comment_id"))
+    return events
 
 
 def _publish_new_files(output: Output, data_dir: str, topics: Topics, event_type: str) -> int:

@@ -124,12 +124,12 @@ SCAN_BLACKLIST_FILES = statement(
     BLACKLIST_LINES, "SELECT comment_id, count(*) AS times_listed FROM blacklist_lines GROUP BY ALL"
 )
 
-SCAN_CLEANED_FILES = statement(
-    _LOADED,
-    """SELECT event_type, person_id, post_id, comment_id, nullif(parent, -1) AS reply_to_comment_id,
-              event_ts
-       FROM loaded""",
-)
+CLEANED_FILES = f"""{_LOADED},
+deliveries AS (
+    SELECT event_type, person_id, post_id, comment_id, nullif(parent, -1) AS reply_to_comment_id,
+           event_ts
+    FROM loaded)"""
+SCAN_CLEANED_FILES = statement(CLEANED_FILES, "SELECT * FROM deliveries")
 
 PUBLISH_EVENTS = statement(
     _LOADED,

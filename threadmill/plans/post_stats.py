@@ -11,7 +11,7 @@ from threadmill.functions.time import HALF_HOUR, HOUR, window_bounds
 from threadmill.operators import post_stats, post_trends, reports
 from threadmill.operators.activity import activity, first_posts
 from threadmill.operators.post_stats import EXPIRY, SNAPSHOT, SNAPSHOT_KEY, TOTALS, Cadence
-from threadmill.plans.steps import read_export, store_clean_export
+from threadmill.plans.steps import read_export, scan_cleaned_events, store_clean_export
 from threadmill.sources.output import Output
 from threadmill.sources.stored import KeyedTable
 from threadmill.sources.tables import read_table
@@ -22,6 +22,13 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity(read_table(spark, data_dir, "feed"))
 
 
+def _store_stats(output: Output, events: DataFrame, cadence: Cadence) -> DataFrame:
+    stats = post_stats.active_post_stats(activity(events), cadence)
+    stored = output.table("active_post_stats", stats)
+    output.report_counts()
+    return stored
+
+
 def active_post_stats(
     spark: SparkSession,
     data_dir: str,
@@ -34,8 +41,7 @@ def active_post_stats(
     Expiry only hides a post: when it becomes active again it returns with its whole history. A
     window without any activity has no rows.
     """
-    stats = post_stats.active_post_stats(_activity(spark, data_dir), cadence)
-    return Output(spark, output_dir).table("active_post_stats", stats)
+    return _store_stats(Output(spark, output_dir), read_table(spark, data_dir, "feed"), cadence)
 
 
 def export_to_active_posts(
@@ -47,11 +53,19 @@ def export_to_active_posts(
 ) -> DataFrame:
     """Backfill the active-post statistics from a raw export, storing the cleaned events too."""
     output = Output(spark, output_dir)
-    events = store_clean_export(output, read_export(spark, data_dir))
-    stats = post_stats.active_post_stats(activity(events), cadence)
-    stored = output.table("active_post_stats", stats)
-    output.report_counts()
-    return stored
+    return _store_stats(output, store_clean_export(output, read_export(spark, data_dir)), cadence)
+
+
+def files_to_active_posts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cadence: Cadence = Cadence(),
+) -> DataFrame:
+    """Compute the active-post statistics straight from cleaned files, without any topics."""
+    output = Output(spark, output_dir)
+    return _store_stats(output, scan_cleaned_events(output, data_dir), cadence)
 
 
 def post_stats_report(

@@ -1,6 +1,7 @@
 """What the jobs in :mod:`threadmill.plans.post_stats` return, as DuckDB SQL."""
 
 from threadmill.plans.cleaning_sql import CLEANED_EXPORT
+from threadmill.plans.ingest_sql import CLEANED_FILES
 from threadmill.plans.shared_sql import (
     ACTIVITY,
     FEED_ACTIVITY,
@@ -47,6 +48,7 @@ REPORT_LINES = """
 
 ACTIVE_POST_STATS = statement(FEED_ACTIVITY, snapshots("activity"))
 EXPORT_TO_ACTIVE_POSTS = statement(CLEANED_EXPORT, ACTIVITY, snapshots("activity"))
+FILES_TO_ACTIVE_POSTS = statement(CLEANED_FILES, ACTIVITY, snapshots("activity"))
 POST_STATS_REPORT = statement(FEED_ACTIVITY, f"stats AS ({snapshots('activity')})", REPORT_LINES)
 
 REPAIR_LATE_WINDOWS = statement(

@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadmill.operators import profiles
-from threadmill.plans.steps import FILE_ORDER, read_profiles, scan_files
+from threadmill.plans.steps import read_profiles, scan_profile_facts
 from threadmill.sources.output import Output
 from threadmill.sources.stored import KeyedTable
 from threadmill.sources.tables import read_table
-from threadmill.sources.text_files import profile_layout
-
-
-def _delivered_facts(output: Output, data_dir: str) -> DataFrame:
-    lines = scan_files(output, data_dir, *map(profile_layout, profiles.RELATIONS), name="profiles")
-    statements = lines.withColumnRenamed("folder", "relation")
-    return profiles.current_facts(statements, F.struct(*FILE_ORDER))
 
 
 def scan_profile_files(
@@ -24,7 +16,7 @@ def scan_profile_files(
 ) -> DataFrame:
     """Read profile files: every friend and tag, but only the last place and organisation."""
     output = Output(spark, output_dir)
-    facts = _delivered_facts(output, data_dir)
+    facts = scan_profile_facts(output, data_dir)
     output.report_counts()
     return facts
 
@@ -51,6 +43,6 @@ def upsert_person_profiles(
     )
     stored = KeyedTable(output.folder / "profile_facts", current.schema, profiles.FACT_KEY)
     stored.create(lambda: current)
-    stored.upsert(profiles.fact_changes(stored.read(), _delivered_facts(output, data_dir)))
+    stored.upsert(profiles.fact_changes(stored.read(), scan_profile_facts(output, data_dir)))
     output.report_counts()
     return stored.read().drop("slot")

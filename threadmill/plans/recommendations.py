@@ -6,20 +6,25 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.functions.scoring import Weights
 from threadmill.operators import recommend, reports
 from threadmill.operators.interactions import export_interactions
+from threadmill.operators.profiles import Profiles, targets
 from threadmill.operators.recommend import HORIZON, LIST_LENGTH, Audience, Recent, Recommender
 from threadmill.plans.interactions import parent_interactions
 from threadmill.plans.steps import (
     read_export,
     read_profiles,
     read_target_audience,
+    scan_cleaned_events,
+    scan_profile_facts,
     store_clean_export,
 )
 from threadmill.session import concurrently
 from threadmill.sources.output import Output
+from threadmill.sources.scratch import materialize
 from threadmill.sources.tables import read_table, read_tables
 from threadmill.sources.topics import write_reports
 
@@ -81,6 +86,44 @@ def export_to_who_to_follow(
     return lists
 
 
+def files_to_who_to_follow(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    target_ids: tuple[int, ...] = (),
+    weights: Weights = Weights(),
+    horizon: timedelta = HORIZON,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Compute the hourly recommendations from text files alone: cleaned events and profiles.
+
+    The targets are ``target_ids``, or else those of the table ``persons``. Everyone else who has a
+    line in a profile file is a candidate.
+    """
+    output = Output(spark, output_dir)
+
+    def prepare() -> Recommender:
+        if target_ids:
+            seekers = spark.range(1).select(F.explode(F.lit(sorted(set(target_ids)))))
+            seekers = seekers.selectExpr("bigint(col) AS person_id")
+        else:
+            seekers = targets(read_table(spark, data_dir, "persons"))
+        facts = materialize(scan_profile_facts(output, data_dir))
+        others = facts.select("person_id").distinct().join(seekers, "person_id", "left_anti")
+        audience = Audience(seekers, others.toDF("candidate_id"), Profiles.from_facts(facts))
+        return Recommender(audience, weights, k)
+
+    def gather() -> Recent:
+        events = scan_cleaned_events(output, data_dir)
+        return Recent.at_every_window(export_interactions(events), horizon)
+
+    recommender, recent = concurrently(spark, prepare, gather)
+    lists = output.table("recommendations", recommender.rank(recent))
+    output.report_counts()
+    return lists
+
+
 def who_to_follow_online(
     spark: SparkSession,
     data_dir: str,

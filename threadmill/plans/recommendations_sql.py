@@ -5,6 +5,8 @@ These statements score every pair by brute force, which is what makes them a tes
 
 from threadmill.functions.scoring import Weights
 from threadmill.plans.cleaning_sql import CLEANED_EXPORT
+from threadmill.plans.ingest_sql import CLEANED_FILES
+from threadmill.plans.profiles_sql import SCAN_PROFILE_FILES
 from threadmill.plans.shared_sql import ACTIVITY, FEED_ANSWERS, PROFILES, end_of, statement
 
 TARGET_PAIRS = "p.is_target AND NOT c.is_target"
@@ -76,21 +78,34 @@ REPORT_TEXTS = r"""
 
 WHO_TO_FOLLOW = statement(FEED_ANSWERS, scores(), best(), "SELECT * FROM best")
 
+_CLEANED_ANSWERS = f"""{ACTIVITY},
+answers AS (
+    SELECT owner_id, c.person_id AS actor_id, c.event_ts
+    FROM activity c
+    JOIN (SELECT event_type, coalesce(comment_id, post_id) AS id,
+                 first(person_id ORDER BY event_ts, person_id) AS owner_id
+          FROM deliveries GROUP BY ALL) p
+      ON p.event_type = if(kind = 'reply', 'c', 'p')
+     AND p.id = coalesce(c.reply_to_comment_id, c.post_id))"""
+
 EXPORT_TO_WHO_TO_FOLLOW = statement(
-    CLEANED_EXPORT,
-    ACTIVITY,
-    """answers AS (
-        SELECT p.person_id AS owner_id, c.person_id AS actor_id, c.event_ts
-        FROM activity c
-        JOIN (SELECT DISTINCT event_type, coalesce(comment_id, post_id) AS id, person_id
-              FROM deliveries) p
-          ON p.event_type = if(kind = 'reply', 'c', 'p')
-         AND p.id = coalesce(c.reply_to_comment_id, c.post_id))""",
-    scores(),
-    best(),
-    "SELECT * FROM best",
+    CLEANED_EXPORT, _CLEANED_ANSWERS, scores(), best(), "SELECT * FROM best"
 )
 
+# Here the profile files stand in for the tables of the same names.
+FILES_TO_WHO_TO_FOLLOW = f"""WITH facts AS ({SCAN_PROFILE_FILES}),
+chosen AS (SELECT person_id FROM persons WHERE is_target),
+persons AS (
+    SELECT person_id, person_id IN (FROM chosen) AS is_target
+    FROM (SELECT person_id FROM facts UNION FROM chosen)),
+knows AS (SELECT *, value_id AS friend_id FROM facts WHERE relation = 'knows'),
+interests AS (SELECT *, value_id AS tag_id FROM facts WHERE relation = 'interests'),
+person_places AS (
+    SELECT *, 0 AS line_id, value_id AS place_id FROM facts WHERE relation = 'places'),
+person_studies AS (
+    SELECT *, 0 AS line_id, value_id AS org_id FROM facts WHERE relation = 'studies')
+FROM ({statement(CLEANED_FILES, _CLEANED_ANSWERS, scores(), best(), "SELECT * FROM best")})"""
+
 WHO_TO_FOLLOW_ONLINE = statement(
     FEED_ANSWERS,
     scores(),

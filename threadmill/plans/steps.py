@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadmill.functions.fields import absent_as_null
 from threadmill.operators import cleaning
 from threadmill.operators.cleaning import Export
 from threadmill.operators.joins import union_all
-from threadmill.operators.profiles import Profiles
+from threadmill.operators.profiles import RELATIONS, Profiles, current_facts
 from threadmill.operators.recommend import Audience
 from threadmill.session import cached, concurrently
 from threadmill.sources import text_files
 from threadmill.sources.output import Output
 from threadmill.sources.tables import read_table, read_tables
-from threadmill.sources.text_files import Layout
+from threadmill.sources.text_files import LOAD_LAYOUTS, Layout, profile_layout
 
 FILE_ORDER = ["file_name", "line_id"]
 
@@ -53,6 +57,19 @@ def scan_files(output: Output, data_dir: str, *layouts: Layout, name: str = "")
     return rows
 
 
+def scan_cleaned_events(output: Output, data_dir: str) -> DataFrame:
+    """The events in the cleaned post, comment and like files."""
+    scans = (partial(scan_files, output, data_dir, layout) for layout in LOAD_LAYOUTS.values())
+    events = cleaning.as_events(*concurrently(output.spark, *scans))
+    return events.withColumn("reply_to_comment_id", absent_as_null("reply_to_comment_id"))
+
+
+def scan_profile_facts(output: Output, data_dir: str) -> DataFrame:
+    """The current ``(relation, person_id, value_id)`` rows according to the profile files."""
+    lines = scan_files(output, data_dir, *map(profile_layout, RELATIONS), name="profiles")
+    return current_facts(lines.withColumnRenamed("folder", "relation"), F.struct(*FILE_ORDER))
+
+
 def store_judged(
     output: Output, name: str, judged: DataFrame, reasons: tuple[str, ...], as_files: bool = False
 ) -> DataFrame:

@@ -65,7 +65,7 @@ class BatchTable(Batches):
         chosen = self.ids() if batch_ids is None else batch_ids
         if not chosen:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.folder.spark.range(0).select(*nulls).limit(0)
+            return self.folder.spark.range(0).select(*nulls).where(F.lit(False))
         reader = self.folder.spark.read.schema(self.schema)
         return reader.parquet(*(self.location(batch_id).path for batch_id in chosen))
 

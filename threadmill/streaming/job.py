@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -34,6 +35,9 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# A query copies the session's settings when it starts, so only one may start at a time.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class SinkTable:
@@ -118,7 +122,7 @@ class LiveJob:
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoints" / name).path)
         settings = {**STATE_SETTINGS, **(LOCAL_DISK_SETTINGS if self.folder.is_local() else {})}
         settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(self.spark))
-        with overridden(self.spark, settings):
+        with _starting, overridden(self.spark, settings):
             self._queries.append(writer.start())
 
     def _wait(self) -> None:
