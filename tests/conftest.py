@@ -3,6 +3,7 @@
 import pytest
 
 from tests.network import awkward_network, write_tables
+from tests.support import AS_IF_LARGE
 from threadmill.session import build_session, overridden
 
 

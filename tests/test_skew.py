@@ -65,6 +65,13 @@ def test_running_aggregates_carry_over_slices(large, keys):
     assert rows_of(least) == rows_of(rows.withColumn("least", F.min("value").over(so_far)))
 
 
+def test_one_huge_group_is_numbered_in_even_slices(large):
+    rows = large.range(30_000).selectExpr("id DIV 30000 AS key", "id")
+    per_task = ranking.numbered(rows, ["key"], ["id"]).groupBy(F.spark_partition_id())
+    spans = rows_of(per_task.agg((F.max("rank") - F.min("rank")).alias("span")), "span")
+    assert len(spans) == 3 and max(spans)[0] < 13_000
+
+
 @pytest.mark.parametrize("k", [2, 1500])
 def test_top_k_on_both_sides_of_the_limit_that_spark_pushes_down(large, k):
     rows = large.range(4000).selectExpr("id % 2 AS key", "id")

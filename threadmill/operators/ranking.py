@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.joins import many_to_many_join
 from threadmill.session import is_small
-from threadmill.sources.scratch import materialize, sized
+from threadmill.sources.scratch import ScratchTable, sized
 
 Order = Sequence[Column | str]
 
@@ -39,7 +39,8 @@ def _running(
     labels = {"_slice": F.spark_partition_id()}
     if not keys:
         keys, labels["_group"] = ["_group"], F.lit(0)
-    sliced, part = materialize(in_order.withColumns(labels)), [*keys, "_slice"]
+    stored = ScratchTable(in_order.withColumns(labels), slices=F.max("_slice") + 1)
+    sliced, part = stored.rows, [*keys, "_slice"]
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*part)
@@ -53,8 +54,10 @@ def _running(
     )
     so_far = so_far.partitionBy(*part)
     merged = {name: merge(aggregate(name).over(so_far), F.col("_in")[name]) for name in values}
+    one_per_task = sliced.repartitionById(stored.metrics["slices"] or 1, "_slice")
     # Only the first group of a slice can have begun earlier: at most one carried row per slice.
-    return sliced.join(F.broadcast(carried), part, "left").withColumns(merged).select(rows.columns)
+    joined = one_per_task.join(F.broadcast(carried), part, "left")
+    return joined.withColumns(merged).select(rows.columns)
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
