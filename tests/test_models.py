@@ -1,15 +1,20 @@
 """Models are accurate on held-out rows, and do not see the future that they are judged on."""
 
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 
 from tests.network import awkward_network, write_tables
 from tests.support import at, duck, report, rows_of, sample_dir
+from threadmill.learning import comment_risk
 from threadmill.plans import models
 from threadmill.plans.interactions_sql import PARENT_INTERACTIONS
+from threadmill.plans.steps import read_export
+from threadmill.session import concurrently
 
 CUT = at(15)
 
@@ -94,11 +99,18 @@ def test_post_engagement(spark, sample):
     assert np.sqrt(((np.log1p(posts.predicted_events) - actual) ** 2).mean()) <= 0.85 * actual.std()
 
 
-def test_comment_risk(spark, sample):
-    comments = models.predict_blacklisted_comments(spark, sample).toPandas()
+def test_comment_risk(spark, sample, tmp_path):
+    risks = models.predict_blacklisted_comments(spark, sample, tmp_path)
+    comments = risks.toPandas()
     assert comments.comment_id.is_unique and comments.risk.between(0, 1).all()
     assert _auc(comments.listed, comments.risk) >= 0.7
 
+    export = read_export(spark, sample)
+    new = export.comments.where(export.comments.created_ts >= models.EXPORT_CUT)
+    reloaded = LogisticRegressionModel.load(f"{tmp_path}/model")
+    again = comment_risk.score(reloaded, comment_risk.labelled_comments(new, export.blacklist))
+    assert rows_of(again) == rows_of(risks)
+
 
 def test_segments(spark, sample):
     people = models.person_segments(spark, sample).toPandas()
@@ -122,9 +134,7 @@ def test_segments(spark, sample):
 )
 def test_outcomes_after_the_cut_change_no_estimate(spark, awkward_dir, other_future, job, columns):
     options = {"period": timedelta(hours=5)} if job is models.learned_follow_ranking else {}
-    first, second = (
-        np.array(rows_of(job(spark, folder, cut=CUT, **options), *columns))
-        for folder in (awkward_dir, other_future)
-    )
+    runs = (partial(job, spark, data, cut=CUT, **options) for data in (awkward_dir, other_future))
+    first, second = (np.array(rows_of(rows, *columns)) for rows in concurrently(spark, *runs))
     assert first.size and np.isfinite(first).all()
     assert first == pytest.approx(second, rel=0, abs=1e-5)

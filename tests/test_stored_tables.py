@@ -95,9 +95,11 @@ def test_an_update_that_is_stopped_and_repeated(spark, awkward_dir, tmp_path, na
     assert not any(report(tmp_path).get(figure) for figure in changes)
 
 
-def test_a_rerun_replaces_the_earlier_output(spark, awkward_dir, empty_dir, tmp_path):
-    assert not JOBS["active_post_stats"](spark, awkward_dir, tmp_path).isEmpty()
-    assert JOBS["active_post_stats"](spark, empty_dir, tmp_path).isEmpty()
+def test_a_rerun_replaces_the_earlier_output_and_keeps_it(spark, awkward_dir, empty_dir, tmp_path):
+    first = rows_of(JOBS["active_post_stats"](spark, awkward_dir, tmp_path))
+    assert first and JOBS["active_post_stats"](spark, empty_dir, tmp_path).isEmpty()
+    [kept] = tmp_path.glob("_earlier/active_post_stats/*")
+    assert rows_of(spark.read.parquet(str(kept))) == first
 
 
 def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward_dir, tmp_path):

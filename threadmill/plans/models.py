@@ -34,7 +34,7 @@ EXPORT_CUT = datetime(2024, 3, 18, tzinfo=UTC)
 
 def _stored(model: Model, output: Output) -> Model:
     path = output.reserve("model")
-    model.write().overwrite().save(path)
+    model.save(path)
     return type(model).load(path)
 
 

@@ -6,6 +6,7 @@ import json
 import logging
 import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,9 @@ def read_pipe_separated(folder: Location, schema: StructType | str) -> DataFrame
 class Output:
     """Writes named results below one folder and counts their rows on the way.
 
-    Each write replaces the earlier result of that name, so a job that was stopped is simply run
-    again. Without a folder, a new one under ``spark.checkpoint.dir`` is used.
+    Each write takes the place of the earlier result of that name, which is kept below ``_earlier``.
+    A job that was stopped is thus simply run again. Without a folder, a new one under
+    ``spark.checkpoint.dir`` is used.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -50,12 +52,15 @@ class Output:
         self.counts: dict[str, int] = {}
 
     def reserve(self, name: str) -> str:
-        """The path for the result ``name``. A folder there that no job has written is refused."""
-        target, receipt = self.folder / name, self.folder / "_results" / name.replace("/", "-")
-        if not receipt.exists():
-            if target.exists():
-                raise FileExistsError(f"{target.path} is not an earlier result; it is left alone")
-            receipt.make_folder()
+        """The free path for the result ``name``. A folder there that no job wrote is refused."""
+        label = name.replace("/", "-")
+        target, earlier = self.folder / name, self.folder / "_earlier" / label
+        if not target.exists():
+            earlier.make_folder()
+        elif earlier.exists():
+            target.rename_to(earlier / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+        else:
+            raise FileExistsError(f"{target.path} is not an earlier result; it is left alone")
         return target.path
 
     def table(self, name: str, rows: DataFrame, reasons: tuple[str, ...] = ()) -> DataFrame:
@@ -92,5 +97,5 @@ class Output:
         written = Observation()
         by_reason = [F.count_if(F.col("reason") == why).alias(f"{name}/{why}") for why in reasons]
         writer = rows.observe(written, F.count("*").alias(name), *by_reason).write
-        writer.save(self.reserve(name), file_format, "overwrite", **options)
+        writer.save(self.reserve(name), file_format, **options)
         self.counts.update(written.get)

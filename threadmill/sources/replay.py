@@ -36,7 +36,7 @@ def replay(
 
     def sort_into(path: str) -> None:
         parts = micro_batches * fixed_partitions(spark)
-        rows.repartitionByRange(parts, *order).write.mode("overwrite").parquet(path)
+        rows.repartitionByRange(parts, *order).write.parquet(path)
         written = Location(spark, path)
         now = written.modified()
         for position, file in enumerate(_data_files(written)):

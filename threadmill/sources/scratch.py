@@ -52,7 +52,7 @@ class ScratchTable:
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(how.alias(name) for name, how in metrics.items()))
-        rows.write.mode("errorifexists").parquet(folder.path)
+        rows.write.parquet(folder.path)
         self._storage, self._own_path = folder.hadoop()
         self._storage.deleteOnExit(self._own_path)
         self.rows = spark.read.schema(rows.schema).parquet(folder.path)

@@ -7,6 +7,7 @@ this needs storage with atomic renames, and one writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ class Batches:
         """Have ``write`` fill a folder and put it in place. False if the batch was there before."""
         if self.location(batch_id).exists():
             return False
-        staging = self.folder / "_staging" / str(batch_id)
+        staging = self.folder / "_staging" / f"{batch_id}-{uuid.uuid4().hex}"
         write(staging.path)
         staging.rename_to(self.location(batch_id))
         return True
@@ -57,7 +58,7 @@ class BatchTable(Batches):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add ``rows`` as a batch, unless it exists, and return that batch as stored."""
-        self.commit(batch_id, rows.select(self.schema.names).write.mode("overwrite").parquet)
+        self.commit(batch_id, rows.select(self.schema.names).write.parquet)
         return self.read([batch_id])
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def write_reports(pages: DataFrame, path: str) -> None:
     # Creating files costs more than filling them, so the tasks are not coalesced by size.
     spread = files.repartitionByRange(fixed_partitions(pages.sparkSession), *order)
     in_order = spread.sortWithinPartitions(*order).drop("page_no")
-    in_order.write.mode("overwrite").partitionBy("window").text(path)
+    in_order.write.partitionBy("window").text(path)
 
 
 class FolderTopics:
