@@ -112,7 +112,8 @@ class LiveJob:
     def stop(self) -> None:
         """Stop all queries."""
         for query in self._queries:
-            query.stop()
+            if query.isActive:
+                query.stop()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self._interval is None:
