@@ -20,8 +20,6 @@ from threadmill.sources.scratch import materialize, sized
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
-# Any key beyond these holds under 0.4% of the rows and is left to adaptive execution.
-MAX_HOT_KEYS = 256
 VALUES_PER_BLOCK = 1024
 FAN_OUT_BYTES = 64 * 1024
 
@@ -47,11 +45,14 @@ class Salt:
 
     @classmethod
     def sampled_from(cls, rows: DataFrame, keys: Sequence[str], lane: str = "_lane") -> Salt:
-        """Find the keys that would fill more than half of an average shuffle partition."""
+        """Find all the keys that would fill half of an average shuffle partition or more.
+
+        There cannot be more than two such keys per partition.
+        """
         lanes = shuffle_partitions(rows.sparkSession)
         sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
         largest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-        counts = dict(largest.take(MAX_HOT_KEYS + 1))
+        counts = dict(largest.take(2 * lanes + 1))
         limit = max(counts.pop(None, 0) / (2 * lanes), MIN_SAMPLED_ROWS)
         return cls(tuple(keys), tuple(key for key, n in counts.items() if n >= limit), lanes, lane)
 

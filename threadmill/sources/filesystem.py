@@ -22,6 +22,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        storage, path = self.hadoop()
+        return storage.makeQualified(path).toString()
+
     def is_local(self) -> bool:
         """Whether this lies on a mounted disk rather than on HDFS or in an object store."""
         return self.hadoop()[0].getUri().getScheme() == "file"
@@ -56,10 +61,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Store a short UTF-8 document here."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small file here."""
         storage, path = self.hadoop()
         stream = storage.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
