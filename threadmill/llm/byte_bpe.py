@@ -19,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from threadmill.llm.arrays import ranges, utf8
-from threadmill.llm.lookup import WordCache
+from threadmill.llm.lookup import ProcessLocalCaches, WordCache
 
 UNSEEN, LETTER, DIGIT, SIGN, SPACE = range(5)
 # The English endings that the byte-level pattern splits off together with their apostrophe.
@@ -50,7 +50,7 @@ def _require_plain_byte_level(settings: dict) -> None:
         raise ValueError("the tokenizer must be a byte-level BPE that leaves its input unchanged")
 
 
-class ByteBpe:
+class ByteBpe(ProcessLocalCaches):
     """The tokenizer in a ``tokenizers`` JSON file, which is read where the job is submitted.
 
     Results are those of ``encode(text, add_special_tokens=False)`` without truncation or padding.

@@ -18,6 +18,11 @@ def unused_name(rows: DataFrame, name: str = "key") -> str:
     return name
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """The caller's columns by name, whatever characters those names hold."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns]
+
+
 def document_key(doc_id: str, text: str) -> Column:
     """What findings about a text are filed under. It works for null and shared ids as well."""
     return F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))

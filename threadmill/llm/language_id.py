@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -121,8 +121,8 @@ def _training_sample(labelled: DataFrame, max_rows: int) -> pa.Table:
     sizes = dict(labelled.groupBy("lang").count().take(max_rows + 1))
     if len(sizes) > max_rows:
         raise ValueError(f"{max_rows} training rows are too few for the number of languages")
-    size = F.create_map(*(F.lit(part) for pair in sizes.items() for part in pair))[F.col("lang")]
-    place = (F.xxhash64("lang", "text") / 2.0**64 + 0.5) * size.cast("long")
+    size_of = F.create_map(*map(F.lit, chain(*sizes.items()))).cast("map<string, long>")
+    place = (F.xxhash64("lang", "text") / 2.0**64 + 0.5) * size_of[F.col("lang")]
     quota = max_rows / max(len(sizes), 1)
     drawn = labelled.withColumn("place", place).where(F.col("place") < quota)
     drawn = drawn.where(F.col("text").rlike(r"\p{L}")).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,17 @@ CACHED_IDS_PER_WORD = 8
 WordEncoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
+class ProcessLocalCaches:
+    """Leaves cached properties behind when an object is pickled; each worker builds its own."""
+
+    def __getstate__(self) -> dict:
+        return {
+            name: value
+            for name, value in vars(self).items()
+            if not isinstance(getattr(type(self), name, None), cached_property)
+        }
+
+
 class HashTable:
     """Maps up to ``capacity`` 64-bit hashes to non-zero integers, by linear probing."""
 

@@ -36,7 +36,7 @@ from threadmill.llm.arrays import (
     struct_array,
     utf8,
 )
-from threadmill.llm.lookup import HashTable, WordCache
+from threadmill.llm.lookup import HashTable, ProcessLocalCaches, WordCache
 from threadmill.llm.tasks import with_computed
 
 Piece = ModelProto.SentencePiece
@@ -131,7 +131,7 @@ class _Merges:
         return verdicts
 
 
-class PieceModel:
+class PieceModel(ProcessLocalCaches):
     """A unigram or BPE ``.model`` file with byte fallback, read where the job is submitted."""
 
     def __init__(self, path: str | Path):

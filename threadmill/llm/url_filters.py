@@ -16,7 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.llm.frames import unused_name
+from threadmill.llm.frames import columns_of, unused_name
 from threadmill.operators.joins import many_to_many_join, salted_join, union_all
 from threadmill.session import shuffle_partitions
 from threadmill.sources.scratch import ScratchTable, materialize
@@ -178,5 +178,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, mined: DataFrame, url: str =
         "pattern": F.array_join(f"{found}.learned.pattern", " "),
         "verdict": F.nvl(f"{found}.curated.verdict", by_pattern),
     }
-    judged = salted_join(pages, findings, [url], "left").select(*pages.columns, found)
-    return judged.withColumns(added).drop(found)
+    # Hashing the findings spares the pages a sort. Adaptive execution splits a flood of one URL.
+    judged = pages.join(findings.hint("shuffle_hash"), url, "left")
+    return judged.select(*columns_of(pages), found).withColumns(added).drop(found)
