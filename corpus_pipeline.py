@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm import language_id
 from threadmill.llm.decontamination import drop_contaminated
+from threadmill.llm.frames import columns_of
 from threadmill.llm.line_dedup import remove_boilerplate
 from threadmill.llm.near_duplicates import drop_near_duplicates
 from threadmill.llm.queries import encode_pieces, read_corpus_table
@@ -31,11 +32,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had nothing else."""
-    others = docs.drop("text").columns
-    packed = docs.select("doc_id", "source", "text", F.struct(*others).alias("doc"))
+    others = F.struct(columns_of(docs.drop("text")))
+    packed = docs.select("doc_id", "source", "text", others.alias("doc"))
     cleaned = remove_boilerplate(packed).where("n_removed_lines = 0 OR text RLIKE r'\\S'")
     unpacked = cleaned.select("doc.*", "text").withColumn("n_chars", F.length("text").cast("long"))
-    return unpacked.select(docs.columns)
+    return unpacked.select(columns_of(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
