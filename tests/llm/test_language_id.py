@@ -46,7 +46,8 @@ def test_features_do_not_depend_on_the_neighbouring_texts():
 
 def test_held_out_documents_are_predicted_well_without_being_learned(spark, tmp_path):
     folder = sample_dir("sf0.01")
-    docs, predicted = read_corpus_table(spark, folder, "documents"), document_languages(spark, folder)
+    docs = read_corpus_table(spark, folder, "documents")
+    predicted = document_languages(spark, folder)
     rows = records(predicted.join(docs.select("doc_id", "lang"), "doc_id"))
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 3 == 1) for r in rows)
     assert np.mean([r["lang_pred"] == r["lang"] for r in rows if r["held_out"]]) > 0.98
@@ -81,5 +82,6 @@ def test_odd_rows(spark, model):
 )
 def test_no_language_or_only_one(spark, rows, expected):
     model = train(documents(spark, rows))
-    assert rows_of(identify(documents(spark, [(1, "x")]), model), "lang_pred", "score") == [expected]
+    judged = identify(documents(spark, [(1, "x")]), model)
+    assert rows_of(judged, "lang_pred", "score") == [expected]
     assert identify(documents(spark, []), model).isEmpty()

@@ -90,7 +90,8 @@ def test_no_link_is_lost_when_crowds_are_split_into_blocks(large, tmp_path):
 
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_stays(spark):
     first, second = (prose(random.Random(seed), 104).split() for seed in (2, 3))
-    rows = [(1, first), (1, first), (2, first[:84]), (3, second), (4, second[:83]), (5, []), (6, [])]
+    rows = [(1, first), (1, first), (2, first[:84]), (3, second), (4, second[:83])]
+    rows += [(5, []), (6, [])]
     docs = with_clashes(documents(spark, [(n, " ".join(words)) for n, words in rows]), "key")
     kept = rows_of(drop_near_duplicates(docs), "doc_id", "key")
     assert kept == [(n, "mine") for n in (1, 3, 4, 5, 6)]

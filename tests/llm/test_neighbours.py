@@ -17,7 +17,7 @@ EMBEDDINGS = "vec_id long, embedding array<float>"
 @pytest.mark.parametrize("dimension", [1, 64, 2_000])
 def test_the_bounds_hold_and_are_tight(dimension):
     rng = np.random.default_rng(0)
-    left, right = (rng.normal(size=(50, dimension)) * 10 ** rng.uniform(-9, 9, (50, 1)) for _ in "lr")
+    left, right = rng.normal(size=(2, 50, dimension)) * 10 ** rng.uniform(-9, 9, (2, 50, 1))
     lower, upper = Quantised.of(left).product_bounds(Quantised.of(right))
     assert ((lower <= left @ right.T) & (left @ right.T <= upper)).all()
     norms = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
@@ -38,7 +38,8 @@ def test_many_tiles_with_copies_and_odd_vectors(spark, tmp_path):
     vectors = with_clashes(frame(spark, EMBEDDINGS, rows), "id", "vector", "score", "rank")
     blocks = {"queries_per_block": 10, "candidates_per_block": 90}
     found = nearest(vectors.where("vec_id % 20 = 0"), vectors, 20, **blocks)
-    assert assert_matches_sql(found, EMBEDDING_NEIGHBOURS, store(tmp_path, embeddings=vectors)) == 401
+    folder = store(tmp_path, embeddings=vectors)
+    assert assert_matches_sql(found, EMBEDDING_NEIGHBOURS, folder) == 401
 
 
 def test_an_empty_side_or_a_lone_vector_finds_nothing(spark):

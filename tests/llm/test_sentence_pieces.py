@@ -44,7 +44,8 @@ def test_a_bpe_model_gives_the_ids_and_texts_of_the_library(model, library, text
 
 def test_a_unigram_model_gives_the_best_scoring_path(tmp_path):
     # A made-up unigram model: the same pieces with random log probabilities.
-    rng, proto = random.Random(0), ModelProto.FromString(tokenizer_file(PIECE_MODEL_FILE).read_bytes())
+    rng = random.Random(0)
+    proto = ModelProto.FromString(tokenizer_file(PIECE_MODEL_FILE).read_bytes())
     proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece in proto.pieces:
         piece.score = -rng.uniform(2, 14) if piece.type == piece.NORMAL else 0

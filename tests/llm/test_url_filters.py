@@ -15,7 +15,8 @@ LABELLED = "url string, blocked boolean"
 @pytest.fixture(scope="module")
 def mined(spark):
     rows = [(f"http://cheap.test/pills/{n}", True) for n in range(4)]
-    rows += [(f"http://{site}/{n}", False) for n in range(4) for site in ("cheap.test", "a.test/pills")]
+    for harmless in ("cheap.test", "a.test/pills"):
+        rows += [(f"http://{harmless}/{n}", False) for n in range(4)]
     return mine_rules(frame(spark, LABELLED, [*rows, *rows, (None, True), ("http://a.test", None)]))
 
 
@@ -41,7 +42,8 @@ def test_mined_rules_are_the_minimal_confident_combinations(large):
 def test_urls_that_share_very_many_words_are_mined_quickly(spark):
     path = "/".join("x" * n for n in range(1, 60))
     rows = [(f"http://{h}.test/{path}/{n}", h == "bad") for n in range(5) for h in ("bad", "good")]
-    assert [r["pattern"] for r in records(mine_rules(frame(spark, LABELLED, rows)))] == [["host:bad"]]
+    [rule] = records(mine_rules(frame(spark, LABELLED, rows)))
+    assert rule["pattern"] == ["host:bad"]
 
 
 def test_the_longest_host_rule_decides_and_mined_rules_judge_the_rest(either_size, mined):

@@ -127,15 +127,16 @@ class Template:
 
 
 def _in_parts(turns: DataFrame, size: Column, part_bytes: int) -> DataFrame:
-    """Add each turn's ``part``: 0, or in an oversized conversation the stretch that it begins in."""
+    """Add each turn's ``part``: 0, or the stretch of an oversized conversation that it is in."""
     totals = turns.groupBy(F.col("id").alias("oversized")).agg(F.sum(size).alias("bytes"))
     oversized = ScratchTable(totals.where(F.col("bytes") > part_bytes), count=F.count("*"))
     whole = F.lit(0).cast("long")
     if not oversized.metrics["count"]:
         return turns.withColumn("part", whole)
     listed = F.col("id").eqNullSafe(F.col("oversized"))
-    long = running_sums(turns.join(oversized.rows, listed, "left_semi"), ["id"], ["turn"], part=size)
-    parted = long.withColumn("part", F.floor((F.col("part") - size) / part_bytes))
+    long = turns.join(oversized.rows, listed, "left_semi")
+    measured = running_sums(long, ["id"], ["turn"], part=size)
+    parted = measured.withColumn("part", F.floor((F.col("part") - size) / part_bytes))
     return turns.join(oversized.rows, listed, "left_anti").withColumn("part", whole).union(parted)
 
 
@@ -187,10 +188,10 @@ def _digests(template: Template, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def digest_conversations(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Read formatted conversations back, to audit them against their source.
 
-    Per integer ``conv_id``: ``n_turns`` and ``turns_sha256`` of the parsed turns, each as role, line
-    feed, text, line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the mask;
-    and ``formatted_chars``. A digest is sequential, so the parts of a conversation stream through
-    one task, which holds only a few at a time.
+    Per integer ``conv_id``: ``n_turns`` and ``turns_sha256`` of the parsed turns, each as role,
+    line feed, text, line feed; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the
+    mask; and ``formatted_chars``. A digest is sequential, so the parts of a conversation stream
+    through one task, which holds only a few at a time.
     """
     ship_library(formatted.sparkSession)
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")

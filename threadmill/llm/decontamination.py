@@ -156,7 +156,8 @@ def find_contamination(
     ``n_hit``, the sorted ``item_ids`` whose windows occur, and the hit ``spans``: half-open ranges
     of word positions from 0.
 
-    About ``shingles_per_scan`` hashes at most are broadcast; a larger benchmark takes further scans.
+    About ``shingles_per_scan`` hashes at most are broadcast; a larger benchmark takes further
+    scans.
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not
     listed, and a repeated item counts once. Every document row gets one row, for its own text, also

@@ -59,8 +59,9 @@ def remove_boilerplate(
     Blank lines stay. Adds ``n_lines``, before the removal, and ``n_removed_lines``.
 
     All rows with a null site count as one site. A null text stays null, and it and an empty text
-    have no lines. A text of boilerplate alone becomes empty. Every row stays, also if it is repeated
-    or its id is null or shared, with its other columns; those that have an added name are replaced.
+    have no lines. A text of boilerplate alone becomes empty. Every row stays, also if it is
+    repeated or its id is null or shared, with its other columns; those that have an added name are
+    replaced.
     """
     if min_sites < 2:
         raise ValueError(f"min_sites must be at least 2, got {min_sites}")

@@ -68,8 +68,8 @@ class ShingleSets:
         Each shingle seeds a Fisher-Yates shuffle of the slots and offers the slot that it draws in
         round ``j`` the value ``j`` plus a random fraction; a slot keeps the least. No shingle thus
         gives two slots the same rank, which lowers the variance. A set stops as soon as all its
-        slots are filled, since later rounds offer only larger values. See Ertl, "SuperMinHash: a new
-        minwise hashing algorithm for Jaccard similarity estimation" (2017).
+        slots are filled, since later rounds offer only larger values. See Ertl, "SuperMinHash: a
+        new minwise hashing algorithm for Jaccard similarity estimation" (2017).
         """
         if not 1 <= slots <= MAX_SLOTS:
             raise ValueError(f"a signature has 1 to {MAX_SLOTS} slots, got {slots}")

@@ -31,7 +31,7 @@ MAX_ENTRY_BYTES = 255
 def _most_frequent(tallies: pa.Table, entries: int) -> pa.Table:
     summed = tallies.group_by("values", use_threads=False).aggregate([("counts", "sum")])
     summed = summed.rename_columns({"counts_sum": "counts"})
-    return summed.take(pc.top_k_unstable(summed["counts"], entries))
+    return summed.sort_by([("counts", "descending")])[:entries]
 
 
 def _tally(

@@ -125,8 +125,8 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
     """``doc_id, start, n_tokens, ids`` for each document in a token folder.
 
     ``start`` counts the ids of all earlier documents. ``ids`` includes the end id; it is an array,
-    or if ``packed`` the bytes of little-endian unsigned 32-bit integers. A block that does not match
-    its checksums fails the read.
+    or if ``packed`` the bytes of little-endian unsigned 32-bit integers. A block that does not
+    match its checksums fails the read.
     """
     ship_library(spark)
     # There is one shard per task of the writer.

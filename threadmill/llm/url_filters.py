@@ -2,7 +2,8 @@
 
 FP-growth finds the combinations of URL words that go with the label "blocked". Those with enough
 support and confidence, and no smaller combination that already suffices, become rules. An inverted
-index files each rule under its rarest word, so a URL meets only rules that it shares that word with.
+index files each rule under its rarest word, so a URL meets only rules that it shares that word
+with.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def host_rules(
 
 
 def _containing(baskets: DataFrame, mined: DataFrame) -> DataFrame:
-    """Pair each row of ``baskets`` with the ``mined`` rules whose words are all in its ``tokens``."""
+    """Pair each of ``baskets`` with the ``mined`` rules whose words are all in its ``tokens``."""
     probes = baskets.withColumn("anchor", F.explode_outer("tokens"))
     met = many_to_many_join(probes, mined, ["anchor"])
     return met.where(F.size(F.array_except("pattern", "tokens")) == 0)
@@ -99,11 +100,11 @@ def mine_rules(
 ) -> DataFrame:
     """Learn blocking rules from rows of ``url`` and a boolean ``blocked``.
 
-    Returns each rule's ``pattern`` of tokens, its ``anchor``, its ``support`` (the share of all URLs
-    that match and are blocked, at least ``min_urls`` of them) and its ``confidence`` (the blocked
-    share of those that match). Both are counted over all URLs and all their tokens. FP-growth
-    proposes the patterns from each URL's ``basket_tokens`` most often blocked tokens, as a site whose
-    URLs share ``n`` words would otherwise have ``2**n`` frequent combinations.
+    Returns each rule's ``pattern`` of tokens, its ``anchor``, its ``support`` (the share of all
+    URLs that match and are blocked, at least ``min_urls`` of them) and its ``confidence`` (the
+    blocked share of those that match). Both are counted over all URLs and all their tokens.
+    FP-growth proposes the patterns from each URL's ``basket_tokens`` most often blocked tokens, as
+    a site whose URLs share ``n`` words would otherwise have ``2**n`` frequent combinations.
 
     Rows with a null in either column are ignored. A repeated URL counts once, as blocked if any of
     its rows says so. Without blocked URLs there are no rules.
@@ -127,8 +128,9 @@ def mine_rules(
     found = miner.fit(baskets.rows).associationRules.where(F.col("consequent")[0] == BLOCKED)
     proposed = _anchored(found.select(F.sort_array("antecedent").alias("pattern")), frequent)
 
-    wider = _containing(proposed.selectExpr("pattern AS tokens"), proposed).where("pattern <> tokens")
-    minimal = proposed.join(wider.selectExpr("tokens AS pattern").distinct(), "pattern", "left_anti")
+    nested = _containing(proposed.selectExpr("pattern AS tokens"), proposed)
+    needless = nested.where("pattern <> tokens").selectExpr("tokens AS pattern").distinct()
+    minimal = proposed.join(needless, "pattern", "left_anti")
     matched = _containing(urls.rows.drop("url"), materialize(minimal))
     counted = matched.groupBy("pattern", "anchor").agg(*tallies).where(F.col("hits") >= needed)
     shares = f"hits / {total} AS support", "hits / urls AS confidence"
@@ -154,8 +156,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, mined: DataFrame, url: str =
 
     ``rules`` has the columns of ``host_rules``. A rule fits its host and all subdomains if the path
     starts with the rule's. The longest rule decides, and of two as long, one that blocks. Without
-    such a rule, a URL is blocked if it has all the tokens of a ``mined`` rule; ``pattern`` shows the
-    one of most confidence, then of most support.
+    such a rule, a URL is blocked if it has all the tokens of a ``mined`` rule; ``pattern`` shows
+    the one of most confidence, then of most support.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Every row stays
     with its other columns; those that have an added name are replaced.
