@@ -9,17 +9,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.session import estimated_bytes, fixed_partitions, is_small, shuffle_partitions
+from threadmill.session import (
+    estimated_bytes,
+    fixed_partitions,
+    is_small,
+    plan_hash,
+    shuffle_partitions,
+)
 from threadmill.sources.scratch import materialize, sized
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
+REMEMBERED_SAMPLES = 64
 VALUES_PER_BLOCK = 1024
 FAN_OUT_BYTES = 64 * 1024
 
@@ -34,6 +41,29 @@ def null_safe_key(columns: Sequence[str]) -> dict[str, Column]:
     return {"_key_hash": F.xxhash64(*columns), "_key": F.struct(*columns)}
 
 
+@dataclass(frozen=True)
+class _KeyHashes:
+    """The hash of each row's key. Two are equal if they take the same keys from the same table."""
+
+    plan: int
+    size: int
+    rows: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> _KeyHashes:
+        hashes = rows.select(F.xxhash64(*keys).alias("key"))
+        return cls(plan_hash(hashes), estimated_bytes(hashes), hashes)
+
+
+# A stale answer can cost balance but never a row, so a table and key are sampled only once.
+@lru_cache(REMEMBERED_SAMPLES)
+def _hot_hashes(hashes: _KeyHashes, lanes: int) -> tuple[int, ...]:
+    tallies = hashes.rows.sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
+    counts = dict(tallies.orderBy(F.desc("count"), "key").take(2 * lanes + 1))
+    limit = max(counts.pop(None, 0) / (2 * lanes), MIN_SAMPLED_ROWS)
+    return tuple(key for key, count in counts.items() if count >= limit)
+
+
 @dataclass(frozen=True)
 class Salt:
     """The hot keys of a table, by hash, and the lanes that their rows are spread over."""
@@ -50,11 +80,7 @@ class Salt:
         There cannot be more than two such keys per partition.
         """
         lanes = shuffle_partitions(rows.sparkSession)
-        sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-        largest = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-        counts = dict(largest.take(2 * lanes + 1))
-        limit = max(counts.pop(None, 0) / (2 * lanes), MIN_SAMPLED_ROWS)
-        return cls(tuple(keys), tuple(key for key, n in counts.items() if n >= limit), lanes, lane)
+        return cls(tuple(keys), _hot_hashes(_KeyHashes.of(rows, keys), lanes), lanes, lane)
 
     @property
     def columns(self) -> list[str]:

@@ -59,6 +59,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def plan_hash(rows: DataFrame) -> int:
+    """A hash that is equal for tables which the optimizer reduces to the same plan."""
+    return rows._jdf.queryExecution().optimizedPlan().semanticHash()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the size estimate for ``rows`` is within the session's broadcast threshold.
 
