@@ -1,7 +1,7 @@
 """Authors that a person may like, from a factorisation of who answered whom.
 
 Non-negative factors make each dimension a *taste* that people and authors have more or less of.
-An author's score for a person is how well they serve the best-matching one of the person's main
+An author's score for a person is how well they serve the best-matching one of all the person's
 tastes. The top scores thus lie among the leading authors of those tastes, and are found without
 scoring every author for every person.
 """
@@ -21,7 +21,6 @@ from threadmill.sources.output import Output
 from threadmill.sources.scratch import materialize, sized
 
 TASTES = 8
-MAIN_TASTES = 3
 ITERATIONS = 6
 PENALTY = 0.1
 CONFIDENCE = 10.0
@@ -87,9 +86,8 @@ def train(answered: DataFrame) -> TasteModel:
 def suggest(model: TasteModel, answered: DataFrame, k: int) -> DataFrame:
     """For each person, ``k`` authors whom they have not answered yet, by ``score``."""
     depths = seeker_depths(model.people, answered, k)
-    by_liking = "sort_array(transform(tastes, (liking, taste) -> struct(liking, taste)), false)"
     takers = model.people.join(depths.rows, "person_id").selectExpr(
-        "person_id", "depth", f"inline(slice({by_liking}, 1, {MAIN_TASTES}))"
+        "person_id", "depth", "posexplode(tastes) AS (taste, liking)"
     )
     strengths = model.authors.selectExpr("candidate_id", "posexplode(appeal) AS (taste, strength)")
     order = [F.desc("strength"), "candidate_id"]
