@@ -10,6 +10,10 @@ the first few, by id, of the group that holds all of S. It is enough to visit th
 combination of the seeker's crowded traits and take their leaders. Combinations are grown one trait
 at a time, and only while their group is still crowded.
 
+Candidates with the same crowded traits are *twins*, of whom only the first few can win. A group is
+therefore crowded only if it has many different kinds of twins, and any other group is joined
+through the leaders of each kind. However many traits a crowd has in common, its cost stays linear.
+
 How many leaders a seeker needs is its ``depth``: the length of the final list plus the number of
 candidates it has to pass over, such as itself and its friends.
 """
@@ -21,13 +25,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import many_to_many_join, salted_join, union_all
+from threadmill.operators.joins import keep_listed, many_to_many_join, salted_join, union_all
 from threadmill.operators.ranking import take_leading, top_k
 from threadmill.sources.scratch import ScratchTable, materialize, sized
 
 PAIR = ("person_id", "candidate_id")
 CROWD = 64
-# Only so many of a person's most crowded traits are combined. The others are joined directly.
+# So many of a person's most crowded traits are combined. The others are joined through twins.
 MAX_COMBINED_TRAITS = 12
 
 _SIDES = {"person_id": "seeks", "candidate_id": "NOT seeks"}
@@ -49,6 +53,18 @@ def _census() -> list[Column]:
     return [F.expr("count_if(seeks) AS seekers"), F.expr("count_if(NOT seeks) AS candidates")]
 
 
+def _uncombined_groups(contestants: DataFrame) -> DataFrame:
+    """Groups in which those who do not combine a trait meet all its holders on the other side."""
+    each = contestants.withColumn("trait", F.explode("traits"))
+    left_out = each.where("NOT array_contains(combined, trait)").withColumn("by", F.col("seeks"))
+    wanted = materialize(left_out.select("trait", "by").distinct())
+    holders = keep_listed(each.withColumn("by", ~F.col("seeks")).drop("traits", "combined"), wanted)
+    members = union_all([left_out, holders]).selectExpr(
+        "seeks", "id", "depth", "rank", "concat(trait, ',', by) AS combination", "false AS crowded"
+    )
+    return materialize(members)
+
+
 class TraitIndex:
     """Finds the pairs worth scoring, with exact counts of what they share.
 
@@ -114,7 +130,7 @@ class TraitIndex:
         return pairs.selectExpr(*PAIR, *totals, *flags)
 
     def _crowded_traits(self) -> DataFrame | None:
-        """Per side and person, the sorted array of ``traits`` that are matched by combination."""
+        """Per side and person, the sorted crowded ``traits`` and those to be ``combined``."""
         holders = self._seeker_traits.selectExpr("true AS seeks", "person_id AS id", "trait").union(
             self._candidate_traits.selectExpr("false", "candidate_id", "trait")
         )
@@ -123,47 +139,64 @@ class TraitIndex:
         crowds = ScratchTable(crowded, traits=F.count("*"))
         if not crowds.metrics["traits"]:
             return None
-        held = salted_join(holders, crowds.rows, ["trait"])
-        worst = top_k(held, ["id", "seeks"], [F.desc("crowd"), "trait"], MAX_COMBINED_TRAITS)
-        traits = F.sort_array(F.collect_list("trait")).alias("traits")
-        return materialize(worst.groupBy("seeks", "id").agg(traits))
+        self._crowds = crowds.rows.select("trait")
+        ranked = F.sort_array(F.collect_list(F.struct("crowd", "trait")), asc=False)["trait"]
+        held = salted_join(holders, crowds.rows, ["trait"]).groupBy("seeks", "id")
+        combined = F.sort_array(F.slice(ranked, 1, MAX_COMBINED_TRAITS)).alias("combined")
+        return materialize(held.agg(F.sort_array(ranked).alias("traits"), combined))
 
     def _direct_matches(self) -> DataFrame:
-        """One row per pair and shared trait, unless both match that trait by combination."""
-        seekers, candidates = self._seeker_traits, self._candidate_traits
-        if not self.has_crowds:
-            return many_to_many_join(seekers, candidates, ["trait"])
-        combined = self._combined.select("seeks", "id", F.explode("traits").alias("trait"))
-        by_seekers = combined.where("seeks").selectExpr("id AS person_id", "trait")
-        by_candidates = combined.where("NOT seeks").selectExpr("id AS candidate_id", "trait")
-        plain_seekers = sized(seekers.join(by_seekers, by_seekers.columns, "left_anti"))
-        plain_candidates = sized(candidates.join(by_candidates, by_candidates.columns, "left_anti"))
-        return many_to_many_join(plain_seekers, candidates, ["trait"]).unionByName(
-            many_to_many_join(by_seekers, plain_candidates, ["trait"])
+        """One row per pair and shared trait that is not crowded."""
+        seekers = self._seeker_traits
+        if self.has_crowds:
+            seekers = sized(salted_join(seekers, self._crowds, ["trait"], "left_anti"))
+        return many_to_many_join(seekers, self._candidate_traits, ["trait"])
+
+    def _leaders(self, members: DataFrame, key: str, pools: DataFrame | None) -> DataFrame:
+        """The first candidates per ``key``, overall or in a pool, with their best ``rank``."""
+        queues, queue_key = members.select(key, "candidate_id"), [key]
+        if pools is not None:
+            queues = union_all([queues, queues.join(pools, "candidate_id")])
+            queue_key.append("pool")
+        overall = F.lit(True) if pools is None else F.isnull("pool")
+        return (
+            top_k(queues, queue_key, ["candidate_id"], self._depths.metrics["deepest"])
+            .groupBy(key, "candidate_id")
+            .agg(F.min("rank").alias("rank"), F.max(overall & (F.col("rank") == 1)).alias("first"))
         )
 
-    def _groups(self) -> DataFrame:
+    def _contestants(self, pools: DataFrame | None) -> DataFrame:
+        """The seekers with their ``depth``, and the leading twins with their ``rank``."""
+        kind = F.struct("traits", "combined").alias("kind")
+        twins = self._combined.where("NOT seeks").select(F.col("id").alias("candidate_id"), kind)
+        leading = self._leaders(twins, "kind", pools).selectExpr(
+            "false AS seeks", "candidate_id AS id", "kind.*", "rank", "first"
+        )
+        seekers = self._combined.where("seeks").join(self._depths.rows.toDF("id", "depth"), "id")
+        return materialize(union_all([seekers, leading]))
+
+    def _groups(self, contestants: DataFrame) -> DataFrame:
         """The members of each visited ``combination``, and whether its group is ``crowded``."""
-        growing = self._combined.selectExpr("*", "'' AS combination", "bigint(NULL) AS candidates")
+        growing = contestants.selectExpr("*", "'' AS combination", "bigint(NULL) AS candidates")
         levels = []
         while True:
-            members = growing.select("*", F.posexplode("traits").alias("at", "trait")).selectExpr(
-                "seeks",
-                "id",
-                "slice(traits, at + 2, size(traits)) AS traits",
+            members = growing.select("*", F.posexplode("combined").alias("at", "trait")).selectExpr(
+                *("seeks", "id", "depth", "rank", "first"),
+                "slice(combined, at + 2, size(combined)) AS combined",
                 "concat(combination, trait, ',') AS combination",
                 "candidates AS before",
             )
             # A trait that every candidate of a group holds leads to no new group.
             census = (
-                members.groupBy("combination", "before")
+                members.where("seeks OR first")
+                .groupBy("combination", "before")
                 .agg(*_census())
                 .where("seekers > 0 AND candidates > 0 AND candidates IS DISTINCT FROM before")
                 .select("combination", "candidates", self._is_crowded.alias("crowded"))
             )
             level = ScratchTable(
                 salted_join(members.drop("before"), census, ["combination"]),
-                growing=F.expr("count_if(crowded AND size(traits) > 0)"),
+                growing=F.expr("count_if(crowded AND size(combined) > 0)"),
             )
             levels.append(level.rows)
             if not level.metrics["growing"]:
@@ -171,25 +204,12 @@ class TraitIndex:
             growing = level.rows.where("crowded")
 
     def _group_pairs(self, pools: DataFrame | None) -> DataFrame:
-        """Each seeker with the leaders of its crowded groups and the members of its small ones."""
-        groups = self._groups()
-        seekers, members = (
-            groups.where(side).selectExpr(f"id AS {person}", "combination", "crowded")
-            for person, side in _SIDES.items()
-        )
-        few = many_to_many_join(
-            seekers.where("NOT crowded").drop("crowded"),
-            members.where("NOT crowded").drop("crowded"),
-            ["combination"],
-        )
-        queues, queue_key = members.where("crowded").drop("crowded"), ["combination"]
-        if pools is not None:
-            queues = union_all([queues, queues.join(pools, "candidate_id")])
-            queue_key.append("pool")
-        leaders = (
-            top_k(queues, queue_key, ["candidate_id"], self._depths.metrics["deepest"])
-            .groupBy("combination", "candidate_id")
-            .agg(F.min("rank").alias("rank"))
-        )
-        takers = seekers.where("crowded").join(self._depths.rows, "person_id")
-        return few.select(*PAIR).union(take_leading(takers, leaders, ["combination"]).select(*PAIR))
+        """Each seeker with the leaders of its crowded groups and the first twins of the others."""
+        contestants = self._contestants(pools)
+        groups = union_all([self._groups(contestants), _uncombined_groups(contestants)])
+        members = groups.where("NOT seeks").withColumnRenamed("id", "candidate_id")
+        leaders = self._leaders(members.where("crowded"), "combination", pools)
+        offered = union_all([leaders, members.where("NOT crowded")])
+        takers = groups.where("seeks").selectExpr("id AS person_id", "combination", "depth")
+        ranked = offered.select("combination", "candidate_id", "rank")
+        return take_leading(takers, ranked, ["combination"]).select(*PAIR)
