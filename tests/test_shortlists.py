@@ -6,8 +6,9 @@ from datetime import timedelta
 import pytest
 
 from tests.network import write_tables
-from tests.support import assert_matches_sql, at, rows_of
+from tests.support import assert_matches_sql, at, duck, rows_of
 from threadmill.functions.scoring import Weights
+from threadmill.learning import online_weights
 from threadmill.operators import overlap
 from threadmill.operators.recommend import (
     Audience,
@@ -68,15 +69,57 @@ def test_the_newest_window_is_found_behind_a_long_tail_of_orphans(spark, tmp_pat
     assert rows_of(scored, "window_end", "candidate_id", "score") == [(at(2), 2, 60), (at(2), 3, 0)]
 
 
-def test_identical_profiles_give_a_linear_number_of_pairs(spark):
+@pytest.mark.parametrize("shared", [10, 13, 30])
+def test_identical_profiles_give_a_linear_number_of_pairs(spark, shared):
     people, k = 2000, 5
     seekers = spark.range(people).toDF("person_id")
-    traits = seekers.selectExpr("person_id", "explode(split('a b c d e f g h i j', ' ')) AS trait")
+    traits = seekers.selectExpr("*", f"explode(sequence(1, {shared})::array<string>) AS trait")
     nobody = seekers.selectExpr("person_id", "person_id AS candidate_id").limit(0)
     depths = overlap.seeker_depths(seekers, nobody, k)
     index = overlap.TraitIndex(traits, traits.toDF("candidate_id", "trait"), depths)
     pairs = index.overlaps({"shared": ""}, nobody)
-    assert rows_of(pairs.groupBy("shared").count()) == [(10, (people - 1) * (k + 1))]
+    assert rows_of(pairs.groupBy("shared").count()) == [(shared, (people - 1) * (k + 1))]
+
+
+def test_twenty_two_way_hubs_give_a_linear_number_of_pairs(spark, tmp_path, monkeypatch):
+    def counted(index, *arguments):
+        pairs = materialize(overlaps(index, *arguments))
+        # The links themselves, and for each person as many leaders as the 20 hubs, self and list.
+        assert pairs.count() <= 2 * len(links) + (20 + 1 + 5) * people
+        return pairs
+
+    people, overlaps = 600, overlap.TraitIndex.overlaps
+    monkeypatch.setattr(overlap.TraitIndex, "overlaps", counted)
+    links = [(hub, person) for hub in range(20) for person in range(people)]
+    folder = write_tables(tmp_path, knows=links + [link[::-1] for link in links])
+    suggestions = friends_of_friends(read_table(spark, folder, "knows"))
+    assert_matches_sql(suggestions, recommendations_sql.FRIENDS_OF_FRIENDS, folder)
+
+
+def test_the_learner_s_moments_are_those_of_all_pairs(spark, awkward_dir):
+    persons = read_table(spark, awkward_dir, "persons")
+    audience = Audience.among_everyone(persons, persons, read_profiles(spark, awkward_dir))
+    recent = Recent.at_every_window(parent_interactions(spark, awkward_dir))
+    inputs = [value.removesuffix("D") for value in online_weights.INPUTS.values()]
+    products = ", ".join(f"sum({a}::DOUBLE * {b})" for a in inputs for b in (*inputs, "outcome"))
+    dense = statement(
+        FEED_ANSWERS,
+        scores(pairs=ALL_PAIRS),
+        best(k=10**6),
+        """met AS (SELECT DISTINCT date_trunc('hour', event_ts) AS window_end, 1000 AS points,
+                          unnest([owner_id, actor_id]) AS person_id,
+                          unnest([actor_id, owner_id]) AS candidate_id FROM answers)""",
+        """examples AS (SELECT *, coalesce(points, 0) AS outcome
+                        FROM best LEFT JOIN met USING (window_end, person_id, candidate_id))""",
+        f"""SELECT any_value(moments), [{products}] FROM examples
+            JOIN found ON found.window_end = examples.window_end + INTERVAL 1 HOUR
+            GROUP BY found.window_end""",
+    )
+    found = online_weights.Lessons(audience).of(recent)
+    compared = duck(awkward_dir, found=found).execute(dense).fetchall()
+    assert len(compared) > 10
+    for moments, expected in compared:
+        assert moments == pytest.approx(expected)
 
 
 def test_friends_of_friends_through_crowded_hubs(large, awkward_dir):
