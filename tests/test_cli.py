@@ -3,7 +3,7 @@
 import pytest
 
 from tests.network import write_tables
-from tests.support import JOBS, rows_of
+from tests.support import JOBS, report, rows_of
 from threadmill import cli
 
 # Made-up files: person 2 answers a post of person 1, and person 3 likes it.
@@ -53,17 +53,42 @@ def test_recommendations_from_nothing_but_text_files(spark, run, tmp_path):
     assert ranked == [(2, 80), (4, 10), (2, 80), (4, 10)]
 
 
+def _reports(topics):
+    return [file.read_text() for file in sorted(topics.glob("resultStream*/batch-*/*/part-*"))]
+
+
 def test_published_history_reaches_the_live_reports(run, tmp_path):
     _write_files(tmp_path)
     people = write_tables(tmp_path / "people", persons=[(1, True), (2, False)])
     topics = tmp_path / "topics"
     run("publish_events", tmp_path, tmp_path / "publish", "--topics", topics)
-    run("live_active_post_reports", topics, tmp_path / "stats", "--event-clock")
-    run("live_follow_reports", topics, people, tmp_path / "follow", "--event-clock")
+    history = "--event-clock", "--end-of-input"
+    run("live_active_post_reports", topics, tmp_path / "stats", *history)
+    run("live_follow_reports", topics, people, tmp_path / "follow", *history)
 
-    assert [file.read_text() for file in sorted(topics.glob("resultStream*/batch-*/*/part-*"))] == [
+    assert _reports(topics) == [
         "WindowStart: 2024-03-25T08:30:00Z WindowEnd: 2024-03-25T09:00:00Z #results: 1\n"
         "PostID: 10 | (1,0,1,1711356000000,2024-03-25T08:40:00Z)\n",
+        "WindowStart: 2024-03-25T11:00:00Z WindowEnd: 2024-03-25T11:30:00Z #results: 1\n"
+        "PostID: 10 | (1,0,1,1711364400000,2024-03-25T11:00:00Z)\n",
         "\nWindowStart: 2024-03-25T08:00:00Z WindowEnd: 2024-03-25T09:00:00Z\n"
         "1 <---> 2 ( 30 , 1 , 0 , 0 , 0 , 0 | Total: 60 ) \n\n",
+        "\nWindowStart: 2024-03-25T11:00:00Z WindowEnd: 2024-03-25T12:00:00Z\n"
+        "1 <---> 2 ( 30 , 1 , 0 , 0 , 0 , 0 | Total: 60 ) \n\n",
     ]
+
+
+def test_every_event_of_a_later_load_is_counted_or_late(spark, run, tmp_path):
+    def load(*options):
+        run("publish_events", tmp_path, tmp_path / "publish", "--topics", tmp_path / "topics")
+        run("live_active_post_reports", tmp_path / "topics", stats, "--event-clock", *options)
+
+    stats = tmp_path / "stats"
+    _write_files(tmp_path)
+    load()
+    behind_the_clock = "4|10|2024-03-25T08:45:00Z\n5|10|2024-03-25T10:59:00Z"
+    (tmp_path / "like_load/2.csv").write_text(f"header\n{behind_the_clock}\n")
+    load("--end-of-input")
+    assert rows_of(spark.read.parquet(f"{stats}/visits"), "person_id") == [(2,), (3,), (5,)]
+    assert rows_of(spark.read.parquet(f"{stats}/late"), "person_id") == [(4,)]
+    assert report(stats) == {"late": 1, "quarantine/messages": 0}

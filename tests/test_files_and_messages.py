@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.network import TEXTS, awkward_network
 from tests.support import assert_matches_sql, at, frame, report, rows_of
@@ -16,7 +17,13 @@ from threadmill.sources import messages
 from threadmill.sources.filesystem import Location
 from threadmill.sources.output import Output
 from threadmill.sources.tables import SCHEMAS
-from threadmill.sources.topics import FolderTopics, from_kafka_records, write_reports
+from threadmill.sources.topics import (
+    FolderTopics,
+    event_records,
+    from_kafka_records,
+    report_records,
+    write_reports,
+)
 
 TRICKY_CHARACTERS = '|"\\\r\n\t\0 #a,\ufeff'
 VALID = '"personId":1,"postId":2,"timestamp":3'
@@ -44,9 +51,10 @@ def test_line_order_survives_files_that_are_read_in_splits(spark, text_dir, awkw
     assert_matches_sql(facts, profiles_sql.SCAN_PROFILE_FILES, awkward_dir)
 
 
-def test_events_survive_cleaning_publishing_and_decoding(spark, text_dir, awkward_dir, tmp_path):
-    cleaning.clean_export_files(spark, text_dir, tmp_path / "clean")
-    ingest.publish_events(spark, tmp_path / "clean", tmp_path / "out")
+def test_events_arrive_once_if_cleaned_and_published_twice(spark, text_dir, awkward_dir, tmp_path):
+    for _ in range(2):
+        cleaning.clean_export_files(spark, text_dir, tmp_path / "clean")
+        ingest.publish_events(spark, tmp_path / "clean", tmp_path / "out")
     topics = FolderTopics(Location(spark, f"{tmp_path}/out/topics"))
     events = messages.decoded_events(messages.decode(topics.read(messages.EVENT_TOPICS.values())))
     events = events.drop("message_id", "arrival_ts")
@@ -123,12 +131,25 @@ def test_messages_are_judged_strictly(spark):
     assert verdicts == list(enumerate(expected.values()))
 
 
-def test_kafka_records_become_messages_with_distinct_ids(spark):
-    schema = "topic string, partition int, offset long, timestamp timestamp, value binary"
-    payload = f"{{{VALID}}}".encode()
-    records = [("likeStream", part, offset, at(), payload) for part in (0, 1) for offset in (0, 1)]
-    decoded = messages.decode(from_kafka_records(frame(spark, schema, records)))
-    assert messages.decoded_events(decoded).select("message_id").distinct().count() == 4
+def test_kafka_records_that_are_sent_twice_are_read_once(spark):
+    lines = frame(spark, "payload string, copy long", [(f"{{{VALID}}}", copy) for copy in (1, 2)])
+    sent = event_records(lines)
+    assert sent.columns == ["value", "headers"]
+    foreign = sent.withColumn("headers", F.lit(None))
+    position = {"partition": F.lit(0), "offset": F.monotonically_increasing_id()}
+    envelope = {"topic": F.lit("likeStream"), "timestamp": F.lit(at()), **position}
+    received = from_kafka_records(sent.union(sent).union(foreign).withColumns(envelope))
+    ids = rows_of(messages.decoded_events(messages.decode(received)), "message_id")
+    assert len(ids) == len(set(ids)) == 4
+
+
+def test_kafka_gets_one_record_per_report_in_window_order(large):
+    rows = [(at(hour), n, f"{hour}.{n}") for hour in (3, 1, 2) for n in range(30)]
+    lines = frame(large, "window_end timestamp, line_no long, line_text string", rows)
+    records = report_records(reports.paginate(lines, lines_per_page=4))
+    assert [tuple(row) for row in records.drop("headers").collect()] == [
+        ("".join(f"{hour}.{n}\n" for n in range(30)), 0) for hour in (1, 2, 3)
+    ]
 
 
 def test_a_long_report_is_split_over_files_that_read_in_order(large, tmp_path):

@@ -3,13 +3,46 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import AS_IF_LARGE, JOBS, assert_matches_sql, sample_dir, sql_for
+from threadmill.operators import recommend
 from threadmill.session import overridden
 
 EXACT_JOBS = [name for name in JOBS if sql_for(name)]
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 JOBS_AT_ONCE = 4
+ONE_OF_EACH_FAMILY = (
+    "thread_shapes",
+    "publish_events",
+    "upsert_person_profiles",
+    "restate_stats_after_bans",
+    "author_engagement",
+    "who_to_follow_everyone",
+    "mutual_interaction_groups",
+    "approx_similar_interests",
+    "stream_hourly_interactions",
+)
+
+
+def _refuse_slow_operators(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan], plan
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes():
+    """Jobs do most of their work in the tables that they write, so those plans are checked too."""
+    writer_of = DataFrame.write.fget
+
+    def inspected(rows):
+        _refuse_slow_operators(rows)
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(inspected))
+        yield
 
 
 @pytest.fixture(scope="class")
@@ -29,13 +62,20 @@ class TestAwkwardNetwork:
     data, settings = "awkward", {}
 
     @pytest.mark.parametrize("name", EXACT_JOBS)
-    def test_job(self, results, name, capsys):
+    def test_job(self, results, name):
         folder, running = results
         result = running[name].result()
         assert assert_matches_sql(result, sql_for(name), folder) > 0
-        result.explain()
-        plan = capsys.readouterr().out
-        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+        _refuse_slow_operators(result)
+
+
+class TestEachFamilyOnThePathsForLargeData:
+    data, settings = "awkward", AS_IF_LARGE
+
+    @pytest.mark.parametrize("name", ONE_OF_EACH_FAMILY)
+    def test_job(self, results, name):
+        folder, running = results
+        assert assert_matches_sql(running[name].result(), sql_for(name), folder) > 0
 
 
 @pytest.mark.exhaustive
@@ -66,3 +106,17 @@ class TestEmptyTables:
 def test_main_jobs_on_a_sample_without_broadcasts(large, name):
     folder = sample_dir("sf0.01")
     assert assert_matches_sql(JOBS[name](large, folder), sql_for(name), folder) > 0
+
+
+@pytest.mark.parametrize(
+    ("operator", "plant"),
+    [
+        ("NestedLoopJoin", lambda rows: rows.crossJoin(rows.sparkSession.range(2)).drop("id")),
+        ("EvalPython", lambda rows: rows.where(F.udf(bool, "boolean")("person_id"))),
+    ],
+)
+def test_a_slow_operator_inside_a_job_is_noticed(spark, awkward_dir, monkeypatch, operator, plant):
+    best_lists = recommend.best_lists
+    monkeypatch.setattr(recommend, "best_lists", lambda rows, k: best_lists(plant(rows), k))
+    with pytest.raises(AssertionError, match=operator):
+        JOBS["who_to_follow"](spark, awkward_dir)

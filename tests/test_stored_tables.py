@@ -8,6 +8,7 @@ from tests.support import JOBS, assert_matches_sql, frame, report, rows_of, sql_
 from threadmill.session import concurrently
 from threadmill.sources import scratch, stored
 from threadmill.sources.filesystem import Location
+from threadmill.sources.output import Output
 from threadmill.sources.stored import BatchTable, CarriedRows, KeyedTable, ParkedRows
 
 ENTRY = "key long, value string"
@@ -80,6 +81,7 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spar
         ("apply_new_blacklist", "delete"),
         ("merge_messages_into_feed", "upsert"),
         ("upsert_person_profiles", "upsert"),
+        ("restate_stats_after_bans", "change"),
     ],
 )
 def test_an_update_that_is_stopped_and_repeated(spark, awkward_dir, tmp_path, name, change):
@@ -91,7 +93,7 @@ def test_an_update_that_is_stopped_and_repeated(spark, awkward_dir, tmp_path, na
         JOBS[name](spark, awkward_dir, tmp_path)
     for _ in range(2):
         assert_matches_sql(JOBS[name](spark, awkward_dir, tmp_path), sql_for(name), awkward_dir)
-    changes = ("inserted", "updated", "deleted_comments")
+    changes = ("inserted", "updated", "deleted_comments", "restated")
     assert not any(report(tmp_path).get(figure) for figure in changes)
 
 
@@ -99,7 +101,16 @@ def test_a_rerun_replaces_the_earlier_output_and_keeps_it(spark, awkward_dir, em
     first = rows_of(JOBS["active_post_stats"](spark, awkward_dir, tmp_path))
     assert first and JOBS["active_post_stats"](spark, empty_dir, tmp_path).isEmpty()
     [kept] = tmp_path.glob("_earlier/active_post_stats/*")
-    assert rows_of(spark.read.parquet(str(kept))) == first
+    assert rows_of(spark.read.parquet(str(kept)).drop("date")) == first
+    assert {day.name for day in kept.glob("date=*")} == {f"date={row[0]:%F}" for row in first}
+
+
+def test_a_rerun_that_crashes_leaves_the_earlier_table_in_place(spark, tmp_path):
+    Output(spark, tmp_path).table("ids", spark.range(3))
+    with pytest.raises(Exception, match="crashed on purpose"):
+        doomed = spark.range(9).where("assert_true(id < 8, 'crashed on purpose') IS NULL")
+        Output(spark, tmp_path).table("ids", doomed)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/ids")) == [(0,), (1,), (2,)]
 
 
 def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward_dir, tmp_path):

@@ -8,18 +8,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.network import awkward_network, write_table
-from tests.support import assert_matches_sql, at, duck, report, rows_of
+from tests.support import JOBS, assert_matches_sql, at, duck, report, rows_of, sql_for
 from threadmill.functions.lateness import Deadline
 from threadmill.operators.recommend import Recommender
 from threadmill.plans import replays, replays_sql
 from threadmill.plans.steps import read_target_audience
+from threadmill.session import estimated_bytes
+from threadmill.sources.backlog import Backlog
 from threadmill.sources.filesystem import Location
+from threadmill.sources.messages import EVENT_TOPICS
 from threadmill.sources.output import Output
-from threadmill.sources.replay import replay
+from threadmill.sources.scratch import materialize
 from threadmill.sources.stored import KeyedTable
 from threadmill.sources.tables import SCHEMAS
-from threadmill.streaming import cleaning, ingest, interactions, post_stats, recommend
+from threadmill.streaming import cleaning, corrections, ingest, interactions, post_stats, recommend
 from threadmill.streaming.job import LiveJob
+from threadmill.streaming.topic_windows import topic_windows
 
 NETWORK = awkward_network()
 
@@ -157,14 +161,15 @@ def test_recommendations_and_the_serving_table(spark, awkward_dir, tmp_path):
     assert rows_of(serving.read()) == [row for row in rows if row[0] == rows[-1][0]]
 
 
-def test_learning_does_not_depend_on_batches_and_moves_the_weights(spark, awkward_dir, tmp_path):
-    recommender = Recommender(read_target_audience(spark, awkward_dir))
+def test_learning_ignores_batches_list_length_and_crowd(spark, awkward_dir, tmp_path):
+    recommender = Recommender(read_target_audience(spark, awkward_dir), crowd=1)
 
     def start(job, feed):
         return recommend.recommend_and_learn(job, feed, recommender)
 
     in_pieces = _run_in_pieces(spark, tmp_path, start, "recommendations", feed=_feed_pieces(2))
-    assert rows_of(in_pieces) == rows_of(replays.stream_learned_who_to_follow(spark, awkward_dir))
+    longer = replays.stream_learned_who_to_follow(spark, awkward_dir, k=50)
+    assert rows_of(in_pieces) == rows_of(longer.where("rank <= 5"))
     assert in_pieces.count() == _count(awkward_dir, replays_sql.STREAM_WHO_TO_FOLLOW)
     models = rows_of(spark.read.parquet(f"{tmp_path}/models/*"), "window_end", "interaction_weight")
     assert models[0][1] == pytest.approx(30) and models[-1][1] > 60
@@ -193,10 +198,74 @@ def test_a_running_job_closes_windows_by_the_arrival_clock(spark, tmp_path):
         job.stop()
 
 
-def test_a_replay_comes_in_order_and_in_several_batches(spark, tmp_path):
-    job, seen = LiveJob(Output(spark, tmp_path)), []
-    stream = replay(spark.range(600).repartition(4), job.folder / "replay", ["id"], micro_batches=4)
-    job.for_each_batch("ids", stream, lambda batch, _: seen.append(rows_of(batch)))
+def test_a_backlog_comes_in_order_and_in_portions_of_the_given_size(spark, tmp_path):
+    rows, seen = materialize(spark.range(600).repartition(4)), []
+    job = LiveJob(Output(spark, tmp_path), batch_bytes=estimated_bytes(rows) // 4 + 1)
+    backlog = job.backlog("ids", rows.schema, ["id"])
+    backlog.add(rows, 0)
+    job.for_each_batch("ids", backlog.stream(), lambda batch, _: seen.append(rows_of(batch)))
     job.run()
     assert len(seen) == 4
     assert [row for batch in seen for row in batch] == [(n,) for n in range(600)]
+
+
+def _stopped_and_resumed(spark, name, data_dir, folder):
+    """Run a replay, but lose it when it is about to let in the second portion of its input."""
+    release, asked = Backlog.release, set()
+
+    def release_once(backlog):
+        if backlog in asked:
+            raise ConnectionError("stopped on purpose")
+        asked.add(backlog)
+        return release(backlog)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Backlog, "release", release_once)
+        JOBS[name](spark, data_dir, folder)
+    assert not spark.streams.active
+    return JOBS[name](spark, data_dir, folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "decode_topic_messages",
+        "stream_sliding_pairs",
+        "stream_active_post_reports",
+        "stream_follow_reports",
+        "stream_idle_windows",
+    ],
+)
+def test_a_replay_resumes_and_every_stage_commits_repeatedly(spark, awkward_dir, tmp_path, name):
+    result = _stopped_and_resumed(spark, name, awkward_dir, tmp_path)
+    assert_matches_sql(result, sql_for(name), awkward_dir)
+    for stage in (tmp_path / "_checkpoints").iterdir():
+        assert list(stage.glob("sources/*/1")), f"{stage.name} took all of its input at once"
+    windows = [folder.name for folder in tmp_path.glob("topics/*/batch-*/window=*")]
+    assert len(windows) == len(set(windows))
+
+
+def test_the_estimate_of_online_people_resumes(spark, awkward_dir, tmp_path):
+    result = _stopped_and_resumed(spark, "approx_online_people", awkward_dir, tmp_path)
+    exact = f"SELECT window_end, events AS event_count FROM ({replays_sql.EXACT_ONLINE_PEOPLE})"
+    assert_matches_sql(result.select("window_end", "event_count"), exact, awkward_dir)
+
+
+def test_late_corrections(spark, awkward_dir, tmp_path):
+    start = corrections.corrected_active_posts
+    result = _run_in_pieces(spark, tmp_path, start, "active_posts", feed=_feed_pieces(3))
+    assert_matches_sql(result, replays_sql.STREAM_LATE_CORRECTIONS, awkward_dir)
+    late = _count(awkward_dir, replays_sql.STREAM_LATE_EVENTS, "event_type IN ('c', 'l')")
+    read = sum(row[1] in ("c", "l") for row in NETWORK["feed"])
+    assert report(tmp_path) == {"read": read, "on_time": read - late, "late": late}
+
+
+def test_windows_keep_closing_while_all_topics_are_silent(spark, tmp_path):
+    second = timedelta(seconds=1)
+    job = LiveJob(Output(spark, tmp_path), interval=second / 10)
+    silent = Inbox(spark, tmp_path, "topic_messages").stream
+    table = topic_windows(job, silent, Deadline(second, second), ingest.Clock(heartbeat=second))
+    job.while_running(lambda: table.read().isEmpty() or job.stop())
+    job.run()
+    figures = rows_of(table.read(), "topic", "counted_events", "late_events", "last_heard_ts")
+    assert set(figures) == {(topic, 0, 0, None) for topic in EVENT_TOPICS.values()}

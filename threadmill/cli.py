@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, and two for the jobs that follow live topics."""
+"""The command line: one subcommand per job, and three for the jobs that follow live topics."""
 
 from __future__ import annotations
 
@@ -18,12 +18,15 @@ from threadmill.operators.recommend import Recommender
 from threadmill.plans.catalog import jobs
 from threadmill.plans.steps import read_target_audience
 from threadmill.session import build_session
+from threadmill.sources.backlog import BATCH_BYTES
 from threadmill.sources.filesystem import Location
 from threadmill.sources.messages import EVENT_TOPICS
 from threadmill.sources.output import Output
 from threadmill.sources.topics import FolderTopics, KafkaTopics, Topics
+from threadmill.streaming.ingest import Clock
 from threadmill.streaming.job import LiveJob
 from threadmill.streaming.reports import active_post_reports, follow_reports
+from threadmill.streaming.topic_windows import topic_windows
 
 KAFKA_PREFIX = "kafka://"
 TOPICS_HELP = f"a folder, or {KAFKA_PREFIX}host:port"
@@ -54,7 +57,8 @@ READERS = {int: int, float: float, timedelta: duration, datetime: moment, tuple:
 
 def _tunables(function: Callable[..., Any]) -> dict[str, Any]:
     """The parameters that become options, with their defaults."""
-    defaults = {name: p.default for name, p in inspect.signature(function).parameters.items()}
+    parameters = inspect.signature(function).parameters.values()
+    defaults = {p.name: p.default for p in parameters if not isinstance(p.default, Clock)}
     return {n: d for n, d in defaults.items() if type(d) in READERS or dataclasses.is_dataclass(d)}
 
 
@@ -108,10 +112,11 @@ def _run_live(start: Callable[..., Any], spark: SparkSession, args: argparse.Nam
     if "profiles_dir" in args:
         audience = read_target_audience(spark, args.profiles_dir)
         options["recommender"] = Recommender(audience, **_chosen(args, Recommender))
-    job = LiveJob(Output(spark, args.output_dir), args.interval)
+    job = LiveJob(Output(spark, args.output_dir), args.interval, args.batch_bytes)
     messages = _topics(spark, args.topics).subscribe(EVENT_TOPICS.values())
-    results = _topics(spark, args.results or args.topics)
-    start(job, messages, results, event_clock=args.event_clock, **options)
+    if "results" in args:
+        options["results"] = _topics(spark, args.results or args.topics)
+    start(job, messages, clock=Clock(args.event_clock, args.end_of_input), **options)
     job.run()
 
 
@@ -138,16 +143,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="write the returned rows to this new Parquet folder")
         command.set_defaults(run=partial(_run_job, job))
 
-    for start in (active_post_reports, follow_reports):
+    for start in (active_post_reports, follow_reports, topic_windows):
         command = _add_command(commands, f"live_{start.__name__}", start)
         command.add_argument("topics", help=f"where the events are: {TOPICS_HELP}")
         if start is follow_reports:
             command.add_argument("profiles_dir", help="the folder with persons and their profiles")
             _add_options(command, Recommender)
         command.add_argument("output_dir", help="the folder for tables and checkpoints")
-        command.add_argument("--results", help="where to publish reports, if not beside the events")
+        if start is not topic_windows:
+            command.add_argument("--results", help="where to publish, if not beside the events")
         command.add_argument("--interval", type=duration, help="keep running and poll this often")
         command.add_argument("--event-clock", action="store_true", help="the topics hold history")
+        command.add_argument("--end-of-input", action="store_true", help="then close all windows")
+        command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="size of a batch")
         command.set_defaults(run=partial(_run_live, start))
     return parser
 

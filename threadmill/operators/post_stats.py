@@ -23,7 +23,7 @@ from threadmill.functions.time import (
     window_end,
 )
 from threadmill.operators.activity import COUNTS, kind_counts, kind_flags, sums
-from threadmill.operators.joins import keep_listed, union_all
+from threadmill.operators.joins import keep_listed, salted_join, union_all
 from threadmill.operators.ranking import running_sums
 from threadmill.operators.windows import occupied_windows, repeat_until, slide
 from threadmill.sources.scratch import sized
@@ -31,10 +31,10 @@ from threadmill.sources.scratch import sized
 EXPIRY = timedelta(hours=12)
 TOTALS = (*COUNTS, "unique_users")
 
-_POST_TOTALS = "post_id long, " + ", ".join(f"{name} long" for name in TOTALS)
-WINDOW_TOTALS = f"window_end timestamp, {_POST_TOTALS}, last_activity_ts timestamp"
+POST_TOTALS = "post_id long, " + ", ".join(f"{name} long" for name in TOTALS)
+WINDOW_TOTALS = f"window_end timestamp, {POST_TOTALS}, last_activity_ts timestamp"
 SNAPSHOT = (
-    f"window_start timestamp, window_end timestamp, {_POST_TOTALS}, "
+    f"window_start timestamp, window_end timestamp, {POST_TOTALS}, "
     "unique_users_hourly long, last_activity_ts timestamp"
 )
 SNAPSHOT_KEY = ("window_end", "post_id")
@@ -83,15 +83,24 @@ def window_gains(counts: DataFrame, newcomers: DataFrame) -> DataFrame:
     )
 
 
-def window_totals(activity: DataFrame, every: timedelta = HALF_HOUR) -> DataFrame:
-    """Each post's lifetime ``TOTALS`` at the end of every window in which it has activity."""
+def as_visits(activity: DataFrame, every: timedelta = HALF_HOUR, *keep: str) -> DataFrame:
+    """Each activity row as a *visit*: a person's ``COUNTS`` on a post within a window."""
     stamped = activity.withColumn("window_end", window_end("event_ts", every))
-    gains = window_gains(
-        stamped.selectExpr("post_id", "window_end", *kind_flags(), "event_ts AS last_activity_ts"),
-        stamped.groupBy("post_id", "person_id").agg(F.min("window_end").alias("window_end")),
+    return stamped.selectExpr(
+        "post_id", "person_id", "window_end", *kind_flags(), "event_ts AS last_activity_ts", *keep
     )
+
+
+def visit_totals(visits: DataFrame) -> DataFrame:
+    """Each post's lifetime ``TOTALS`` at the end of every window in which it has visits."""
+    debuts = visits.groupBy("post_id", "person_id").agg(F.min("window_end").alias("window_end"))
     history = Window.partitionBy("post_id").orderBy("window_end")
-    return gains.withColumns({name: F.sum(name).over(history) for name in TOTALS})
+    return window_gains(visits, debuts).withColumns({n: F.sum(n).over(history) for n in TOTALS})
+
+
+def window_totals(activity: DataFrame, every: timedelta = HALF_HOUR) -> DataFrame:
+    """Each post's lifetime ``TOTALS`` at the end of every window in which it has activity."""
+    return visit_totals(as_visits(activity, every))
 
 
 def with_successor(totals: DataFrame) -> DataFrame:
@@ -144,29 +153,59 @@ def active_post_stats(activity: DataFrame, cadence: Cadence = Cadence()) -> Data
     return snapshots(totals, occupied_windows(activity, cadence.every), cadence)
 
 
+def visited_windows(visits: DataFrame) -> DataFrame:
+    """Each ``window_end`` that has a visit."""
+    return sized(visits.select("window_end").distinct())
+
+
+def active_in(visits: DataFrame, windows: DataFrame, cadence: Cadence) -> DataFrame:
+    """The ``post_id`` of each visit that makes its post active in one of ``windows``."""
+    reach_back = shift("window_end", cadence.every - cadence.expiry).alias("window_end")
+    lead_up = sized(slide(windows.select(reach_back), cadence.expiry, cadence.every).distinct())
+    return keep_listed(visits.select("post_id", "window_end"), lead_up).select("post_id")
+
+
+def _differences(
+    stored: DataFrame, visits: DataFrame, windows: DataFrame, suspects: DataFrame, cadence: Cadence
+) -> DataFrame:
+    """Recompute the ``suspects`` among posts, and give the ``action`` that mends each wrong row."""
+    suspects = sized(suspects.distinct())
+    true = snapshots(visit_totals(keep_listed(visits, suspects)), windows, cadence)
+    values = F.struct(*TOTALS, "unique_users_hourly", "last_activity_ts")
+    new = true.select(*SNAPSHOT_KEY, values.alias("new"))
+    old = stored.join(suspects, "post_id", "left_semi").select(*SNAPSHOT_KEY, values.alias("old"))
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    wrong = new.join(old, list(SNAPSHOT_KEY), "full").where("old IS DISTINCT FROM new")
+    shown = wrong.withColumns({"shown": F.nvl("new", "old"), "action": action})
+    return shown.select(*window_bounds(cadence.every), "post_id", "shown.*", "action")
+
+
 def corrections(
-    stored: DataFrame, activity: DataFrame, late: DataFrame, cadence: Cadence = Cadence()
+    stored: DataFrame, visits: DataFrame, late: DataFrame, cadence: Cadence = Cadence()
 ) -> DataFrame:
-    """The true rows that ``stored`` lacks or has wrong because it left out the ``late`` activity.
+    """The true rows that ``stored`` lacks or has wrong because it left out the ``late`` visits.
 
     Only posts that can differ are recomputed: those with late rows, and those active in a window
     that nothing but late rows opened. ``action`` is ``insert`` or ``update``.
     """
-    windows = occupied_windows(activity, cadence.every)
+    windows = visited_windows(visits)
     opened = windows.join(stored.select("window_end").distinct(), "window_end", "left_anti")
-    reach_back = shift("window_end", cadence.every - cadence.expiry).alias("window_end")
-    lead_up = sized(slide(opened.select(reach_back), cadence.expiry, cadence.every).distinct())
-    stamped = activity.select("post_id", window_end("event_ts", cadence.every).alias("window_end"))
-    suspects = late.select("post_id").union(keep_listed(stamped, lead_up).select("post_id"))
-    suspects = sized(suspects.distinct())
+    suspects = late.select("post_id").union(active_in(visits, opened, cadence))
+    return _differences(stored, visits, windows, suspects, cadence)
 
-    history = keep_listed(activity.select("post_id", "person_id", "kind", "event_ts"), suspects)
-    true = snapshots(window_totals(history, cadence.every), windows, cadence)
-    values = F.struct(*TOTALS, "unique_users_hourly", "last_activity_ts")
-    old = stored.join(suspects, "post_id", "left_semi").select(*SNAPSHOT_KEY, values.alias("old"))
-    action = F.when(F.isnull("old"), "insert").when(F.col("old") != values, "update")
-    compared = true.join(old, list(SNAPSHOT_KEY), "left")
-    return compared.select(*true.columns, action.alias("action")).where("action IS NOT NULL")
+
+def retractions(
+    stored: DataFrame, remaining: DataFrame, removed: DataFrame, cadence: Cadence = Cadence()
+) -> DataFrame:
+    """The rows of ``stored`` to ``update`` or ``delete`` once only the ``remaining`` visits count.
+
+    Only posts that can differ are recomputed: those that ``removed`` names, and those listed in a
+    window that has no activity left.
+    """
+    windows = visited_windows(remaining)
+    emptied = salted_join(stored.select(*SNAPSHOT_KEY), windows, ["window_end"], "left_anti")
+    suspects = removed.select("post_id").union(emptied.select("post_id"))
+    return _differences(stored, remaining, windows, suspects, cadence)
 
 
 def active_post_counts(activity: DataFrame, cadence: Cadence = Cadence()) -> DataFrame:

@@ -55,6 +55,11 @@ def paginate(lines: DataFrame, lines_per_page: int = LINES_PER_PAGE) -> DataFram
     return pages.agg(_in_order("line_no", F.concat("line_text", F.lit("\n"))).alias("report"))
 
 
+def whole_reports(pages: DataFrame) -> DataFrame:
+    """Join the pages of each window into one ``report``."""
+    return pages.groupBy("window_end").agg(_in_order("page_no", F.col("report")).alias("report"))
+
+
 def recommendation_texts(recommendations: DataFrame) -> DataFrame:
     """One ``report`` per window: a block of lines for each target, and a blank line after it."""
     line = _fill(RECOMMENDATION_LINE + "\n", "person_id", "candidate_id", *FEATURES)

@@ -19,6 +19,7 @@ from threadmill.plans.steps import (
 )
 from threadmill.session import concurrently
 from threadmill.sources.output import Output
+from threadmill.sources.scratch import ScratchTable
 from threadmill.sources.stored import BatchTable, KeyedTable
 from threadmill.sources.tables import read_table
 from threadmill.sources.text_files import (
@@ -107,14 +108,15 @@ def resolve_root_posts(
     returned with a null post.
     """
     output, comments = Output(spark, output_dir), read_table(spark, data_dir, "post_comments")
-    resolved = cleaning.with_root_posts(comments)
-    judged = resolved.drop("depth").withColumn("reason", F.when(F.isnull("post_id"), ROOTLESS))
-    _store_comment_files(output, judged, (ROOTLESS,))
+    replies = F.expr("count_if(depth IS DISTINCT FROM 0)")
+    resolved = ScratchTable(cleaning.with_root_posts(comments), replies=replies)
+    judged = resolved.rows.withColumn("reason", F.when(F.isnull("post_id"), ROOTLESS))
+    _store_comment_files(output, judged.drop("depth"), (ROOTLESS,))
     output.report_counts(
-        rootless_before=comments.where("reply_to_post_id IS NULL").count(),
+        rootless_before=resolved.metrics["replies"],
         rootless_after=output.counts[f"quarantine/{COMMENT_LOAD.folder}"],
     )
-    return resolved
+    return resolved.rows
 
 
 def filter_early_likes(

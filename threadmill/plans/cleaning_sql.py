@@ -84,14 +84,15 @@ FILTER_EARLY_LIKES = statement(
     RAW, TIMED_LIKES, "SELECT * EXCLUDE (post_ts) FROM timed_likes WHERE created_ts > post_ts"
 )
 
+DOOMED = f"""{BLACKLIST_LINES},
+doomed AS (
+    SELECT comment_id FROM blacklist_lines
+    UNION
+    SELECT s.comment_id FROM doomed d JOIN deliveries s ON s.reply_to_comment_id = d.comment_id)"""
+
 APPLY_NEW_BLACKLIST = statement(
     CLEANED_EXPORT,
-    BLACKLIST_LINES,
-    """doomed AS (
-        SELECT comment_id FROM blacklist_lines
-        UNION
-        SELECT s.comment_id
-        FROM doomed d JOIN deliveries s ON s.reply_to_comment_id = d.comment_id)""",
+    DOOMED,
     """SELECT comment_id, person_id, event_ts, post_id, reply_to_comment_id
        FROM deliveries ANTI JOIN doomed USING (comment_id) WHERE event_type = 'c'""",
 )

@@ -12,7 +12,6 @@ from threadmill.functions.lateness import DISORDER
 from threadmill.functions.time import HOUR
 from threadmill.operators import history
 from threadmill.operators.interactions import integrity_counts
-from threadmill.operators.joins import keep_listed
 from threadmill.plans.steps import scan_cleaned_events, scan_files
 from threadmill.session import cached, concurrently
 from threadmill.sources import messages, text_files
@@ -71,30 +70,28 @@ def scan_cleaned_files(
     return events
 
 
-def _publish_new_files(output: Output, data_dir: str, topics: Topics, event_type: str) -> int:
-    """Publish the files of one kind that no earlier run has, and count all messages so far.
+def _publish_new_lines(output: Output, data_dir: str, topics: Topics, event_type: str) -> int:
+    """Publish the lines of one kind that no earlier run has, and count all messages so far.
 
-    A run first claims the new files as a batch and signs the batch off when it is published.
+    A run first claims the new lines as a batch and signs the batch off when it is published. A line
+    is known by its message and by which ``copy`` of that message it is.
     """
     layout, topic = LOAD_LAYOUTS[event_type], messages.EVENT_TOPICS[event_type]
-    lines = text_files.read_lines(output.spark, data_dir, layout.folder)
-    claims = BatchTable(output.folder / "claimed_files" / topic, "file_name string")
+    claims = BatchTable(output.folder / "claimed" / topic, "payload string, copy long")
     receipts = BatchTable(output.folder / "published" / topic, "count long")
-    quarantine = BatchTable(output.folder / "quarantine" / layout.folder, text_files.REJECTED_LINE)
 
     def publish(batch_id: int) -> None:
-        claimed = keep_listed(lines, claims.read([batch_id]))
-        with cached(text_files.parse_lines(claimed, layout)) as parsed:
-            events = text_files.accepted(parsed)
-            quarantine.append(text_files.rejected(parsed), batch_id)
-            topics.publish(topic, messages.encode(events, event_type), batch_id)
-            receipts.append(events.groupBy().count(), batch_id)
+        claimed = claims.read([batch_id])
+        topics.publish(topic, claimed, batch_id)
+        receipts.append(claimed.groupBy().count(), batch_id)
 
     if receipts.next_id() < claims.next_id():
         publish(receipts.next_id())
     batch_id = claims.next_id()
-    unclaimed = lines.select("file_name").distinct().join(claims.read(), "file_name", "left_anti")
-    claims.append(unclaimed, batch_id)
+    with cached(text_files.read_files(output.spark, data_dir, layout)) as parsed:
+        output.table(f"quarantine/{layout.folder}", text_files.rejected(parsed))
+        offered = messages.encode(text_files.accepted(parsed), event_type)
+        claims.append(messages.further_copies(offered, claims.read()), batch_id)
     publish(batch_id)
     return receipts.read().select(F.sum("count")).first()[0]
 
@@ -108,15 +105,15 @@ def publish_events(
 ) -> DataFrame:
     """Publish each line of the cleaned files as a JSON message on the topic of its kind.
 
-    The topics are folders below ``topics`` in the output, unless others are given. A file is
-    published once: a rerun finishes interrupted work and then takes only files with new names.
-    Returns the messages that the topics hold afterwards.
+    The topics are folders below ``topics`` in the output, unless others are given. A line is
+    published once, whatever its file is called: a rerun finishes interrupted work and then takes
+    only new lines and further copies of known ones. Returns the messages now on the topics.
     """
     output = Output(spark, output_dir)
     topics = topics or FolderTopics(output.folder / "topics")
     names = messages.EVENT_TOPICS
-    steps = (partial(_publish_new_files, output, data_dir, topics, kind) for kind in names)
-    output.report_counts(**dict(zip(names.values(), concurrently(spark, *steps), strict=True)))
+    steps = (partial(_publish_new_lines, output, data_dir, topics, kind) for kind in names)
+    output.report("row_counts", dict(zip(names.values(), concurrently(spark, *steps), strict=True)))
     return topics.read(names.values()).select("topic", "payload")
 
 

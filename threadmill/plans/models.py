@@ -33,9 +33,7 @@ EXPORT_CUT = datetime(2024, 3, 18, tzinfo=UTC)
 
 
 def _stored(model: Model, output: Output) -> Model:
-    path = output.reserve("model")
-    model.save(path)
-    return type(model).load(path)
+    return type(model).load(output.store("model", model.save))
 
 
 def learned_follow_ranking(

@@ -10,11 +10,15 @@ from threadmill.functions.lateness import DISORDER, Deadline
 from threadmill.functions.time import HALF_HOUR, HOUR, window_bounds
 from threadmill.operators import post_stats, post_trends, reports
 from threadmill.operators.activity import activity, first_posts
+from threadmill.operators.cleaning import blacklist_closure
+from threadmill.operators.joins import keep_listed, salted_join
 from threadmill.operators.post_stats import EXPIRY, SNAPSHOT, SNAPSHOT_KEY, TOTALS, Cadence
-from threadmill.plans.steps import read_export, scan_cleaned_events, store_clean_export
+from threadmill.plans.steps import read_export, scan_cleaned_events, scan_files, store_clean_export
 from threadmill.sources.output import Output
-from threadmill.sources.stored import KeyedTable
+from threadmill.sources.scratch import materialize, sized
+from threadmill.sources.stored import BatchTable, KeyedTable
 from threadmill.sources.tables import read_table
+from threadmill.sources.text_files import BLACKLIST
 from threadmill.sources.topics import write_reports
 
 
@@ -24,7 +28,7 @@ def _activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_stats(output: Output, events: DataFrame, cadence: Cadence) -> DataFrame:
     stats = post_stats.active_post_stats(activity(events), cadence)
-    stored = output.table("active_post_stats", stats)
+    stored = output.daily_table("active_post_stats", stats, "window_start")
     output.report_counts()
     return stored
 
@@ -79,7 +83,7 @@ def post_stats_report(
     output = Output(spark, output_dir)
     stats = active_post_stats(spark, data_dir, output.folder.path, cadence=cadence)
     lines = output.table("report_lines", reports.post_stats_lines(stats))
-    write_reports(reports.paginate(lines), output.reserve("reports"))
+    output.store("reports", lambda path: write_reports(reports.paginate(lines), path))
     return lines
 
 
@@ -100,13 +104,48 @@ def repair_late_windows(
     is_late = Deadline(cadence.every, disorder).missed()
     stored = KeyedTable(output.folder / "active_post_stats", SNAPSHOT, SNAPSHOT_KEY)
     stored.create(lambda: post_stats.active_post_stats(rows.where(~is_late), cadence))
-    fixes = post_stats.corrections(stored.read(), rows, rows.where(is_late), cadence)
+    visits = post_stats.as_visits(rows, cadence.every)
+    fixes = post_stats.corrections(stored.read(), visits, rows.where(is_late), cadence)
     fixes = output.table("corrections", fixes)
     stored.upsert(fixes)
     output.report_counts()
     return fixes
 
 
+def restate_stats_after_bans(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cadence: Cadence = Cadence(),
+) -> DataFrame:
+    """Take newly banned reply trees out of the stored statistics, and return what that changed.
+
+    The table ``active_post_stats`` is created from the cleaned export, unless it exists. Changes go
+    to the log ``restatements`` first, so a run that stops halfway is finished by the next. The
+    result is that whole log.
+    """
+    output = Output(spark, output_dir)
+    events = activity(store_clean_export(output, read_export(spark, data_dir)))
+    stored = KeyedTable(output.folder / "active_post_stats", SNAPSHOT, SNAPSHOT_KEY)
+    stored.create(lambda: post_stats.active_post_stats(events, cadence))
+    bans, comments = scan_files(output, data_dir, BLACKLIST), events.where("event_type = 'c'")
+    banned = sized(blacklist_closure(comments, bans).select("comment_id"))
+    log = BatchTable(output.folder / "restatements", f"{SNAPSHOT}, action string")
+
+    def restatement() -> DataFrame:
+        remaining = salted_join(events, banned, ["comment_id"], "left_anti")
+        visits = materialize(post_stats.as_visits(remaining, cadence.every))
+        return post_stats.retractions(stored.read(), visits, keep_listed(comments, banned), cadence)
+
+    def apply(changes: DataFrame, version: int) -> None:
+        stored.change(changes, changes.action == "delete", version)
+
+    stored.apply_logged(log, restatement, apply)
+    output.report_counts(restated=log.read([stored.version()]).count())
+    return log.read()
+
+
 def post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every post its lifetime comments, replies, likes, unique users and last activity."""
     return post_stats.post_totals(_activity(spark, data_dir))

@@ -1,6 +1,6 @@
 """What the jobs in :mod:`threadmill.plans.post_stats` return, as DuckDB SQL."""
 
-from threadmill.plans.cleaning_sql import CLEANED_EXPORT
+from threadmill.plans.cleaning_sql import CLEANED_EXPORT, DOOMED
 from threadmill.plans.ingest_sql import CLEANED_FILES
 from threadmill.plans.shared_sql import (
     ACTIVITY,
@@ -61,6 +61,17 @@ REPAIR_LATE_WINDOWS = statement(
        LEFT JOIN live USING (window_end, post_id)""",
 )
 
+RESTATE_STATS_AFTER_BANS = statement(
+    CLEANED_EXPORT,
+    DOOMED,
+    ACTIVITY,
+    "remaining AS (SELECT * FROM activity ANTI JOIN doomed USING (comment_id))",
+    f"earlier AS ({snapshots('activity')})",
+    f"restated AS ({snapshots('remaining')})",
+    """SELECT *, 'update' AS action FROM (SELECT * FROM restated EXCEPT SELECT * FROM earlier)
+       UNION ALL SELECT *, 'delete' FROM earlier ANTI JOIN restated USING (window_end, post_id)""",
+)
+
 POST_TOTALS = statement(FEED_ACTIVITY, f"SELECT post_id, {TOTALS} FROM activity GROUP BY 1")
 
 RUNNING_POST_STATS = statement(

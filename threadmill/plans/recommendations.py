@@ -199,7 +199,7 @@ def recommendation_report(
     output = Output(spark, output_dir)
     recommender, recent = _for_targets(spark, data_dir, weights, horizon, k)
     texts = output.table("report_texts", reports.recommendation_texts(recommender.rank(recent)))
-    write_reports(reports.as_single_pages(texts), output.reserve("reports"))
+    output.store("reports", lambda path: write_reports(reports.as_single_pages(texts), path))
     return texts
 
 

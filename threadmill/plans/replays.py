@@ -1,30 +1,39 @@
 """The streaming jobs, run over stored history.
 
-Each job replays its input table in a few micro-batches, ends when the input does and returns the
-table that it has built. Started again on the same ``output_dir``, it resumes from its checkpoints.
+Each job replays its input table in micro-batches of about ``batch_bytes``, ends when the input does
+and returns the table that it has built. Started again on the same ``output_dir``, it resumes.
 To run on a live source instead, hand that stream to the function in :mod:`threadmill.streaming`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.functions.lateness import DISORDER, Deadline
 from threadmill.functions.scoring import Weights
 from threadmill.functions.time import HOUR
+from threadmill.operators.joins import union_all
 from threadmill.operators.post_stats import Cadence
+from threadmill.operators.ranking import numbered
 from threadmill.operators.recommend import HORIZON, LIST_LENGTH, Recommender
+from threadmill.operators.reports import paginate, whole_reports
+from threadmill.plans.cleaning import clean_export_files
+from threadmill.plans.ingest import publish_events
 from threadmill.plans.steps import read_target_audience
+from threadmill.sources.backlog import BATCH_BYTES
+from threadmill.sources.messages import EVENT_TOPICS
 from threadmill.sources.output import Output
-from threadmill.sources.replay import replay, replay_arrivals
 from threadmill.sources.stored import BatchTable, KeyedTable
 from threadmill.sources.tables import read_table
 from threadmill.sources.topics import FolderTopics
 from threadmill.streaming import (
     cleaning,
     clock,
+    corrections,
     ingest,
     interactions,
     post_stats,
@@ -32,26 +41,28 @@ from threadmill.streaming import (
     reports,
 )
 from threadmill.streaming.job import LiveJob, SinkTable
+from threadmill.streaming.topic_windows import topic_windows
 
 
 class _Replay(LiveJob):
     """A live job whose sources are stored tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
-        super().__init__(Output(spark, output_dir))
+    def __init__(
+        self, spark: SparkSession, data_dir: str, output_dir: str | None, batch_bytes: int
+    ):
+        super().__init__(Output(spark, output_dir), batch_bytes=batch_bytes)
         self._data_dir = data_dir
         self.topics = FolderTopics(self.folder / "topics")
 
     def feed(self) -> DataFrame:
-        return replay_arrivals(self._read("feed"), self.folder / "_replay/feed", "delivery_id")
+        return self._arrivals("feed", "delivery_id")
 
     def messages(self) -> DataFrame:
-        rows = self._read("topic_messages")
-        return replay_arrivals(rows, self.folder / "_replay/topic_messages", "message_id")
+        return self._arrivals("topic_messages", "message_id")
 
     def export(self, name: str) -> DataFrame:
         rows = self._read(name).drop("location_ip", "body_text", "tags")
-        return replay(rows, self.folder / "_replay" / name, ["created_ts"])
+        return self._in_order(name, rows, "created_ts")
 
     def recommender(self, weights: Weights, k: int) -> Recommender:
         return Recommender(read_target_audience(self.spark, self._data_dir), weights, k)
@@ -60,24 +71,41 @@ class _Replay(LiveJob):
         self.run()
         return table.read()
 
+    def _arrivals(self, name: str, id_column: str) -> DataFrame:
+        end = self.spark.range(1).select(F.expr(clock.END_OF_INPUT).alias("arrival_ts"))
+        return self._in_order(name, union_all([self._read(name), end]), "arrival_ts", id_column)
+
+    def _in_order(self, name: str, rows: DataFrame, *order: str) -> DataFrame:
+        backlog = self.backlog(name, rows.schema, order)
+        backlog.add(rows, 0)
+        return backlog.stream()
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self._data_dir, name)
 
 
 def decode_topic_messages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Turn the three topics' JSON messages into typed events, and quarantine the bad ones."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     events = job.result(ingest.decode_messages(job, job.messages()))
     return clock.without_heartbeats(events).withColumnRenamed("delivery_id", "message_id")
 
 
 def stream_drop_redeliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Pass each event on once, dropping and counting the copies that are delivered again."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(ingest.drop_redeliveries(job, job.feed()))
 
 
@@ -87,26 +115,48 @@ def stream_late_events(
     output_dir: str | None = None,
     *,
     deadline: Deadline = Deadline(),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Catch the events that arrive after their window has closed, so they can be replayed."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     late = job.result(clock.keep_late_rows(job, job.feed(), deadline))
     return late.drop("person_id", "comment_id", "reply_to_comment_id")
 
 
+def stream_idle_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    deadline: Deadline = Deadline(),
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Close every half hour for every topic, even a silent one, with its timely and late events."""
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
+    return job.result(topic_windows(job, job.messages(), deadline))
+
+
 def stream_resolve_roots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Attach root posts to comments as they arrive, holding each reply for its ancestors."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(cleaning.resolve_roots(job, job.export("post_comments")))
 
 
 def stream_valid_likes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Validate likes while they and their posts are still arriving."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(cleaning.validate_likes(job, job.export("post_likes"), job.export("posts")))
 
 
@@ -116,17 +166,22 @@ def stream_post_windows(
     output_dir: str | None = None,
     *,
     deadline: Deadline = Deadline(),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Emit each post's activity within every half hour once, when the window closes."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(post_stats.post_windows(job, job.feed(), deadline))
 
 
 def stream_post_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep a live table of every post's lifetime counts and exact unique users."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(post_stats.post_totals(job, job.feed()))
 
 
@@ -137,12 +192,42 @@ def stream_active_posts(
     *,
     cadence: Cadence = Cadence(),
     disorder: timedelta = DISORDER,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Emit half-hourly snapshots of the active posts, from the events that arrive on time."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(post_stats.active_posts(job, job.feed(), cadence, disorder))
 
 
+def repair_live_active_posts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cadence: Cadence = Cadence(),
+    disorder: timedelta = DISORDER,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Finish ``stream_active_posts`` in a folder, then correct its table from its late rows."""
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
+    job.result(post_stats.active_posts(job, job.feed(), cadence, disorder))
+    return corrections.repair_active_posts(job.output, cadence)
+
+
+def stream_late_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cadence: Cadence = Cadence(),
+    disorder: timedelta = DISORDER,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Keep the live table of active posts right by correcting it as late events come in."""
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
+    return job.result(corrections.corrected_active_posts(job, job.feed(), cadence, disorder))
+
+
 def stream_active_post_reports(
     spark: SparkSession,
     data_dir: str,
@@ -150,9 +235,10 @@ def stream_active_post_reports(
     *,
     cadence: Cadence = Cadence(),
     disorder: timedelta = DISORDER,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Run the whole statistics job, from JSON messages to a text report every 30 minutes."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     lines = reports.active_post_reports(job, job.messages(), job.topics, cadence, disorder)
     return job.result(lines)
 
@@ -164,17 +250,22 @@ def approx_online_people(
     *,
     horizon: timedelta = HORIZON,
     deadline: Deadline = Deadline(HOUR),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Estimate, in bounded memory, how many people acted in each sliding four hours."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(post_stats.estimate_online_people(job, job.feed(), horizon, deadline))
 
 
 def stream_interactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Match each answer to its parent's author, holding it for as long as the parent takes."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return clock.without_heartbeats(job.result(interactions.match_interactions(job, job.feed())))
 
 
@@ -184,9 +275,10 @@ def stream_interactions_retained(
     output_dir: str | None = None,
     *,
     retention: timedelta = timedelta(hours=12),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Match answers to authors while remembering only 12 hours, so that state stays bounded."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(interactions.match_within(job, job.feed(), retention))
 
 
@@ -196,9 +288,10 @@ def stream_hourly_interactions(
     output_dir: str | None = None,
     *,
     deadline: Deadline = Deadline(HOUR),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Emit the interactions per author and actor once each hour closes."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(interactions.windowed_counts(job, job.feed(), deadline))
 
 
@@ -209,9 +302,10 @@ def stream_sliding_pairs(
     *,
     horizon: timedelta = HORIZON,
     deadline: Deadline = Deadline(HOUR),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Every hour, emit how often each two people interacted in the last four hours."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     return job.result(interactions.sliding_pairs(job, job.feed(), horizon, deadline))
 
 
@@ -224,9 +318,10 @@ def stream_who_to_follow(
     horizon: timedelta = HORIZON,
     k: int = LIST_LENGTH,
     deadline: Deadline = Deadline(HOUR),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Emit hourly recommendations, and keep each target's latest list ready to serve."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     recommender = job.recommender(weights, k)
     return job.result(recommend.recommend(job, job.feed(), recommender, horizon, deadline))
 
@@ -240,9 +335,10 @@ def stream_follow_reports(
     horizon: timedelta = HORIZON,
     k: int = LIST_LENGTH,
     disorder: timedelta = DISORDER,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Run the whole recommendation job, from JSON messages to an hourly text report."""
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     recommender = job.recommender(weights, k)
     texts = reports.follow_reports(job, job.messages(), job.topics, recommender, horizon, disorder)
     return job.result(texts)
@@ -257,13 +353,49 @@ def stream_learned_who_to_follow(
     horizon: timedelta = HORIZON,
     k: int = LIST_LENGTH,
     deadline: Deadline = Deadline(HOUR),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep relearning the recommendation weights, and serve each hour from the newest model.
 
     The learning starts from ``weights``. The columns are those of ``stream_who_to_follow``, with
     the learned ``score``.
     """
-    job = _Replay(spark, data_dir, output_dir)
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
     recommender = job.recommender(weights, k)
     lists = recommend.recommend_and_learn(job, job.feed(), recommender, horizon, deadline)
     return job.result(lists)
+
+
+def export_to_result_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Clean raw export files, publish their events, and send both reports from those topics.
+
+    Each stage has a subfolder of its own, with its counts. The events arrive at their own times,
+    and the end of the files closes every window. Returns the messages of the two result topics.
+    """
+    folder = Output(spark, output_dir).folder
+    cleaned, topics = (folder / "clean").path, FolderTopics(folder / "topics")
+    clean_export_files(spark, data_dir, cleaned)
+    publish_events(spark, cleaned, (folder / "publish").path, topics=topics)
+
+    def follow(name: str, start: Callable[..., BatchTable], *more: Recommender) -> DataFrame:
+        job = LiveJob(Output(spark, (folder / name).path), batch_bytes=batch_bytes)
+        history = ingest.Clock(by_events=True, end_of_input=True)
+        sent = start(job, topics.subscribe(EVENT_TOPICS.values()), topics, *more, clock=history)
+        job.run()
+        return sent.read()
+
+    recommender = Recommender(read_target_audience(spark, data_dir))
+    lines = follow("statistics", reports.active_post_reports)
+    sent = {
+        reports.POST_STATS_TOPIC: whole_reports(paginate(lines)),
+        reports.RECOMMENDATION_TOPIC: follow("follow", reports.follow_reports, recommender),
+    }
+    messages = union_all(rows.withColumn("topic", F.lit(topic)) for topic, rows in sent.items())
+    in_order = numbered(messages, ["topic"], ["window_end"], "message_no")
+    return in_order.selectExpr("topic", "message_no", "window_end", "report AS payload")

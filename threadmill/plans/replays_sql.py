@@ -1,8 +1,14 @@
 """What the jobs in :mod:`threadmill.plans.replays` return, as DuckDB SQL."""
 
-from threadmill.plans.cleaning_sql import RAW, ROOTS, TIMED_LIKES
+from threadmill.plans.cleaning_sql import CLEAN_EXPORT_FILES, RAW, ROOTS, TIMED_LIKES
 from threadmill.plans.ingest_sql import DECODED
-from threadmill.plans.post_stats_sql import POST_TOTALS, REPORT_LINES, TOTALS, snapshots
+from threadmill.plans.post_stats_sql import (
+    ACTIVE_POST_STATS,
+    POST_TOTALS,
+    REPORT_LINES,
+    TOTALS,
+    snapshots,
+)
 from threadmill.plans.recommendations_sql import REPORT_TEXTS, best, scores
 from threadmill.plans.shared_sql import (
     ACTIVITY,
@@ -40,6 +46,26 @@ STREAM_LATE_EVENTS = statement(
         FROM deliveries WHERE NOT {is_timely("arrival_ts", 30)}""",
 )
 
+STREAM_IDLE_WINDOWS = statement(
+    DECODED,
+    f"""windows AS (
+        SELECT unnest(generate_series({end_of("min(arrival_ts) - INTERVAL 60 SECOND", 30)},
+                      {end_of("max(arrival_ts)", 30)}, INTERVAL 30 MINUTE)) AS window_end
+        FROM decoded
+        UNION SELECT {end_of("event_ts", 30)} FROM decoded WHERE event_ts > arrival_ts)""",
+    f"judged AS (SELECT *, {is_timely('arrival_ts', 30)} AS timely FROM decoded)",
+    """cells AS (
+        SELECT *, window_end + INTERVAL 60 SECOND AS deadline FROM windows,
+        (VALUES ('p', 'postStream'), ('c', 'commentStream'), ('l', 'likeStream'))
+            AS topics(event_type, topic))""",
+    f"""SELECT window_end - INTERVAL 30 MINUTE AS window_start, window_end, topic,
+               count(*) FILTER (timely AND {end_of("event_ts", 30)} = window_end) AS counted_events,
+               count(*) FILTER (NOT timely AND arrival_ts < deadline
+                                AND arrival_ts >= deadline - INTERVAL 30 MINUTE) AS late_events,
+               max(arrival_ts) FILTER (arrival_ts < deadline) AS last_heard_ts
+        FROM cells LEFT JOIN judged USING (event_type) GROUP BY window_end, topic""",
+)
+
 STREAM_RESOLVE_ROOTS = statement(
     RAW,
     ROOTS,
@@ -61,6 +87,15 @@ STREAM_POST_WINDOWS = statement(
 
 STREAM_POST_TOTALS = POST_TOTALS
 STREAM_ACTIVE_POSTS = statement(FEED_ACTIVITY, TIMELY_ACTIVITY, snapshots("timely"))
+REPAIR_LIVE_ACTIVE_POSTS = ACTIVE_POST_STATS
+STREAM_LATE_CORRECTIONS = statement(
+    FEED_ACTIVITY,
+    f"stats AS ({snapshots('activity')})",
+    f"late AS (SELECT * FROM activity WHERE NOT {is_timely('arrival_ts', 30)})",
+    """SELECT stats.*, count(arrival_ts) AS late_events, max(arrival_ts) AS last_late_ts
+       FROM stats LEFT JOIN late ON late.post_id = stats.post_id AND event_ts < window_end
+        AND arrival_ts >= window_end + INTERVAL 60 SECOND GROUP BY ALL""",
+)
 STREAM_ACTIVE_POST_REPORTS = statement(
     _MESSAGE_ACTIVITY, TIMELY_ACTIVITY, f"stats AS ({snapshots('timely')})", REPORT_LINES
 )
@@ -107,3 +142,22 @@ STREAM_WHO_TO_FOLLOW = statement(
 STREAM_FOLLOW_REPORTS = statement(
     _MESSAGE_ACTIVITY, answers(), _TIMELY_ANSWERS, scores("timely"), best(), REPORT_TEXTS
 )
+
+EXPORT_TO_RESULT_TOPICS = statement(
+    f"cleaned AS ({CLEAN_EXPORT_FILES})",
+    """deliveries AS MATERIALIZED (
+        SELECT *, event_ts AS arrival_ts, row_number() OVER () AS delivery_id FROM cleaned)""",
+    ACTIVITY,
+    answers(),
+    _TIMELY_ANSWERS,
+    scores("timely"),
+    best(),
+    f"stats AS ({snapshots('activity')})",
+    f"""sent AS (
+        SELECT 'resultStream1' AS topic, window_end,
+               string_agg(line_text || chr(10), '' ORDER BY line_no) AS payload
+        FROM ({REPORT_LINES}) GROUP BY window_end
+        UNION ALL SELECT 'resultStream2', window_end, report FROM ({REPORT_TEXTS}))""",
+    """SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY window_end) AS message_no,
+              window_end, payload FROM sent""",
+)

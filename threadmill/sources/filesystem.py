@@ -55,8 +55,9 @@ class Location:
 
     def rename_to(self, target: Location) -> None:
         """Give this folder a name that is not yet in use."""
-        storage, path = self.hadoop()
-        if target.exists() or not storage.rename(path, target.hadoop()[1]):
+        (storage, path), (_, new_path) = self.hadoop(), target.hadoop()
+        storage.mkdirs(new_path.getParent())
+        if storage.exists(new_path) or not storage.rename(path, new_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
@@ -71,13 +72,3 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-
-    def modified(self) -> int:
-        """The modification time in epoch milliseconds."""
-        storage, path = self.hadoop()
-        return storage.getFileStatus(path).getModificationTime()
-
-    def set_modified(self, epoch_ms: int) -> None:
-        """Set the modification time. Some object stores ignore this."""
-        storage, path = self.hadoop()
-        storage.setTimes(path, epoch_ms, -1)

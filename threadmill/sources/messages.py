@@ -17,6 +17,7 @@ COMMON_FIELDS = {"epoch_ms": "timestamp", "person_id": "personId", "post_id": "p
 COMMENT_FIELDS = {"comment_id": "commentId", "reply_to_comment_id": "replyToCommentId"}
 
 REJECTED_MESSAGE = f"{SCHEMAS['topic_messages']}, reason string"
+COPIES_PER_RUN = 100_000
 MAX_EPOCH_MS = 10**13 - 1
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -37,6 +38,21 @@ def encode(events: DataFrame, event_type: str) -> DataFrame:
     )
 
 
+def further_copies(offered: DataFrame, sent: DataFrame) -> DataFrame:
+    """Number the ``offered`` rows of each ``payload`` from 1; keep each ``copy`` not ``sent``."""
+    tallies = (
+        offered.select("payload", F.lit(0).alias("copy"))
+        .unionByName(sent)
+        .groupBy("payload")
+        .agg(F.expr("count_if(copy = 0)").alias("last"), F.expr("max(copy) + 1").alias("first"))
+        .where("first <= last")
+    )
+    # A flood of one message is dealt out in runs before the runs are unfolded.
+    runs = tallies.withColumn("first", F.expr(f"explode(sequence(first, last, {COPIES_PER_RUN}))"))
+    copies = F.sequence("first", F.least("last", F.col("first") + COPIES_PER_RUN - 1))
+    return runs.repartition("payload", "first").select("payload", F.explode(copies).alias("copy"))
+
+
 def _parse_payload() -> Column:
     """The payload and a seal after it, parsed as a JSON array.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmill.functions.time import utc_date
 from threadmill.sources.filesystem import Location
 from threadmill.sources.scratch import new_folder
 
@@ -41,9 +42,9 @@ def read_pipe_separated(folder: Location, schema: StructType | str) -> DataFrame
 class Output:
     """Writes named results below one folder and counts their rows on the way.
 
-    Each write takes the place of the earlier result of that name, which is kept below ``_earlier``.
-    A job that was stopped is thus simply run again. Without a folder, a new one under
-    ``spark.checkpoint.dir`` is used.
+    Once it is complete, a result takes the place of the earlier one of that name, which is kept
+    below ``_earlier``. A job that fails thus leaves the old tables readable and is simply run
+    again. Without a folder, a new one under ``spark.checkpoint.dir`` is used.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -51,16 +52,21 @@ class Output:
         self.folder = Location(spark, str(folder)) if folder else new_folder(spark, "output")
         self.counts: dict[str, int] = {}
 
-    def reserve(self, name: str) -> str:
-        """The free path for the result ``name``. A folder there that no job wrote is refused."""
-        label = name.replace("/", "-")
+    def store(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder, put that in place as ``name`` and return its path.
+
+        A folder of that name that no job wrote is refused.
+        """
+        label, stamp = name.replace("/", "-"), f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
         target, earlier = self.folder / name, self.folder / "_earlier" / label
-        if not target.exists():
-            earlier.make_folder()
-        elif earlier.exists():
-            target.rename_to(earlier / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
-        else:
+        if target.exists() and not earlier.exists():
             raise FileExistsError(f"{target.path} is not an earlier result; it is left alone")
+        staging = self.folder / "_staging" / f"{label}-{stamp}"
+        write(staging.path)
+        earlier.make_folder()
+        if target.exists():
+            target.rename_to(earlier / stamp)
+        staging.rename_to(target)
         return target.path
 
     def table(self, name: str, rows: DataFrame, reasons: tuple[str, ...] = ()) -> DataFrame:
@@ -71,6 +77,12 @@ class Output:
         self._write(name, rows, "parquet", {}, reasons)
         return self.spark.read.schema(rows.schema).parquet((self.folder / name).path)
 
+    def daily_table(self, name: str, rows: DataFrame, time: str) -> DataFrame:
+        """Like :meth:`table`, partitioned by the UTC ``date`` of ``time`` for readers to prune."""
+        dated = rows.withColumn("date", utc_date(time))
+        self._write(name, dated, "parquet", {"partitionBy": "date"}, ())
+        return self.spark.read.schema(dated.schema).parquet((self.folder / name).path).drop("date")
+
     def files(self, name: str, rows: DataFrame) -> DataFrame:
         """Write pipe-separated files with a header and return them as read back."""
         self._write(name, rows, "csv", PIPE_SEPARATED, ())
@@ -97,5 +109,5 @@ class Output:
         written = Observation()
         by_reason = [F.count_if(F.col("reason") == why).alias(f"{name}/{why}") for why in reasons]
         writer = rows.observe(written, F.count("*").alias(name), *by_reason).write
-        writer.save(self.reserve(name), file_format, **options)
+        self.store(name, lambda path: writer.save(path, file_format, **options))
         self.counts.update(written.get)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,8 +111,8 @@ class CarriedRows:
 class ParkedRows:
     """Rows that wait until their key is released, at a cost that follows what each batch changes.
 
-    A key is released only once, so its rows can do no harm by staying. They are swept out now and
-    then, when the log of parked rows and released keys is folded into a snapshot.
+    Nothing is parked under a key once it is released. The log of parked rows and released keys is
+    folded into a snapshot now and then.
     """
 
     def __init__(self, folder: Location, schema: StructType, keys: Sequence[str]):
@@ -121,22 +121,28 @@ class ParkedRows:
         self._log = BatchTable(folder / "log", StructType(list(schema)).add("_released", "boolean"))
 
     def before(self, batch_id: int) -> DataFrame:
-        """All rows that earlier batches have left waiting, and maybe some that they released."""
-        return self._entries(batch_id).where("_released IS NULL").drop("_released")
+        """The rows that the batches before ``batch_id`` have left waiting."""
+        return self._waiting(self._entries(batch_id))
+
+    def current(self) -> DataFrame:
+        """The rows that are waiting now."""
+        return self.before(self._log.next_id())
 
     def record(self, parked: DataFrame, released: DataFrame, batch_id: int) -> None:
         """Log the rows that a batch has parked and those that it has released."""
         keys = released.select(*self._keys, F.lit(True).alias("_released")).distinct()
-        logged = self._log.append(union_all([parked, keys]), batch_id)
-        if (batch_id + 1) % CHANGES_PER_SNAPSHOT == 0:
-            entries = self._entries(batch_id).union(logged)
-            rows, gone = entries.where("_released IS NULL"), entries.where("_released")[self._keys]
-            self._snapshots.append(salted_join(rows, gone, self._keys, "left_anti"), batch_id)
+        self._log.append(union_all([parked, keys]), batch_id)
+        if batch_id - max(self._snapshots.ids(), default=-1) >= CHANGES_PER_SNAPSHOT:
+            self._snapshots.append(self.before(batch_id + 1), batch_id)
+
+    def _waiting(self, entries: DataFrame) -> DataFrame:
+        rows, gone = entries.where("_released IS NULL"), entries.where("_released")[self._keys]
+        return salted_join(rows, gone, self._keys, "left_anti").select(self._snapshots.schema.names)
 
     def _entries(self, batch_id: int) -> DataFrame:
-        since = batch_id - batch_id % CHANGES_PER_SNAPSHOT
-        snapshot = self._snapshots.read([since - 1] if since else [])
-        return union_all([self._log.read(range(since, batch_id)), snapshot])
+        newest = [other for other in self._snapshots.ids() if other < batch_id][-1:]
+        since = [other for other in self._log.ids() if newest < [other] < [batch_id]]
+        return union_all([self._log.read(since), self._snapshots.read(newest)])
 
 
 class KeyedTable:
@@ -164,13 +170,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key. A ``version`` that was applied before is skipped."""
-        self._change(rows, False, version)
+        self.change(rows, F.lit(False), version)
 
     def delete(self, keys: DataFrame, version: int | None = None) -> None:
         """Remove all rows with these keys from the table; older files still hold them."""
         schema = self._snapshots.schema
         blanks = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in self.keys}
-        self._change(keys.select(self.keys).withColumns(blanks), True, version)
+        self.change(keys.select(self.keys).withColumns(blanks), F.lit(True), version)
 
     def apply_logged(
         self,
@@ -208,11 +214,12 @@ class KeyedTable:
         """Fold all change sets into a new snapshot. Older folders are no longer read afterwards."""
         self._snapshots.append(self.read(), self.version())
 
-    def _change(self, rows: DataFrame, deleted: bool, version: int | None) -> None:
+    def change(self, rows: DataFrame, deleted: Column, version: int | None = None) -> None:
+        """In one step, delete the keys of the ``deleted`` rows and upsert the other rows."""
         version = self.version() + 1 if version is None else version
         if version < 1:
             raise ValueError(f"change sets are numbered from 1, got {version}")
-        marks = {"_version": F.lit(version).cast("long"), "_deleted": F.lit(deleted)}
+        marks = {"_version": F.lit(version).cast("long"), "_deleted": deleted}
         self._changes.append(rows.withColumns(marks), version)
         if version - max(self._snapshots.ids(), default=0) >= CHANGES_PER_SNAPSHOT:
             self.compact()

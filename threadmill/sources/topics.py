@@ -8,23 +8,26 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from threadmill.functions.time import iso_time
 from threadmill.operators.joins import union_all
+from threadmill.operators.reports import whole_reports
 from threadmill.session import fixed_partitions
 from threadmill.sources.filesystem import Location
 from threadmill.sources.stored import Batches, BatchTable
 from threadmill.sources.tables import SCHEMAS
 
+RECORD_ID = "record-id"
+
 
 class Topics(Protocol):
     """What jobs need from a message broker."""
 
     def publish(self, topic: str, messages: DataFrame, batch_id: int) -> None:
-        """Send each ``payload`` as a message without a key."""
+        """Send each ``copy`` of each ``payload`` as a message without a key."""
 
     def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
         """Send the pages of text reports."""
@@ -82,7 +85,9 @@ class FolderTopics:
 class KafkaTopics:
     """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path.
 
-    Spark's Kafka sink is at-least-once: a batch that fails halfway is sent again in full.
+    Spark's Kafka sink is at-least-once: a batch that fails halfway is sent again in full. Every
+    record therefore has a header that names it, by which :meth:`subscribe` and :meth:`read` drop
+    the repeats.
     """
 
     def __init__(self, spark: SparkSession, bootstrap_servers: str, **options: str):
@@ -91,12 +96,11 @@ class KafkaTopics:
 
     def publish(self, topic: str, messages: DataFrame, batch_id: int) -> None:
         """Send each ``payload`` as a message without a key."""
-        self._send(topic, messages.selectExpr("payload AS value"))
+        self._send(topic, event_records(messages))
 
     def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
-        """Send one message per page, with the window's end and the page number as its key."""
-        key = F.concat_ws("/", iso_time("window_end"), "page_no")
-        self._send(topic, pages.select(key.alias("key"), F.col("report").alias("value")))
+        """Send each window's whole report as one message without a key, in window order."""
+        self._send(topic, report_records(pages))
 
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
         """A stream of the topics' messages from their start."""
@@ -108,16 +112,38 @@ class KafkaTopics:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, topics: Iterable[str]) -> DataFrame:
         options = {"startingOffsets": "earliest", "subscribe": ",".join(topics), **self.options}
-        return from_kafka_records(reader.format("kafka").options(**options).load())
+        source = reader.format("kafka").options(includeHeaders="true", **options)
+        return from_kafka_records(source.load())
 
     def _send(self, topic: str, records: DataFrame) -> None:
         records.write.format("kafka").options(topic=topic, **self.options).save()
 
 
+def _id_header(record_id: Column) -> Column:
+    header = F.struct(F.lit(RECORD_ID).alias("key"), record_id.cast("binary").alias("value"))
+    return F.array(header).alias("headers")
+
+
+def event_records(messages: DataFrame) -> DataFrame:
+    """Rows for Spark's Kafka sink. A line gets the same id however often it is sent."""
+    record_id = F.concat_ws("/", F.md5("payload"), "copy")
+    return messages.select(F.col("payload").alias("value"), _id_header(record_id))
+
+
+def report_records(pages: DataFrame) -> DataFrame:
+    """Rows for Spark's Kafka sink. Kafka keeps order only from one sender to one partition."""
+    in_order = whole_reports(pages).repartition(1).sortWithinPartitions("window_end")
+    partition, header = F.lit(0).alias("partition"), _id_header(iso_time("window_end"))
+    return in_order.select(F.col("report").alias("value"), partition, header)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages. A record's position gives its id."""
-    return records.selectExpr(
-        "xxhash64(topic, partition, offset) AS message_id",
+    """Rows of Spark's Kafka source as messages, without the repeats of a record that has an id."""
+    named = f"string(get(filter(headers, header -> header.key = '{RECORD_ID}'), 0).value)"
+    record_id = F.nvl(F.expr(named), F.concat_ws("@", "offset", "partition"))
+    distinct = records.withColumn("record_id", record_id).dropDuplicates(["topic", "record_id"])
+    return distinct.selectExpr(
+        "xxhash64(topic, record_id) AS message_id",
         "topic",
         "timestamp AS arrival_ts",
         "string(value) AS payload",

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.cleaning import ROOTED_COMMENT, dropped, kept, like_reason, root_posts
-from threadmill.operators.joins import union_all
-from threadmill.sources.scratch import sized
-from threadmill.sources.stored import BatchTable, CarriedRows
-from threadmill.streaming.first_seen import hold_for_parents, least_so_far
+from threadmill.operators.cleaning import ROOTED_COMMENT, dropped, kept, like_reason
+from threadmill.operators.forest import nearest_marks
+from threadmill.operators.joins import keep_listed, union_all
+from threadmill.sources.scratch import ScratchTable, materialize
+from threadmill.sources.stored import BatchTable, ParkedRows
+from threadmill.streaming.first_seen import hold_for_parents, least_so_far, look_up, sighted
 from threadmill.streaming.job import LiveJob
 
 TIMED_LIKE = "person_id long, post_id long, created_ts timestamp, post_ts timestamp"
@@ -31,27 +32,55 @@ def validate_likes(job: LiveJob, likes: DataFrame, posts: DataFrame) -> BatchTab
     return valid
 
 
+def _climb(pending: DataFrame, roots: DataFrame) -> DataFrame:
+    """Give ``pending`` comments their root ``post_id``, or else the ancestor ``missing`` for it."""
+    links = pending.withColumnsRenamed({"comment_id": "node", "reply_to_post_id": "post_id"})
+    links = union_all([links.withColumnRenamed("missing", "parent"), roots.toDF("node", "post_id")])
+    absent = links.selectExpr("parent AS node").dropna().distinct().join(links, "node", "left_anti")
+    links = union_all([links, absent.withColumn("missing", F.col("node"))])
+    end = F.when(F.nvl("post_id", "missing").isNotNull(), F.struct("post_id", "missing"))
+    traced = nearest_marks(links.withColumn("end", end).drop("post_id", "missing"), ["end"])
+    return traced.where("person_id IS NOT NULL").selectExpr("*", "node AS comment_id", "end.*")
+
+
 def resolve_roots(job: LiveJob, comments: DataFrame) -> BatchTable:
     """Append each comment to ``comments`` once its root post is known.
 
-    The others are listed in ``waiting``. One missing comment can release a chain of any depth, so
-    each batch walks the new and waiting comments together, starting from the roots stored so far.
+    That table streams back into keyed state, where new replies look up their parent's root. A reply
+    that finds none is parked under its missing ancestor, and is walked again only when that
+    ancestor comes. When the job ends, the parked comments are listed in ``waiting``.
     """
     passed = ["person_id", "created_ts", "reply_to_comment_id"]
-    copies = comments.select("comment_id", F.struct("reply_to_post_id", *passed).alias("row"))
     resolved = BatchTable(job.folder / "comments", ROOTED_COMMENT)
-    waiting = CarriedRows(job.folder / "waiting", comments.select("comment_id", *passed).schema)
+    waiter = comments.selectExpr("comment_id", *passed, "reply_to_comment_id AS missing")
+    parked = ParkedRows(job.folder / "comments_parked", waiter.schema, ["missing"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.where("is_new").select("comment_id", "row.*")
-        pending = union_all([fresh, waiting.into(batch_id)])
-        named = sized(pending.selectExpr("reply_to_comment_id AS comment_id").distinct())
-        anchors = resolved.before(batch_id).join(named, "comment_id", "left_semi")
-        anchors = anchors.selectExpr("comment_id", "post_id AS reply_to_post_id")
-        traced = root_posts(union_all([pending, anchors]), *passed).where("person_id IS NOT NULL")
+        seen = sighted(batch.where("post_id IS NULL"), ["comment_id"], "row").where("is_new")
+        seen = seen.selectExpr("comment_id", "row.*", "row.reply_to_comment_id AS missing")
+        fresh = ScratchTable(seen, count=F.count("*"))
+        if not fresh.metrics["count"]:
+            return
+        waiting, arrived = parked.before(batch_id), fresh.rows.selectExpr("comment_id AS missing")
+        woken = keep_listed(waiting, arrived)
+        # A reply to a comment that goes on waiting misses the same ancestor as that comment.
+        answered = keep_listed(waiting, fresh.rows.selectExpr("missing AS comment_id").distinct())
+        bridges = answered.select("comment_id", "missing").join(arrived, "missing", "left_anti")
+        roots = batch.where("post_id IS NOT NULL").select("comment_id", "post_id")
+        traced = _climb(materialize(union_all([fresh.rows, woken, bridges])), roots)
         resolved.append(traced.where("post_id IS NOT NULL"), batch_id)
-        waiting.leave(traced.where("post_id IS NULL"), batch_id)
+        parked.record(traced.where("post_id IS NULL"), woken, batch_id)
 
-    job.for_each_batch("comments", least_so_far(copies, ["comment_id"], "row"), handle, "update")
-    job.count("waiting", lambda: waiting.current().count())
+    def list_waiting() -> int:
+        return job.output.table("waiting", parked.current()).count()
+
+    job.next_stage()
+    copies = comments.select("comment_id", F.struct("reply_to_post_id", *passed).alias("row"))
+    parents = comments.selectExpr("reply_to_comment_id AS comment_id")
+    states = [
+        least_so_far(copies, ["comment_id"], "row"),
+        look_up(resolved.stream().select("comment_id", "post_id"), parents, "post_id"),
+    ]
+    job.for_each_batch("comments", union_all(states), handle, "update")
+    job.count("waiting", list_waiting)
     return resolved

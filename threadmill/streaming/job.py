@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from threading import Lock
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from threadmill.session import overridden, fixed_partitions
+from threadmill.session import fixed_partitions, overridden
+from threadmill.sources.backlog import BATCH_BYTES, Backlog
 from threadmill.sources.filesystem import Location
 from threadmill.sources.output import Output
 from threadmill.sources.scratch import ScratchTable, scratch_scope
@@ -25,6 +27,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.pollingDelay": "50ms",
 }
 # On a local disk, Hadoop keeps checksums already and the default manager forks for every rename.
 LOCAL_DISK_SETTINGS = {
@@ -44,7 +47,7 @@ class SinkTable:
     """A Parquet table that a streaming query appends to exactly once."""
 
     folder: Location
-    schema: StructType
+    schema: StructType | str
 
     def read(self) -> DataFrame:
         """The rows committed so far."""
@@ -61,12 +64,20 @@ class LiveJob:
     Without an ``interval`` the job works off the input that is there and ends. With one it looks
     for new input that often until it is stopped. Either way, a job that is started again on the
     same folder resumes where it was.
+
+    A backlog is let in by portions of about ``batch_bytes``. Each passes through all the stages
+    before the next one enters, so no stage ever has more than that in a micro-batch.
     """
 
-    def __init__(self, output: Output, interval: timedelta | None = None):
+    def __init__(
+        self, output: Output, interval: timedelta | None = None, batch_bytes: int = BATCH_BYTES
+    ):
         self.output, self.spark, self.folder = output, output.spark, output.folder
-        self._interval = interval
+        self._interval, self._batch_bytes = interval, batch_bytes
+        self._follows_own_tables = False
         self._queries: list[StreamingQuery] = []
+        self._backlogs: list[Backlog] = []
+        self._chores: list[Callable[[], None]] = []
         self._counters: dict[str, Callable[[], int]] = {}
 
     def append(self, name: str, stream: DataFrame) -> SinkTable:
@@ -99,14 +110,32 @@ class LiveJob:
         """Have a figure in the ``row_counts`` report that the job leaves when it ends."""
         self._counters[name] = counter
 
+    def backlog(self, name: str, schema: StructType | str, order: Sequence[str]) -> Backlog:
+        """A backlog that this job works off while it runs."""
+        self.next_stage()
+        backlog = Backlog(self.folder / "backlog" / name, schema, order, self._batch_bytes)
+        self._backlogs.append(backlog)
+        return backlog
+
+    def while_running(self, chore: Callable[[], None]) -> None:
+        """Have a job with an interval call ``chore`` whenever it has caught up."""
+        self._chores.append(chore)
+
     def next_stage(self) -> None:
-        """Call before starting a query that reads what the earlier ones write."""
-        if self._interval is None:
-            self._wait()
+        """Call before starting a query that reads what this job writes, commit by commit."""
+        self._follows_own_tables = True
 
     def run(self) -> None:
         """Wait until the job ends. If one query fails, the others are stopped too."""
-        self._wait()
+        try:
+            self._catch_up()
+            while self._interval is not None and self._is_active():
+                for chore in self._chores:
+                    chore()
+                time.sleep(self._interval.total_seconds())
+                self._catch_up()
+        finally:
+            self.stop()
         self.output.report_counts(**{name: counter() for name, counter in self._counters.items()})
 
     def stop(self) -> None:
@@ -116,20 +145,25 @@ class LiveJob:
                 query.stop()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        if self._interval is None:
-            writer = writer.trigger(availableNow=True)
-        else:
+        if self._interval is not None:
             writer = writer.trigger(processingTime=f"{self._interval.total_seconds()} seconds")
+        elif not self._follows_own_tables:
+            writer = writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoints" / name).path)
         settings = {**STATE_SETTINGS, **(LOCAL_DISK_SETTINGS if self.folder.is_local() else {})}
         settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(self.spark))
         with _starting, overridden(self.spark, settings):
             self._queries.append(writer.start())
 
-    def _wait(self) -> None:
-        running = self._queries
-        try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            self.stop()
+    def _is_active(self) -> bool:
+        for query in self._queries:
+            if failure := query.exception():
+                raise failure
+        return any(query.isActive for query in self._queries)
+
+    def _catch_up(self) -> None:
+        while True:
+            for query in self._queries:
+                query.processAllAvailable()
+            if not (self._is_active() and sum(backlog.release() for backlog in self._backlogs)):
+                return

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadmill.functions.lateness import DISORDER, Deadline
 from threadmill.functions.time import HOUR
@@ -14,7 +13,7 @@ from threadmill.operators.post_stats import Cadence
 from threadmill.operators.recommend import HORIZON, Recommender
 from threadmill.sources.stored import BatchTable
 from threadmill.sources.topics import Topics
-from threadmill.streaming.ingest import decode_messages
+from threadmill.streaming.ingest import Clock, live_feed
 from threadmill.streaming.job import LiveJob
 from threadmill.streaming.post_stats import active_posts
 from threadmill.streaming.recommend import recommend
@@ -27,34 +26,22 @@ REPORT_LINE = "window_end timestamp, line_no long, line_text string"
 REPORT_TEXT = "window_end timestamp, report string"
 
 
-def _feed(job: LiveJob, messages: DataFrame, event_clock: bool) -> DataFrame:
-    events = decode_messages(job, messages)
-    job.next_stage()
-    if event_clock:
-        return events.stream().withColumn("arrival_ts", F.coalesce("event_ts", "arrival_ts"))
-    return events.stream()
-
-
 def active_post_reports(
     job: LiveJob,
     messages: DataFrame,
     results: Topics,
     cadence: Cadence = Cadence(),
     disorder: timedelta = DISORDER,
-    event_clock: bool = False,
+    clock: Clock = Clock(),
 ) -> BatchTable:
-    """Publish a report of the active posts for each closed window, and keep its lines.
-
-    Set ``event_clock`` for history that was published long after it happened: every event is then
-    taken to have arrived at its own time, and none is late.
-    """
+    """Publish a report of the active posts for each closed window, and keep its lines."""
     lines = BatchTable(job.folder / "report_lines", REPORT_LINE)
 
     def publish(snapshots: DataFrame, batch_id: int) -> None:
         stored = lines.append(reports.post_stats_lines(snapshots), batch_id)
         results.publish_reports(POST_STATS_TOPIC, reports.paginate(stored), batch_id)
 
-    active_posts(job, _feed(job, messages, event_clock), cadence, disorder, then=publish)
+    active_posts(job, live_feed(job, messages, clock), cadence, disorder, then=publish)
     return lines
 
 
@@ -65,7 +52,7 @@ def follow_reports(
     recommender: Recommender,
     horizon: timedelta = HORIZON,
     disorder: timedelta = DISORDER,
-    event_clock: bool = False,
+    clock: Clock = Clock(),
 ) -> BatchTable:
     """Publish a report of the recommendations for each closed hour, and keep its text."""
     texts = BatchTable(job.folder / "report_texts", REPORT_TEXT)
@@ -74,6 +61,6 @@ def follow_reports(
         stored = texts.append(reports.recommendation_texts(lists), batch_id)
         results.publish_reports(RECOMMENDATION_TOPIC, reports.as_single_pages(stored), batch_id)
 
-    feed = _feed(job, messages, event_clock)
+    feed = live_feed(job, messages, clock)
     recommend(job, feed, recommender, horizon, Deadline(HOUR, disorder), then=publish)
     return texts
