@@ -9,6 +9,9 @@
 4. Where a circle has several blocks, the members outside its largest group then meet all the other
    members, block by block. A flood of near copies thus costs linear work, and no pair that shares a
    bucket is left both untested and unconnected.
+
+Crowded buckets are salted. Every other join is with a stored table, which lets adaptive execution
+split a crowded key.
 """
 
 from __future__ import annotations
@@ -94,8 +97,8 @@ class Similarity:
             tile = pa.concat_batches([run for _, run in runs])
             groups = tile["group"].to_numpy()
             parents = self.unite(tile["text"], groups, tile["leading"].true_count)
-            joined = parents != groups
-            if joined.any():
+            _, firsts = np.unique(groups, return_index=True)
+            if len(joined := firsts[parents[firsts] != groups[firsts]]):
                 yield pa.record_batch({"node": groups[joined], "parent": parents[joined]})
 
 
@@ -138,7 +141,7 @@ def _outer_tiles(members: DataFrame, forest: DataFrame, block_bytes: int) -> Dat
     """
 
     def grouped(rows: DataFrame, node: str, group: str) -> DataFrame:
-        found = salted_join(rows, forest.toDF(node, "parent"), [node], "left")
+        found = rows.join(forest.toDF(node, "parent"), node, "left")
         return found.withColumn(group, F.nvl("parent", node)).drop("parent")
 
     members = materialize(grouped(grouped(members, "pivot", "pivot"), "id", "group").distinct())
@@ -148,7 +151,7 @@ def _outer_tiles(members: DataFrame, forest: DataFrame, block_bytes: int) -> Dat
         F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("stray_blocks"),
         F.ceil(F.max("weight") / block_bytes).alias("main_blocks"),
     )
-    laid_out = salted_join(members, materialize(layouts.where("stray_blocks > 0")), ["pivot"])
+    laid_out = members.join(materialize(layouts.where("stray_blocks > 0")), "pivot")
     main = F.col("stray_blocks") + _block("main_blocks")
     own = F.when(F.col("group") == F.col("largest"), main).otherwise(_block("stray_blocks"))
     partners = F.expr("sequence(0, stray_blocks + if(group = largest, 0, main_blocks) - 1)")
@@ -160,13 +163,12 @@ def _outer_tiles(members: DataFrame, forest: DataFrame, block_bytes: int) -> Dat
 
 def _confirm(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> ScratchTable:
     """Bring the texts to their ``seats`` and store the links that each tile confirms."""
-    seats = materialize(seats)
     wanted = texts.join(id_list(seats.select("id").distinct()), "id", "left_semi")
     wanted = wanted.where(F.col("text").rlike(r"\S")).distinct()
     tiles = wanted.join(seats.hint("shuffle_hash"), "id").drop("id").repartition(*TILE)
     ordered = tiles.sortWithinPartitions(*TILE, F.desc("leading"))
     links = ordered.mapInArrow(similarity.links, "node long, parent long")
-    return ScratchTable(links.distinct(), links=F.count("*"))
+    return ScratchTable(links, links=F.count("*"))
 
 
 def _forest(
@@ -175,10 +177,11 @@ def _forest(
     """Each ``node`` of distinct ``sets`` that reaches smaller ones, the least as ``parent``."""
     members = _circles(sets)
     blocks = F.ceil(F.sum(F.when(F.col("id") != F.col("pivot"), F.col("weight"))) / block_bytes)
-    sizes = ScratchTable(members.groupBy("pivot").agg(blocks.alias("blocks")), most=F.max("blocks"))
-    members = salted_join(members, sizes.rows, ["pivot"])
+    sizes = members.groupBy("pivot").agg(blocks.alias("blocks"))
+    large = ScratchTable(sizes.where("blocks > 1"), circles=F.count("*"))
+    members = members.join(large.rows, "pivot", "left").fillna({"blocks": 1})
     forest = roots(_confirm(texts, _inner_tiles(members), similarity).rows)
-    if (sizes.metrics["most"] or 0) <= 1:
+    if not large.metrics["circles"]:
         return forest
     seats = _outer_tiles(members.where("blocks > 1"), forest, block_bytes)
     late = _confirm(texts, seats, similarity)
@@ -211,12 +214,12 @@ def group_near_duplicates(
     linkable = F.expr("id IS NOT NULL AND n_shingles > 0")
     ends = F.min("id").alias("original"), F.max("id").alias("last")
     copied = sketches.where(linkable).groupBy("fingerprint").agg(*ends).where("original < last")
-    traced = salted_join(sketches, materialize(copied.drop("last")), ["fingerprint"], "left")
+    traced = sketches.join(materialize(copied.drop("last")), "fingerprint", "left")
     traced = traced.withColumn("node", F.when(linkable, F.nvl("original", "id")))
     traced = materialize(traced.drop("fingerprint", "original"))
 
     forest = _forest(texts, traced.where("id = node"), similarity, block_bytes)
-    placed = salted_join(traced.select("id", "n_shingles", "node"), forest, ["node"], "left")
+    placed = traced.select("id", "n_shingles", "node").join(forest, "node", "left")
     component = F.coalesce("parent", "node", "id")
     return placed.select(
         F.col("id").alias(doc_id),
@@ -248,4 +251,5 @@ def drop_near_duplicates(
     single = pick(special.rows, "left_anti")
     if not special.metrics["repeated"]:
         return single
-    return single.union(pick(special.rows.where("kept"), "left_semi").dropDuplicates([doc_id, text]))
+    repeated = pick(special.rows.where("kept"), "left_semi")
+    return single.union(repeated.dropDuplicates([doc_id, text]))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import salted_join
 from threadmill.sources.scratch import ScratchTable
 
 
@@ -20,7 +19,8 @@ def roots(links: DataFrame) -> DataFrame:
     while True:
         least = ScratchTable(links.groupBy("node").agg(F.min("parent").alias("least")))
         above = least.rows.toDF("parent", "above")
-        joined = salted_join(salted_join(links, least.rows, ["node"]), above, ["parent"], "left")
+        # Both sides are stored, so adaptive execution can split the links of a popular parent.
+        joined = links.join(least.rows, "node").join(above, "parent", "left")
         mover = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("least"))
         target = F.nvl("above", "parent")
         moved = joined.select(
