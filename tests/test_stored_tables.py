@@ -9,7 +9,7 @@ from threadmill.session import concurrently
 from threadmill.sources import scratch, stored
 from threadmill.sources.filesystem import Location
 from threadmill.sources.output import Output
-from threadmill.sources.stored import BatchTable, CarriedRows, KeyedTable, ParkedRows
+from threadmill.sources.stored import BatchTable, KeyedTable
 
 ENTRY = "key long, value string"
 
@@ -46,25 +46,13 @@ def test_the_newest_change_of_a_key_wins_across_compactions(either_size, folder,
     assert rows_of(table.read()) == [(1, "newest"), (2, "twice"), (2, "twice"), (None, "new")]
 
 
-def test_carried_rows_free_only_what_the_same_run_wrote(spark, folder):
-    CarriedRows(folder, "id long").leave(spark.range(1), 0)
-    restarted = CarriedRows(folder, "id long")
-    for batch_id in range(1, 5):
-        restarted.leave(restarted.into(batch_id).selectExpr("id + 1 AS id"), batch_id)
-    assert rows_of(restarted.current()) == [(4,)]
-    assert rows_of(restarted.into(4)) == [(3,)]
-    assert BatchTable(folder, "id long").ids() == [0, 3, 4]
-
-
-def test_released_rows_are_swept_out_when_the_log_is_folded(spark, folder, monkeypatch):
-    monkeypatch.setattr(stored, "CHANGES_PER_SNAPSHOT", 2)
-    rows = frame(spark, ENTRY, [(key, value) for key in (1, 2, 3, 4) for value in "ab"])
-    parked = ParkedRows(folder, rows.schema, ["key"])
-    parked.record(rows.where("key <= 2"), rows.limit(0), 0)
-    parked.record(rows.where("key = 3"), rows.where("key = 1"), 1)
-    parked.record(rows.where("key = 4"), rows.limit(0), 2)
-    assert rows_of(parked.before(1)) == rows_of(rows.where("key <= 2"))
-    assert rows_of(parked.before(3)) == rows_of(rows.where("key >= 2"))
+def test_reading_recent_rows_passes_over_older_batches(spark, folder):
+    table = BatchTable(folder, "ts timestamp")
+    for n in range(6):
+        table.append(spark.range(2 * n, 2 * n + 2).selectExpr("timestamp_micros(id) AS ts"), n)
+    recent = table.since("ts", 7, batch_id=5)
+    assert rows_of(recent.selectExpr("unix_micros(ts) AS n")) == [(7,), (8,), (9,)]
+    assert len({Path(file).parent for file in recent.inputFiles()}) == 2
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):

@@ -19,9 +19,17 @@ from threadmill.sources.filesystem import Location
 from threadmill.sources.messages import EVENT_TOPICS
 from threadmill.sources.output import Output
 from threadmill.sources.scratch import materialize
-from threadmill.sources.stored import KeyedTable
+from threadmill.sources.stored import BatchTable, KeyedTable
 from threadmill.sources.tables import SCHEMAS
-from threadmill.streaming import cleaning, corrections, ingest, interactions, post_stats, recommend
+from threadmill.streaming import (
+    cleaning,
+    corrections,
+    first_seen,
+    ingest,
+    interactions,
+    post_stats,
+    recommend,
+)
 from threadmill.streaming.job import LiveJob
 from threadmill.streaming.topic_windows import topic_windows
 
@@ -118,7 +126,7 @@ def test_redeliveries(spark, awkward_dir, tmp_path):
 
 def test_interactions(spark, awkward_dir, tmp_path):
     start = interactions.match_interactions
-    result = _run_in_pieces(spark, tmp_path, start, "interactions", feed=_feed_pieces(3))
+    result = _run_in_pieces(spark, tmp_path, start, "author_lookups", feed=_feed_pieces(3))
     assert_matches_sql(result.dropna(), replays_sql.STREAM_INTERACTIONS, awkward_dir)
 
 
@@ -128,12 +136,10 @@ def test_interactions_within_a_retention(large, awkward_dir, tmp_path):
 
     result = _run_in_pieces(large, tmp_path, start, "interactions", feed=_feed_pieces(4))
     assert_matches_sql(result, replays_sql.STREAM_INTERACTIONS_RETAINED, awkward_dir)
-    newest = max(tmp_path.glob("in_reach/batch-*"))
-    remembered = rows_of(large.read.parquet(str(newest)), "arrival_ts")
-    assert remembered[-1][0] - remembered[0][0] <= timedelta(hours=12)
 
 
-def test_likes_that_come_before_their_posts(spark, awkward_dir, tmp_path):
+def test_likes_that_wait_for_their_posts_in_many_lanes(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(first_seen, "WAITERS_PER_LANE", 2)
     pieces = {name: _pieces(NETWORK[name], 3) for name in ("post_likes", "posts")}
     result = _run_in_pieces(spark, tmp_path, cleaning.validate_likes, "likes", **pieces)
     assert_matches_sql(result, replays_sql.STREAM_VALID_LIKES, awkward_dir)
@@ -142,11 +148,39 @@ def test_likes_that_come_before_their_posts(spark, awkward_dir, tmp_path):
 def test_replies_that_come_before_their_ancestors(spark, awkward_dir, tmp_path):
     comments = random.Random(0).sample(NETWORK["post_comments"], len(NETWORK["post_comments"]))
     pieces = {"post_comments": _pieces(comments, 3)}
-    result = _run_in_pieces(spark, tmp_path, cleaning.resolve_roots, "comments", **pieces)
+    result = _run_in_pieces(spark, tmp_path, cleaning.resolve_roots, "jumps", **pieces)
     resolved = assert_matches_sql(result, replays_sql.STREAM_RESOLVE_ROOTS, awkward_dir)
     assert report(tmp_path) == {"waiting": len(set(comments)) - resolved}
 
 
+@pytest.mark.parametrize("batches", [4, pytest.param(20, marks=pytest.mark.exhaustive)])
+def test_a_batch_reads_no_more_as_roots_and_orphans_pile_up(spark, tmp_path, batches):
+    def rows_read(first):
+        # Top-level comments, replies to those of the batch before, and replies to nothing.
+        links = [(n, 1, None) for n in range(first, first + 10)]
+        links += [(n + 10, None, n - 100) for n in range(first, first + 10)]
+        links += [(n + 20, None, -n) for n in range(first, first + 10)]
+        before = sum(p.numInputRows for query in spark.streams.active for p in query.recentProgress)
+        inbox.deliver([(n, 7, at(), None, None, post, parent, None) for n, post, parent in links])
+        job.catch_up()
+        return sum(p.numInputRows for q in spark.streams.active for p in q.recentProgress) - before
+
+    def only_the_newest(table, batch_ids=None):
+        assert batch_ids == table.ids()[-1:]
+        return read(table, batch_ids)
+
+    inbox, read = Inbox(spark, tmp_path, "post_comments"), BatchTable.read
+    job = LiveJob(Output(spark, tmp_path), interval=timedelta(milliseconds=100))
+    cleaning.resolve_roots(job, inbox.stream)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(BatchTable, "read", only_the_newest)
+            costs = [rows_read(100 * n) for n in range(1, batches + 1)]
+    finally:
+        job.stop()
+    assert 0 < max(costs[1:]) == costs[1]
+
+
 def test_recommendations_and_the_serving_table(spark, awkward_dir, tmp_path):
     recommender = Recommender(read_target_audience(spark, awkward_dir))
 

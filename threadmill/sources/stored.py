@@ -8,13 +8,15 @@ this needs storage with atomic renames, and one writer per table.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.operators.joins import null_safe_key, salted_join, union_all
+from threadmill.functions.time import at_micros
+from threadmill.operators.joins import null_safe_key, salted_join
 from threadmill.sources.filesystem import Location
 
 BATCH_PREFIX = "batch-"
@@ -75,6 +77,19 @@ class BatchTable(Batches):
         earlier = [other for other in self.ids() if other < batch_id]
         return self.read(earlier[-last:] if last else earlier)
 
+    def since(self, time: str, epoch_micros: int, batch_id: int) -> DataFrame:
+        """The rows before ``batch_id`` whose ``time`` is not earlier than a given one.
+
+        Batches must follow ``time`` and not be empty. Older ones are then passed over by bisection.
+        """
+
+        def newest(other: int) -> int:
+            return self.read([other]).select(F.unix_micros(F.max(time))).first()[0]
+
+        earlier = [other for other in self.ids() if other < batch_id]
+        recent = self.read(earlier[bisect_left(earlier, epoch_micros, key=newest) :])
+        return recent.where(F.col(time) >= at_micros(epoch_micros))
+
     def stream(self) -> DataFrame:
         """The table as the source of a further streaming query."""
         self.folder.make_folder()
@@ -82,69 +97,6 @@ class BatchTable(Batches):
         return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
 
-class CarriedRows:
-    """Rows that each micro-batch hands to the next, such as the totals of unexpired posts."""
-
-    def __init__(self, folder: Location, schema: StructType | str):
-        self._versions = BatchTable(folder, schema)
-        self._written_here: list[Location] = []
-
-    def into(self, batch_id: int) -> DataFrame:
-        """What the batch before ``batch_id`` left behind."""
-        return self._versions.before(batch_id, last=1)
-
-    def current(self) -> DataFrame:
-        """What the newest batch left behind."""
-        return self.into(self._versions.next_id())
-
-    def leave(self, rows: DataFrame, batch_id: int) -> None:
-        """Hand ``rows`` on, and free the versions of this run that no retry can need any more."""
-        location = self._versions.location(batch_id)
-        if not location.exists():
-            self._versions.append(rows, batch_id)
-            self._written_here.append(location)
-        if len(self._written_here) > 2:
-            storage, outdated = self._written_here.pop(0).hadoop()
-            storage.delete(outdated, True)
-
-
-class ParkedRows:
-    """Rows that wait until their key is released, at a cost that follows what each batch changes.
-
-    Nothing is parked under a key once it is released. The log of parked rows and released keys is
-    folded into a snapshot now and then.
-    """
-
-    def __init__(self, folder: Location, schema: StructType, keys: Sequence[str]):
-        self._keys = list(keys)
-        self._snapshots = BatchTable(folder / "snapshots", schema)
-        self._log = BatchTable(folder / "log", StructType(list(schema)).add("_released", "boolean"))
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows that the batches before ``batch_id`` have left waiting."""
-        return self._waiting(self._entries(batch_id))
-
-    def current(self) -> DataFrame:
-        """The rows that are waiting now."""
-        return self.before(self._log.next_id())
-
-    def record(self, parked: DataFrame, released: DataFrame, batch_id: int) -> None:
-        """Log the rows that a batch has parked and those that it has released."""
-        keys = released.select(*self._keys, F.lit(True).alias("_released")).distinct()
-        self._log.append(union_all([parked, keys]), batch_id)
-        if batch_id - max(self._snapshots.ids(), default=-1) >= CHANGES_PER_SNAPSHOT:
-            self._snapshots.append(self.before(batch_id + 1), batch_id)
-
-    def _waiting(self, entries: DataFrame) -> DataFrame:
-        rows, gone = entries.where("_released IS NULL"), entries.where("_released")[self._keys]
-        return salted_join(rows, gone, self._keys, "left_anti").select(self._snapshots.schema.names)
-
-    def _entries(self, batch_id: int) -> DataFrame:
-        newest = [other for other in self._snapshots.ids() if other < batch_id][-1:]
-        since = [other for other in self._log.ids() if newest < [other] < [batch_id]]
-        return union_all([self._log.read(since), self._snapshots.read(newest)])
-
-
 class KeyedTable:
     """A table with upserts and deletes by key, at a cost that follows the size of the change.
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.cleaning import ROOTED_COMMENT, dropped, kept, like_reason
 from threadmill.operators.forest import nearest_marks
-from threadmill.operators.joins import keep_listed, union_all
-from threadmill.sources.scratch import ScratchTable, materialize
-from threadmill.sources.stored import BatchTable, ParkedRows
-from threadmill.streaming.first_seen import hold_for_parents, least_so_far, look_up, sighted
-from threadmill.streaming.job import LiveJob
+from threadmill.operators.joins import union_all
+from threadmill.sources.scratch import materialize
+from threadmill.sources.stored import BatchTable
+from threadmill.streaming.first_seen import hold_for_parents, least_so_far, sighted
+from threadmill.streaming.job import LiveJob, SinkTable
 
 TIMED_LIKE = "person_id long, post_id long, created_ts timestamp, post_ts timestamp"
+WALK = f"{ROOTED_COMMENT}, missing long, hops long, lowest long"
 
 
 def validate_likes(job: LiveJob, likes: DataFrame, posts: DataFrame) -> BatchTable:
@@ -27,15 +28,15 @@ def validate_likes(job: LiveJob, likes: DataFrame, posts: DataFrame) -> BatchTab
         quarantine.append(dropped(judged), batch_id)
 
     posted = posts.selectExpr("post_id", "created_ts AS parent")
-    hold_for_parents(job, "likes", likes, posted, deliver)
+    job.for_each_batch("likes", hold_for_parents(job, "post", likes, posted), deliver)
     job.count("quarantine/likes", lambda: quarantine.read().count())
     return valid
 
 
-def _climb(pending: DataFrame, roots: DataFrame) -> DataFrame:
-    """Give ``pending`` comments their root ``post_id``, or else the ancestor ``missing`` for it."""
-    links = pending.withColumnsRenamed({"comment_id": "node", "reply_to_post_id": "post_id"})
-    links = union_all([links.withColumnRenamed("missing", "parent"), roots.toDF("node", "post_id")])
+def _climb(comments: DataFrame) -> DataFrame:
+    """Give distinct ``comments`` their root ``post_id``, or else the ancestor ``missing`` here."""
+    names = {"comment_id": "node", "reply_to_post_id": "post_id"}
+    links = comments.withColumnsRenamed(names).withColumn("parent", F.col("reply_to_comment_id"))
     absent = links.selectExpr("parent AS node").dropna().distinct().join(links, "node", "left_anti")
     links = union_all([links, absent.withColumn("missing", F.col("node"))])
     end = F.when(F.nvl("post_id", "missing").isNotNull(), F.struct("post_id", "missing"))
@@ -43,44 +44,57 @@ def _climb(pending: DataFrame, roots: DataFrame) -> DataFrame:
     return traced.where("person_id IS NOT NULL").selectExpr("*", "node AS comment_id", "end.*")
 
 
-def resolve_roots(job: LiveJob, comments: DataFrame) -> BatchTable:
+def _jump(matched: DataFrame) -> DataFrame:
+    """Move each comment on to where its missing ancestor has got.
+
+    Two stretches of a walk have the same ``lowest`` id only on a cycle, where the walk is given up.
+    """
+    return matched.withColumns(
+        {
+            "post_id": F.col("parent.post_id"),
+            "missing": F.expr("if(lowest = parent.lowest, NULL, parent.missing)"),
+            "hops": F.expr("hops - parent.negated_hops"),
+            "lowest": F.least("lowest", "parent.lowest"),
+        }
+    )
+
+
+def resolve_roots(job: LiveJob, comments: DataFrame) -> SinkTable:
     """Append each comment to ``comments`` once its root post is known.
 
-    That table streams back into keyed state, where new replies look up their parent's root. A reply
-    that finds none is parked under its missing ancestor, and is walked again only when that
-    ancestor comes. When the job ends, the parked comments are listed in ``waiting``.
+    A comment is walked up once, within its own batch. If the walk leaves the batch, the comment is
+    held until that ancestor comes, and then jumps to where the ancestor has got. Jumps stream back
+    as input, so even a chain that arrives shuffled needs only logarithmically many. When the job
+    ends, the comments without a root are listed in ``waiting``.
     """
-    passed = ["person_id", "created_ts", "reply_to_comment_id"]
-    resolved = BatchTable(job.folder / "comments", ROOTED_COMMENT)
-    waiter = comments.selectExpr("comment_id", *passed, "reply_to_comment_id AS missing")
-    parked = ParkedRows(job.folder / "comments_parked", waiter.schema, ["missing"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = sighted(batch.where("post_id IS NULL"), ["comment_id"], "row").where("is_new")
-        seen = seen.selectExpr("comment_id", "row.*", "row.reply_to_comment_id AS missing")
-        fresh = ScratchTable(seen, count=F.count("*"))
-        if not fresh.metrics["count"]:
-            return
-        waiting, arrived = parked.before(batch_id), fresh.rows.selectExpr("comment_id AS missing")
-        woken = keep_listed(waiting, arrived)
-        # A reply to a comment that goes on waiting misses the same ancestor as that comment.
-        answered = keep_listed(waiting, fresh.rows.selectExpr("missing AS comment_id").distinct())
-        bridges = answered.select("comment_id", "missing").join(arrived, "missing", "left_anti")
-        roots = batch.where("post_id IS NOT NULL").select("comment_id", "post_id")
-        traced = _climb(materialize(union_all([fresh.rows, woken, bridges])), roots)
-        resolved.append(traced.where("post_id IS NOT NULL"), batch_id)
-        parked.record(traced.where("post_id IS NULL"), woken, batch_id)
+    climbs, jumps = (BatchTable(job.folder / name, WALK) for name in ("climbs", "jumps"))
+
+    def climb(batch: DataFrame, batch_id: int) -> None:
+        fresh = sighted(batch, ["comment_id"], "row").where("is_new").select("comment_id", "row.*")
+        climbed = _climb(materialize(fresh))
+        climbs.append(climbed.selectExpr("*", "1L AS hops", "comment_id AS lowest"), batch_id)
+
+    def jump(matched: DataFrame, batch_id: int) -> None:
+        # An empty batch would stream back for ever.
+        if not matched.isEmpty():
+            jumps.append(_jump(matched), batch_id)
 
     def list_waiting() -> int:
-        return job.output.table("waiting", parked.current()).count()
+        rootless = climbs.read().where("post_id IS NULL").drop("post_id", "hops", "lowest")
+        waiting = rootless.join(resolved.read(), "comment_id", "left_anti")
+        return job.output.table("waiting", waiting).count()
 
+    row = F.struct("reply_to_post_id", "person_id", "created_ts", "reply_to_comment_id")
+    copies = comments.select("comment_id", row.alias("row"))
+    job.for_each_batch("climbs", least_so_far(copies, ["comment_id"], "row"), climb, "update")
     job.next_stage()
-    copies = comments.select("comment_id", F.struct("reply_to_post_id", *passed).alias("row"))
-    parents = comments.selectExpr("reply_to_comment_id AS comment_id")
-    states = [
-        least_so_far(copies, ["comment_id"], "row"),
-        look_up(resolved.stream().select("comment_id", "post_id"), parents, "post_id"),
-    ]
-    job.for_each_batch("comments", union_all(states), handle, "update")
+    walks = climbs.stream().union(jumps.stream())
+    # The least of these is a finished walk if there is one, and otherwise the longest.
+    progress = "struct(isnotnull(missing) AS open, -hops AS negated_hops, post_id, missing, lowest)"
+    ancestors = walks.selectExpr("comment_id AS missing", f"{progress} AS parent")
+    matched = hold_for_parents(job, "ancestor", walks.where("missing IS NOT NULL"), ancestors)
+    job.for_each_batch("jumps", matched, jump)
+    rooted = walks.where("post_id IS NOT NULL").drop("missing", "hops", "lowest")
+    resolved = job.append("comments", rooted)
     job.count("waiting", list_waiting)
     return resolved

@@ -38,6 +38,9 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# How soon a later stage of a running job picks up what an earlier one has written.
+STAGE_PAUSE = timedelta(seconds=1)
+
 # A query copies the session's settings when it starts, so only one may start at a time.
 _starting = Lock()
 
@@ -125,15 +128,27 @@ class LiveJob:
         """Call before starting a query that reads what this job writes, commit by commit."""
         self._follows_own_tables = True
 
+    def catch_up(self) -> None:
+        """Run until no portion waits and no query has input, not even from a later query."""
+        while True:
+            before = self._positions()
+            for query in self._queries:
+                query.processAllAvailable()
+            if not self._is_active():
+                return
+            released = sum(backlog.release() for backlog in self._backlogs)
+            if not released and self._positions() == before:
+                return
+
     def run(self) -> None:
         """Wait until the job ends. If one query fails, the others are stopped too."""
         try:
-            self._catch_up()
+            self.catch_up()
             while self._interval is not None and self._is_active():
                 for chore in self._chores:
                     chore()
                 time.sleep(self._interval.total_seconds())
-                self._catch_up()
+                self.catch_up()
         finally:
             self.stop()
         self.output.report_counts(**{name: counter() for name, counter in self._counters.items()})
@@ -146,7 +161,8 @@ class LiveJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         if self._interval is not None:
-            writer = writer.trigger(processingTime=f"{self._interval.total_seconds()} seconds")
+            pause = min(self._interval, STAGE_PAUSE) if self._follows_own_tables else self._interval
+            writer = writer.trigger(processingTime=f"{pause.total_seconds()} seconds")
         elif not self._follows_own_tables:
             writer = writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoints" / name).path)
@@ -161,9 +177,6 @@ class LiveJob:
                 raise failure
         return any(query.isActive for query in self._queries)
 
-    def _catch_up(self) -> None:
-        while True:
-            for query in self._queries:
-                query.processAllAvailable()
-            if not (self._is_active() and sum(backlog.release() for backlog in self._backlogs)):
-                return
+    def _positions(self) -> list[list[str]]:
+        reports = (query.lastProgress for query in self._queries)
+        return [[source.endOffset for source in report.sources] for report in reports if report]

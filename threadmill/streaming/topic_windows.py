@@ -12,7 +12,7 @@ from threadmill.operators.joins import union_all
 from threadmill.operators.windows import repeat_until
 from threadmill.sources.messages import EVENT_TOPICS
 from threadmill.sources.scratch import ScratchTable, materialize
-from threadmill.sources.stored import BatchTable, CarriedRows
+from threadmill.sources.stored import BatchTable
 from threadmill.streaming.clock import END_OF_INPUT, without_heartbeats
 from threadmill.streaming.ingest import Clock, live_feed
 from threadmill.streaming.job import LiveJob
@@ -58,12 +58,12 @@ def topic_windows(
     it came. ``last_heard_ts`` is the topic's last arrival before the deadline.
     """
     table = BatchTable(job.folder / "topic_windows", TOPIC_WINDOW)
-    still_open = CarriedRows(job.folder / "open_windows", TALLY)
+    still_open = BatchTable(job.folder / "open_windows", TALLY)
     topic = F.map_from_arrays(F.lit([*EVENT_TOPICS]), F.lit([*EVENT_TOPICS.values()]))
     so_far = Window.partitionBy("event_type").orderBy("window_end")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tallies = _summed(still_open.into(batch_id), *_tallies(batch, deadline))
+        tallies = _summed(still_open.before(batch_id, last=1), *_tallies(batch, deadline))
         reached = F.unix_micros(F.when(F.col("reached"), F.col("window_end")))
         known = ScratchTable(tallies, first=F.min(reached), last=F.max(reached))
         first = job.spark.range(1).select(at_micros(known.metrics["first"]).alias("window_end"))
@@ -77,7 +77,7 @@ def topic_windows(
         start, _ = window_bounds(deadline.every)
         named = topic[F.col("event_type")].alias("topic")
         table.append(grid.where(is_due).select("*", start, named), batch_id)
-        still_open.leave(grid.where(~is_due.eqNullSafe(True)), batch_id)
+        still_open.append(grid.where(~is_due.eqNullSafe(True)), batch_id)
 
     job.for_each_batch("topic_windows", live_feed(job, messages, clock), handle)
     return table
