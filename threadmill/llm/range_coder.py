@@ -25,13 +25,16 @@ from threadmill.llm.arrays import offsets_of
 
 MAGIC, VERSION = b"TMRC", 1
 HEADER = struct.Struct("<4sBIII")
-LANE_IDS = 256
+# A prime, so that repeats at a round distance do not fall in the same step of their lanes.
+LANE_IDS = 499
 
 WEIGHT_BITS = 8
-ORDER_2_BITS = 17
-CONFIDENCE_BITS = 2
-MAX_CONFIDENCE = (1 << CONFIDENCE_BITS) - 1
+_WEIGHT_SHIFTS = np.array([[WEIGHT_BITS], [0]], np.int32)
+ORDER_2_BITS = 16
+HISTORY_BITS = 3
+HISTORY_MASK = (1 << HISTORY_BITS) - 1
 TEACHING_LANES = 512
+STEPS_PER_LESSON = 4
 CONTEXT_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # A range stays between 2**31 and 2**63, which leaves the top bit of its low end for a carry.
@@ -47,9 +50,9 @@ class _Model:
     """A mixture of three predictions of each lane's next symbol.
 
     Order 0 is the frequency of every symbol so far. Orders 1 and 2 each name the symbol that tends
-    to follow the last one or two, with a confidence that hits raise and misses lower. Each pair of
-    confidences has its own mixing weights, which follow the credit that each order has earned.
-    Arrays with two rows hold order 1 and order 2.
+    to follow the last one or two. Such a guess has a history of its latest hits and misses, and is
+    replaced when that shows only misses. Each pair of histories has its own mixing weights, which
+    follow the credit that each order has earned. Arrays with two rows hold order 1 and order 2.
     """
 
     def __init__(self, symbols: int, lanes: int):
@@ -58,7 +61,7 @@ class _Model:
         if self.bits >= FLOOR_BITS:
             raise ValueError(f"a block cannot hold {symbols} distinct ids")
         self._counts = np.ones(symbols, np.int64)
-        self._credit = np.full((3, 1 << 2 * CONFIDENCE_BITS), 1 << WEIGHT_BITS, np.int64)
+        self._credit = np.full((3, 1 << 2 * HISTORY_BITS), 1 << WEIGHT_BITS, np.int64)
         self._followers = np.zeros((1 << ORDER_2_BITS) + symbols, np.int32)
         self._contexts = np.zeros((2, lanes), np.intp)
         self._previous = np.zeros(lanes, np.uint32)
@@ -69,7 +72,8 @@ class _Model:
     def symbol_at(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold ``targets``."""
         if self._symbol_of is None:
-            self._symbol_of = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
+            symbols = np.arange(len(self._sizes), dtype=np.min_scalar_type(len(self._sizes)))
+            self._symbol_of = np.repeat(symbols, self._sizes)
         # Cutting the two guesses' extra shares out of the line leaves the order-0 distribution.
         into = targets - self._starts.take(self._guesses) * self._weight
         second_is_lower = self._guesses[1] < self._guesses[0]
@@ -86,19 +90,18 @@ class _Model:
         starts = self._starts.take(index) * self._weight + below[0] + below[1]
         sizes = self._sizes.take(index) * self._weight + won[0] + won[1]
 
-        confidence = self._confidence + (hits.view(np.int8) * 2 - 1)
-        replaced = (confidence >> 31) & (symbols ^ self._guesses)
-        self._followers[self._contexts.ravel()] = (
-            (self._guesses ^ replaced) << CONFIDENCE_BITS | confidence.clip(0, MAX_CONFIDENCE)
-        ).ravel()
+        history = (self._history + self._history + hits) & HISTORY_MASK
+        guesses = self._guesses + (symbols - self._guesses) * (history == 0)
+        self._followers[self._contexts.ravel()] = (guesses << HISTORY_BITS | history).ravel()
         current = symbols.view(np.uint32)
-        self._contexts[0] = index + (1 << ORDER_2_BITS)
+        np.add(index, 1 << ORDER_2_BITS, out=self._contexts[0])
         self._contexts[1] = (self._previous ^ current) * CONTEXT_MULTIPLIER >> 32 - ORDER_2_BITS
         self._previous = current * CONTEXT_MULTIPLIER
 
-        taught = slice(TEACHING_LANES)
-        self._seen.append(index)
-        self._lessons.append(np.vstack([self._mixers[taught], sizes[taught], won[:, taught]]))
+        if len(self._seen) % STEPS_PER_LESSON == 0:
+            some = slice(TEACHING_LANES)
+            self._lessons.append(np.vstack([self._mixers[some], sizes[some], won[:, some]]))
+        self._seen.append(symbols)
         self._steps += 1
         if 4 * len(self._seen) >= self._steps:
             self._learn()
@@ -107,10 +110,9 @@ class _Model:
 
     def _predict(self) -> None:
         entries = self._followers.take(self._contexts)
-        self._guesses, self._confidence = entries >> CONFIDENCE_BITS, entries & MAX_CONFIDENCE
-        self._mixers = self._confidence[0] << CONFIDENCE_BITS | self._confidence[1]
-        packed = self._weights.take(self._mixers)
-        weights = np.stack([packed >> WEIGHT_BITS, packed & (1 << WEIGHT_BITS) - 1])
+        self._guesses, self._history = entries >> HISTORY_BITS, entries & HISTORY_MASK
+        self._mixers = self._history[0] << HISTORY_BITS | self._history[1]
+        weights = self._weights.take(self._mixers) >> _WEIGHT_SHIFTS & (1 << WEIGHT_BITS) - 1
         self._weight = (1 << WEIGHT_BITS) - weights[0] - weights[1]
         self._extras = weights << self._order_0_bits
 
@@ -137,8 +139,7 @@ class _Model:
 
 def _grid(count: int) -> tuple[int, int]:
     """The number of lanes for so many ids, and the number of steps that each lane takes."""
-    lanes = max(1, -(-count // LANE_IDS))
-    return lanes, -(-count // lanes)
+    return max(1, -(-count // LANE_IDS)), min(count, LANE_IDS)
 
 
 def _encode_lanes(steps: np.ndarray, model: _Model) -> tuple[np.ndarray, np.ndarray]:
