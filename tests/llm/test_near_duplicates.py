@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, store, with_clashes
 from tests.support import assert_matches_sql, frame, rows_of, sample_dir
+from threadmill.llm import near_duplicates
 from threadmill.llm.arrays import GOLDEN, mix
 from threadmill.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from threadmill.llm.queries import near_duplicate_groups
@@ -88,6 +89,14 @@ def test_no_link_is_lost_when_crowds_are_split_into_blocks(large, tmp_path):
     assert_matches_sql(groups, NEAR_DUPLICATE_GROUPS, store(tmp_path, documents=docs))
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_paired_up(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_outer_tiles", lambda _: pytest.fail("blocks are paired"))
+    rng = random.Random(4)
+    passage = prose(rng, 70)
+    docs = documents(spark, [(n, f"{passage} {prose(rng, 30)}") for n in range(300)])
+    assert group_near_duplicates(docs, block_bytes=10_000).where("kept").count() == 300
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_stays(spark):
     first, second = (prose(random.Random(seed), 104).split() for seed in (2, 3))
     rows = [(1, first), (1, first), (2, first[:84]), (3, second), (4, second[:83])]

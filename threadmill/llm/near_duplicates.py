@@ -6,9 +6,10 @@
    pivot are its circle, so that a document is in few circles, however many bands it shares.
 3. Circles are dealt into blocks of bounded size. A task compares a block's full sets exactly, joins
    them by union-find, and emits one link per joined document rather than one per pair.
-4. Where a circle has several blocks, the members outside its largest group then meet all the other
-   members, block by block. A flood of near copies thus costs linear work, and no pair that shares a
-   bucket is left both untested and unconnected.
+4. Where a circle has several blocks, the *strays* outside its largest group then meet all the other
+   members, block by block, so no pair that shares a bucket is left untested and unconnected. A
+   flood of near copies has few strays. A crowd that only shares a passage has many, but is first
+   thinned by an exact bound: a link needs enough shingles that some other group has too.
 
 Crowded buckets are salted. Every other join is with a stored table, which lets adaptive execution
 split a crowded key.
@@ -21,18 +22,19 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import binary_array, chunks, list_array, mix, struct_array
+from threadmill.llm.arrays import binary_array, chunks, list_array, mix, offsets_of, struct_array
 from threadmill.llm.frames import id_list, unused_name
 from threadmill.llm.shingles import ShingleSets
 from threadmill.llm.tasks import with_computed
-from threadmill.llm.union_find import roots
-from threadmill.operators.joins import salted_join
+from threadmill.llm.union_find import merged, roots
+from threadmill.operators.joins import keep_listed, salted_join
 from threadmill.sources.scratch import ScratchTable, materialize
 
 SIGNATURE_SLOTS = 192
@@ -40,10 +42,14 @@ MISS_CHANCE = 1e-6
 BLOCK_BYTES = 4 << 20
 # What a document counts for beyond its bytes, which also bounds the documents in a block.
 ROW_BYTES = 1024
+# Comparing so many blocks of strays with the rest costs less than trying to rule them out.
+FEW_BLOCKS = 4
 
 SKETCH = "n_shingles long, fingerprint binary, buckets array<long>"
 TILE = ["pivot", "row_block", "column_block"]
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -75,15 +81,24 @@ class Similarity:
             buckets=list_array(buckets, bands * steps),
         )
 
+    def shingles(self, texts: pa.Array) -> pa.Array:
+        """The hashes in each text's set."""
+        sets = ShingleSets.of(texts, self.shingle_words)
+        return struct_array(shingles=list_array(sets.hashes.view(np.int64), offsets_of(sets.sizes)))
+
+    def suffices(self, shared: Counts, union: Counts) -> Counts:
+        """Whether ``shared`` of ``union`` shingles reach the threshold, free of rounding."""
+        needed, out_of = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        return shared * out_of >= union * needed
+
     def unite(self, texts: pa.Array, groups: np.ndarray, leading: int) -> np.ndarray:
         """Merge the texts' ``groups`` along every link of a ``leading`` text; the least id wins."""
         parts = [ShingleSets.of(chunk, self.shingle_words) for chunk in chunks(texts)]
         sets = ShingleSets(*map(np.concatenate, zip(*((p.hashes, p.sizes) for p in parts))))
-        needed, out_of = Fraction(self.threshold).limit_denominator().as_integer_ratio()
         names, named = np.unique(groups, return_inverse=True)
         root = np.arange(len(names))
         for one, shared in enumerate(sets.intersections(leading)):
-            linked = out_of * shared >= needed * (sets.sizes[one] + sets.sizes - shared)
+            linked = self.suffices(shared, sets.sizes[one] + sets.sizes - shared)
             merging = np.zeros(len(names), bool)
             merging[root[named[linked]]] = True
             root[merging[root]] = merging.argmax()
@@ -133,25 +148,52 @@ def _inner_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _outer_tiles(members: DataFrame, forest: DataFrame, block_bytes: int) -> DataFrame:
-    """Seat ``members`` so that any two of a circle meet, unless both are in its largest group.
+def _in_groups(members: DataFrame, forest: DataFrame) -> DataFrame:
+    """Add each member's ``group`` so far, and merge the circles whose pivots are connected."""
+    for node, group in (("pivot", "pivot"), ("id", "group")):
+        members = members.join(forest.toDF(node, "parent"), node, "left")
+        members = members.withColumn(group, F.nvl("parent", node)).drop("parent")
+    return materialize(members.select("pivot", "id", "group", "weight").distinct())
 
-    Circles whose pivots are connected become one. Its blocks of strays come first, then those of
-    the largest group, and each block of strays leads a tile with every block from itself on.
-    """
-
-    def grouped(rows: DataFrame, node: str, group: str) -> DataFrame:
-        found = rows.join(forest.toDF(node, "parent"), node, "left")
-        return found.withColumn(group, F.nvl("parent", node)).drop("parent")
 
-    members = materialize(grouped(grouped(members, "pivot", "pivot"), "id", "group").distinct())
+def _layouts(members: DataFrame, block_bytes: int) -> ScratchTable:
+    """Per circle with strays: its ``largest`` group, and how many blocks it and the strays fill."""
     weights = members.groupBy("pivot", "group").agg(F.sum("weight").alias("weight"))
     layouts = weights.groupBy("pivot").agg(
         F.max_by("group", F.struct("weight", "group")).alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_bytes).alias("stray_blocks"),
         F.ceil(F.max("weight") / block_bytes).alias("main_blocks"),
     )
-    laid_out = members.join(materialize(layouts.where("stray_blocks > 0")), "pivot")
+    return ScratchTable(layouts.where("stray_blocks > 0"), most=F.zeroifnull(F.max("stray_blocks")))
+
+
+def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the text of each row's ``id``."""
+    wanted = texts.join(id_list(members.select("id").distinct()), "id", "left_semi")
+    distinct = wanted.where(F.col("text").rlike(r"\S")).distinct()
+    return distinct.join(members.hint("shuffle_hash"), "id")
+
+
+def _outgoing(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``members`` that share enough shingles with other groups to have a link to one."""
+    named = _texts_of(texts, materialize(members.select("id", "group").distinct()))
+    sets = with_computed(named, F.col("text"), similarity.shingles, "shingles array<long>")
+    each = materialize(sets.drop("text")).selectExpr(
+        "id", "group", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
+    )
+    holders = each.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("several"))
+    shared = keep_listed(each, materialize(holders.where("several").select("shingle")))
+    counts = shared.groupBy("id", "size").count()
+    able = materialize(counts.where(similarity.suffices(F.col("count"), F.col("size"))))
+    return materialize(members.join(able, "id", "left_semi"))
+
+
+def _outer_tiles(laid_out: DataFrame) -> DataFrame:
+    """Seat members so that any two of a circle meet, unless both are in its largest group.
+
+    A circle's blocks of strays come first, then those of the largest group, and each block of
+    strays leads a tile with every block from itself on.
+    """
     main = F.col("stray_blocks") + _block("main_blocks")
     own = F.when(F.col("group") == F.col("largest"), main).otherwise(_block("stray_blocks"))
     partners = F.expr("sequence(0, stray_blocks + if(group = largest, 0, main_blocks) - 1)")
@@ -163,9 +205,7 @@ def _outer_tiles(members: DataFrame, forest: DataFrame, block_bytes: int) -> Dat
 
 def _confirm(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> ScratchTable:
     """Bring the texts to their ``seats`` and store the links that each tile confirms."""
-    wanted = texts.join(id_list(seats.select("id").distinct()), "id", "left_semi")
-    wanted = wanted.where(F.col("text").rlike(r"\S")).distinct()
-    tiles = wanted.join(seats.hint("shuffle_hash"), "id").drop("id").repartition(*TILE)
+    tiles = _texts_of(texts, seats).drop("id").repartition(*TILE)
     ordered = tiles.sortWithinPartitions(*TILE, F.desc("leading"))
     links = ordered.mapInArrow(similarity.links, "node long, parent long")
     return ScratchTable(links, links=F.count("*"))
@@ -183,9 +223,15 @@ def _forest(
     forest = roots(_confirm(texts, _inner_tiles(members), similarity).rows)
     if not large.metrics["circles"]:
         return forest
-    seats = _outer_tiles(members.where("blocks > 1"), forest, block_bytes)
-    late = _confirm(texts, seats, similarity)
-    return roots(forest.union(late.rows)) if late.metrics["links"] else forest
+    members = _in_groups(members.where("blocks > 1"), forest)
+    layouts = _layouts(members, block_bytes)
+    if layouts.metrics["most"] > FEW_BLOCKS:
+        members = _outgoing(texts, members, similarity)
+        layouts = _layouts(members, block_bytes)
+    if not layouts.metrics["most"]:
+        return forest
+    late = _confirm(texts, _outer_tiles(members.join(layouts.rows, "pivot")), similarity)
+    return merged(forest, late.rows) if late.metrics["links"] else forest
 
 
 def group_near_duplicates(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.sources.scratch import ScratchTable
+from threadmill.sources.scratch import ScratchTable, materialize
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -28,10 +28,17 @@ def roots(links: DataFrame) -> DataFrame:
             F.least(mover, target).alias("parent"),
             F.expr("parent <> least OR above IS NOT NULL").alias("moved"),
         )
-        merged = moved.where("node <> parent").groupBy("node", "parent")
-        current = ScratchTable(merged.agg(F.max("moved").alias("moved")), moved=F.max("moved"))
+        distinct = moved.where("node <> parent").groupBy("node", "parent")
+        current = ScratchTable(distinct.agg(F.max("moved").alias("moved")), moved=F.max("moved"))
         for outdated in filter(None, (least, previous)):
             outdated.discard()
         links, previous = current.rows.drop("moved"), current
         if not current.metrics["moved"]:
             return links
+
+
+def merged(forest: DataFrame, links: DataFrame) -> DataFrame:
+    """Bring a result of ``roots`` up to date with stored ``links`` between its groups' roots."""
+    joined = roots(links)
+    moved = forest.join(joined.toDF("parent", "root"), "parent", "left")
+    return materialize(joined.union(moved.select("node", F.nvl("root", "parent"))))
