@@ -154,7 +154,7 @@ def format_conversations(
     ordered by role and text, and repeated rows are all written. Rows with a null id are one
     conversation. Other columns are ignored.
     """
-    role, text = (F.nvl(name, F.lit("")).alias(name) for name in ("role", "text"))
+    role, text = (F.nvl(F.make_valid_utf8(n), F.lit("")).alias(n) for n in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)
     rows = turns.select(F.struct("conv_id").alias("id"), turn.alias("turn"))
     size = F.octet_length("turn.role").cast("long") + F.octet_length("turn.text") + TURN_BYTES

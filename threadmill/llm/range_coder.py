@@ -25,7 +25,7 @@ from threadmill.llm.arrays import offsets_of
 
 MAGIC, VERSION = b"TMRC", 1
 HEADER = struct.Struct("<4sBIII")
-# A prime, so that repeats at a round distance do not fall in the same step of their lanes.
+# A prime, so that regular repeats do not fall in the same step of their lanes.
 LANE_IDS = 499
 
 WEIGHT_BITS = 8

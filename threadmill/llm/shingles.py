@@ -66,9 +66,9 @@ class ShingleSets:
         """A SuperMinHash signature per set. Two agree in about their Jaccard share of ``slots``.
 
         Each shingle seeds a Fisher-Yates shuffle of the slots and offers the slot that it draws in
-        round ``j`` the value ``j`` plus a random fraction; a slot keeps the least. No shingle thus
+        step ``j`` the value ``j`` plus a random fraction; a slot keeps the least. No shingle thus
         gives two slots the same rank, which lowers the variance. A set stops as soon as all its
-        slots are filled, since later rounds offer only larger values. See Ertl, "SuperMinHash: a
+        slots are filled, since later steps offer only larger values. See Ertl, "SuperMinHash: a
         new minwise hashing algorithm for Jaccard similarity estimation" (2017).
         """
         if not 1 <= slots <= MAX_SLOTS:
@@ -84,7 +84,7 @@ class ShingleSets:
             np.minimum.at(least.ravel(), owners * slots + slot, values)
             return (least == _UNSET).any(axis=1)[owners]
 
-        # The first round finishes large sets, so only the shingles that outlast it get a deck.
+        # The first step finishes large sets, so only the shingles that outlast it get a deck.
         seeds, owners = mix(self.hashes), owners_of(self.sizes)
         going = offer(0, seeds, owners, pick(0, seeds))
         seeds, owners = seeds[going], owners[going]
