@@ -7,6 +7,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, records, store, with_clashes
 from tests.support import assert_matches_sql, frame, rows_of, sample_dir
 from threadmill.llm.decontamination import drop_contaminated, find_contamination
+from threadmill.llm.frames import id_list
 from threadmill.llm.queries import benchmark_contamination
 from threadmill.llm.queries_sql import BENCHMARK_CONTAMINATION
 
@@ -48,6 +49,13 @@ def test_spans_when_the_benchmark_takes_several_scans(spark):
     assert rows_of(drop_contaminated(docs, items), "doc_id", "key") == [(2, "mine"), (3, "mine")]
 
 
+@pytest.mark.parametrize(("bound", "join"), [(3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")])
+def test_ids_are_broadcast_only_within_their_bound(large, bound, join, capsys):
+    rest = large.range(5).join(id_list(large.range(3), bound), "id", "left_anti")
+    rest.explain()
+    assert join in capsys.readouterr().out and rows_of(rest) == [(3,), (4,)]
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a")]), ([(1, "a")], [])])
 def test_an_empty_table(spark, tmp_path, docs, items):
     folder = store(tmp_path, documents=documents(spark, docs), benchmark=frame(spark, ITEMS, items))
