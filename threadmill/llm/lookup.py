@@ -99,11 +99,12 @@ class WordCache:
         self, raw: bytes, starts: np.ndarray, sizes: np.ndarray, encode: WordEncoder
     ) -> tuple[np.ndarray, np.ndarray]:
         """Where each span's ids lie in the pool, and how many they are: at most one per byte."""
-        if len(starts) > self._table.room or self._used + len(raw) > len(self._pool):
-            self._clear(len(starts), len(raw))
         keys = hash_spans(raw, starts, sizes)
         entries = self._table.get(keys)
         missed = np.flatnonzero(entries == 0)
+        if len(missed) > self._table.room or self._used + sizes[missed].sum() > len(self._pool):
+            self._clear(len(starts), len(raw))
+            missed = np.arange(len(starts))
         if len(missed):
             new, first, which = np.unique(keys[missed], return_index=True, return_inverse=True)
             ids, counts = encode(span_texts(raw, starts[missed[first]], sizes[missed[first]]))

@@ -43,9 +43,10 @@ Piece = ModelProto.SentencePiece
 
 BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 LATTICE_CELLS = 1 << 20
-CACHED_PAIRS = 1 << 20
+CACHED_WORDS = 1 << 20
+CACHED_PAIRS = 1 << 18
 NO_PIECE = -1
 
 
@@ -198,7 +199,7 @@ class PieceModel(ProcessLocalCaches):
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache()
+        return WordCache(CACHED_WORDS)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``words``, and how many each has."""

@@ -62,6 +62,7 @@ def with_computed(
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(shared.value, chunks(batch, chunk_bytes))
+            pa.default_memory_pool().release_unused()
 
     computed = compute(source)
     return rows.withColumns({name: computed[name] for name in schema.names})
