@@ -85,7 +85,7 @@ def _heartbeats(job: LiveJob, clock: Clock) -> DataFrame:
 def live_feed(job: LiveJob, messages: DataFrame, clock: Clock = Clock()) -> DataFrame:
     """The events in ``messages``, in arrival order and in the job's bounded portions.
 
-    Decoding keeps no state, so it takes all that the topics hold and sorts it into a backlog.
+    Decoding needs no order, so it takes all that the topics hold and sorts it into a backlog.
     Limiting each topic's reads instead would let one topic run ahead and make the others late.
 
     The clock never runs backwards: an event that shows up behind it arrives at the clock's time. It
