@@ -20,25 +20,49 @@ def mined(spark):
     return mine_rules(frame(spark, LABELLED, [*rows, *rows, (None, True), ("http://a.test", None)]))
 
 
-def test_mined_rules_are_the_minimal_confident_combinations(large):
-    rng = random.Random(0)
-    baskets = [set(rng.sample("abcdefg", 3)) for _ in range(400)]
-    labels = [b >= set("ab") or b >= set("cde") or rng.random() < 0.1 for b in baskets]
-    rows = [(f"://{n}/{'/'.join(b)}", label) for n, (b, label) in enumerate(zip(baskets, labels))]
-
+def minimal_confident(baskets, labels, needed):
+    """The support and confidence of each rule, found by trying every combination of words."""
     confident = {}
-    for words in (words for size in (1, 2, 3) for words in combinations("abcdefg", size)):
+    for words in (words for size in range(1, 8) for words in combinations("abcdefg", size)):
         matching = [label for basket, label in zip(baskets, labels) if basket >= set(words)]
         minimal = not any(set(smaller) < set(words) for smaller in confident)
-        if minimal and sum(matching) >= max(8, 0.9 * len(matching)):
-            confident[words] = (sum(matching) / 400, sum(matching) / len(matching))
+        if minimal and sum(matching) >= max(needed, 0.9 * len(matching)):
+            confident[words] = (sum(matching) / len(baskets), sum(matching) / len(matching))
+    return confident
+
 
-    found = records(mine_rules(frame(large, LABELLED, rows), min_support=0.02))
+def mined_from(spark, baskets, labels, **options):
+    rows = [(f"://{n}/{'/'.join(b)}", label) for n, (b, label) in enumerate(zip(baskets, labels))]
+    found = records(mine_rules(frame(spark, LABELLED, rows), **options))
     words = [tuple(token.removeprefix("path:") for token in rule["pattern"]) for rule in found]
-    assert dict(zip(words, ((r["support"], r["confidence"]) for r in found))) == confident
+    return dict(zip(words, ((rule["support"], rule["confidence"]) for rule in found)))
+
+
+def test_mined_rules_are_the_minimal_confident_combinations(large):
+    rng = random.Random(0)
+    baskets = [set(rng.sample("abcdefg", 3)) for _ in range(400)]
+    labels = [b >= set("ab") or b >= set("cde") or rng.random() < 0.1 for b in baskets]
+    confident = minimal_confident(baskets, labels, needed=8)
+    assert mined_from(large, baskets, labels, min_support=0.02) == confident
     assert ("a", "b") in confident
 
 
+@pytest.mark.parametrize(("size", "basket_tokens"), [("spark", 0), ("large", 3), ("spark", 7)])
+def test_long_urls_lose_no_rule(request, size, basket_tokens):
+    rng = random.Random(1)
+    baskets = [set(rng.sample("abcdefg", rng.randint(1, 5))) for _ in range(600)]
+    labels = [b >= set("ab") or b >= set("cdef") or rng.random() < 0.1 for b in baskets]
+    confident = minimal_confident(baskets, labels, needed=3)
+    session = request.getfixturevalue(size)
+    assert mined_from(session, baskets, labels, basket_tokens=basket_tokens) == confident
+    assert tuple("cdef") in confident
+
+
+def test_a_pattern_that_long_urls_refute_makes_way_for_a_larger_one(spark):
+    baskets, labels = [set("ab")] * 4 + [set("acd"), set("bcd")] * 2, [True] * 4 + [False] * 4
+    assert mined_from(spark, baskets, labels, basket_tokens=2) == {("a", "b"): (0.5, 1.0)}
+
+
 def test_urls_that_share_very_many_words_are_mined_quickly(spark):
     path = "/".join("x" * n for n in range(1, 60))
     rows = [(f"http://{h}.test/{path}/{n}", h == "bad") for n in range(5) for h in ("bad", "good")]

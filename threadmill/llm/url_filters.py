@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm.frames import columns_of, unused_name
-from threadmill.operators.joins import many_to_many_join, salted_join, union_all
+from threadmill.operators.joins import keep_listed, many_to_many_join, salted_join, union_all
 from threadmill.session import shuffle_partitions
 from threadmill.sources.scratch import ScratchTable, materialize
 
@@ -74,14 +74,60 @@ def _containing(baskets: DataFrame, mined: DataFrame) -> DataFrame:
     return met.where(F.size(F.array_except("pattern", "tokens")) == 0)
 
 
+def _tallies() -> list[Column]:
+    return [F.count_if("blocked").alias("hits"), F.count("*").alias("urls")]
+
+
 def _baskets(urls: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFrame:
-    """The ``items`` of each URL: its most telling frequent tokens, and its label if blocked."""
+    """Each URL's sorted frequent ``tokens``, and whether it is ``blocked`` and ``long``."""
     each = urls.select("url", "blocked", F.explode("tokens").alias("token"))
-    rated = salted_join(each, frequent, ["token"]).groupBy("url", "blocked")
-    ranked = rated.agg(F.sort_array(F.collect_list(F.struct("rate", "token")), False).alias("all"))
-    telling = F.slice("all.token", 1, basket_tokens)
-    items = F.when(F.col("blocked"), F.array_append(telling, BLOCKED)).otherwise(telling)
-    return ranked.select(items.alias("items"))
+    kept = keep_listed(each, frequent.select("token")).groupBy("url", "blocked")
+    baskets = kept.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("url")
+    return baskets.withColumn("long", F.size("tokens") > basket_tokens)
+
+
+def _associated(baskets: DataFrame, count: int, needed: int, min_confidence: float) -> DataFrame:
+    """Each ``pattern`` that FP-growth finds to imply the label in these ``count`` baskets."""
+    items = F.when(F.col("blocked"), F.array_append("tokens", BLOCKED)).otherwise(F.col("tokens"))
+    miner = FPGrowth(
+        minSupport=(needed - 0.5) / max(count, needed),
+        minConfidence=min_confidence,
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    rules = miner.fit(baskets.select(items.alias("items"))).associationRules
+    blocking = rules.where(F.col("consequent")[0] == BLOCKED)
+    return blocking.select(F.sort_array("antecedent").alias("pattern"))
+
+
+def _grown(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """Confident patterns, among them every minimal ``pattern`` that a long blocked basket holds.
+
+    Patterns grow by one token at a time and are counted in all baskets. One stops growing once it
+    is confident, and is given up if it is rare or its last token excluded no URL: whatever grew
+    from it would do as well without that token.
+    """
+    kinds = baskets.groupBy("tokens", "long").agg(*_tallies())
+    growing = kinds.selectExpr("*", "slice(tokens, 1, 0) AS pattern", "bigint(NULL) AS before")
+    confident = (F.col("hits") / F.col("urls") >= min_confidence).alias("confident")
+    totals = "sum(hits) AS hits", "sum(urls) AS urls", "any(long AND hits > 0) AS wanted"
+    found = []
+    while True:
+        each = materialize(growing).select("*", F.posexplode("tokens").alias("at", "token"))
+        longer = each.selectExpr(
+            *("hits", "urls", "long", "before", "array_append(pattern, token) AS pattern"),
+            "slice(tokens, at + 2, size(tokens)) AS tokens",
+        )
+        census = longer.groupBy("pattern", "before").agg(*map(F.expr, totals))
+        alive = census.where(f"wanted AND hits >= {needed} AND urls IS DISTINCT FROM before")
+        level = ScratchTable(
+            alive.select("pattern", F.col("urls").alias("before"), confident),
+            unsettled=F.count_if(~F.col("confident")),
+        )
+        found.append(level.rows.where("confident").select("pattern"))
+        if not level.metrics["unsettled"]:
+            return union_all(found)
+        unsettled = level.rows.where("NOT confident").drop("confident")
+        growing = salted_join(longer.drop("before"), unsettled, ["pattern"])
 
 
 def _anchored(patterns: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -91,6 +137,23 @@ def _anchored(patterns: DataFrame, frequent: DataFrame) -> DataFrame:
     return materialize(salted_join(each, frequent, ["token"]).groupBy("pattern").agg(rarest))
 
 
+def _confirmed(proposed: DataFrame, baskets: DataFrame, min_confidence: float) -> DataFrame:
+    """The ``proposed`` patterns that are confident in all ``baskets`` and hold no other such one.
+
+    Only the smallest patterns are counted. One that fails makes way for those that contain it.
+    """
+    fails = F.col("hits") / F.col("urls") < min_confidence
+    while True:
+        nested = _containing(proposed.selectExpr("pattern AS tokens"), proposed)
+        needless = nested.where("pattern <> tokens").selectExpr("tokens AS pattern").distinct()
+        minimal = materialize(proposed.join(needless, "pattern", "left_anti"))
+        matched = _containing(baskets, minimal).groupBy("pattern", "anchor")
+        counted = ScratchTable(matched.agg(*_tallies()), failed=F.count_if(fails))
+        if not counted.metrics["failed"]:
+            return counted.rows
+        proposed = materialize(proposed.join(counted.rows.where(fails), "pattern", "left_anti"))
+
+
 def mine_rules(
     labelled: DataFrame,
     min_support: float = MIN_SUPPORT,
@@ -98,13 +161,15 @@ def mine_rules(
     min_urls: int = MIN_URLS,
     basket_tokens: int = BASKET_TOKENS,
 ) -> DataFrame:
-    """Learn blocking rules from rows of ``url`` and a boolean ``blocked``.
+    """Learn all minimal blocking rules from rows of ``url`` and a boolean ``blocked``.
 
     Returns each rule's ``pattern`` of tokens, its ``anchor``, its ``support`` (the share of all
     URLs that match and are blocked, at least ``min_urls`` of them) and its ``confidence`` (the
     blocked share of those that match). Both are counted over all URLs and all their tokens.
-    FP-growth proposes the patterns from each URL's ``basket_tokens`` most often blocked tokens, as
-    a site whose URLs share ``n`` words would otherwise have ``2**n`` frequent combinations.
+
+    FP-growth would list all ``2**n`` combinations of the ``n`` words that a site's URLs share. The
+    patterns of URLs with more than ``basket_tokens`` frequent tokens are therefore grown token by
+    token, which skips the needless ones. The rules are the same for any ``basket_tokens``.
 
     Rows with a null in either column are ignored. A repeated URL counts once, as blocked if any of
     its rows says so. Without blocked URLs there are no rules.
@@ -114,28 +179,21 @@ def mine_rules(
     urls = ScratchTable(known, count=F.count("*"))
     total = max(urls.metrics["count"], 1)
     needed = max(min_urls, math.ceil(min_support * total))
-    tallies = F.count_if("blocked").alias("hits"), F.count("*").alias("urls")
 
     each = urls.rows.select("blocked", F.explode("tokens").alias("token"))
-    frequent = each.groupBy("token").agg(*tallies).where(F.col("hits") >= needed)
-    frequent = materialize(frequent.selectExpr("token", "urls", "hits / urls AS rate"))
-    baskets = ScratchTable(_baskets(urls.rows, frequent, basket_tokens), count=F.count("*"))
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / max(baskets.metrics["count"], needed),
-        minConfidence=min_confidence,
-        numPartitions=shuffle_partitions(labelled.sparkSession),
+    frequent = materialize(each.groupBy("token").agg(*_tallies()).where(F.col("hits") >= needed))
+    baskets = ScratchTable(
+        _baskets(urls.rows, frequent, basket_tokens),
+        short=F.count_if(~F.col("long")),
+        long_blocked=F.count_if(F.col("long") & F.col("blocked")),
     )
-    found = miner.fit(baskets.rows).associationRules.where(F.col("consequent")[0] == BLOCKED)
-    proposed = _anchored(found.select(F.sort_array("antecedent").alias("pattern")), frequent)
-
-    nested = _containing(proposed.selectExpr("pattern AS tokens"), proposed)
-    needless = nested.where("pattern <> tokens").selectExpr("tokens AS pattern").distinct()
-    minimal = proposed.join(needless, "pattern", "left_anti")
-    matched = _containing(urls.rows.drop("url"), materialize(minimal))
-    counted = matched.groupBy("pattern", "anchor").agg(*tallies).where(F.col("hits") >= needed)
+    short = baskets.rows.where("NOT long")
+    patterns = _associated(short, baskets.metrics["short"], needed, min_confidence)
+    if baskets.metrics["long_blocked"]:
+        patterns = patterns.union(_grown(baskets.rows, needed, min_confidence))
+    rules = _confirmed(_anchored(patterns, frequent), baskets.rows, min_confidence)
     shares = f"hits / {total} AS support", "hits / urls AS confidence"
-    rated = counted.selectExpr("pattern", "anchor", *shares)
-    return materialize(rated.where(F.col("confidence") >= min_confidence))
+    return rules.selectExpr("pattern", "anchor", *shares)
 
 
 def _fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
