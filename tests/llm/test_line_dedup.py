@@ -1,8 +1,10 @@
 """Boilerplate removal against exact distinct counts."""
 
+import random
+
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, records, store, with_clashes
+from tests.llm.corpus import documents, odd_rows, prose, records, store, with_clashes
 from tests.support import assert_matches_sql, rows_of, sample_dir
 from threadmill.llm.line_dedup import remove_boilerplate, widespread_lines
 from threadmill.llm.queries import documents_without_boilerplate
@@ -25,6 +27,15 @@ def test_only_the_number_of_sites_counts(spark):
     assert shown == [("own 0\n\nOur motto", 4, "mine"), ("Our motto", 2, "mine"), ("", 1, "mine")]
 
 
+def test_reprinted_articles_can_be_spared_while_their_boilerplate_goes(either_size):
+    rng = random.Random(0)
+    article = f"{prose(rng, 80)}\n\n{prose(rng, 80)}"
+    bodies = [(body, n) for n in range(5) for body in (f"own {n}", "A brief", f"{article}\nby {n}")]
+    rows = [(None, f"{body}\nAccept cookies", None, f"site {n}") for body, n in bodies] * 2
+    cleaned = remove_boilerplate(documents(either_size, rows), spare_copies=True)
+    assert rows_of(cleaned, "text") == sorted((body,) for body, _ in bodies * 2)
+
+
 def test_counts_near_a_high_threshold_are_exact(spark):
     lines = spark.range(2_980, 3_020).union(spark.range(100, 6_000, 1_100)).toDF("line")
     sites = lines.selectExpr("line", "explode(sequence(line * 10000, line * 10001 - 1)) AS site")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.frames import document_key, unused_name
-from threadmill.operators.joins import keep_listed
+from threadmill.operators.joins import keep_listed, salted_join
 from threadmill.sources.scratch import materialize
 
 MIN_SITES = 5
@@ -22,14 +22,26 @@ SKETCH_BITS = 10
 # Six standard errors of a sketch, relative to the count.
 DOUBT = 6 * 1.04 / math.sqrt(1 << SKETCH_BITS)
 PADDING = " \t\r\x0b\x0c"
+# In a text this short, a notice or two can outweigh the content without making it a copy.
+SHORT_TEXT_BYTES = 512
 
 
-def _lines(docs: DataFrame, key: Column, text: str, site: str) -> DataFrame:
-    """The ``position`` and the hash of every ``line`` that is not blank, with its site's hash."""
-    each = F.posexplode_outer(F.split(text, "\n")).alias("position", "line")
-    lines = docs.select(key.alias("doc"), F.xxhash64(site).alias("site"), F.col(text))
-    lines = lines.select("doc", "site", each).withColumn("line", F.btrim("line", F.lit(PADDING)))
-    return lines.where("line <> ''").withColumn("line", F.xxhash64("line"))
+def _lines(docs: DataFrame) -> DataFrame:
+    """For rows of ``id, text, origin``: the hash of every ``line`` that is not blank.
+
+    It comes with its ``doc``, ``site``, ``position`` and ``bytes``, and whether its text is
+    ``short``.
+    """
+    described = docs.select(
+        document_key("id", "text").alias("doc"),
+        F.xxhash64("origin").alias("site"),
+        (F.octet_length("text") <= SHORT_TEXT_BYTES).alias("short"),
+        "text",
+    )
+    each = F.posexplode_outer(F.split("text", "\n")).alias("position", "line")
+    lines = described.select("doc", "site", "short", each)
+    lines = lines.withColumn("line", F.btrim("line", F.lit(PADDING))).where("line <> ''")
+    return lines.withColumns({"bytes": F.octet_length("line"), "line": F.xxhash64("line")})
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -46,18 +58,45 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return materialize(spread.where(certain).union(confirmed).select("line"))
 
 
+def _outside_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """The ``line`` and ``site`` of the ``shared`` ones of ``lines`` whose text is not a copy."""
+    parts = lines.selectExpr("doc", "short", "bytes", "0 AS shared").union(
+        shared.selectExpr("doc", "short", "0", "bytes")
+    )
+    sums = parts.groupBy("doc", "short").agg(*(F.sum(n).alias(n) for n in ("bytes", "shared")))
+    copies = sums.where("shared = bytes OR (2 * shared > bytes AND NOT short)").select("doc")
+    others = salted_join(shared, materialize(copies), ["doc"], "left_anti")
+    return materialize(others.select("line", "site"))
+
+
+def _boilerplate(lines: DataFrame, min_sites: int, spare_copies: bool) -> DataFrame:
+    """The ``doc`` and ``position`` of each of ``lines`` that is to go."""
+    lines = materialize(lines if spare_copies else lines.drop("bytes", "short"))
+    widespread = widespread_lines(lines, min_sites)
+    if spare_copies:
+        shared = materialize(keep_listed(lines, widespread))
+        lines, widespread = shared, widespread_lines(_outside_copies(lines, shared), min_sites)
+    return keep_listed(lines.select("doc", "position", "line"), widespread)
+
+
 def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
     text: str = "text",
     site: str = "source",
     doc_id: str = "doc_id",
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove from every text the lines that occur on at least ``min_sites`` different sites.
 
     Lines end at line feeds and are compared by a 64-bit hash, without the white space around them.
     Blank lines stay. Adds ``n_lines``, before the removal, and ``n_removed_lines``.
 
+    An article that many sites reprint would lose its lines in every copy. With ``spare_copies``,
+    the sites are counted again without the copies: the texts with no line of their own, and those
+    over ``SHORT_TEXT_BYTES`` that widespread lines fill by more than half. The article then stays,
+    for near-duplicate removal to keep once, and real boilerplate still goes from every text.
+
     All rows with a null site count as one site. A null text stays null, and it and an empty text
     have no lines. A text of boilerplate alone becomes empty. Every row stays, also if it is
     repeated or its id is null or shared, with its other columns; those that have an added name are
@@ -67,8 +106,7 @@ def remove_boilerplate(
         raise ValueError(f"min_sites must be at least 2, got {min_sites}")
     key, doc, removed = document_key(doc_id, text), unused_name(docs), unused_name(docs, "removed")
     narrow = docs.select(doc_id, text, site).toDF("id", "text", "origin")
-    lines = materialize(_lines(narrow, document_key("id", "text"), "text", "origin"))
-    boilerplate = keep_listed(lines.drop("site"), widespread_lines(lines, min_sites))
+    boilerplate = _boilerplate(_lines(narrow), min_sites, spare_copies)
     cuts = boilerplate.groupBy("doc").agg(F.collect_set("position")).toDF(doc, removed)
 
     # Hashing the short lists of positions spares the texts a sort.
