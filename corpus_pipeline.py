@@ -31,10 +31,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had nothing else."""
+    """Remove the lines that many sources share, and the documents that had nothing else.
+
+    An article that many sources reprint is not boilerplate: the next stage keeps one copy of it.
+    """
     others = F.struct(columns_of(docs.drop("text")))
     packed = docs.select("doc_id", "source", "text", others.alias("doc"))
-    cleaned = remove_boilerplate(packed).where("n_removed_lines = 0 OR text RLIKE r'\\S'")
+    cleaned = remove_boilerplate(packed, spare_copies=True)
+    cleaned = cleaned.where("n_removed_lines = 0 OR text RLIKE r'\\S'")
     unpacked = cleaned.select("doc.*", "text").withColumn("n_chars", F.length("text").cast("long"))
     return unpacked.select(columns_of(docs))
 
