@@ -21,6 +21,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         (23, texts[4].upper(), "aa", "site 0"),
         (24, f"{prose(rng, 50)} {question}", "aa", "site 0"),
     ]
+    reprinted = f"{prose(rng, 120)}\nAll rights reserved"
+    rows += [(30 + n, f"{reprinted}\nby {n}", "aa", f"site {n}") for n in range(5)]
     folder = store(tmp_path, benchmark=frame(spark, ITEMS, [(1, question)]))
     docs = documents(spark, rows + odd_rows())
     docs = with_clashes(docs, "doc", "key", "score", "ambiguous", "n_lines", "kept")
@@ -30,7 +32,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         assert docs.dtypes == schema
         lost = set(rows_of(before, "doc_id")) - set(rows_of(docs, "doc_id"))
         gone.append(sorted(doc_id for (doc_id,) in lost))
-    assert gone == [[20, 9_000, 9_001, 9_002, 9_003, 9_005], [21], [22, 23], [24]]
+    assert gone == [[20, 9_000, 9_001, 9_002, 9_003, 9_005], [21], [22, 23, 31, 32, 33, 34], [24]]
     clean = rows_of(docs.where("doc_id BETWEEN 0 AND 11"), "doc_id", "text", "n_chars", "n_lines")
     assert clean == [(n, text, len(text), "mine") for n, text in enumerate(texts)]
     encoded = records(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
