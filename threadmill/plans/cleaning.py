@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.fields import absent_as_null, null_as_absent
 from threadmill.operators import cleaning, threads
 from threadmill.operators.cleaning import COMMENT_REASONS, LIKE_REASONS, ROOTED_COMMENT, ROOTLESS
-from threadmill.plans.steps import (
-    FILE_ORDER,
-    read_export,
-    scan_files,
-    store_clean_export,
-    store_judged,
-)
+from threadmill.plans.steps import FILE_ORDER, read_export, scan_files, store_clean_export
 from threadmill.session import concurrently
 from threadmill.sources.output import Output
 from threadmill.sources.scratch import ScratchTable
@@ -48,7 +42,7 @@ def clean_export(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def _store_comment_files(output: Output, judged: DataFrame, reasons: tuple[str, ...]) -> DataFrame:
     parent = "reply_to_comment_id"
     written = judged.withColumn(parent, null_as_absent(parent))
-    stored = store_judged(output, COMMENT_LOAD.folder, written, reasons, as_files=True)
+    stored = output.judged(COMMENT_LOAD.folder, written, reasons, as_files=True)
     return stored.withColumn(parent, absent_as_null(parent))
 
 
@@ -77,7 +71,7 @@ def clean_export_files(
         judged = cleaning.judge_likes(likes, posts)
         return (
             output.files(POST_LOAD.folder, posts),
-            store_judged(output, LIKE_LOAD.folder, judged, LIKE_REASONS, as_files=True),
+            output.judged(LIKE_LOAD.folder, judged, LIKE_REASONS, as_files=True),
         )
 
     comments, (posts, likes) = concurrently(spark, clean_comments, clean_posts_and_likes)
@@ -125,7 +119,7 @@ def filter_early_likes(
     """Keep the likes that are strictly later than a known post, as files for publishing."""
     output, export = Output(spark, output_dir), read_export(spark, data_dir)
     judged = cleaning.judge_likes(export.likes, export.posts)
-    likes = store_judged(output, LIKE_LOAD.folder, judged, LIKE_REASONS, as_files=True)
+    likes = output.judged(LIKE_LOAD.folder, judged, LIKE_REASONS, as_files=True)
     output.report_counts()
     return likes
 

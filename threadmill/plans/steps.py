@@ -70,31 +70,19 @@ def scan_profile_facts(output: Output, data_dir: str) -> DataFrame:
     return current_facts(lines.withColumnRenamed("folder", "relation"), F.struct(*FILE_ORDER))
 
 
-def store_judged(
-    output: Output, name: str, judged: DataFrame, reasons: tuple[str, ...], as_files: bool = False
-) -> DataFrame:
-    """Store the rows that stay as ``name`` and the others in ``quarantine/<name>``."""
-    write = output.files if as_files else output.table
-    with cached(judged):
-        rows = write(name, cleaning.kept(judged))
-        output.table(f"quarantine/{name}", cleaning.dropped(judged), reasons)
-    output.counts[f"read/{name}"] = output.counts[name] + output.counts[f"quarantine/{name}"]
-    return rows
-
-
 def store_clean_export(output: Output, export: Export) -> DataFrame:
     """Store the cleaned ``posts``, ``comments`` and ``likes``, and return them as events."""
 
     def clean_comments() -> DataFrame:
         judged = cleaning.judge_comments(export.comments, export.blacklist)
-        stored = store_judged(output, "comments", judged, cleaning.COMMENT_REASONS)
+        stored = output.judged("comments", judged, cleaning.COMMENT_REASONS)
         if not stored.where("post_id IS NULL").isEmpty():
             raise RuntimeError(f"a comment kept in {output.folder.path} has no root post")
         return stored
 
     def clean_likes() -> DataFrame:
         judged = cleaning.judge_likes(export.likes, export.posts)
-        return store_judged(output, "likes", judged, cleaning.LIKE_REASONS)
+        return output.judged("likes", judged, cleaning.LIKE_REASONS)
 
     tables = concurrently(
         output.spark, lambda: output.table("posts", export.posts), clean_comments, clean_likes

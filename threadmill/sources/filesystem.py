@@ -50,7 +50,7 @@ class Location:
         jvm = self.spark._jvm
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(path))
         listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        children = (child.rpartition("/")[2] for child in listing.split("\n"))
+        children = (child.rpartition("/")[2] for child in listing.split("\n") if child)
         return sorted(name for name in children if name.startswith(prefix))
 
     def rename_to(self, target: Location) -> None:

@@ -69,25 +69,55 @@ class Output:
         staging.rename_to(target)
         return target.path
 
-    def table(self, name: str, rows: DataFrame, reasons: tuple[str, ...] = ()) -> DataFrame:
-        """Write a Parquet table and return it as stored.
-
-        For a quarantine table, ``reasons`` lists the values of ``reason`` to count separately.
-        """
-        self._write(name, rows, "parquet", {}, reasons)
+    def table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a Parquet table and return it as stored."""
+        self._write(name, rows, "parquet", {})
         return self.spark.read.schema(rows.schema).parquet((self.folder / name).path)
 
     def daily_table(self, name: str, rows: DataFrame, time: str) -> DataFrame:
         """Like :meth:`table`, partitioned by the UTC ``date`` of ``time`` for readers to prune."""
         dated = rows.withColumn("date", utc_date(time))
-        self._write(name, dated, "parquet", {"partitionBy": "date"}, ())
+        self._write(name, dated, "parquet", {"partitionBy": "date"})
         return self.spark.read.schema(dated.schema).parquet((self.folder / name).path).drop("date")
 
     def files(self, name: str, rows: DataFrame) -> DataFrame:
         """Write pipe-separated files with a header and return them as read back."""
-        self._write(name, rows, "csv", PIPE_SEPARATED, ())
+        self._write(name, rows, "csv", PIPE_SEPARATED)
         return read_pipe_separated(self.folder / name, rows.schema)
 
+    def judged(
+        self, name: str, rows: DataFrame, reasons: tuple[str, ...], as_files: bool = False
+    ) -> DataFrame:
+        """Store the rows without a ``reason`` as ``name`` and return them as stored.
+
+        The others go to ``quarantine/<name>``, partitioned by reason and counted for each of
+        ``reasons``. Both come from one write, as Parquet or ``as_files``, so nothing is cached.
+        """
+        file_format, options = ("csv", PIPE_SEPARATED) if as_files else ("parquet", {})
+        quarantine, written = f"quarantine/{name}", Observation()
+        counts = {name: F.isnull("reason"), quarantine: F.isnotnull("reason")}
+        counts |= {f"{quarantine}/{why}": F.col("reason") == why for why in reasons}
+        counts[f"read/{name}"] = F.lit(True)
+        counted = rows.observe(written, *(F.count_if(test).alias(n) for n, test in counts.items()))
+        parts = self.folder / "_staging" / uuid.uuid4().hex
+        writer = counted.fillna({"reason": "none"}).write.partitionBy("reason")
+        writer.save(parts.path, file_format, **options)
+
+        def place(result: str, part: Location, like: DataFrame) -> None:
+            # An empty result still needs a file that names its columns.
+            if not part.names("part-") and not part.names("reason="):
+                like.limit(0).write.save(part.path, file_format, "append", **options)
+            (part / "_SUCCESS").write_text("")
+            self.store(result, lambda path: part.rename_to(Location(self.spark, path)))
+
+        staying = rows.drop("reason")
+        place(name, parts / "reason=none", staying)
+        place(quarantine, parts, rows)
+        self.counts.update(written.get)
+        if as_files:
+            return read_pipe_separated(self.folder / name, staying.schema)
+        return self.spark.read.schema(staying.schema).parquet((self.folder / name).path)
+
     def report(self, name: str, figures: Mapping[str, float | None]) -> None:
         """Log figures and store them as ``<name>.json``."""
         log.info("%s in %s: %s", name, self.folder.path, dict(figures))
@@ -99,15 +129,9 @@ class Output:
         self.report("row_counts", {**self.counts, **more})
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        file_format: str,
-        options: Mapping[str, str],
-        reasons: tuple[str, ...],
+        self, name: str, rows: DataFrame, file_format: str, options: Mapping[str, str]
     ) -> None:
         written = Observation()
-        by_reason = [F.count_if(F.col("reason") == why).alias(f"{name}/{why}") for why in reasons]
-        writer = rows.observe(written, F.count("*").alias(name), *by_reason).write
+        writer = rows.observe(written, F.count("*").alias(name)).write
         self.store(name, lambda path: writer.save(path, file_format, **options))
         self.counts.update(written.get)
