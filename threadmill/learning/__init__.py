@@ -1 +1 @@
-"""Models trained with MLlib on features that Spark derives from the events."""
+"""Models that Spark trains on features derived from the events."""

@@ -10,22 +10,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import keep_listed, salted_join
+from threadmill.learning.factorisation import Factorisation
+from threadmill.operators.joins import keep_listed
 from threadmill.operators.overlap import PAIR, seeker_depths
-from threadmill.operators.ranking import numbered, take_leading, top_k
+from threadmill.operators.ranking import take_leading, top_k
 from threadmill.sources.output import Output
-from threadmill.sources.scratch import materialize, sized
+from threadmill.sources.scratch import sized
 
-TASTES = 8
-ITERATIONS = 6
-PENALTY = 0.1
 CONFIDENCE = 10.0
-PAIRS_PER_BLOCK = 2_000_000
-MIN_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -47,40 +42,14 @@ class TasteModel:
         return cls(*(output.spark.read.parquet(folder.path) for folder in folders))
 
 
-def train(answered: DataFrame) -> TasteModel:
+def train(answered: DataFrame, method: Factorisation = Factorisation()) -> TasteModel:
     """Factorise a stored table of ``interactions`` per ``person_id`` and ``candidate_id``."""
-    pairs = answered.count()
-    if not pairs:
-        none = answered.selectExpr("person_id", "array(0F)")
-        return TasteModel(none.toDF("person_id", "tastes"), none.toDF("candidate_id", "appeal"))
-    # MLlib wants 32-bit ids, so people are numbered.
-    everyone = answered.select(F.explode(F.array(*PAIR)).alias("person_id")).distinct()
-    index = materialize(numbered(everyone, [], ["person_id"], "id"))
-    users, items = index.toDF("person_id", "user"), index.toDF("candidate_id", "item")
-    ratings = salted_join(answered, users, ["person_id"])
-    ratings = salted_join(ratings, items, ["candidate_id"], costly=True)
-    blocks = MIN_BLOCKS + pairs // PAIRS_PER_BLOCK
-    # A fixed order of the ratings keeps the floating-point sums, and so the model, repeatable.
-    ratings = ratings.repartition(blocks, "user", "item").sortWithinPartitions("user", "item")
-    model = ALS(
-        rank=TASTES,
-        maxIter=ITERATIONS,
-        regParam=PENALTY,
-        alpha=CONFIDENCE,
-        implicitPrefs=True,
-        nonnegative=True,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=0,
-    ).fit(ratings.withColumn("rating", F.log1p("interactions")))
-
-    def named(factors: DataFrame, *names: str) -> DataFrame:
-        return factors.join(index, "id").select("person_id", "features").toDF(*names)
-
-    return TasteModel(
-        named(model.userFactors, "person_id", "tastes"),
-        named(model.itemFactors, "candidate_id", "appeal"),
-    )
+    if answered.isEmpty():
+        people = authors = answered.selectExpr("person_id", "array(0F)")
+    else:
+        ratings = answered.select(*PAIR, (CONFIDENCE * F.log1p("interactions")).alias("weight"))
+        people, authors = method.fit(ratings, *PAIR)
+    return TasteModel(people.toDF("person_id", "tastes"), authors.toDF("candidate_id", "appeal"))
 
 
 def suggest(model: TasteModel, answered: DataFrame, k: int) -> DataFrame:
