@@ -13,7 +13,7 @@ from threadmill.operators.cleaning import Export
 from threadmill.operators.joins import union_all
 from threadmill.operators.profiles import RELATIONS, Profiles, current_facts
 from threadmill.operators.recommend import Audience
-from threadmill.session import cached, concurrently
+from threadmill.session import concurrently
 from threadmill.sources import text_files
 from threadmill.sources.output import Output
 from threadmill.sources.tables import read_table, read_tables
@@ -48,13 +48,7 @@ def scan_files(output: Output, data_dir: str, *layouts: Layout, name: str = "")
     """
     name = name or layouts[0].folder
     parsed = union_all(text_files.read_files(output.spark, data_dir, layout) for layout in layouts)
-    with cached(parsed):
-        good = text_files.accepted(parsed).drop("line_text", "reason")
-        rows = output.table(f"accepted/{name}", good)
-        output.table(f"quarantine/{name}", text_files.rejected(parsed))
-    counts = output.counts
-    counts[f"read/{name}"] = counts[f"accepted/{name}"] + counts[f"quarantine/{name}"]
-    return rows
+    return output.judged(name, parsed, kept_as=f"accepted/{name}").drop("line_text")
 
 
 def scan_cleaned_events(output: Output, data_dir: str) -> DataFrame:

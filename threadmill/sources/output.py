@@ -86,16 +86,21 @@ class Output:
         return read_pipe_separated(self.folder / name, rows.schema)
 
     def judged(
-        self, name: str, rows: DataFrame, reasons: tuple[str, ...], as_files: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        reasons: tuple[str, ...] = (),
+        as_files: bool = False,
+        kept_as: str | None = None,
     ) -> DataFrame:
-        """Store the rows without a ``reason`` as ``name`` and return them as stored.
+        """Store the rows without a ``reason`` as ``kept_as`` or ``name``, and return them.
 
         The others go to ``quarantine/<name>``, partitioned by reason and counted for each of
         ``reasons``. Both come from one write, as Parquet or ``as_files``, so nothing is cached.
         """
         file_format, options = ("csv", PIPE_SEPARATED) if as_files else ("parquet", {})
-        quarantine, written = f"quarantine/{name}", Observation()
-        counts = {name: F.isnull("reason"), quarantine: F.isnotnull("reason")}
+        kept, quarantine, written = kept_as or name, f"quarantine/{name}", Observation()
+        counts = {kept: F.isnull("reason"), quarantine: F.isnotnull("reason")}
         counts |= {f"{quarantine}/{why}": F.col("reason") == why for why in reasons}
         counts[f"read/{name}"] = F.lit(True)
         counted = rows.observe(written, *(F.count_if(test).alias(n) for n, test in counts.items()))
@@ -111,12 +116,12 @@ class Output:
             self.store(result, lambda path: part.rename_to(Location(self.spark, path)))
 
         staying = rows.drop("reason")
-        place(name, parts / "reason=none", staying)
+        place(kept, parts / "reason=none", staying)
         place(quarantine, parts, rows)
         self.counts.update(written.get)
         if as_files:
-            return read_pipe_separated(self.folder / name, staying.schema)
-        return self.spark.read.schema(staying.schema).parquet((self.folder / name).path)
+            return read_pipe_separated(self.folder / kept, staying.schema)
+        return self.spark.read.schema(staying.schema).parquet((self.folder / kept).path)
 
     def report(self, name: str, figures: Mapping[str, float | None]) -> None:
         """Log figures and store them as ``<name>.json``."""
