@@ -36,6 +36,28 @@ def test_reprinted_articles_can_be_spared_while_their_boilerplate_goes(either_si
     assert rows_of(cleaned, "text") == sorted((body,) for body, _ in bodies * 2)
 
 
+def test_a_notice_goes_even_if_it_is_most_of_otherwise_distinct_pages(either_size):
+    rng, rows, expected = random.Random(0), [], []
+    for own_words, sites in [(200, 5), (150, 20), (75, 5)]:
+        notice = prose(rng, 300)
+        for n in range(sites):
+            own = prose(rng, own_words)
+            for _ in range(2):
+                expected.append((len(rows), own))
+                rows.append((len(rows), f"{own}\n{notice}", None, f"site {n}"))
+    cleaned = remove_boilerplate(documents(either_size, rows), spare_copies=True)
+    assert rows_of(cleaned, "doc_id", "text") == expected
+
+
+def test_reprints_are_spared_though_each_edits_another_line(spark):
+    rng = random.Random(0)
+    paragraphs = [prose(rng, 60) for _ in range(7)]
+    texts = ["\n".join(paragraphs).replace(edited, f"{edited} too") for edited in paragraphs]
+    rows = [(n, text, None, f"site {n}") for n, text in enumerate(texts)]
+    cleaned = remove_boilerplate(documents(spark, rows), spare_copies=True)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_counts_near_a_high_threshold_are_exact(spark):
     lines = spark.range(2_980, 3_020).union(spark.range(100, 6_000, 1_100)).toDF("line")
     sites = lines.selectExpr("line", "explode(sequence(line * 10000, line * 10001 - 1)) AS site")

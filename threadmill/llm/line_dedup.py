@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.frames import document_key, unused_name
+from threadmill.llm.frames import document_key, id_list, unused_name
 from threadmill.operators.joins import keep_listed, salted_join
 from threadmill.sources.scratch import materialize
 
@@ -22,24 +22,23 @@ SKETCH_BITS = 10
 # Six standard errors of a sketch, relative to the count.
 DOUBT = 6 * 1.04 / math.sqrt(1 << SKETCH_BITS)
 PADDING = " \t\r\x0b\x0c"
-# In a text this short, a notice or two can outweigh the content without making it a copy.
-SHORT_TEXT_BYTES = 512
+SHINGLE_WORDS = 5
+# Two texts that each share this much of their shingles have a Jaccard similarity of 0.8 or more.
+COPY_SHARE = 8 / 9
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """For rows of ``id, text, origin``: the hash of every ``line`` that is not blank.
 
-    It comes with its ``doc``, ``site``, ``position`` and ``bytes``, and whether its text is
-    ``short``.
+    It comes with its ``doc``, ``site``, ``position`` and ``bytes``.
     """
     described = docs.select(
         document_key("id", "text").alias("doc"),
         F.xxhash64("origin").alias("site"),
-        (F.octet_length("text") <= SHORT_TEXT_BYTES).alias("short"),
         "text",
     )
     each = F.posexplode_outer(F.split("text", "\n")).alias("position", "line")
-    lines = described.select("doc", "site", "short", each)
+    lines = described.select("doc", "site", each)
     lines = lines.withColumn("line", F.btrim("line", F.lit(PADDING))).where("line <> ''")
     return lines.withColumns({"bytes": F.octet_length("line"), "line": F.xxhash64("line")})
 
@@ -58,24 +57,67 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return materialize(spread.where(certain).union(confirmed).select("line"))
 
 
-def _outside_copies(lines: DataFrame, shared: DataFrame) -> DataFrame:
-    """The ``line`` and ``site`` of the ``shared`` ones of ``lines`` whose text is not a copy."""
-    parts = lines.selectExpr("doc", "short", "bytes", "0 AS shared").union(
-        shared.selectExpr("doc", "short", "0", "bytes")
+def _shingled(docs: DataFrame) -> DataFrame:
+    """Replace ``text`` by the set of its ``shingles``. A text with too few words is one shingle."""
+    worded = docs.withColumn("words", F.expr(r"array_remove(split(lower(text), r'\s+'), '')"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, SHINGLE_WORDS)))
+    return worded.withColumn("shingles", F.array_distinct(hashes)).drop("text", "words")
+
+
+def _possible_copies(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each ``page``, a text on a site, that the ``shared`` ones of ``lines`` fill by over half.
+
+    It comes with its ``shingles`` and its ``traits``: the hashes of each shared line, of their set
+    and of the whole text. Pages sort by how much of them is their own.
+    """
+    parts = lines.selectExpr("doc", "bytes", "0 AS shared", "NULL AS line").union(
+        shared.selectExpr("doc", "0", "bytes", "line")
+    )
+    sums = parts.groupBy("doc").agg(
+        F.expr("1 - sum(shared) / sum(bytes) AS own"),
+        F.sort_array(F.collect_set("line")).alias("lines"),
+    )
+    mostly_shared = materialize(sums.where("own < 0.5"))
+    texts = docs.select(
+        document_key("id", "text").alias("doc"), F.xxhash64("origin").alias("site"), "text"
+    )
+    listed = id_list(mostly_shared.select("doc.text_hash"))
+    picked = texts.join(listed, F.col("doc.text_hash") == F.col("text_hash"), "left_semi")
+    pages = _shingled(picked).join(mostly_shared, "doc")
+    traits = "concat(lines, array(xxhash64(lines), doc.text_hash)) AS traits"
+    return materialize(pages.selectExpr("struct(own, doc, site) AS page", traits, "shingles"))
+
+
+def _copies(pages: DataFrame) -> DataFrame:
+    """The ``doc`` and ``site`` of those ``pages`` that are near copies of a lesser page.
+
+    A page is compared with the least page of each of its traits, so a crowd is never paired up.
+    """
+    held = pages.selectExpr("page", "size(shingles) AS size", "explode(traits) AS trait")
+    least = held.groupBy("trait").agg(F.min(F.struct("page", "size")).alias("least"))
+    needed = COPY_SHARE * F.greatest("size", "least.size")
+    pairs = (
+        salted_join(held, materialize(least), ["trait"])
+        .where((F.col("page") != F.col("least.page")) & (F.least("size", "least.size") >= needed))
+        .select("page", F.col("least.page").alias("original"), needed.alias("needed"))
     )
-    sums = parts.groupBy("doc", "short").agg(*(F.sum(n).alias(n) for n in ("bytes", "shared")))
-    copies = sums.where("shared = bytes OR (2 * shared > bytes AND NOT short)").select("doc")
-    others = salted_join(shared, materialize(copies), ["doc"], "left_anti")
-    return materialize(others.select("line", "site"))
+    sets = materialize(pages.select("page", "shingles").dropDuplicates(["page"]))
+    pairs = materialize(pairs.distinct()).join(sets, "page")
+    compared = salted_join(pairs, sets.toDF("original", "theirs"), ["original"], costly=True)
+    near = compared.where("size(array_intersect(shingles, theirs)) >= needed")
+    return materialize(near.select("page.doc", "page.site"))
 
 
-def _boilerplate(lines: DataFrame, min_sites: int, spare_copies: bool) -> DataFrame:
-    """The ``doc`` and ``position`` of each of ``lines`` that is to go."""
-    lines = materialize(lines if spare_copies else lines.drop("bytes", "short"))
+def _boilerplate(docs: DataFrame, min_sites: int, spare_copies: bool) -> DataFrame:
+    """The ``doc`` and ``position`` of each line of ``docs`` that is to go."""
+    lines = materialize(_lines(docs) if spare_copies else _lines(docs).drop("bytes"))
     widespread = widespread_lines(lines, min_sites)
     if spare_copies:
         shared = materialize(keep_listed(lines, widespread))
-        lines, widespread = shared, widespread_lines(_outside_copies(lines, shared), min_sites)
+        copies = _copies(_possible_copies(docs, lines, shared))
+        others = salted_join(shared, copies, ["doc", "site"], "left_anti").select("line", "site")
+        lines, widespread = shared, widespread_lines(materialize(others), min_sites)
     return keep_listed(lines.select("doc", "position", "line"), widespread)
 
 
@@ -93,9 +135,10 @@ def remove_boilerplate(
     Blank lines stay. Adds ``n_lines``, before the removal, and ``n_removed_lines``.
 
     An article that many sites reprint would lose its lines in every copy. With ``spare_copies``,
-    the sites are counted again without the copies: the texts with no line of their own, and those
-    over ``SHORT_TEXT_BYTES`` that widespread lines fill by more than half. The article then stays,
-    for near-duplicate removal to keep once, and real boilerplate still goes from every text.
+    the sites are counted again without the copies: the texts, of any length, that are mostly
+    widespread lines and were found to share ``COPY_SHARE`` of their shingles with an original, and
+    it with them. The original still counts. The article then stays, for near-duplicate removal to
+    keep once, while a notice on otherwise distinct pages goes, even if it is most of each.
 
     All rows with a null site count as one site. A null text stays null, and it and an empty text
     have no lines. A text of boilerplate alone becomes empty. Every row stays, also if it is
@@ -106,7 +149,7 @@ def remove_boilerplate(
         raise ValueError(f"min_sites must be at least 2, got {min_sites}")
     key, doc, removed = document_key(doc_id, text), unused_name(docs), unused_name(docs, "removed")
     narrow = docs.select(doc_id, text, site).toDF("id", "text", "origin")
-    boilerplate = _boilerplate(_lines(narrow), min_sites, spare_copies)
+    boilerplate = _boilerplate(narrow, min_sites, spare_copies)
     cuts = boilerplate.groupBy("doc").agg(F.collect_set("position")).toDF(doc, removed)
 
     # Hashing the short lists of positions spares the texts a sort.
