@@ -57,6 +57,13 @@ def test_each_order_of_context_pays():
     assert _bits_per_id(rng.integers(0, 1 << 17, 300_000)) < 19
 
 
+def test_the_end_of_a_block_teaches_the_model_as_much_as_its_start():
+    rng = np.random.default_rng(0)
+    regular, noise = np.tile(np.arange(4), 65_000), rng.integers(4, 6, 740_000)
+    either_way = [_bits_per_id(np.concatenate(ids)) for ids in ((regular, noise), (noise, regular))]
+    assert max(either_way) < 1.05 * min(either_way)
+
+
 def test_damage_is_detected():
     # Deliberately corrupted copies of a block.
     block = encode_block(np.arange(1_000) % 7)

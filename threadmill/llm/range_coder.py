@@ -23,7 +23,7 @@ import numpy as np
 
 from threadmill.llm.arrays import offsets_of
 
-MAGIC, VERSION = b"TMRC", 1
+MAGIC, VERSION = b"TMRC", 2
 HEADER = struct.Struct("<4sBIII")
 # A prime, so that regular repeats do not fall in the same step of their lanes.
 LANE_IDS = 499
@@ -33,8 +33,6 @@ _WEIGHT_SHIFTS = np.array([[WEIGHT_BITS], [0]], np.int32)
 ORDER_2_BITS = 16
 HISTORY_BITS = 3
 HISTORY_MASK = (1 << HISTORY_BITS) - 1
-TEACHING_LANES = 512
-STEPS_PER_LESSON = 4
 CONTEXT_MULTIPLIER = np.uint32(0x9E3779B1)
 
 # A range stays between 2**31 and 2**63, which leaves the top bit of its low end for a carry.
@@ -65,7 +63,8 @@ class _Model:
         self._followers = np.zeros((1 << ORDER_2_BITS) + symbols, np.int32)
         self._contexts = np.zeros((2, lanes), np.intp)
         self._previous = np.zeros(lanes, np.uint32)
-        self._seen, self._lessons, self._steps = [], [], 0
+        self._earned = np.zeros_like(self._credit)
+        self._seen, self._steps = [], 0
         self._rescale()
         self._predict()
 
@@ -98,9 +97,7 @@ class _Model:
         self._contexts[1] = (self._previous ^ current) * CONTEXT_MULTIPLIER >> 32 - ORDER_2_BITS
         self._previous = current * CONTEXT_MULTIPLIER
 
-        if len(self._seen) % STEPS_PER_LESSON == 0:
-            some = slice(TEACHING_LANES)
-            self._lessons.append(np.vstack([self._mixers[some], sizes[some], won[:, some]]))
+        self._earn(hits, sizes)
         self._seen.append(symbols)
         self._steps += 1
         if 4 * len(self._seen) >= self._steps:
@@ -116,15 +113,20 @@ class _Model:
         self._weight = (1 << WEIGHT_BITS) - weights[0] - weights[1]
         self._extras = weights << self._order_0_bits
 
+    def _earn(self, hits: np.ndarray, sizes: np.ndarray) -> None:
+        """Note each symbol's whole credit in row 0, and the part that a right guess had in it."""
+        self._earned[0] += np.bincount(self._mixers, minlength=len(self._weights)) << WEIGHT_BITS
+        for earned, hit, extras in zip(self._earned[1:], hits, self._extras, strict=True):
+            (lanes,) = hit.nonzero()
+            parts = (extras.take(lanes).astype(np.int64) << WEIGHT_BITS) // sizes.take(lanes)
+            np.add.at(earned, self._mixers.take(lanes), parts)
+
     def _learn(self) -> None:
         """Count the latest symbols, and credit each order with its part of their probability."""
         self._counts += np.bincount(np.concatenate(self._seen), minlength=len(self._counts))
-        mixers, sizes, *won = np.hstack(self._lessons).astype(np.int64)
-        first, second = ((part << WEIGHT_BITS) // sizes for part in won)
-        self._credit -= self._credit >> 1
-        for order, part in enumerate([(1 << WEIGHT_BITS) - first - second, first, second]):
-            np.add.at(self._credit[order], mixers, part)
-        self._seen, self._lessons = [], []
+        self._earned[0] -= self._earned[1] + self._earned[2]
+        self._credit += self._earned - (self._credit >> 1)
+        self._seen, self._earned = [], np.zeros_like(self._credit)
         self._rescale()
 
     def _rescale(self) -> None:
