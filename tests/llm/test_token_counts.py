@@ -1,5 +1,6 @@
 """Pre-tokenisation and token counts, against the tokenizer library."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, odd_rows, records, with_clashes
 from tests.support import sample_dir
-from threadmill.llm.arrays import list_array
+from threadmill.llm.arrays import hash_spans, list_array, utf8
 from threadmill.llm.byte_bpe import ByteBpe
 from threadmill.llm.queries import (
     BYTE_BPE_FILE,
@@ -68,6 +69,17 @@ def test_odd_rows_whichever_tier_answers(spark, tokenizer, library, entries, cap
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_the_table_has_the_leaders_of_all_texts(spark, tokenizer, library):
+    words = [" apple", " pear", " plum", " quince"]
+    rows = [(n, f" {n % 2_000}") for n in range(60_000)]
+    for n, word in enumerate(words):
+        rows[n * 15_000 + 7] = (n, word * 1_000)
+    frequent = frequent_lengths(documents(spark, rows).repartition(6), tokenizer, entries=1_000)
+    raw, offsets = utf8(pa.array(words))
+    lengths = frequent.get(hash_spans(raw, offsets[:-1], np.diff(offsets)))
+    assert lengths.tolist() == [len(library.encode(w, add_special_tokens=False)) for w in words]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_rows_or_no_text(spark, tokenizer, rows):
     counted = records(count_tokens(documents(spark, rows), tokenizer))

@@ -1,7 +1,8 @@
 """Exact token counts from a two-tier lookup on the map side.
 
 The first tier is a broadcast table with the lengths of the most frequent pre-tokens. The second is
-each worker's own cache, which the tokenizer fills on a miss. No pre-token is ever shuffled.
+each worker's own cache, which the tokenizer fills on a miss. Only each partition's most frequent
+pre-tokens are shuffled, to choose those of the table.
 """
 
 from __future__ import annotations
@@ -21,9 +22,7 @@ from threadmill.llm.lookup import HashTable
 from threadmill.llm.tasks import ship_library, with_computed
 
 TABLE_ENTRIES = 1 << 16
-SAMPLE_ROWS = 8_000
-SAMPLE_TASKS = 4
-SAMPLE_CHUNK_BYTES = 4 << 20
+TALLY_CHUNK_BYTES = 4 << 20
 # A length must fit into the one byte that the table has for it.
 MAX_ENTRY_BYTES = 255
 
@@ -39,7 +38,7 @@ def _tally(
 ) -> Iterator[pa.RecordBatch]:
     leaders = []
     for batch in batches:
-        for texts in chunks(batch.column(0), SAMPLE_CHUNK_BYTES):
+        for texts in chunks(batch.column(0), TALLY_CHUNK_BYTES):
             raw, offsets = utf8(texts)
             cuts = tokenizer.cuts(raw, offsets)
             sizes = np.diff(cuts)
@@ -56,21 +55,21 @@ def frequent_lengths(
     tokenizer: ByteBpe,
     text: str = "text",
     entries: int = TABLE_ENTRIES,
-    sample_rows: int = SAMPLE_ROWS,
 ) -> HashTable:
     """A table of the token counts of at most ``entries`` pre-tokens, at 18 bytes an entry.
 
-    They are the most frequent ones in about ``sample_rows`` texts. The choice affects only speed,
-    never a count, so one table can serve many corpora.
+    Every partition tallies all its texts, keeping its ``entries`` leaders as it goes, and the
+    highest sums of those tallies win. The choice affects only speed, never a count, so one table
+    can serve many corpora.
     """
     ship_library(docs.sparkSession)
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = docs.select(text).sample(share, seed=0).repartition(SAMPLE_TASKS)
     tally = partial(_tally, tokenizer, entries)
-    tallies = sample.select(F.make_valid_utf8(text)).mapInArrow(tally, "values string, counts long")
-    table, gathered = HashTable(entries, np.uint8), tallies.toArrow()
+    tallies = docs.select(F.make_valid_utf8(text)).mapInArrow(tally, "values string, counts long")
+    summed = tallies.groupBy("values").agg(F.sum("counts").alias("counts"))
+    leaders = summed.orderBy(F.desc("counts"), "values").limit(entries)
+    table, gathered = HashTable(entries, np.uint8), leaders.toArrow()
     if gathered.num_rows:
-        pre_tokens = _most_frequent(gathered, entries)["values"].combine_chunks()
+        pre_tokens = gathered["values"].combine_chunks()
         raw, offsets = utf8(pre_tokens)
         keys = hash_spans(raw, offsets[:-1], np.diff(offsets))
         table.put(keys, tokenizer.encode_pre_tokens(pre_tokens)[1])
