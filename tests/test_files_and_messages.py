@@ -19,6 +19,7 @@ from threadmill.sources.output import Output
 from threadmill.sources.tables import SCHEMAS
 from threadmill.sources.topics import (
     FolderTopics,
+    KafkaTopics,
     event_records,
     from_kafka_records,
     report_records,
@@ -147,11 +148,21 @@ def test_kafka_gets_one_record_per_report_in_window_order(large):
     rows = [(at(hour), n, f"{hour}.{n}") for hour in (3, 1, 2) for n in range(30)]
     lines = frame(large, "window_end timestamp, line_no long, line_text string", rows)
     records = report_records(reports.paginate(lines, lines_per_page=4))
-    assert [tuple(row) for row in records.drop("headers").collect()] == [
+    assert [tuple(row) for record in records for row in record.drop("headers").collect()] == [
         ("".join(f"{hour}.{n}\n" for n in range(30)), 0) for hour in (1, 2, 3)
     ]
 
 
+@pytest.mark.parametrize("hours", [(3, 1, 2), ()])
+def test_each_report_goes_to_kafka_in_a_write_of_its_own(large, monkeypatch, hours):
+    rows = [(at(hour), page, f"{hour}.{page}\n") for hour in hours for page in (1, 0)]
+    pages = frame(large, "window_end timestamp, page_no long, report string", rows)
+    topics, writes = KafkaTopics(large, "unused"), []
+    monkeypatch.setattr(topics, "_send", lambda _, sent: writes.append(rows_of(sent, "value")))
+    topics.publish_reports("reports", pages, batch_id=0)
+    assert writes == [[(f"{hour}.0\n{hour}.1\n",)] for hour in sorted(hours)]
+
+
 def test_a_long_report_is_split_over_files_that_read_in_order(large, tmp_path):
     texts = [f"line {n}" for n in range(500)]
     rows = [(at(1), n, text) for n, text in enumerate(texts)] + [(at(2), 0, "alone")]

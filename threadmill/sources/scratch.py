@@ -43,16 +43,22 @@ class ScratchTable:
     """``rows`` computed once and stored in a new folder.
 
     ``metrics`` are aggregates, taken while the rows are written. The stored rows are read
-    through ``session`` if one is given.
+    through ``session`` if one is given. Each value of ``partition_by`` gets its own files.
     """
 
-    def __init__(self, rows: DataFrame, session: SparkSession | None = None, **metrics: Column):
+    def __init__(
+        self,
+        rows: DataFrame,
+        session: SparkSession | None = None,
+        partition_by: str | None = None,
+        **metrics: Column,
+    ):
         spark = session or rows.sparkSession
         folder = new_folder(spark, "scratch")
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(how.alias(name) for name, how in metrics.items()))
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=partition_by)
         self._storage, self._own_path = folder.hadoop()
         self._storage.deleteOnExit(self._own_path)
         self.rows = spark.read.schema(rows.schema).parquet(folder.path)

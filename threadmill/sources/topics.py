@@ -5,7 +5,7 @@ Both deliver ``message_id``, ``topic``, ``arrival_ts`` and ``payload``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -17,6 +17,7 @@ from threadmill.operators.joins import union_all
 from threadmill.operators.reports import whole_reports
 from threadmill.session import fixed_partitions
 from threadmill.sources.filesystem import Location
+from threadmill.sources.scratch import ScratchTable, scratch_scope
 from threadmill.sources.stored import Batches, BatchTable
 from threadmill.sources.tables import SCHEMAS
 
@@ -100,7 +101,9 @@ class KafkaTopics:
 
     def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
         """Send each window's whole report as one message without a key, in window order."""
-        self._send(topic, report_records(pages))
+        with scratch_scope():
+            for record in report_records(pages):
+                self._send(topic, record)
 
     def subscribe(self, topics: Iterable[str]) -> DataFrame:
         """A stream of the topics' messages from their start."""
@@ -130,11 +133,18 @@ def event_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("payload").alias("value"), _id_header(record_id))
 
 
-def report_records(pages: DataFrame) -> DataFrame:
-    """Rows for Spark's Kafka sink. Kafka keeps order only from one sender to one partition."""
-    in_order = whole_reports(pages).repartition(1).sortWithinPartitions("window_end")
+def report_records(pages: DataFrame) -> Iterator[DataFrame]:
+    """For each window in order, a table of one row for Spark's Kafka sink.
+
+    The reports are joined and stored in parallel. They keep their order in Kafka if each is sent
+    before the next, since all go to one partition.
+    """
+    reports = whole_reports(pages).withColumn("window", F.unix_micros("window_end"))
+    stored = ScratchTable(reports, partition_by="window").rows
     partition, header = F.lit(0).alias("partition"), _id_header(iso_time("window_end"))
-    return in_order.select(F.col("report").alias("value"), partition, header)
+    for (window,) in sorted(stored.select("window").distinct().collect()):
+        report = stored.where(F.col("window") == window)
+        yield report.select(F.col("report").alias("value"), partition, header)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
