@@ -46,15 +46,6 @@ def test_the_newest_change_of_a_key_wins_across_compactions(either_size, folder,
     assert rows_of(table.read()) == [(1, "newest"), (2, "twice"), (2, "twice"), (None, "new")]
 
 
-def test_reading_recent_rows_passes_over_older_batches(spark, folder):
-    table = BatchTable(folder, "ts timestamp")
-    for n in range(6):
-        table.append(spark.range(2 * n, 2 * n + 2).selectExpr("timestamp_micros(id) AS ts"), n)
-    recent = table.since("ts", 7, batch_id=5)
-    assert rows_of(recent.selectExpr("unix_micros(ts) AS n")) == [(7,), (8,), (9,)]
-    assert len({Path(file).parent for file in recent.inputFiles()}) == 2
-
-
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     with scratch.scratch_scope():
         [rows] = concurrently(spark, lambda: scratch.materialize(spark.range(3)))

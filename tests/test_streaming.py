@@ -138,6 +138,34 @@ def test_interactions_within_a_retention(large, awkward_dir, tmp_path):
     assert_matches_sql(result, replays_sql.STREAM_INTERACTIONS_RETAINED, awkward_dir)
 
 
+def test_retained_rows_match_once_and_then_leave_the_state(spark, tmp_path, monkeypatch):
+    def event(delivery_id, kind, post_id, hour):
+        known = {"delivery_id": delivery_id, "event_type": kind, "post_id": post_id}
+        known |= {"person_id": delivery_id, "event_ts": at(hour), "arrival_ts": at(hour)}
+        return tuple(known.get(name) for name in inbox.stream.columns)
+
+    def held(query, part, **options):
+        state = spark.read.format("statestore").load(f"{tmp_path}/_checkpoints/{query}", **options)
+        return {row[0] for row in state.select(f"{part}.parent_id").collect()}
+
+    monkeypatch.setattr(first_seen, "WAITERS_PER_LANE", 2)
+    inbox = Inbox(spark, tmp_path, "feed")
+    for piece in (
+        [*((n, "l", 1, 0) for n in range(5)), (5, "l", 2, 0), (6, "p", 3, 0), (7, "l", 4, 1)],
+        [(8, "p", 4, 1), (9, "p", 3, 2), (10, "p", 1, 12)],
+        [(10, "p", 1, 12), (11, "p", 4, 12), (12, "l", 3, 12), (13, "l", 3, 13), (14, "p", 2, 13)]
+        + [(15, "l", 3, 15), (16, "l", 5, 60)],
+    ):
+        inbox.deliver([event(*row) for row in piece])
+        job = LiveJob(Output(spark, tmp_path))
+        table = interactions.match_within(job, inbox.stream, timedelta(hours=12))
+        job.run()
+    owners = rows_of(table.read(), "delivery_id", "owner_id")
+    assert owners == [*((n, 10) for n in range(5)), (7, 8), (12, 6), (13, 9)]
+    assert held("recent_lookups", "key") == held("interactions", "value", joinSide="left") == {5}
+    assert not held("interactions", "value", joinSide="right")
+
+
 def test_likes_that_wait_for_their_posts_in_many_lanes(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(first_seen, "WAITERS_PER_LANE", 2)
     pieces = {name: _pieces(NETWORK[name], 3) for name in ("post_likes", "posts")}

@@ -8,14 +8,12 @@ this needs storage with atomic renames, and one writer per table.
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.functions.time import at_micros
 from threadmill.operators.joins import null_safe_key, salted_join
 from threadmill.sources.filesystem import Location
 
@@ -77,19 +75,6 @@ class BatchTable(Batches):
         earlier = [other for other in self.ids() if other < batch_id]
         return self.read(earlier[-last:] if last else earlier)
 
-    def since(self, time: str, epoch_micros: int, batch_id: int) -> DataFrame:
-        """The rows before ``batch_id`` whose ``time`` is not earlier than a given one.
-
-        Batches must follow ``time`` and not be empty. Older ones are then passed over by bisection.
-        """
-
-        def newest(other: int) -> int:
-            return self.read([other]).select(F.unix_micros(F.max(time))).first()[0]
-
-        earlier = [other for other in self.ids() if other < batch_id]
-        recent = self.read(earlier[bisect_left(earlier, epoch_micros, key=newest) :])
-        return recent.where(F.col(time) >= at_micros(epoch_micros))
-
     def stream(self) -> DataFrame:
         """The table as the source of a further streaming query."""
         self.folder.make_folder()
