@@ -70,6 +70,11 @@ def running_min(rows: DataFrame, keys: Sequence[str], order: Order, **values: Co
     return _running(rows, keys, order, values, F.min, F.least)
 
 
+def running_max(rows: DataFrame, keys: Sequence[str], order: Order, **values: Column) -> DataFrame:
+    """Add the greatest non-null value so far of each of ``values``."""
+    return _running(rows, keys, order, values, F.max, F.greatest)
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
     """Number the rows of each group from 1, however large the group is."""
     return running_sums(rows, keys, order, **{name: F.lit(1)})
