@@ -17,6 +17,9 @@ JOBS = (
     queries.benchmark_contamination,
     queries.near_duplicate_groups,
     queries.stored_token_ids,
+    queries.packed_pieces,
+    queries.document_collocations,
+    queries.spelling_variants,
 )
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from threadmill.llm import language_id, sentence_pieces
 from threadmill.llm.byte_bpe import ByteBpe
+from threadmill.llm.collocations import mine_collocations, strongest
 from threadmill.llm.decontamination import find_contamination
 from threadmill.llm.line_dedup import remove_boilerplate
 from threadmill.llm.near_duplicates import Similarity, group_near_duplicates
 from threadmill.llm.neighbours import nearest
+from threadmill.llm.packing import pack
+from threadmill.llm.spelling import group_variants, words_of
 from threadmill.llm.token_counts import count_tokens
 from threadmill.llm.token_files import read_tokens, write_tokens
 from threadmill.sources.scratch import new_folder
@@ -112,3 +115,26 @@ def stored_token_ids(
     write_tokens(read_corpus_table(spark, data_dir, "documents"), path, tokenizer, end_id)
     stored = read_tokens(spark, path, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, end_id: int = 0, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of up to 1,024 tokens, and list where each piece lies."""
+    tokenizer = ByteBpe(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pieces = pack(docs, tokenizer, end_id, as_bytes=True).select("*", F.inline("pieces"))
+    digest = "crc32(substring(ids, 4 * offset + 1, 4 * length)) AS ids_crc32"
+    placed = ("sequence_id", "offset", "tier", "step", "device")
+    return pieces.selectExpr("doc_id", "start", "length", digest, "doc_tokens", *placed)
+
+
+def document_collocations(spark: SparkSession, data_dir: str, k: int = 2000) -> DataFrame:
+    """List for each language the ``k`` frequent phrases whose words stick together most."""
+    best = strongest(mine_collocations(read_corpus_table(spark, data_dir, "documents")), k)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead every word of the documents to the more common spelling that it is a variant of."""
+    return group_variants(words_of(read_corpus_table(spark, data_dir, "documents")))

@@ -100,3 +100,82 @@ FROM sets LEFT JOIN (
     SELECT doc_id, min(node) AS component_id FROM reachable GROUP BY doc_id
 ) USING (doc_id)
 """
+
+
+def collocations(min_count: int = 100, absorb_percent: int = 100, k: int = 2000) -> str:
+    """The strongest phrases of ``documents``, from the counts of all phrases however rare."""
+    return rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, row_number() OVER () AS id
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), ahead AS MATERIALIZED (
+    SELECT lang, list(word) OVER five AS words
+    FROM (SELECT lang, id, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM pieces)
+    WINDOW five AS (PARTITION BY id ORDER BY n ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
+), counts AS MATERIALIZED (
+    SELECT lang, words[1 : size] AS words, count(*) AS f
+    FROM ahead, range(1, 6) AS sizes(size) WHERE size <= len(ahead.words) GROUP BY 1, 2
+), candidates AS MATERIALIZED (
+    SELECT * FROM counts WHERE len(words) >= 2 AND f >= {min_count}
+), contained AS (
+    SELECT lang, words[head : tail] AS words, max(f) AS longer_f
+    FROM candidates c, range(1, 6) AS heads(head), range(1, 6) AS tails(tail)
+    WHERE head < tail AND tail <= len(c.words) AND tail - head + 1 < len(c.words) GROUP BY 1, 2
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS cut
+    FROM candidates LEFT JOIN contained USING (lang, words)
+    WHERE 100 * coalesce(longer_f, 0) < {absorb_percent} * f
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, x.f AS l, y.f AS r, n,
+           (1000::HUGEINT * a * n // (x.f::HUGEINT * y.f))::BIGINT AS score
+    FROM cuts c JOIN (SELECT lang, count(*) AS n FROM ahead GROUP BY lang) t ON t.lang = c.lang
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[1 : cut]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[cut + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= {k}
+"""
+
+
+DOCUMENT_COLLOCATIONS = collocations()
+
+DOCUMENT_WORDS = rf"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-z\x{{C0}}-\x{{FF}}]+')) AS word
+FROM documents
+"""
+
+
+def variants(occurrences: str) -> str:
+    """The spelling variants among the ``word`` values that the query ``occurrences`` returns."""
+    return f"""
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM ({occurrences})
+    WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), shortened AS MATERIALIZED (
+    SELECT word, place, left(word, place) || substring(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), pairs AS (
+    SELECT a.word, b.word AS near FROM shortened a JOIN shortened b USING (place, rest)
+    WHERE a.word <> b.word
+    UNION SELECT word, rest FROM shortened UNION SELECT rest, word FROM shortened
+), company AS (
+    SELECT pairs.word, count(*) AS n_near, first(near ORDER BY n DESC, near) AS best,
+           max(n) AS best_n
+    FROM pairs JOIN words ON words.word = near GROUP BY pairs.word
+), formed AS MATERIALIZED (
+    SELECT word, if(best_n >= 2 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN company USING (word)
+), roots(word, root) AS (
+    SELECT word, word FROM formed WHERE form IS NULL
+    UNION ALL SELECT formed.word, root FROM formed JOIN roots ON roots.word = formed.form
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN roots USING (word)
+"""
+
+
+SPELLING_VARIANTS = variants(DOCUMENT_WORDS)
