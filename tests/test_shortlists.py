@@ -27,8 +27,7 @@ from threadmill.sources.scratch import materialize
 from threadmill.sources.tables import read_table
 
 
-def test_every_hour_for_everyone_when_most_traits_are_crowded(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(overlap, "MAX_COMBINED_TRAITS", 4)
+def test_every_hour_for_everyone_when_most_traits_are_crowded(spark, awkward_dir):
     persons = read_table(spark, awkward_dir, "persons")
     audience = Audience.among_everyone(persons, persons, read_profiles(spark, awkward_dir))
     recent = Recent.at_every_window(parent_interactions(spark, awkward_dir))

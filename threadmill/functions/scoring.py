@@ -28,14 +28,18 @@ class Weights:
         if min(gains) < 0 or self.friend > 0:
             raise ValueError(f"friend must be at most 0 and all other weights at least 0: {self}")
 
+    def per_trait(self) -> dict[str, int]:
+        """The points for each of the features that count shared traits."""
+        return {
+            "same_location": self.same_location,
+            "same_org": self.same_org,
+            "common_tags": self.common_tag,
+        }
+
     def profile_score(self) -> Column:
         """The part of the score that does not change from hour to hour."""
-        return (
-            F.col("same_location") * self.same_location
-            + F.col("same_org") * self.same_org
-            + F.col("common_tags") * self.common_tag
-            + F.col("is_friend") * self.friend
-        )
+        shared = (F.col(feature) * points for feature, points in self.per_trait().items())
+        return sum(shared, F.col("is_friend") * self.friend)
 
     def points(self) -> dict[str, Column]:
         """The columns ``online_points``, ``friend_penalty`` and ``score``."""

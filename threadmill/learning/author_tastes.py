@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.learning.factorisation import Factorisation
+from threadmill.operators.group_search import PAIR
 from threadmill.operators.joins import keep_listed
-from threadmill.operators.overlap import PAIR, seeker_depths
+from threadmill.operators.overlap import seeker_depths
 from threadmill.operators.ranking import take_leading, top_k
 from threadmill.sources.output import Output
 from threadmill.sources.scratch import sized

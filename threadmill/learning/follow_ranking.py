@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.learning.training import feature_vector, fit_classifier, with_probability
+from threadmill.operators.group_search import PAIR
 from threadmill.operators.interactions import between_people, both_ways
 from threadmill.operators.joins import keep_listed, salted_join
-from threadmill.operators.overlap import PAIR
 from threadmill.operators.profiles import TRAIT_FEATURES
 from threadmill.operators.recommend import Audience
 from threadmill.sources.scratch import ScratchTable, sized

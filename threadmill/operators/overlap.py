@@ -2,19 +2,10 @@
 
 Seekers look for the candidates with whom they share most; the smaller id wins a tie. A trait that
 few seekers or few candidates hold is simply joined. A trait that many hold on both sides is
-*crowded*, and joining it would be quadratic. For those this module relies on one observation.
+*crowded*, and joining it would be quadratic. Those go through the pruned search in
+:mod:`threadmill.operators.group_search`.
 
-Say a seeker and a candidate share exactly the traits S. Everyone else who holds all of S shares at
-least as much with that seeker. So the candidate can only be among the seeker's best if it is among
-the first few, by id, of the group that holds all of S. It is enough to visit the groups of each
-combination of the seeker's crowded traits and take their leaders. Combinations are grown one trait
-at a time, and only while their group is still crowded.
-
-Candidates with the same crowded traits are *twins*, of whom only the first few can win. A group is
-therefore crowded only if it has many different kinds of twins, and any other group is joined
-through the leaders of each kind. However many traits a crowd has in common, its cost stays linear.
-
-How many leaders a seeker needs is its ``depth``: the length of the final list plus the number of
+How many candidates a seeker needs is its ``depth``: the length of the final list plus the number of
 candidates it has to pass over, such as itself and its friends.
 """
 
@@ -22,17 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.operators.group_search import PAIR, SMALL_GROUP, GroupSearch, Ranking
 from threadmill.operators.joins import keep_listed, many_to_many_join, salted_join, union_all
-from threadmill.operators.ranking import take_leading, top_k
-from threadmill.sources.scratch import ScratchTable, materialize, sized
+from threadmill.sources.scratch import ScratchTable, sized
 
-PAIR = ("person_id", "candidate_id")
 CROWD = 64
-# So many of a person's most crowded traits are combined. The others are joined through twins.
-MAX_COMBINED_TRAITS = 12
 
 _SIDES = {"person_id": "seeks", "candidate_id": "NOT seeks"}
 
@@ -49,28 +37,12 @@ def seeker_depths(seekers: DataFrame, passed_over: DataFrame, k: int) -> Scratch
     )
 
 
-def _census() -> list[Column]:
-    return [F.expr("count_if(seeks) AS seekers"), F.expr("count_if(NOT seeks) AS candidates")]
-
-
-def _uncombined_groups(contestants: DataFrame) -> DataFrame:
-    """Groups in which those who do not combine a trait meet all its holders on the other side."""
-    each = contestants.withColumn("trait", F.explode("traits"))
-    left_out = each.where("NOT array_contains(combined, trait)").withColumn("by", F.col("seeks"))
-    wanted = materialize(left_out.select("trait", "by").distinct())
-    holders = keep_listed(each.withColumn("by", ~F.col("seeks")).drop("traits", "combined"), wanted)
-    members = union_all([left_out, holders]).selectExpr(
-        "seeks", "id", "depth", "rank", "concat(trait, ',', by) AS combination", "false AS crowded"
-    )
-    return materialize(members)
-
-
 class TraitIndex:
-    """Finds the pairs worth scoring, with exact counts of what they share.
+    """Finds the pairs worth scoring under a ``ranking``, with exact counts of what they share.
 
     ``seeker_traits`` holds distinct ``(person_id, trait)`` and ``candidate_traits`` distinct
-    ``(candidate_id, trait)``, where a trait is a text without commas. Both are read several
-    times. ``depths`` comes from :func:`seeker_depths`.
+    ``(candidate_id, trait)``, where a trait is a non-empty text without commas. Both are read
+    several times. ``depths`` comes from :func:`seeker_depths`.
     """
 
     def __init__(
@@ -79,31 +51,35 @@ class TraitIndex:
         candidate_traits: DataFrame,
         depths: ScratchTable,
         crowd: int = CROWD,
+        ranking: Ranking = Ranking(),
     ):
-        self._seeker_traits = seeker_traits
-        self._candidate_traits = candidate_traits
-        self._depths = depths
-        self._is_crowded = F.least("seekers", "candidates") > crowd
-        self._combined = self._crowded_traits() if depths.metrics["seekers"] > crowd else None
-
-    @property
-    def has_crowds(self) -> bool:
-        """Whether any trait is crowded. If not, every pair that shares a trait is returned."""
-        return self._combined is not None
-
-    def overlaps(
-        self, counts: Mapping[str, str], also: DataFrame, pools: DataFrame | None = None
-    ) -> DataFrame:
+        self._seeker_traits, self._candidate_traits = seeker_traits, candidate_traits
+        self.search: GroupSearch | None = None
+        if depths.metrics["seekers"] <= crowd:
+            return
+        holders = seeker_traits.selectExpr("true AS seeks", "person_id AS id", "trait").union(
+            candidate_traits.selectExpr("false", "candidate_id", "trait")
+        )
+        sides = "count_if(seeks) AS seekers", "count_if(NOT seeks) AS candidates"
+        census = holders.groupBy("trait").agg(*map(F.expr, sides))
+        crowded = census.where(F.least("seekers", "candidates") > crowd)
+        crowds = ScratchTable(crowded, traits=F.count("*"))
+        if crowds.metrics["traits"]:
+            self._crowds = crowds.rows.select("trait")
+            in_crowds = salted_join(holders, crowds.rows, ["trait"])
+            self.search = GroupSearch(in_crowds, depths, ranking, min(crowd, SMALL_GROUP))
+
+    def overlaps(self, counts: Mapping[str, str], also: DataFrame) -> DataFrame:
         """One row per promising pair that shares a trait, and per pair in ``also``.
 
         ``counts`` maps each output column to the prefix of the shared traits that it counts.
-        Further columns of ``also`` are 0/1 flags and are passed on. With ``pools``, rows of
-        ``(pool, candidate_id)``, the best matches within each pool are covered as well.
+        Further columns of ``also`` are 0/1 flags and are passed on. If no trait is crowded, every
+        pair that shares one is returned.
         """
         flags = [name for name in also.columns if name not in PAIR]
-        leaders = [self._group_pairs(pools)] if self.has_crowds else []
+        best = [self.search.best_pairs()] if self.search else []
         pairs = (
-            union_all([self._direct_matches(), also, *leaders])
+            union_all([*self._direct_matches(), also, *best])
             .where("person_id <> candidate_id")
             .groupBy(*PAIR)
             .agg(
@@ -111,105 +87,44 @@ class TraitIndex:
                 *(F.expr(f"coalesce(max({flag}), 0L) AS {flag}") for flag in flags),
             )
         )
-        if not self.has_crowds:
-            return pairs
-        for person, side in _SIDES.items():
-            held = self._combined.where(side).selectExpr(
-                f"id AS {person}",
-                *(
-                    f"filter(traits, trait -> startswith(trait, '{prefix}')) AS {name}_of_{person}"
-                    for name, prefix in counts.items()
-                ),
-            )
-            pairs = salted_join(pairs, held, [person], "left", costly=True)
-        totals = [
-            f"{n} + coalesce(array_size(array_intersect({n}_of_person_id, {n}_of_candidate_id)), 0)"
-            f" AS {n}"
-            for n in counts
-        ]
-        return pairs.selectExpr(*PAIR, *totals, *flags)
-
-    def _crowded_traits(self) -> DataFrame | None:
-        """Per side and person, the sorted crowded ``traits`` and those to be ``combined``."""
-        holders = self._seeker_traits.selectExpr("true AS seeks", "person_id AS id", "trait").union(
-            self._candidate_traits.selectExpr("false", "candidate_id", "trait")
-        )
-        crowded = holders.groupBy("trait").agg(*_census()).where(self._is_crowded)
-        crowded = crowded.selectExpr("trait", "least(seekers, candidates) AS crowd")
-        crowds = ScratchTable(crowded, traits=F.count("*"))
-        if not crowds.metrics["traits"]:
-            return None
-        self._crowds = crowds.rows.select("trait")
-        ranked = F.sort_array(F.collect_list(F.struct("crowd", "trait")), asc=False)["trait"]
-        held = salted_join(holders, crowds.rows, ["trait"]).groupBy("seeks", "id")
-        combined = F.sort_array(F.slice(ranked, 1, MAX_COMBINED_TRAITS)).alias("combined")
-        return materialize(held.agg(F.sort_array(ranked).alias("traits"), combined))
-
-    def _direct_matches(self) -> DataFrame:
-        """One row per pair and shared trait that is not crowded."""
-        seekers = self._seeker_traits
-        if self.has_crowds:
-            seekers = sized(salted_join(seekers, self._crowds, ["trait"], "left_anti"))
-        return many_to_many_join(seekers, self._candidate_traits, ["trait"])
-
-    def _leaders(self, members: DataFrame, key: str, pools: DataFrame | None) -> DataFrame:
-        """The first candidates per ``key``, overall or in a pool, with their best ``rank``."""
-        queues, queue_key = members.select(key, "candidate_id"), [key]
-        if pools is not None:
-            queues = union_all([queues, queues.join(pools, "candidate_id")])
-            queue_key.append("pool")
-        overall = F.lit(True) if pools is None else F.isnull("pool")
-        return (
-            top_k(queues, queue_key, ["candidate_id"], self._depths.metrics["deepest"])
-            .groupBy(key, "candidate_id")
-            .agg(F.min("rank").alias("rank"), F.max(overall & (F.col("rank") == 1)).alias("first"))
-        )
+        return self._with_crowded(pairs, counts) if self.search else pairs
 
-    def _contestants(self, pools: DataFrame | None) -> DataFrame:
-        """The seekers with their ``depth``, and the leading twins with their ``rank``."""
-        kind = F.struct("traits", "combined").alias("kind")
-        twins = self._combined.where("NOT seeks").select(F.col("id").alias("candidate_id"), kind)
-        leading = self._leaders(twins, "kind", pools).selectExpr(
-            "false AS seeks", "candidate_id AS id", "kind.*", "rank", "first"
-        )
-        seekers = self._combined.where("seeks").join(self._depths.rows.toDF("id", "depth"), "id")
-        return materialize(union_all([seekers, leading]))
-
-    def _groups(self, contestants: DataFrame) -> DataFrame:
-        """The members of each visited ``combination``, and whether its group is ``crowded``."""
-        growing = contestants.selectExpr("*", "'' AS combination", "bigint(NULL) AS candidates")
-        levels = []
-        while True:
-            members = growing.select("*", F.posexplode("combined").alias("at", "trait")).selectExpr(
-                *("seeks", "id", "depth", "rank", "first"),
-                "slice(combined, at + 2, size(combined)) AS combined",
-                "concat(combination, trait, ',') AS combination",
-                "candidates AS before",
-            )
-            # A trait that every candidate of a group holds leads to no new group.
-            census = (
-                members.where("seeks OR first")
-                .groupBy("combination", "before")
-                .agg(*_census())
-                .where("seekers > 0 AND candidates > 0 AND candidates IS DISTINCT FROM before")
-                .select("combination", "candidates", self._is_crowded.alias("crowded"))
-            )
-            level = ScratchTable(
-                salted_join(members.drop("before"), census, ["combination"]),
-                growing=F.expr("count_if(crowded AND size(combined) > 0)"),
-            )
-            levels.append(level.rows)
-            if not level.metrics["growing"]:
-                return union_all(levels)
-            growing = level.rows.where("crowded")
-
-    def _group_pairs(self, pools: DataFrame | None) -> DataFrame:
-        """Each seeker with the leaders of its crowded groups and the first twins of the others."""
-        contestants = self._contestants(pools)
-        groups = union_all([self._groups(contestants), _uncombined_groups(contestants)])
-        members = groups.where("NOT seeks").withColumnRenamed("id", "candidate_id")
-        leaders = self._leaders(members.where("crowded"), "combination", pools)
-        offered = union_all([leaders, members.where("NOT crowded")])
-        takers = groups.where("seeks").selectExpr("id AS person_id", "combination", "depth")
-        ranked = offered.select("combination", "candidate_id", "rank")
-        return take_leading(takers, ranked, ["combination"]).select(*PAIR)
+    def further_overlaps(
+        self, counts: Mapping[str, str], known: DataFrame, also: DataFrame, pools: DataFrame
+    ) -> DataFrame:
+        """The best matches in each pool and the pairs in ``also``, if they are not yet ``known``.
+
+        ``known`` is the stored result of :meth:`overlaps`, and ``pools`` has rows of ``pool`` and
+        ``candidate_id``. This only probes the stored groups, so some trait must be crowded.
+        """
+        pairs = also.union(self.search.best_pairs(pools)).where("person_id <> candidate_id")
+        new = pairs.distinct().join(known, list(PAIR), "left_anti")
+        zeros = {name: F.lit(0).cast("long") for name in known.columns if name not in PAIR}
+        return self._with_crowded(new.withColumns(zeros), counts)
+
+    def _direct_matches(self) -> list[DataFrame]:
+        """One row per pair and shared trait that the search does not cover."""
+        seekers, candidates = self._seeker_traits, self._candidate_traits
+        if not self.search:
+            return [many_to_many_join(seekers, candidates, ["trait"])]
+        sides = [(salted_join(seekers, self._crowds, ["trait"], "left_anti"), candidates)]
+        if plain := self.search.plain:
+            asking, asked = (plain.where(side)[["id"]].toDF(name) for name, side in _SIDES.items())
+            crowded = keep_listed(seekers, self._crowds)
+            searched = crowded.join(asking, "person_id", "left_anti")
+            sides.append((crowded.join(asking, "person_id", "left_semi"), candidates))
+            sides.append((searched, sized(keep_listed(candidates, asked))))
+        return [many_to_many_join(sized(left), right, ["trait"]) for left, right in sides]
+
+    def _with_crowded(self, pairs: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+        """Add the traits that the search covers to the ``counts`` of ``pairs``."""
+        listed = pairs
+        for person, side in _SIDES.items():
+            lists = self.search.lists.where(side)[["id", "traits"]].toDF(person, f"of_{person}")
+            listed = salted_join(listed, lists, [person], "left", costly=True)
+        shared = listed.withColumn("shared", F.array_intersect("of_person_id", "of_candidate_id"))
+        totals = {
+            name: F.expr(f"{name} + nvl(array_size(filter(shared, t -> startswith(t, '{p}'))), 0)")
+            for name, p in counts.items()
+        }
+        return shared.withColumns(totals).select(pairs.columns)

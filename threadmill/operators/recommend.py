@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextvars import copy_context
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.scoring import Weights
 from threadmill.functions.time import HOUR, at_micros, micros, shift, window_bounds, window_end
 from threadmill.operators.activity import is_activity
+from threadmill.operators.group_search import ANY_RANKING, PAIR, Ranking
 from threadmill.operators.interactions import (
     between_people,
     both_ways,
@@ -24,7 +27,7 @@ from threadmill.operators.joins import (
     repeat_for_each,
     union_all,
 )
-from threadmill.operators.overlap import CROWD, PAIR, TraitIndex, seeker_depths
+from threadmill.operators.overlap import CROWD, TraitIndex, seeker_depths
 from threadmill.operators.profiles import TRAIT_FEATURES, Profiles, non_targets, targets
 from threadmill.operators.ranking import take_leading, top_k
 from threadmill.operators.windows import slide
@@ -146,6 +149,26 @@ class Audience:
         return facts.where("person_id <> candidate_id").groupBy(*PAIR).agg(*map(F.expr, totals))
 
 
+class ProfileIndex:
+    """What the profiles say about ``pairs`` of people: stored once, then probed for each window."""
+
+    def __init__(self, traits: TraitIndex, also: DataFrame):
+        self._traits = traits
+        self.pairs = materialize(traits.overlaps(TRAIT_FEATURES, also))
+
+    @property
+    def is_complete(self) -> bool:
+        """Whether ``pairs`` has everyone who shares a trait, as it does if none is crowded."""
+        return self._traits.search is None
+
+    def probe(self, also: DataFrame, pools: DataFrame) -> DataFrame:
+        """The stored pairs, those in ``also``, and each seeker's best within each pool."""
+        if self.is_complete:
+            return self.pairs
+        further = self._traits.further_overlaps(TRAIT_FEATURES, self.pairs, also, pools)
+        return self.pairs.unionByName(materialize(further))
+
+
 class Recommender:
     """Ranks the exact best ``k`` candidates per seeker while scoring only a shortlist.
 
@@ -165,12 +188,9 @@ class Recommender:
     ):
         self.audience, self.weights, self.k = audience, weights, k
         self._depths = seeker_depths(audience.seekers, audience.friends, k)
-        self._index = TraitIndex(
-            audience.seeker_traits, audience.candidate_traits, self._depths, crowd
-        )
-        self._fillers = self._smallest_ids(audience.candidates, [])
-        # Without crowds the same pairs suit every window, so their features are computed once.
-        self._fixed = None if self._index.has_crowds else materialize(self._similar())
+        self._crowd, self._context = crowd, copy_context()
+        points = {TRAIT_FEATURES[name]: n for name, n in weights.per_trait().items()}
+        self._index = self._indexed(Ranking(points, slack=weights.online))
 
     def rank(self, recent: Recent) -> DataFrame:
         """The best ``k`` candidates per window and seeker, with ``rank`` and all ``FEATURES``."""
@@ -190,7 +210,7 @@ class Recommender:
 
     def rank_by_profile(self) -> DataFrame:
         """The best ``k`` candidates who are not yet friends and whose profiles earn any points."""
-        strangers = (self._fixed or self._similar()).where("is_friend = 0")
+        strangers = self._index.pairs.where("is_friend = 0")
         scored = strangers.withColumn("score", self.weights.profile_score()).where("score > 0")
         best = self._best_by_profile(scored, ["person_id"])
         return best.select("person_id", "rank", "candidate_id", *TRAIT_FEATURES, "score")
@@ -202,10 +222,20 @@ class Recommender:
     def _strangers(self, pairs: DataFrame) -> DataFrame:
         return pairs.join(self.audience.friends, list(PAIR), "left_anti")
 
-    def _similar(self, *also: DataFrame, pools: DataFrame | None = None) -> DataFrame:
-        friends = self.audience.friends.withColumn("is_friend", F.lit(1))
-        pairs = union_all([friends, self._fillers, *also])
-        return self._index.overlaps(TRAIT_FEATURES, pairs, pools)
+    def _indexed(self, ranking: Ranking) -> ProfileIndex:
+        audience = self.audience
+        sides = audience.seeker_traits, audience.candidate_traits
+        friends = audience.friends.withColumn("is_friend", F.lit(1))
+        also = union_all([friends, self._smallest_ids(audience.candidates, [])])
+        return ProfileIndex(TraitIndex(*sides, self._depths, self._crowd, ranking), also)
+
+    @cached_property
+    def _unpruned_index(self) -> ProfileIndex:
+        """The index for rankings in which the best profiles can lose to any others."""
+        if self._index.is_complete:
+            return self._index
+        # It must outlast the micro-batch that first asks for it, and that batch's scratch tables.
+        return self._context.run(self._indexed, ANY_RANKING)
 
     def _shortlist(
         self, recent: Recent, online_strangers: bool = False, classes: Sequence[str] = ()
@@ -216,8 +246,9 @@ class Recommender:
             lambda: materialize(recent.present(audience.candidates)),
             lambda: materialize(recent.contacts(audience.seekers, audience.candidates)),
         )
+        index = self._unpruned_index if online_strangers or classes else self._index
         pools = present.withColumnRenamed("window_end", "pool")
-        similar = self._fixed or materialize(self._similar(contacts.select(*PAIR), pools=pools))
+        similar = index.probe(contacts.select(*PAIR), pools)
         if online_strangers:
             similar, contacts = similar.where("is_friend = 0"), self._strangers(contacts)
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import graph
+from threadmill.operators.group_search import PAIR
 from threadmill.operators.interactions import directed_counts, ties
 from threadmill.operators.joins import keep_listed
-from threadmill.operators.overlap import PAIR
 from threadmill.operators.profiles import non_targets, targets
 from threadmill.operators.ranking import top_k
 from threadmill.operators.recommend import LIST_LENGTH
