@@ -58,18 +58,24 @@ def nearest_marks(links: DataFrame, marks: Sequence[str]) -> DataFrame:
 
     rows = materialize(links.selectExpr(*start))
     ancestors, finished, reach = rows.drop(*payload), [], 1
+    stored = None
     while True:
         finished.append(rows.where("parent IS NULL"))
         climbing = rows.where("parent IS NOT NULL")
         if not is_small(ancestors):
             # A row that nobody points at now will never be pointed at again.
             wanted = climbing.selectExpr("parent AS node").distinct()
-            ancestors = materialize(ancestors.join(wanted, "node", "left_semi"))
+            outdated, stored = stored, ScratchTable(ancestors.join(wanted, "node", "left_semi"))
+            ancestors = stored.rows
+            if outdated:
+                outdated.discard()
         climbed, gain = _jump(climbing, ancestors, merge)
         step = ScratchTable(climbed, climbing=F.count("parent"), farthest=farthest)
         rows, reach = step.rows, reach * gain
         # A mark beyond reach would lie at the very edge of reach for some node on the way to it.
         if not step.metrics["climbing"] or step.metrics["farthest"] < reach - 1:
+            if stored:
+                stored.discard()
             return union_all([*finished, rows]).drop("parent", "seen")
         ancestors = ancestors.where("parent IS NULL").unionByName(rows.drop(*payload))
 
