@@ -225,9 +225,21 @@ def _file_lines(rng: random.Random) -> list[tuple]:
     return [(n, *line) for n, line in enumerate(lines)]
 
 
+def _roster_lines() -> list[tuple]:
+    """Most people have no profile line, a target is no person, and some lines are damaged."""
+    files = {
+        ("persons", "a.csv"): ["id|name", *(f"{n}|x" for n in range(2, 70)), "007", *BAD_IDS],
+        ("persons", "b.csv"): ["900", "0", "0", "id|name", " 1", "|1"],
+        ("targets", "a.csv"): ["3", "1", "05|more", "5", "150", "8 ", "id"],
+    }
+    lines = [(*file, text) for file, texts in files.items() for text in texts]
+    return [(n, *line) for n, line in enumerate(lines)]
+
+
 def awkward_network(seed: int = 1) -> dict[str, list[tuple]]:
     """Rows for every input table."""
     rng = random.Random(seed)
     feed = _feed(rng)
     streams = {"feed": feed, "topic_messages": _messages(rng, feed)}
-    return _export(rng) | streams | _profiles(rng) | {"file_lines": _file_lines(rng)}
+    tables = _export(rng) | streams | _profiles(rng)
+    return tables | {"file_lines": _file_lines(rng), "roster_lines": _roster_lines()}

@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, and three for the jobs that follow live topics."""
+"""The command line: one subcommand per job, and further ones for the jobs on live topics."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators.recommend import Recommender
+from threadmill.plans.audit import audit_reports
 from threadmill.plans.catalog import jobs
 from threadmill.plans.steps import read_target_audience
 from threadmill.session import build_session
@@ -22,10 +23,10 @@ from threadmill.sources.backlog import BATCH_BYTES
 from threadmill.sources.filesystem import Location
 from threadmill.sources.messages import EVENT_TOPICS
 from threadmill.sources.output import Output
-from threadmill.sources.topics import FolderTopics, KafkaTopics, Topics
-from threadmill.streaming.ingest import Clock
+from threadmill.sources.topics import REPEAT_WINDOW, FolderTopics, KafkaTopics, Topics
 from threadmill.streaming.job import LiveJob
-from threadmill.streaming.reports import active_post_reports, follow_reports
+from threadmill.streaming.reports import active_post_reports, follow_reports, topic_post_stats
+from threadmill.streaming.topic_clock import Clock
 from threadmill.streaming.topic_windows import topic_windows
 
 KAFKA_PREFIX = "kafka://"
@@ -52,6 +53,12 @@ def ids(text: str) -> tuple[int, ...]:
     return tuple(int(part) for part in text.split(","))
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Read a name and its value, such as ``kafka.max.request.size=8000000``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 READERS = {int: int, float: float, timedelta: duration, datetime: moment, tuple: ids}
 
 
@@ -88,9 +95,27 @@ def _chosen(args: argparse.Namespace, function: Callable[..., Any]) -> dict[str,
     return {name: value(name, default) for name, default in _tunables(function).items()}
 
 
-def _topics(spark: SparkSession, address: str) -> Topics:
+def _add_kafka_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--kafka-option",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="an option of Spark's Kafka connector; may be repeated",
+    )
+    parser.add_argument(
+        "--repeat-window",
+        type=duration,
+        default=REPEAT_WINDOW,
+        help="how long a stream recognises a Kafka record that is sent again",
+    )
+
+
+def _topics(spark: SparkSession, address: str, args: argparse.Namespace) -> Topics:
     if address.startswith(KAFKA_PREFIX):
-        return KafkaTopics(spark, address.removeprefix(KAFKA_PREFIX))
+        servers = address.removeprefix(KAFKA_PREFIX)
+        return KafkaTopics(spark, servers, args.repeat_window, **dict(args.kafka_option))
     return FolderTopics(Location(spark, address))
 
 
@@ -99,7 +124,7 @@ def _run_job(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.
     if "output_dir" in args:
         options["output_dir"] = args.output_dir
     if getattr(args, "topics", None):
-        options["topics"] = _topics(spark, args.topics)
+        options["topics"] = _topics(spark, args.topics, args)
     result = job(spark, args.data_dir, **options)
     if args.result:
         result.write.parquet(args.result)
@@ -107,19 +132,32 @@ def _run_job(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.
         result.show(truncate=60)
 
 
-def _run_live(start: Callable[..., Any], spark: SparkSession, args: argparse.Namespace) -> None:
-    options = _chosen(args, start)
+def _topic_options(
+    function: Callable[..., Any], spark: SparkSession, args: argparse.Namespace
+) -> dict[str, Any]:
+    options = _chosen(args, function)
     if "profiles_dir" in args:
         audience = read_target_audience(spark, args.profiles_dir)
         options["recommender"] = Recommender(audience, **_chosen(args, Recommender))
-    job = LiveJob(Output(spark, args.output_dir), args.interval, args.batch_bytes)
-    messages = _topics(spark, args.topics).subscribe(EVENT_TOPICS.values())
     if "results" in args:
-        options["results"] = _topics(spark, args.results or args.topics)
-    start(job, messages, clock=Clock(args.event_clock, args.end_of_input), **options)
+        options["results"] = _topics(spark, args.results or args.topics, args)
+    return options
+
+
+def _run_live(start: Callable[..., Any], spark: SparkSession, args: argparse.Namespace) -> None:
+    job = LiveJob(Output(spark, args.output_dir), args.interval)
+    messages = _topics(spark, args.topics, args).subscribe(EVENT_TOPICS.values(), args.batch_bytes)
+    clock = Clock(args.event_clock, args.end_of_input, idle_timeout=args.idle_timeout)
+    start(job, messages, clock=clock, **_topic_options(start, spark, args))
     job.run()
 
 
+def _run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    messages = _topics(spark, args.topics, args).read(EVENT_TOPICS.values())
+    options = _topic_options(audit_reports, spark, args)
+    audit_reports(Output(spark, args.output_dir), messages, **options).show()
+
+
 def _add_command(commands: Any, name: str, function: Callable[..., Any]) -> argparse.ArgumentParser:
     description = inspect.getdoc(function).replace("``", "")
     command = commands.add_parser(name, help=description.split("\n")[0], description=description)
@@ -127,6 +165,22 @@ def _add_command(commands: Any, name: str, function: Callable[..., Any]) -> argp
     return command
 
 
+def _add_topic_command(
+    commands: Any, name: str, function: Callable[..., Any]
+) -> argparse.ArgumentParser:
+    command = _add_command(commands, name, function)
+    parameters = inspect.signature(function).parameters
+    command.add_argument("topics", help=f"where the events are: {TOPICS_HELP}")
+    if "recommender" in parameters:
+        command.add_argument("profiles_dir", help="the folder with persons and their profiles")
+        _add_options(command, Recommender)
+    command.add_argument("output_dir", help="the folder for what the job stores")
+    if "results" in parameters:
+        command.add_argument("--results", help="where the reports are, if not beside the events")
+    _add_kafka_options(command)
+    return command
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands. A job's options follow from its signature."""
     parser = argparse.ArgumentParser(prog="threadmill", description="Run a job on Spark.")
@@ -140,23 +194,24 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("output_dir", help="the folder for what the job stores")
         if "topics" in parameters:
             command.add_argument("--topics", help=TOPICS_HELP)
+            _add_kafka_options(command)
         command.add_argument("--result", help="write the returned rows to this new Parquet folder")
         command.set_defaults(run=partial(_run_job, job))
 
-    for start in (active_post_reports, follow_reports, topic_windows):
-        command = _add_command(commands, f"live_{start.__name__}", start)
-        command.add_argument("topics", help=f"where the events are: {TOPICS_HELP}")
-        if start is follow_reports:
-            command.add_argument("profiles_dir", help="the folder with persons and their profiles")
-            _add_options(command, Recommender)
-        command.add_argument("output_dir", help="the folder for tables and checkpoints")
-        if start is not topic_windows:
-            command.add_argument("--results", help="where to publish, if not beside the events")
+    for start in (active_post_reports, follow_reports, topic_post_stats, topic_windows):
+        command = _add_topic_command(commands, f"live_{start.__name__}", start)
         command.add_argument("--interval", type=duration, help="keep running and poll this often")
-        command.add_argument("--event-clock", action="store_true", help="the topics hold history")
+        command.add_argument("--event-clock", action="store_true", help="follow the slowest topic")
+        command.add_argument(
+            "--idle-timeout",
+            type=duration,
+            default=timedelta(0),
+            help="with --event-clock, stop waiting for a topic that is silent this long",
+        )
         command.add_argument("--end-of-input", action="store_true", help="then close all windows")
         command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="size of a batch")
         command.set_defaults(run=partial(_run_live, start))
+    _add_topic_command(commands, "audit_reports", audit_reports).set_defaults(run=_run_audit)
     return parser
 
 

@@ -15,6 +15,7 @@ from threadmill.operators.interactions import integrity_counts
 from threadmill.plans.steps import scan_cleaned_events, scan_files
 from threadmill.session import cached, concurrently
 from threadmill.sources import messages, text_files
+from threadmill.sources.ledger import Ledger
 from threadmill.sources.output import Output
 from threadmill.sources.scratch import ScratchTable
 from threadmill.sources.stored import BatchTable, KeyedTable
@@ -73,25 +74,22 @@ def scan_cleaned_files(
 def _publish_new_lines(output: Output, data_dir: str, topics: Topics, event_type: str) -> int:
     """Publish the lines of one kind that no earlier run has, and count all messages so far.
 
-    A run first claims the new lines as a batch and signs the batch off when it is published. A line
-    is known by its message and by which ``copy`` of that message it is.
+    A run first claims the new lines as a batch and signs the batch off when it is published.
     """
     layout, topic = LOAD_LAYOUTS[event_type], messages.EVENT_TOPICS[event_type]
-    claims = BatchTable(output.folder / "claimed" / topic, "payload string, copy long")
+    ledger = Ledger(output.folder / "ledger" / topic)
     receipts = BatchTable(output.folder / "published" / topic, "count long")
 
     def publish(batch_id: int) -> None:
-        claimed = claims.read([batch_id])
+        claimed = ledger.claims.read([batch_id])
         topics.publish(topic, claimed, batch_id)
         receipts.append(claimed.groupBy().count(), batch_id)
 
-    if receipts.next_id() < claims.next_id():
+    if receipts.next_id() < ledger.claims.next_id():
         publish(receipts.next_id())
-    batch_id = claims.next_id()
     with cached(text_files.read_files(output.spark, data_dir, layout)) as parsed:
         output.table(f"quarantine/{layout.folder}", text_files.rejected(parsed))
-        offered = messages.encode(text_files.accepted(parsed), event_type)
-        claims.append(messages.further_copies(offered, claims.read()), batch_id)
+        batch_id = ledger.claim(messages.encode(text_files.accepted(parsed), event_type))
     publish(batch_id)
     return receipts.read().select(F.sum("count")).first()[0]
 

@@ -26,11 +26,12 @@ def accepted_lines(folder: str, width: str, **fields: tuple[str | int, str]) ->
         test, value = (part.format(f"cells[{source}]") for part in _KINDS[kind])
         tests.append(test)
         values.append(f"{value} AS {name}")
+    table = "roster_lines" if folder in ("persons", "targets") else "file_lines"
     return f"""{folder}_lines AS (
     SELECT file_name, line_id, {", ".join(values)}
     FROM (SELECT file_name, line_id, string_split(line_text, '|') AS cells,
                  string_split(first_value(line_text) OVER file, '|') AS header
-          FROM file_lines WHERE folder = '{folder}'
+          FROM {table} WHERE folder = '{folder}'
           WINDOW file AS (PARTITION BY file_name ORDER BY line_id)
           QUALIFY row_number() OVER file > 1)
     WHERE {" AND ".join(tests)})"""

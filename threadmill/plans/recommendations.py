@@ -6,12 +6,11 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadmill.functions.scoring import Weights
 from threadmill.operators import recommend, reports
 from threadmill.operators.interactions import export_interactions
-from threadmill.operators.profiles import Profiles, targets
+from threadmill.operators.profiles import Profiles
 from threadmill.operators.recommend import HORIZON, LIST_LENGTH, Audience, Recent, Recommender
 from threadmill.plans.interactions import parent_interactions
 from threadmill.plans.steps import (
@@ -20,6 +19,7 @@ from threadmill.plans.steps import (
     read_target_audience,
     scan_cleaned_events,
     scan_profile_facts,
+    scan_roster,
     store_clean_export,
 )
 from threadmill.session import concurrently
@@ -96,23 +96,20 @@ def files_to_who_to_follow(
     horizon: timedelta = HORIZON,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
-    """Compute the hourly recommendations from text files alone: cleaned events and profiles.
+    """Compute the hourly recommendations from text files alone: events, profiles and people.
 
-    The targets are ``target_ids``, or else those of the table ``persons``. Everyone else who has a
-    line in a profile file is a candidate.
+    The targets are those of the files in ``targets``, unless ``target_ids`` are given. Everyone
+    else in the files in ``persons`` is a candidate, with or without a profile.
     """
     output = Output(spark, output_dir)
 
     def prepare() -> Recommender:
-        if target_ids:
-            seekers = spark.range(1).select(F.explode(F.lit(sorted(set(target_ids)))))
-            seekers = seekers.selectExpr("bigint(col) AS person_id")
-        else:
-            seekers = targets(read_table(spark, data_dir, "persons"))
-        facts = materialize(scan_profile_facts(output, data_dir))
-        others = facts.select("person_id").distinct().join(seekers, "person_id", "left_anti")
-        audience = Audience(seekers, others.toDF("candidate_id"), Profiles.from_facts(facts))
-        return Recommender(audience, weights, k)
+        people, facts = concurrently(
+            spark,
+            lambda: scan_roster(output, data_dir, target_ids),
+            lambda: materialize(scan_profile_facts(output, data_dir)),
+        )
+        return Recommender(Audience(*people, Profiles.from_facts(facts)), weights, k)
 
     def gather() -> Recent:
         events = scan_cleaned_events(output, data_dir)

@@ -5,7 +5,7 @@ These statements score every pair by brute force, which is what makes them a tes
 
 from threadmill.functions.scoring import Weights
 from threadmill.plans.cleaning_sql import CLEANED_EXPORT
-from threadmill.plans.ingest_sql import CLEANED_FILES
+from threadmill.plans.ingest_sql import CLEANED_FILES, accepted_lines
 from threadmill.plans.profiles_sql import SCAN_PROFILE_FILES
 from threadmill.plans.shared_sql import ACTIVITY, FEED_ANSWERS, PROFILES, end_of, statement
 
@@ -92,12 +92,14 @@ EXPORT_TO_WHO_TO_FOLLOW = statement(
     CLEANED_EXPORT, _CLEANED_ANSWERS, scores(), best(), "SELECT * FROM best"
 )
 
-# Here the profile files stand in for the tables of the same names.
-FILES_TO_WHO_TO_FOLLOW = f"""WITH facts AS ({SCAN_PROFILE_FILES}),
-chosen AS (SELECT person_id FROM persons WHERE is_target),
+# Here the text files stand in for the tables of the same names.
+ROSTER = f"""{accepted_lines("persons", "true", person_id=(1, "id"))},
+{accepted_lines("targets", "true", person_id=(1, "id"))},
+chosen AS (SELECT person_id FROM targets_lines),
 persons AS (
     SELECT person_id, person_id IN (FROM chosen) AS is_target
-    FROM (SELECT person_id FROM facts UNION FROM chosen)),
+    FROM (SELECT person_id FROM persons_lines UNION FROM chosen))"""
+FILES_TO_WHO_TO_FOLLOW = f"""WITH facts AS ({SCAN_PROFILE_FILES}), {ROSTER},
 knows AS (SELECT *, value_id AS friend_id FROM facts WHERE relation = 'knows'),
 interests AS (SELECT *, value_id AS tag_id FROM facts WHERE relation = 'interests'),
 person_places AS (

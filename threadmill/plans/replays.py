@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,19 @@ from threadmill.functions.time import HOUR
 from threadmill.operators.joins import union_all
 from threadmill.operators.post_stats import Cadence
 from threadmill.operators.ranking import numbered
-from threadmill.operators.recommend import HORIZON, LIST_LENGTH, Recommender
+from threadmill.operators.recommend import HORIZON, LIST_LENGTH, Audience, Recommender
 from threadmill.operators.reports import paginate, whole_reports
 from threadmill.plans.cleaning import clean_export_files
 from threadmill.plans.ingest import publish_events
-from threadmill.plans.steps import read_target_audience
+from threadmill.plans.steps import read_profiles, read_target_audience, scan_roster
+from threadmill.session import concurrently, fixed_partitions
 from threadmill.sources.backlog import BATCH_BYTES
+from threadmill.sources.filesystem import Location
 from threadmill.sources.messages import EVENT_TOPICS
 from threadmill.sources.output import Output
 from threadmill.sources.stored import BatchTable, KeyedTable
 from threadmill.sources.tables import read_table
-from threadmill.sources.topics import FolderTopics
+from threadmill.sources.topics import FolderTopics, Topics, queue_files
 from threadmill.streaming import (
     cleaning,
     clock,
@@ -41,8 +44,13 @@ from threadmill.streaming import (
     reports,
 )
 from threadmill.streaming.job import LiveJob, SinkTable
+from threadmill.streaming.topic_clock import Clock
+from threadmill.streaming.topic_feed import PROGRESS
 from threadmill.streaming.topic_windows import topic_windows
 
+# A stored table of messages has all topics in one order of arrival.
+REPLAY_CLOCK = Clock(merged=True)
+
 
 class _Replay(LiveJob):
     """A live job whose sources are stored tables."""
@@ -60,6 +68,32 @@ class _Replay(LiveJob):
     def messages(self) -> DataFrame:
         return self._arrivals("topic_messages", "message_id")
 
+    def messages_in_rounds(self, rounds: int) -> DataFrame:
+        """So many micro-batches with the next share of every topic. The last ends the input."""
+        if rounds < 1:
+            raise ValueError(f"rounds must be positive, got {rounds}")
+        known = F.col("topic").isin(*EVENT_TOPICS.values())
+        messages, files = self._read("topic_messages").where(known), fixed_partitions(self.spark)
+        queue = BatchTable(self.folder / "backlog/topic_messages", messages.schema)
+
+        def write(path: str) -> None:
+            sizes = chain.from_iterable(messages.groupBy("topic").count().collect())
+            size_of = F.create_map(*map(F.lit, sizes)).cast("map<string, long>")
+            position = F.col("rank") - 1
+            turn = F.floor(position / F.ceil(size_of[F.col("topic")] / rounds))
+            ranked = numbered(messages, ["topic"], ["arrival_ts", "message_id"])
+            filed = ranked.withColumn("id", turn * files + position % files)
+            # A heartbeat in each file, blank but for the last, makes all rounds equally many files.
+            end = F.when(F.col("id") == rounds * files - 1, F.expr(clock.END_OF_INPUT))
+            heartbeats = self.spark.range(rounds * files).withColumn("arrival_ts", end)
+            rows = union_all([filed, heartbeats])
+            dealt = rows.repartitionById(rounds * files, F.col("id").cast("int"))
+            dealt.select(messages.columns).write.option("maxRecordsPerFile", 0).parquet(path)
+            queue_files(Location(self.spark, path))
+
+        queue.commit(0, write)
+        return queue.stream(maxFilesPerTrigger=files)
+
     def export(self, name: str) -> DataFrame:
         rows = self._read(name).drop("location_ip", "body_text", "tags")
         return self._in_order(name, rows, "created_ts")
@@ -94,7 +128,7 @@ def decode_topic_messages(
     """Turn the three topics' JSON messages into typed events, and quarantine the bad ones."""
     job = _Replay(spark, data_dir, output_dir, batch_bytes)
     events = job.result(ingest.decode_messages(job, job.messages()))
-    return clock.without_heartbeats(events).withColumnRenamed("delivery_id", "message_id")
+    return events.withColumnRenamed("delivery_id", "message_id")
 
 
 def stream_drop_redeliveries(
@@ -133,7 +167,7 @@ def stream_idle_windows(
 ) -> DataFrame:
     """Close every half hour for every topic, even a silent one, with its timely and late events."""
     job = _Replay(spark, data_dir, output_dir, batch_bytes)
-    return job.result(topic_windows(job, job.messages(), deadline))
+    return job.result(topic_windows(job, job.messages(), deadline, REPLAY_CLOCK))
 
 
 def stream_resolve_roots(
@@ -236,11 +270,54 @@ def stream_active_post_reports(
     cadence: Cadence = Cadence(),
     disorder: timedelta = DISORDER,
     batch_bytes: int = BATCH_BYTES,
+    topics: Topics | None = None,
 ) -> DataFrame:
     """Run the whole statistics job, from JSON messages to a text report every 30 minutes."""
     job = _Replay(spark, data_dir, output_dir, batch_bytes)
-    lines = reports.active_post_reports(job, job.messages(), job.topics, cadence, disorder)
-    return job.result(lines)
+    ends = job.messages(), topics or job.topics
+    return job.result(reports.active_post_reports(job, *ends, cadence, disorder, REPLAY_CLOCK))
+
+
+def stream_slowest_topic_stats(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cadence: Cadence = Cadence(),
+    disorder: timedelta = DISORDER,
+    idle_timeout: timedelta = timedelta(0),
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Close each half hour of statistics only when the slowest topic has passed it.
+
+    The clock of the comment topic and of the like topic is its newest event time, so lag alone
+    loses nothing. ``closed_ts`` is the arrival of the event that closed the window, or null if the
+    end of input did. A topic that is silent for a non-zero ``idle_timeout`` is not waited for.
+    """
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
+    slowest = Clock(by_events=True, idle_timeout=idle_timeout, merged=True)
+    return job.result(reports.topic_post_stats(job, job.messages(), cadence, disorder, slowest))
+
+
+def stream_backlog_progress(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    cadence: Cadence = Cadence(),
+    disorder: timedelta = DISORDER,
+    rounds: int = 10,
+    topics: Topics | None = None,
+) -> DataFrame:
+    """Catch up on the topics in portions, sending reports on the way, and log each topic's rows.
+
+    Each of the ``rounds`` takes an equal share of every topic, closes the windows that the slowest
+    has passed, and sends their reports before more is decoded. Returns the totals after each.
+    """
+    job = _Replay(spark, data_dir, output_dir, BATCH_BYTES)
+    ends = job.messages_in_rounds(rounds), topics or job.topics
+    reports.active_post_reports(job, *ends, cadence, disorder, Clock(by_events=True))
+    return job.result(BatchTable(job.folder / "progress", PROGRESS))
 
 
 def approx_online_people(
@@ -266,7 +343,7 @@ def stream_interactions(
 ) -> DataFrame:
     """Match each answer to its parent's author, holding it for as long as the parent takes."""
     job = _Replay(spark, data_dir, output_dir, batch_bytes)
-    return clock.without_heartbeats(job.result(interactions.match_interactions(job, job.feed())))
+    return job.result(interactions.match_interactions(job, job.feed()))
 
 
 def stream_interactions_retained(
@@ -326,6 +403,27 @@ def stream_who_to_follow(
     return job.result(recommend.recommend(job, job.feed(), recommender, horizon, deadline))
 
 
+def stream_roster_who_to_follow(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Weights = Weights(),
+    horizon: timedelta = HORIZON,
+    k: int = LIST_LENGTH,
+    deadline: Deadline = Deadline(HOUR),
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Emit hourly recommendations for the many targets that the files of people name.
+
+    The profiles are indexed once, and each micro-batch only probes that index.
+    """
+    job = _Replay(spark, data_dir, output_dir, batch_bytes)
+    audience = Audience(*scan_roster(job.output, data_dir), read_profiles(spark, data_dir))
+    recommender = Recommender(audience, weights, k)
+    return job.result(recommend.recommend(job, job.feed(), recommender, horizon, deadline))
+
+
 def stream_follow_reports(
     spark: SparkSession,
     data_dir: str,
@@ -336,11 +434,12 @@ def stream_follow_reports(
     k: int = LIST_LENGTH,
     disorder: timedelta = DISORDER,
     batch_bytes: int = BATCH_BYTES,
+    topics: Topics | None = None,
 ) -> DataFrame:
     """Run the whole recommendation job, from JSON messages to an hourly text report."""
     job = _Replay(spark, data_dir, output_dir, batch_bytes)
-    recommender = job.recommender(weights, k)
-    texts = reports.follow_reports(job, job.messages(), job.topics, recommender, horizon, disorder)
+    recommender, ends = job.recommender(weights, k), (job.messages(), topics or job.topics)
+    texts = reports.follow_reports(job, *ends, recommender, horizon, disorder, REPLAY_CLOCK)
     return job.result(texts)
 
 
@@ -375,26 +474,37 @@ def export_to_result_topics(
 ) -> DataFrame:
     """Clean raw export files, publish their events, and send both reports from those topics.
 
-    Each stage has a subfolder of its own, with its counts. The events arrive at their own times,
-    and the end of the files closes every window. Returns the messages of the two result topics.
+    Each stage has a subfolder of its own, with its counts. The topics are read in portions of about
+    ``batch_bytes``. The events arrive at their own times, and the end of the files closes every
+    window. Returns the messages of the two result topics.
     """
-    folder = Output(spark, output_dir).folder
+    output = Output(spark, output_dir)
+    folder = output.folder
     cleaned, topics = (folder / "clean").path, FolderTopics(folder / "topics")
     clean_export_files(spark, data_dir, cleaned)
     publish_events(spark, cleaned, (folder / "publish").path, topics=topics)
 
     def follow(name: str, start: Callable[..., BatchTable], *more: Recommender) -> DataFrame:
         job = LiveJob(Output(spark, (folder / name).path), batch_bytes=batch_bytes)
-        history = ingest.Clock(by_events=True, end_of_input=True)
-        sent = start(job, topics.subscribe(EVENT_TOPICS.values()), topics, *more, clock=history)
+        events = topics.subscribe(EVENT_TOPICS.values(), batch_bytes)
+        sent = start(job, events, topics, *more, clock=Clock(by_events=True, end_of_input=True))
         job.run()
+        output.counts |= {f"{name}/{figure}": count for figure, count in job.figures().items()}
         return sent.read()
 
-    recommender = Recommender(read_target_audience(spark, data_dir))
-    lines = follow("statistics", reports.active_post_reports)
+    def recommendations() -> DataFrame:
+        recommender = Recommender(read_target_audience(spark, data_dir))
+        return follow("follow", reports.follow_reports, recommender)
+
+    lines, texts = concurrently(
+        spark, lambda: follow("statistics", reports.active_post_reports), recommendations
+    )
+    counts = output.counts
+    total = counts["statistics/sent"] + counts["follow/sent"]
+    output.report_counts(events=counts["statistics/events"], sent=total)
     sent = {
         reports.POST_STATS_TOPIC: whole_reports(paginate(lines)),
-        reports.RECOMMENDATION_TOPIC: follow("follow", reports.follow_reports, recommender),
+        reports.RECOMMENDATION_TOPIC: texts,
     }
     messages = union_all(rows.withColumn("topic", F.lit(topic)) for topic, rows in sent.items())
     in_order = numbered(messages, ["topic"], ["window_end"], "message_no")

@@ -9,7 +9,7 @@ from threadmill.plans.post_stats_sql import (
     TOTALS,
     snapshots,
 )
-from threadmill.plans.recommendations_sql import REPORT_TEXTS, best, scores
+from threadmill.plans.recommendations_sql import REPORT_TEXTS, ROSTER, best, scores
 from threadmill.plans.shared_sql import (
     ACTIVITY,
     DELIVERIES,
@@ -22,10 +22,10 @@ from threadmill.plans.shared_sql import (
     statement,
 )
 
-_MESSAGE_ACTIVITY = f"""{DECODED},
+MESSAGE_ACTIVITY = f"""{DECODED},
 deliveries AS (SELECT * RENAME (message_id AS delivery_id) FROM decoded),
 {ACTIVITY}"""
-_TIMELY_ANSWERS = f"timely AS (SELECT * FROM answers WHERE {is_timely('matched_ts', 60)})"
+TIMELY_ANSWERS = f"timely AS (SELECT * FROM answers WHERE {is_timely('matched_ts', 60)})"
 _SLIDING_END = f"{end_of('event_ts', 60)} + to_hours(unnest([0, 1, 2, 3])) AS window_end"
 
 DECODE_TOPIC_MESSAGES = statement(DECODED, "SELECT * FROM decoded")
@@ -97,8 +97,59 @@ STREAM_LATE_CORRECTIONS = statement(
         AND arrival_ts >= window_end + INTERVAL 60 SECOND GROUP BY ALL""",
 )
 STREAM_ACTIVE_POST_REPORTS = statement(
-    _MESSAGE_ACTIVITY, TIMELY_ACTIVITY, f"stats AS ({snapshots('timely')})", REPORT_LINES
-)
+    MESSAGE_ACTIVITY, TIMELY_ACTIVITY, f"stats AS ({snapshots('timely')})", REPORT_LINES
+)
+
+STREAM_SLOWEST_TOPIC_STATS = statement(
+    MESSAGE_ACTIVITY,
+    """clocked AS MATERIALIZED (
+        SELECT *, max(event_ts) FILTER (event_type = 'c') OVER so_far AS comment_clock,
+               max(event_ts) FILTER (event_type = 'l') OVER so_far AS like_clock,
+               CASE WHEN comment_clock < like_clock THEN comment_clock
+                    WHEN comment_clock >= like_clock THEN like_clock
+               END - INTERVAL 60 SECOND AS closed_up_to
+        FROM activity WINDOW so_far AS (ORDER BY arrival_ts, delivery_id))""",
+    f"""timely AS MATERIALIZED (
+        SELECT * FROM clocked
+        QUALIFY (lag(closed_up_to) OVER (ORDER BY arrival_ts, delivery_id)
+                 >= {end_of("event_ts", 30)}) IS NOT TRUE)""",
+    f"""SELECT *, (SELECT min(arrival_ts) FROM clocked WHERE closed_up_to >= window_end) AS closed_ts
+        FROM ({snapshots("timely")})""",
+)
+
+
+def backlog_progress(rounds: int) -> str:
+    """Each topic's totals after each of so many rounds."""
+    return statement(
+        DECODED,
+        """topics(topic) AS (VALUES ('postStream'), ('commentStream'), ('likeStream'))""",
+        f"rounds AS (SELECT unnest(range(1, {rounds + 1})) AS round_no)",
+        f"""taken AS MATERIALIZED (
+            SELECT topic, event_type, event_ts, {end_of("event_ts", 30)} AS window_end,
+                   1 + (row_number() OVER (PARTITION BY topic ORDER BY m.arrival_ts, message_id) - 1)
+                       // ((count(*) OVER (PARTITION BY topic) - 1) // {rounds} + 1) AS turn
+            FROM topic_messages m JOIN topics USING (topic) LEFT JOIN decoded USING (message_id))""",
+        f"""closings AS (
+            SELECT w.window_end,
+                   greatest(coalesce(min(turn) FILTER (event_type = 'c'), {rounds}),
+                            coalesce(min(turn) FILTER (event_type = 'l'), {rounds})) AS closed_in
+            FROM (SELECT DISTINCT window_end FROM taken) w
+            LEFT JOIN taken ON event_ts >= w.window_end + INTERVAL 60 SECOND GROUP BY 1)""",
+        """judged AS MATERIALIZED (
+            SELECT *, event_type <> 'p' AND closed_in < turn AS late
+            FROM taken LEFT JOIN closings USING (window_end))""",
+        """SELECT round_no, topics.topic, count(turn) AS messages_read,
+                  count(turn) - count(event_type) AS rejected,
+                  count(*) FILTER (late) AS late_events,
+                  count(*) FILTER (NOT late) AS counted_events, max(event_ts) AS clock_ts,
+                  (SELECT count(DISTINCT window_end) FROM judged
+                   WHERE event_type <> 'p' AND NOT late AND closed_in <= round_no) AS reports_sent
+           FROM (rounds CROSS JOIN topics)
+           LEFT JOIN judged ON judged.topic = topics.topic AND turn <= round_no GROUP BY 1, 2""",
+    )
+
+
+STREAM_BACKLOG_PROGRESS = backlog_progress(10)
 
 EXACT_ONLINE_PEOPLE = statement(
     FEED_ACTIVITY,
@@ -120,7 +171,7 @@ STREAM_INTERACTIONS_RETAINED = statement(
 
 STREAM_HOURLY_INTERACTIONS = statement(
     FEED_ANSWERS,
-    _TIMELY_ANSWERS,
+    TIMELY_ANSWERS,
     f"""SELECT date_trunc('hour', event_ts) AS window_start, {end_of("event_ts", 60)} AS window_end,
                owner_id, actor_id, count(*) AS interactions
         FROM timely GROUP BY ALL""",
@@ -128,7 +179,7 @@ STREAM_HOURLY_INTERACTIONS = statement(
 
 STREAM_SLIDING_PAIRS = statement(
     FEED_ANSWERS,
-    _TIMELY_ANSWERS,
+    TIMELY_ANSWERS,
     f"""SELECT window_end - INTERVAL 4 HOUR AS window_start, window_end, person_id, other_id,
                count(*) AS interactions
         FROM (SELECT owner_id AS person_id, actor_id AS other_id, {_SLIDING_END} FROM timely
@@ -137,10 +188,11 @@ STREAM_SLIDING_PAIRS = statement(
 )
 
 STREAM_WHO_TO_FOLLOW = statement(
-    FEED_ANSWERS, _TIMELY_ANSWERS, scores("timely"), best(), "SELECT * FROM best"
+    FEED_ANSWERS, TIMELY_ANSWERS, scores("timely"), best(), "SELECT * FROM best"
 )
+STREAM_ROSTER_WHO_TO_FOLLOW = f"WITH {ROSTER} FROM ({STREAM_WHO_TO_FOLLOW})"
 STREAM_FOLLOW_REPORTS = statement(
-    _MESSAGE_ACTIVITY, answers(), _TIMELY_ANSWERS, scores("timely"), best(), REPORT_TEXTS
+    MESSAGE_ACTIVITY, answers(), TIMELY_ANSWERS, scores("timely"), best(), REPORT_TEXTS
 )
 
 EXPORT_TO_RESULT_TOPICS = statement(
@@ -149,7 +201,7 @@ EXPORT_TO_RESULT_TOPICS = statement(
         SELECT *, event_ts AS arrival_ts, row_number() OVER () AS delivery_id FROM cleaned)""",
     ACTIVITY,
     answers(),
-    _TIMELY_ANSWERS,
+    TIMELY_ANSWERS,
     scores("timely"),
     best(),
     f"stats AS ({snapshots('activity')})",

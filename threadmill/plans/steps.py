@@ -64,6 +64,21 @@ def scan_profile_facts(output: Output, data_dir: str) -> DataFrame:
     return current_facts(lines.withColumnRenamed("folder", "relation"), F.struct(*FILE_ORDER))
 
 
+def scan_roster(
+    output: Output, data_dir: str, target_ids: tuple[int, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct targets and candidates according to the files ``targets`` and ``persons``.
+
+    Everyone in ``persons`` who is not a target is a candidate. ``target_ids`` replace the file.
+    """
+    layouts = [text_files.PERSONS] if target_ids else [text_files.PERSONS, text_files.TARGETS]
+    lines = scan_files(output, data_dir, *layouts, name="roster")
+    named = output.spark.range(1).select(F.explode(F.lit([*target_ids]).cast("array<long>")))
+    listed = lines.where(F.col("folder") == text_files.TARGETS.folder).select("person_id")
+    seekers = listed.union(named).distinct()
+    return seekers, lines.select("person_id").subtract(seekers).toDF("candidate_id")
+
+
 def store_clean_export(output: Output, export: Export) -> DataFrame:
     """Store the cleaned ``posts``, ``comments`` and ``likes``, and return them as events."""
 

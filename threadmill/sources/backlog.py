@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from threadmill.session import estimated_bytes, fixed_partitions
 from threadmill.sources.filesystem import Location
-from threadmill.sources.stored import Batches, BatchTable
+from threadmill.sources.stored import Batches, RollingTable
 
 BATCH_BYTES = 1 << 30
+FILES_PER_PORTION = 8
 PORTION = "_portion"
 
 
@@ -25,20 +26,20 @@ class Backlog:
     """
 
     def __init__(
-        self, folder: Location, schema: StructType | str, order: Sequence[str], batch_bytes: int
+        self, folder: Location, released: RollingTable, order: Sequence[str], batch_bytes: int
     ):
         if batch_bytes < 1:
             raise ValueError(f"batch_bytes must be positive, got {batch_bytes}")
         self._order, self._batch_bytes = order, batch_bytes
         self._waiting = Batches(folder / "waiting")
-        self._released = BatchTable(folder / "released", schema)
-        self._current_load = 0
+        self._released = released
+        self._next_load, self._portions = 0, deque[Location]()
 
     def add(self, rows: DataFrame, load_id: int) -> None:
         """Queue ``rows`` of known size, unless they are queued. Loads are numbered from 0."""
         # Even a small first load comes in halves, so that results appear before all is worked off.
         portions = max(math.ceil(estimated_bytes(rows) / self._batch_bytes), 1 if load_id else 2)
-        tasks = fixed_partitions(rows.sparkSession)
+        tasks = min(fixed_partitions(rows.sparkSession), FILES_PER_PORTION)
         rows = rows.select(self._released.schema.names)
         ordered = rows.repartitionByRange(portions * tasks, *self._order)
         number = F.format_string("%010d", F.floor(F.spark_partition_id() / tasks))
@@ -47,12 +48,13 @@ class Backlog:
 
     def release(self) -> bool:
         """Let the next portion into the stream. False if none is waiting."""
-        while (load := self._waiting.location(self._current_load)).exists():
-            if names := load.names(PORTION):
-                (load / names[0]).rename_to(self._released.location(self._released.next_id()))
-                return True
-            self._current_load += 1
-        return False
+        while not self._portions:
+            if not (load := self._waiting.location(self._next_load)).exists():
+                return False
+            self._portions.extend(load / name for name in load.names(PORTION))
+            self._next_load += 1
+        self._portions.popleft().rename_to(self._released.location(self._released.next_id()))
+        return True
 
     def stream(self) -> DataFrame:
         """The released portions."""

@@ -60,6 +60,20 @@ class Location:
         if storage.exists(new_path) or not storage.rename(path, new_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def set_modified(self, epoch_ms: int) -> None:
+        """Set the time by which a file stream orders this file."""
+        storage, path = self.hadoop()
+        storage.setTimes(path, epoch_ms, -1)
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file here."""
+        storage, path = self.hadoop()
+        stream = storage.open(path)
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Store a short UTF-8 document here."""
         self.write_bytes(text.encode())

@@ -17,13 +17,12 @@ COMMON_FIELDS = {"epoch_ms": "timestamp", "person_id": "personId", "post_id": "p
 COMMENT_FIELDS = {"comment_id": "commentId", "reply_to_comment_id": "replyToCommentId"}
 
 REJECTED_MESSAGE = f"{SCHEMAS['topic_messages']}, reason string"
-COPIES_PER_RUN = 100_000
 MAX_EPOCH_MS = 10**13 - 1
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode(events: DataFrame, event_type: str) -> DataFrame:
-    """The ``topic`` and ``payload`` for each event read from a cleaned file."""
+    """The ``payload`` for each event of a cleaned file, with ``event_ms`` and ``file_name``."""
     fields = [
         "created_text AS creationDate",
         "unix_millis(created_ts) AS timestamp",
@@ -33,24 +32,8 @@ def encode(events: DataFrame, event_type: str) -> DataFrame:
     ]
     if event_type == "c":
         fields += [f"{column} AS {field}" for column, field in COMMENT_FIELDS.items()]
-    return events.selectExpr(
-        f"'{EVENT_TOPICS[event_type]}' AS topic", f"to_json(struct({', '.join(fields)})) AS payload"
-    )
-
-
-def further_copies(offered: DataFrame, sent: DataFrame) -> DataFrame:
-    """Number the ``offered`` rows of each ``payload`` from 1; keep each ``copy`` not ``sent``."""
-    tallies = (
-        offered.select("payload", F.lit(0).alias("copy"))
-        .unionByName(sent)
-        .groupBy("payload")
-        .agg(F.expr("count_if(copy = 0)").alias("last"), F.expr("max(copy) + 1").alias("first"))
-        .where("first <= last")
-    )
-    # A flood of one message is dealt out in runs before the runs are unfolded.
-    runs = tallies.withColumn("first", F.expr(f"explode(sequence(first, last, {COPIES_PER_RUN}))"))
-    copies = F.sequence("first", F.least("last", F.col("first") + COPIES_PER_RUN - 1))
-    return runs.repartition("payload", "first").select("payload", F.explode(copies).alias("copy"))
+    payload = f"to_json(struct({', '.join(fields)})) AS payload"
+    return events.selectExpr(payload, "unix_millis(created_ts) AS event_ms", "file_name")
 
 
 def _parse_payload() -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,7 @@ from threadmill.sources.filesystem import Location
 
 BATCH_PREFIX = "batch-"
 CHANGES_PER_SNAPSHOT = 32
+RETIRED_AT_ONCE = 12
 
 
 class Batches:
@@ -43,11 +44,14 @@ class Batches:
         """Have ``write`` fill a folder and put it in place. False if the batch was there before."""
         if self.location(batch_id).exists():
             return False
-        staging = self.folder / "_staging" / f"{batch_id}-{uuid.uuid4().hex}"
+        staging = self._new_staging(batch_id)
         write(staging.path)
         staging.rename_to(self.location(batch_id))
         return True
 
+    def _new_staging(self, batch_id: int) -> Location:
+        return self.folder / "_staging" / f"{batch_id}-{uuid.uuid4().hex}"
+
 
 class BatchTable(Batches):
     """An append-only table."""
@@ -61,6 +65,30 @@ class BatchTable(Batches):
         self.commit(batch_id, rows.select(self.schema.names).write.parquet)
         return self.read([batch_id])
 
+    def append_observed(
+        self, rows: DataFrame, batch_id: int, keep: Column | None = None, **metrics: Column
+    ) -> dict[str, int]:
+        """Add the ``rows`` to ``keep`` as a batch, unless it exists or there are none.
+
+        Returns the ``metrics`` of all the rows. These are computed exactly once in any case, as
+        the state of a micro-batch requires.
+        """
+        seen, keep = Observation(), F.lit(True) if keep is None else keep
+        named = (how.alias(name) for name, how in metrics.items())
+        observed = rows.observe(seen, F.count_if(keep).alias("_kept"), *named)
+        writer = observed.where(keep).select(self.schema.names).write
+        if self.location(batch_id).exists():
+            writer.save(format="noop", mode="append")
+        else:
+            staging = self._new_staging(batch_id)
+            writer.parquet(staging.path)
+            if seen.get["_kept"]:
+                staging.rename_to(self.location(batch_id))
+            else:
+                storage, own_path = staging.hadoop()
+                storage.delete(own_path, True)
+        return {name: value for name, value in seen.get.items() if name in metrics}
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all."""
         chosen = self.ids() if batch_ids is None else batch_ids
@@ -75,11 +103,54 @@ class BatchTable(Batches):
         earlier = [other for other in self.ids() if other < batch_id]
         return self.read(earlier[-last:] if last else earlier)
 
-    def stream(self) -> DataFrame:
-        """The table as the source of a further streaming query."""
-        self.folder.make_folder()
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+    def stream(self, **options: int) -> DataFrame:
+        """The table as the source of a further streaming query, with the file source's options."""
+        reader = self.folder.spark.readStream.schema(self.schema).options(**options)
+        return reader.parquet((self.folder / f"{BATCH_PREFIX}*").path)
+
+
+class RollingTable(BatchTable):
+    """A table whose old batches retire to a subfolder, so that following it costs ever the same.
+
+    A stream lists all batches in place at every poll, and sees no retired one. The newest ``keep``
+    always stay in place. :meth:`read` still gives every batch.
+    """
+
+    def __init__(self, folder: Location, schema: StructType | str, keep: int = 2):
+        super().__init__(folder, schema)
+        self._keep, self._retired = keep, Batches(folder / "_retired")
+        self._retired_below = self.in_place()[0] if self._retired.folder.exists() else 0
+
+    def in_place(self) -> list[int]:
+        """The numbers of the batches that have not retired, ascending."""
+        return super().ids()
+
+    def location(self, batch_id: int) -> Location:
+        """Where a batch lies, retired or not."""
+        retired = batch_id < self._retired_below
+        return self._retired.location(batch_id) if retired else super().location(batch_id)
+
+    def ids(self) -> list[int]:
+        """The numbers of all batches, ascending."""
+        return self._retired.ids() + self.in_place()
+
+    def next_id(self) -> int:
+        """The number after the newest batch."""
+        return max(self.in_place(), default=-1) + 1
+
+    def before(self, batch_id: int, last: int | None = None) -> DataFrame:
+        """As for any table, but the retired batches are listed only if some are needed."""
+        earlier = [other for other in self.in_place() if other < batch_id]
+        if last and len(earlier) >= last:
+            return self.read(earlier[-last:])
+        return super().before(batch_id, last)
+
+    def retire(self, consumed: Sequence[int]) -> None:
+        """Move away the oldest batches, which every stream has ``consumed``, if they are many."""
+        if len(consumed) >= self._keep + RETIRED_AT_ONCE:
+            for batch_id in consumed[: -self._keep]:
+                self.location(batch_id).rename_to(self._retired.location(batch_id))
+                self._retired_below = batch_id + 1
 
 
 class KeyedTable:

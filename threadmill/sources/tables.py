@@ -18,6 +18,7 @@ SCHEMAS = {
     "post_likes": "person_id long, post_id long, created_ts timestamp",
     "blacklist": "comment_id long",
     "file_lines": "line_id long, folder string, file_name string, line_text string",
+    "roster_lines": "line_id long, folder string, file_name string, line_text string",
     "feed": (
         "delivery_id long, event_type string, person_id long, post_id long, comment_id long, "
         "reply_to_comment_id long, event_ts timestamp, arrival_ts timestamp"

@@ -103,27 +103,38 @@ LIKE_LOAD = Layout(
 )
 LOAD_LAYOUTS = {"p": POST_LOAD, "c": COMMENT_LOAD, "l": LIKE_LOAD}
 
+# The people of the network, and those of them who receive hourly recommendations.
+PERSONS = Layout("persons", (Field("person_id", 0),), open_ended=True)
+TARGETS = Layout("targets", PERSONS.fields, open_ended=True)
+
 
 def profile_layout(relation: str) -> Layout:
     """The layout of the update files for one profile relation, which names their folder."""
     return Layout(relation, (Field("person_id", 0), Field("value_id", 1)), open_ended=True)
 
 
+def line_position() -> Column:
+    """A number that rises along the lines of a text file, for the rows of a scan.
+
+    Large files are read in splits. A split has no more lines than bytes, so its byte offset plus
+    the line's position in the task keeps the order of the file without sorting it.
+    """
+    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << 33)
+
+
 def read_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The lines of one folder of files: ``file_name``, ``line_id`` in file order, ``line_text``.
 
-    They come from the table ``file_lines`` if ``data_dir`` has one, and otherwise from the text
-    files in ``data_dir/folder``.
+    They come from the table ``file_lines``, or for lists of people ``roster_lines``, if
+    ``data_dir`` has that, and otherwise from the text files in ``data_dir/folder``.
     """
-    if table_location(spark, data_dir, "file_lines").exists():
-        lines = read_table(spark, data_dir, "file_lines")
+    table = "roster_lines" if folder in (PERSONS.folder, TARGETS.folder) else "file_lines"
+    if table_location(spark, data_dir, table).exists():
+        lines = read_table(spark, data_dir, table)
         return lines.where(F.col("folder") == folder).select("file_name", "line_id", "line_text")
-    # Large files are read in splits. A split has no more lines than bytes, so its byte offset plus
-    # the line's position in the task keeps the order of the file without sorting it.
-    position = F.monotonically_increasing_id() % (1 << 33)
     return spark.read.text((Location(spark, str(data_dir)) / folder).path).select(
         F.url_decode(F.expr("replace(_metadata.file_name, '+', '%2B')")).alias("file_name"),
-        (F.col("_metadata.file_block_start") + position).alias("line_id"),
+        line_position().alias("line_id"),
         F.col("value").alias("line_text"),
     )
 

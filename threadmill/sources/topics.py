@@ -1,44 +1,78 @@
 """Topics to publish to and subscribe to: folders, or a Kafka cluster.
 
-Both deliver ``message_id``, ``topic``, ``arrival_ts`` and ``payload``.
+Both deliver ``message_id``, ``topic``, ``arrival_ts`` and ``payload``. A batch of events is
+published in the order of their times, so that a reader can work through it in bounded portions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+import time
+from collections.abc import Collection, Iterable, Iterator
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from threadmill.functions.time import iso_time
+from threadmill.functions.time import HALF_HOUR, iso_time, micros
 from threadmill.operators.joins import union_all
 from threadmill.operators.reports import whole_reports
 from threadmill.session import fixed_partitions
+from threadmill.sources.backlog import BATCH_BYTES
 from threadmill.sources.filesystem import Location
 from threadmill.sources.scratch import ScratchTable, scratch_scope
 from threadmill.sources.stored import Batches, BatchTable
 from threadmill.sources.tables import SCHEMAS
+from threadmill.sources.text_files import line_position
 
+MESSAGES_PER_FILE = 1_000_000
 RECORD_ID = "record-id"
+REPEAT_WINDOW = timedelta(hours=6)
+# Kafka limits a read by records, so a size in bytes is turned into a number of typical messages.
+MESSAGE_BYTES = 128
+# The producer's default limit for a request, and what a record takes of it beside its value.
+MAX_REQUEST_BYTES = 1 << 20
+RECORD_OVERHEAD_BYTES = 256
 
 
 class Topics(Protocol):
     """What jobs need from a message broker."""
 
     def publish(self, topic: str, messages: DataFrame, batch_id: int) -> None:
-        """Send each ``copy`` of each ``payload`` as a message without a key."""
+        """Send each ``copy`` of each ``payload`` without a key, in the order of ``event_ms``."""
 
     def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
         """Send the pages of text reports."""
 
-    def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        """A stream of the topics' messages from their start."""
+    def subscribe(self, topics: Collection[str], batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A stream of the topics' messages from their start, about ``batch_bytes`` at a time."""
 
     def read(self, topics: Iterable[str]) -> DataFrame:
         """The messages published so far."""
 
+    def read_reports(self, topic: str) -> DataFrame:
+        """Each ``line_text`` of each ``report_id``, with ``part`` and ``line_id`` to order by."""
+
+
+def _share(batch_bytes: int, topics: Collection[str], unit: int = 1) -> int:
+    """Each topic's share of a micro-batch, in units of so many bytes."""
+    if batch_bytes < 1:
+        raise ValueError(f"batch_bytes must be positive, got {batch_bytes}")
+    return max(batch_bytes // len(topics) // unit, 1)
+
+
+def queue_files(folder: Location) -> None:
+    """Date the files of one write by task and number, as a file stream takes the oldest first."""
+
+    def position(name: str) -> list[int]:
+        return [*map(int, re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups())]
+
+    names = sorted(folder.names("part-"), key=position)
+    for epoch_ms, name in enumerate(names, time.time_ns() // 10**6 - len(names)):
+        (folder / name).set_modified(epoch_ms)
+
 
 def write_reports(pages: DataFrame, path: str) -> None:
     """Write a folder per window, whose files in name order make up that window's report."""
@@ -58,27 +92,47 @@ def write_reports(pages: DataFrame, path: str) -> None:
 class FolderTopics:
     """One folder per topic. A batch is published exactly once, however often it is retried."""
 
-    def __init__(self, root: Location):
-        self.root = root
+    def __init__(self, root: Location, messages_per_file: int = MESSAGES_PER_FILE):
+        self.root, self._messages_per_file = root, messages_per_file
 
     def publish(self, topic: str, messages: DataFrame, batch_id: int) -> None:
         """Store each ``payload`` with an id and the current time, as a broker would."""
         message_id = F.xxhash64(F.lit(topic), F.lit(batch_id), F.monotonically_increasing_id())
         envelope = {"message_id": message_id, "topic": F.lit(topic), "arrival_ts": F.now()}
-        self._table(topic).append(messages.withColumns(envelope), batch_id)
+        table, order = self._table(topic), ["event_ms", F.xxhash64("payload"), "copy"]
+        in_order = messages.repartitionByRange(*order).sortWithinPartitions("event_ms")
+        writer = in_order.withColumns(envelope).select(table.schema.names).write
+
+        def write(path: str) -> None:
+            writer.option("maxRecordsPerFile", self._messages_per_file).parquet(path)
+            queue_files(Location(self.root.spark, path))
+
+        table.commit(batch_id, write)
 
     def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
         """Store the reports as text files, in a folder per batch and window."""
         Batches(self.root / topic).commit(batch_id, lambda path: write_reports(pages, path))
 
-    def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        """A stream of the topics' messages from their start."""
-        return union_all(self._table(topic).stream() for topic in topics)
+    def subscribe(self, topics: Collection[str], batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A stream of the topics' messages: whole files, of each topic at least one at a time."""
+        share = _share(batch_bytes, topics)
+        return union_all(self._table(topic).stream(maxBytesPerTrigger=share) for topic in topics)
 
     def read(self, topics: Iterable[str]) -> DataFrame:
         """The messages published so far."""
         return union_all(self._table(topic).read() for topic in topics)
 
+    def read_reports(self, topic: str) -> DataFrame:
+        """The lines of the reports. A report is named by its folder, and a part by its file."""
+        batches, origin = Batches(self.root / topic), F.col("_metadata.file_path")
+        folders = [batches.location(batch_id).path for batch_id in batches.ids()]
+        return self.root.spark.read.text(folders, recursiveFileLookup=True).select(
+            F.regexp_extract(origin, r"([^/]+/[^/]+)/[^/]+\z", 1).alias("report_id"),
+            F.col("_metadata.file_name").alias("part"),
+            line_position().alias("line_id"),
+            F.col("value").alias("line_text"),
+        )
+
     def _table(self, topic: str) -> BatchTable:
         return BatchTable(self.root / topic, SCHEMAS["topic_messages"])
 
@@ -86,40 +140,70 @@ class FolderTopics:
 class KafkaTopics:
     """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path.
 
+    ``options`` go to the connector for every read and write, and override ours.
+
     Spark's Kafka sink is at-least-once: a batch that fails halfway is sent again in full. Every
-    record therefore has a header that names it, by which :meth:`subscribe` and :meth:`read` drop
-    the repeats.
+    record therefore has a header that names it. By that, :meth:`read` drops all repeats, and
+    :meth:`subscribe` those that it meets within ``repeat_window`` of the first.
     """
 
-    def __init__(self, spark: SparkSession, bootstrap_servers: str, **options: str):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        bootstrap_servers: str,
+        repeat_window: timedelta = REPEAT_WINDOW,
+        **options: str,
+    ):
+        self.spark, self._repeat_window = spark, repeat_window
         self.options = {"kafka.bootstrap.servers": bootstrap_servers, **options}
 
     def publish(self, topic: str, messages: DataFrame, batch_id: int) -> None:
-        """Send each ``payload`` as a message without a key."""
-        self._send(topic, event_records(messages))
+        """Send each ``payload`` without a key, one half hour of events after the other."""
+        half_hour = F.floor(F.col("event_ms") * 1000 / micros(HALF_HOUR))
+        timed = messages.withColumn("turn", half_hour).hint("rebalance", "turn")
+        with scratch_scope():
+            for part in _in_turn(timed):
+                self._send(topic, event_records(part))
 
     def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
         """Send each window's whole report as one message without a key, in window order."""
+        limit = int(self.options.get("kafka.max.request.size", MAX_REQUEST_BYTES))
         with scratch_scope():
-            for record in report_records(pages):
+            for record in report_records(pages, limit):
                 self._send(topic, record)
 
-    def subscribe(self, topics: Iterable[str]) -> DataFrame:
-        """A stream of the topics' messages from their start."""
-        return self._load(self.spark.readStream, topics)
+    def subscribe(self, topics: Collection[str], batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A stream of the topics' messages. Each topic is a source with a limit of its own."""
+        limit = {"maxOffsetsPerTrigger": _share(batch_bytes, topics, MESSAGE_BYTES)}
+        records = (self._load(self.spark.readStream, [topic], **limit) for topic in topics)
+        return from_kafka_records(union_all(records), self._repeat_window)
 
     def read(self, topics: Iterable[str]) -> DataFrame:
         """The messages published so far."""
-        return self._load(self.spark.read, topics)
+        return from_kafka_records(self._load(self.spark.read, topics))
+
+    def read_reports(self, topic: str) -> DataFrame:
+        """The lines of the reports. A report is named by its arrival and id, and has one part."""
+        report_id = F.concat_ws("/", iso_time("arrival_ts"), "message_id").alias("report_id")
+        text = F.nvl("payload", F.lit(""))
+        lines = F.posexplode(F.split(text, "\n")).alias("line_id", "line_text")
+        return self.read([topic]).select(report_id, F.lit("").alias("part"), lines)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, topics: Iterable[str]) -> DataFrame:
-        options = {"startingOffsets": "earliest", "subscribe": ",".join(topics), **self.options}
-        source = reader.format("kafka").options(includeHeaders="true", **options)
-        return from_kafka_records(source.load())
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, topics: Iterable[str], **limits: int
+    ) -> DataFrame:
+        ours = {"subscribe": ",".join(topics), "startingOffsets": "earliest", **limits}
+        return reader.load(format="kafka", **{**ours, **self.options, "includeHeaders": True})
 
     def _send(self, topic: str, records: DataFrame) -> None:
-        records.write.format("kafka").options(topic=topic, **self.options).save()
+        records.write.save(format="kafka", topic=topic, **self.options)
+
+
+def _in_turn(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store ``rows``, and give those of each ``turn`` as a table, in ascending order."""
+    stored = ScratchTable(rows, partition_by="turn").rows
+    for (turn,) in sorted(stored.select("turn").distinct().collect()):
+        yield stored.where(F.col("turn") == turn)
 
 
 def _id_header(record_id: Column) -> Column:
@@ -133,25 +217,41 @@ def event_records(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("payload").alias("value"), _id_header(record_id))
 
 
-def report_records(pages: DataFrame) -> Iterator[DataFrame]:
+def report_records(pages: DataFrame, request_bytes: int = MAX_REQUEST_BYTES) -> Iterator[DataFrame]:
     """For each window in order, a table of one row for Spark's Kafka sink.
 
     The reports are joined and stored in parallel. They keep their order in Kafka if each is sent
-    before the next, since all go to one partition.
+    before the next, since all go to one partition. If any is too large for ``request_bytes``, that
+    is an error before the first is joined.
     """
-    reports = whole_reports(pages).withColumn("window", F.unix_micros("window_end"))
-    stored = ScratchTable(reports, partition_by="window").rows
+    size = F.sum(F.octet_length("report")) + RECORD_OVERHEAD_BYTES
+    sizes = pages.groupBy(iso_time("window_end").alias("end")).agg(size.alias("size"))
+    if (largest := sizes.orderBy(F.desc("size")).first()) and largest.size > request_bytes:
+        raise ValueError(
+            f"the report up to {largest.end} needs a request of {largest.size} bytes, but "
+            f"kafka.max.request.size is {request_bytes}; raise it and the topic's max.message.bytes"
+        )
+    reports = whole_reports(pages).withColumn("turn", F.unix_micros("window_end"))
     partition, header = F.lit(0).alias("partition"), _id_header(iso_time("window_end"))
-    for (window,) in sorted(stored.select("window").distinct().collect()):
-        report = stored.where(F.col("window") == window)
+    for report in _in_turn(reports):
         yield report.select(F.col("report").alias("value"), partition, header)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages, without the repeats of a record that has an id."""
+def from_kafka_records(records: DataFrame, repeat_window: timedelta = REPEAT_WINDOW) -> DataFrame:
+    """Rows of Spark's Kafka source as messages, without the repeats of a record that has an id.
+
+    A stream remembers an id for ``repeat_window`` after reading it. A watermark on the records' own
+    times would instead drop those of a partition that lags.
+    """
     named = f"string(get(filter(headers, header -> header.key = '{RECORD_ID}'), 0).value)"
     record_id = F.nvl(F.expr(named), F.concat_ws("@", "offset", "partition"))
-    distinct = records.withColumn("record_id", record_id).dropDuplicates(["topic", "record_id"])
+    known, key = records.withColumn("record_id", record_id), ["topic", "record_id"]
+    if records.isStreaming:
+        timed = known.withColumn("read_ts", F.current_timestamp())
+        timed = timed.withWatermark("read_ts", f"{micros(repeat_window)} microseconds")
+        distinct = timed.dropDuplicatesWithinWatermark(key)
+    else:
+        distinct = known.dropDuplicates(key)
     return distinct.selectExpr(
         "xxhash64(topic, record_id) AS message_id",
         "topic",

@@ -67,7 +67,7 @@ def resolve_roots(job: LiveJob, comments: DataFrame) -> SinkTable:
     as input, so even a chain that arrives shuffled needs only logarithmically many. When the job
     ends, the comments without a root are listed in ``waiting``.
     """
-    climbs, jumps = (BatchTable(job.folder / name, WALK) for name in ("climbs", "jumps"))
+    climbs, jumps = (job.table(name, WALK) for name in ("climbs", "jumps"))
 
     def climb(batch: DataFrame, batch_id: int) -> None:
         fresh = sighted(batch, ["comment_id"], "row").where("is_new").select("comment_id", "row.*")

@@ -2,22 +2,26 @@
 
 Streams deliver rows in the order of ``arrival_ts``. A row that has nothing but an ``arrival_ts`` is
 a *heartbeat*: it moves the clock while the source is idle, and one far in the future ends a finite
-input by closing every window.
+input by closing every window. A stream whose rows may be ahead of its clock gives that in a column
+``clock_ts``, and no later row arrives before it.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.lateness import Deadline
 from threadmill.functions.time import micros, millis_between, window_end
-from threadmill.streaming.job import LiveJob, SinkTable
+from threadmill.sources.stored import BatchTable
+from threadmill.streaming.job import LiveJob
 
 IS_HEARTBEAT = "delivery_id IS NULL"
-END_OF_INPUT = "TIMESTAMP '9999-01-01T00:00:00Z'"
+CLOCK = "clock_ts"
+END_MICROS = int(datetime(9999, 1, 1, tzinfo=UTC).timestamp()) * 10**6
+END_OF_INPUT = f"timestamp_micros({END_MICROS})"
 WINDOW_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
 
 
@@ -31,38 +35,47 @@ def time_window(column: str, length: timedelta, every: timedelta | None = None)
     return F.window(column, *(f"{micros(span)} microseconds" for span in (length, every or length)))
 
 
-def keep_late_rows(job: LiveJob, stream: DataFrame, deadline: Deadline) -> SinkTable:
-    """Append the rows that missed their window to the side table ``late``, and count them."""
-    late = stream.where(deadline.missed()).withColumns(
+def keep_late_rows(job: LiveJob, stream: DataFrame, deadline: Deadline) -> BatchTable:
+    """Append the rows that missed their window to the side table ``late``.
+
+    The job counts the rows that are ``read``, ``on_time`` and ``late``.
+    """
+    described = without_heartbeats(stream).withColumns(
         {
             "window_end": window_end("event_ts", deadline.every),
             "late_by_ms": millis_between(deadline.closes_at(), "arrival_ts"),
         }
     )
-    table = job.append("late", late)
-    job.count("late", lambda: table.read().count())
+    table, late = BatchTable(job.folder / "late", described.schema), deadline.missed()
+    counts = {"read": F.count("*"), "on_time": F.count_if(~late), "late": F.count_if(late)}
+    job.store("late", table, described, late, **counts)
     return table
 
 
-def on_time(job: LiveJob, stream: DataFrame, deadline: Deadline, wanted: Column) -> DataFrame:
+def watermarked(stream: DataFrame, deadline: Deadline, wanted: Column | bool = True) -> DataFrame:
     """The ``wanted`` rows that met their deadline, with a watermark on ``event_ts``.
 
-    The others go to :func:`keep_late_rows`. A second watermark follows ``arrival_ts``, and Spark
-    heeds the slower of the two. An event dated in the future therefore cannot close windows early,
-    and Spark never has to drop a row that was on time.
+    A second watermark follows the source's clock, and Spark heeds the slower of the two. An event
+    dated in the future therefore cannot close windows early, and Spark never has to drop a row that
+    was on time.
     """
-    keep_late_rows(job, stream.where(wanted), deadline)
     delay = f"{micros(deadline.disorder)} microseconds"
     # The last filters name event_ts, which is never null, to stay above the watermarks.
     events = (
-        stream.where((wanted & ~deadline.missed()) | F.expr(IS_HEARTBEAT))
+        stream.where((~deadline.missed() & wanted) | F.expr(IS_HEARTBEAT))
         .withColumn("event_ts", F.coalesce("event_ts", "arrival_ts"))
         .withWatermark("event_ts", delay)
         .where(f"NOT {IS_HEARTBEAT} OR event_ts IS NULL")
     )
     clock = (
-        stream.selectExpr("arrival_ts AS event_ts")
+        stream.selectExpr(f"{CLOCK if CLOCK in stream.columns else 'arrival_ts'} AS event_ts")
         .withWatermark("event_ts", delay)
         .where("event_ts IS NULL")
     )
     return events.unionByName(clock, allowMissingColumns=True)
+
+
+def on_time(job: LiveJob, stream: DataFrame, deadline: Deadline, wanted: Column) -> DataFrame:
+    """Like :func:`watermarked`, and the other ``wanted`` rows go to :func:`keep_late_rows`."""
+    keep_late_rows(job, stream.where(wanted), deadline)
+    return watermarked(stream, deadline, wanted)

@@ -2,112 +2,36 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.time import at_micros
 from threadmill.operators.history import EVENT_IDENTITY
-from threadmill.operators.interactions import ARRIVAL_ORDER
-from threadmill.operators.joins import union_all
 from threadmill.sources import messages as codec
-from threadmill.sources.scratch import ScratchTable
 from threadmill.sources.stored import BatchTable
 from threadmill.sources.tables import SCHEMAS
-from threadmill.streaming.clock import END_OF_INPUT
 from threadmill.streaming.first_seen import least_so_far, sighted
 from threadmill.streaming.job import LiveJob
 
 
-@dataclass(frozen=True)
-class Clock:
-    """What moves the time of a job that follows topics.
-
-    With ``by_events``, for history that was published long after it happened, each event is taken
-    to have arrived at its own time. Otherwise a running job sends itself a ``heartbeat`` that
-    often, so windows close while the topics are silent. ``end_of_input`` closes all windows after
-    what the topics hold now; anything that comes later is late.
-    """
-
-    by_events: bool = False
-    end_of_input: bool = False
-    heartbeat: timedelta = timedelta(seconds=60)
-
-
-def decode_messages(
-    job: LiveJob, messages: DataFrame, then: Callable[[DataFrame, int], None] | None = None
-) -> BatchTable:
+def decode_messages(job: LiveJob, messages: DataFrame) -> BatchTable:
     """Append decoded messages to ``events``, in the shape of the feed, and the rest to quarantine.
 
-    The message id becomes the delivery id, and heartbeats are passed on. ``then`` gets each batch
-    of events.
+    The message id becomes the delivery id.
     """
-    decoded = codec.decode(messages)
     events = BatchTable(job.folder / "events", SCHEMAS["feed"])
     rejects = BatchTable(job.folder / "quarantine/messages", codec.REJECTED_MESSAGE)
+    tally, rows = job.tally("decode", "events", "quarantine/messages"), F.count("*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         deliveries = codec.decoded_events(batch).withColumnRenamed("message_id", "delivery_id")
-        heartbeats = batch.where("message_id IS NULL").select("arrival_ts")
-        stored = events.append(union_all([deliveries, heartbeats]), batch_id)
-        rejects.append(codec.rejected_messages(batch).where("message_id IS NOT NULL"), batch_id)
-        if then:
-            then(stored, batch_id)
+        accepted = events.append_observed(deliveries, batch_id, rows=rows)["rows"]
+        bad = rejects.append_observed(codec.rejected_messages(batch), batch_id, rows=rows)["rows"]
+        tally.add(batch_id, {"events": accepted, "quarantine/messages": bad})
 
-    job.for_each_batch("decode", decoded, handle)
-    job.count("quarantine/messages", lambda: rejects.read().count())
+    job.for_each_batch("decode", codec.decode(messages.where("message_id IS NOT NULL")), handle)
     return events
 
 
-def _heartbeats(job: LiveJob, clock: Clock) -> DataFrame:
-    table, next_beat = BatchTable(job.folder / "heartbeats", "arrival_ts timestamp"), 0.0
-
-    def send(moment: Column) -> None:
-        table.append(job.spark.range(1).select(moment.alias("arrival_ts")), table.next_id())
-
-    def beat() -> None:
-        nonlocal next_beat
-        if time.monotonic() >= next_beat:
-            next_beat = time.monotonic() + clock.heartbeat.total_seconds()
-            send(F.now())
-
-    if clock.end_of_input:
-        send(F.expr(END_OF_INPUT))
-    elif not clock.by_events:
-        job.while_running(beat)
-    return table.stream()
-
-
-def live_feed(job: LiveJob, messages: DataFrame, clock: Clock = Clock()) -> DataFrame:
-    """The events in ``messages``, in arrival order and in the job's bounded portions.
-
-    Decoding needs no order, so it takes all that the topics hold and sorts it into a backlog.
-    Limiting each topic's reads instead would let one topic run ahead and make the others late.
-
-    The clock never runs backwards: an event that shows up behind it arrives at the clock's time. It
-    is then either still in time for its window or counted as late, and never silently dropped.
-    """
-    backlog = job.backlog("events", SCHEMAS["feed"], ARRIVAL_ORDER)
-    reached = BatchTable(job.folder / "clock", "micros long")
-
-    def enqueue(events: DataFrame, batch_id: int) -> None:
-        before = reached.before(batch_id, last=1).select(F.max("micros")).first()[0]
-        own = F.nvl("event_ts", "arrival_ts") if clock.by_events else F.col("arrival_ts")
-        timed = events.withColumn("arrival_ts", F.greatest(own, at_micros(before)))
-        load = ScratchTable(timed, newest=F.unix_micros(F.max("arrival_ts")))
-        backlog.add(load.rows, batch_id)
-        now = F.lit(load.metrics["newest"] or before).cast("long")
-        reached.append(job.spark.range(1).select(now.alias("micros")), batch_id)
-
-    # Sources are polled in order, so a batch with a heartbeat also has the messages before it.
-    decode_messages(job, union_all([_heartbeats(job, clock), messages]), then=enqueue)
-    return backlog.stream()
-
-
 def drop_redeliveries(job: LiveJob, feed: DataFrame) -> BatchTable:
     """Append the first copy of each event to ``first_copies``, however late further copies come."""
     copies = feed.where("delivery_id IS NOT NULL").select(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,8 @@ from threadmill.sources.backlog import BATCH_BYTES, Backlog
 from threadmill.sources.filesystem import Location
 from threadmill.sources.output import Output
 from threadmill.sources.scratch import ScratchTable, scratch_scope
+from threadmill.sources.stored import BatchTable, RollingTable
+from threadmill.streaming.tally import Tally
 
 # Lifetime state outgrows any heap, so it lives in RocksDB and is checkpointed incrementally.
 STATE_SETTINGS = {
@@ -40,6 +43,7 @@ LOCAL_DISK_SETTINGS = {
 
 # How soon a later stage of a running job picks up what an earlier one has written.
 STAGE_PAUSE = timedelta(seconds=1)
+PASSES_PER_TIDYING = 4
 
 # A query copies the session's settings when it starts, so only one may start at a time.
 _starting = Lock()
@@ -56,10 +60,6 @@ class SinkTable:
         """The rows committed so far."""
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
 
-    def stream(self) -> DataFrame:
-        """The table as a source. A micro-batch of it always holds whole commits."""
-        return self.folder.spark.readStream.schema(self.schema).parquet(self.folder.path)
-
 
 class LiveJob:
     """The queries of a job, with their tables and checkpoints in one output folder.
@@ -68,8 +68,9 @@ class LiveJob:
     for new input that often until it is stopped. Either way, a job that is started again on the
     same folder resumes where it was.
 
-    A backlog is let in by portions of about ``batch_bytes``. Each passes through all the stages
-    before the next one enters, so no stage ever has more than that in a micro-batch.
+    Input comes in portions: as the source admits them, or of about ``batch_bytes`` from a backlog.
+    Each passes through all the stages before the next one enters, so no stage ever has more in a
+    micro-batch. After each, the figures in ``row_counts.json`` are brought up to date.
     """
 
     def __init__(
@@ -81,7 +82,29 @@ class LiveJob:
         self._queries: list[StreamingQuery] = []
         self._backlogs: list[Backlog] = []
         self._chores: list[Callable[[], None]] = []
+        self._last_steps: list[Callable[[], object]] = []
+        self._intakes: list[tuple[str, DataStreamWriter]] = []
+        self._stages: list[StreamingQuery] = []
         self._counters: dict[str, Callable[[], int]] = {}
+        self._tallies: list[Tally] = []
+        self._reported: dict[str, int] = {}
+        self._tables: list[RollingTable] = []
+        self._handling: list[Lock] = []
+        self._settling, self._passes = Lock(), 0
+
+    def table(self, name: str, schema: StructType | str, keep: int = 2) -> RollingTable:
+        """A working table, whose batches retire once all the job's queries have consumed them."""
+        self._tables.append(RollingTable(self.folder / name, schema, keep))
+        return self._tables[-1]
+
+    def tally(self, stage: str, *names: str) -> Tally:
+        """Running counts of these ``names``, which the job reports while it runs."""
+        self._tallies.append(Tally(self.folder / "_tallies" / stage, names))
+        return self._tallies[-1]
+
+    def figures(self) -> dict[str, int]:
+        """The running counts of all stages, since the job first started in its folder."""
+        return {name: total for tally in self._tallies for name, total in tally.totals.items()}
 
     def append(self, name: str, stream: DataFrame) -> SinkTable:
         """Start appending ``stream`` to the table ``name``."""
@@ -89,6 +112,53 @@ class LiveJob:
         self._start(name, stream.writeStream.format("parquet").option("path", table.folder.path))
         return table
 
+    def store(
+        self,
+        name: str,
+        table: BatchTable,
+        stream: DataFrame,
+        keep: Column | None = None,
+        **counts: Column,
+    ) -> None:
+        """Start appending the rows to ``keep`` to ``table``, and tally ``counts`` of all rows."""
+        tally = self.tally(name, *counts)
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            if observed := table.append_observed(batch, batch_id, keep, **counts):
+                tally.add(batch_id, observed)
+
+        self._start(name, stream.writeStream.foreachBatch(run))
+
+    def hand_over(self, name: str, stream: DataFrame) -> DataFrame:
+        """End a query with ``stream``, and return its rows as the source of further queries."""
+        table = self.table(name, stream.schema)
+        self.store(name, table, stream)
+        self.next_stage()
+        return table.stream()
+
+    def admit(
+        self,
+        name: str,
+        source: DataFrame,
+        take: Callable[[DataFrame, int], None],
+        afterwards: Callable[[int], None],
+    ) -> None:
+        """Have ``take`` pass each micro-batch of ``source`` on, which it may read only once.
+
+        The next is read when all stages have worked this one off and ``afterwards`` has run. The
+        query therefore starts only when the job first catches up.
+        """
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                take(batch, batch_id)
+            if not self._settle():
+                raise InterruptedError(f"a stage stopped before it had finished batch {batch_id}")
+            afterwards(batch_id)
+
+        self._intakes.append((name, self._triggered(source.writeStream.foreachBatch(run))))
+        self.next_stage()
+
     def for_each_batch(
         self,
         name: str,
@@ -102,56 +172,73 @@ class LiveJob:
         it, and ``handle`` gets adaptive execution, which streaming plans lack. Scratch tables
         last only as long as the batch.
         """
+        self._handling.append(handling := Lock())
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
+            with handling, scratch_scope():
                 handle(ScratchTable(batch, self.spark).rows, batch_id)
 
         self._start(name, stream.writeStream.outputMode(mode).foreachBatch(run))
 
     def count(self, name: str, counter: Callable[[], int]) -> None:
-        """Have a figure in the ``row_counts`` report that the job leaves when it ends."""
+        """Add a figure that is no running count to the report that the job leaves when it ends."""
         self._counters[name] = counter
 
     def backlog(self, name: str, schema: StructType | str, order: Sequence[str]) -> Backlog:
         """A backlog that this job works off while it runs."""
         self.next_stage()
-        backlog = Backlog(self.folder / "backlog" / name, schema, order, self._batch_bytes)
+        released = self.table(f"backlog/{name}/released", schema)
+        backlog = Backlog(self.folder / "backlog" / name, released, order, self._batch_bytes)
         self._backlogs.append(backlog)
         return backlog
 
+    @property
+    def keeps_running(self) -> bool:
+        """Whether the job goes on looking for input until it is stopped."""
+        return self._interval is not None
+
     def while_running(self, chore: Callable[[], None]) -> None:
         """Have a job with an interval call ``chore`` whenever it has caught up."""
         self._chores.append(chore)
 
+    def once_caught_up(self, step: Callable[[], object]) -> None:
+        """Have ``step`` run once, when the input that was there at the start is worked off."""
+        self._last_steps.append(step)
+
     def next_stage(self) -> None:
         """Call before starting a query that reads what this job writes, commit by commit."""
         self._follows_own_tables = True
 
     def catch_up(self) -> None:
         """Run until no portion waits and no query has input, not even from a later query."""
+        while self._intakes:
+            self._queries.insert(0, self._launch(*self._intakes.pop()))
         while True:
             before = self._positions()
-            for query in self._queries:
-                query.processAllAvailable()
+            for intake in self._queries[: len(self._queries) - len(self._stages)]:
+                intake.processAllAvailable()
+            self._settle()
             if not self._is_active():
                 return
-            released = sum(backlog.release() for backlog in self._backlogs)
-            if not released and self._positions() == before:
+            if sum(backlog.release() for backlog in self._backlogs) or self._positions() != before:
+                continue
+            if not self._last_steps:
                 return
+            self._last_steps.pop(0)()
 
     def run(self) -> None:
         """Wait until the job ends. If one query fails, the others are stopped too."""
         try:
             self.catch_up()
-            while self._interval is not None and self._is_active():
+            while self.keeps_running and self._is_active():
                 for chore in self._chores:
                     chore()
                 time.sleep(self._interval.total_seconds())
                 self.catch_up()
         finally:
             self.stop()
-        self.output.report_counts(**{name: counter() for name, counter in self._counters.items()})
+        final = {name: counter() for name, counter in self._counters.items()}
+        self.output.report_counts(**self.figures(), **final)
 
     def stop(self) -> None:
         """Stop all queries."""
@@ -159,17 +246,42 @@ class LiveJob:
             if query.isActive:
                 query.stop()
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        if self._interval is not None:
+    def _settle(self) -> bool:
+        """Let each stage in turn work off its input, then report. False if any has stopped."""
+        with self._settling:
+            self._passes += 1
+            tidying = self._tables if self._passes % PASSES_PER_TIDYING == 0 else []
+            offered = [(table, table.in_place()) for table in tidying]
+            for stage in self._stages:
+                stage.processAllAvailable()
+            if (figures := self.figures()) != self._reported:
+                self.output.report_counts(**figures)
+                self._reported = figures
+            if not all(stage.isActive for stage in self._stages):
+                return False
+            with ExitStack() as no_handler_reads:
+                for handling in self._handling if offered else []:
+                    no_handler_reads.enter_context(handling)
+                for table, consumed in offered:
+                    table.retire(consumed)
+            return True
+
+    def _triggered(self, writer: DataStreamWriter) -> DataStreamWriter:
+        if self.keeps_running:
             pause = min(self._interval, STAGE_PAUSE) if self._follows_own_tables else self._interval
-            writer = writer.trigger(processingTime=f"{pause.total_seconds()} seconds")
-        elif not self._follows_own_tables:
-            writer = writer.trigger(availableNow=True)
+            return writer.trigger(processingTime=f"{pause.total_seconds()} seconds")
+        return writer if self._follows_own_tables else writer.trigger(availableNow=True)
+
+    def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", (self.folder / "_checkpoints" / name).path)
         settings = {**STATE_SETTINGS, **(LOCAL_DISK_SETTINGS if self.folder.is_local() else {})}
         settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(self.spark))
         with _starting, overridden(self.spark, settings):
-            self._queries.append(writer.start())
+            return writer.start()
+
+    def _start(self, name: str, writer: DataStreamWriter) -> None:
+        self._stages.append(self._launch(name, self._triggered(writer)))
+        self._queries.append(self._stages[-1])
 
     def _is_active(self) -> bool:
         for query in self._queries:

@@ -1,22 +1,25 @@
-"""The two complete live jobs, from JSON messages to published text reports."""
+"""The complete live jobs, from JSON messages to statistics and published text reports."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadmill.functions.lateness import DISORDER, Deadline
 from threadmill.functions.time import HOUR
 from threadmill.operators import reports
-from threadmill.operators.post_stats import Cadence
+from threadmill.operators.joins import salted_join
+from threadmill.operators.post_stats import SNAPSHOT, Cadence
 from threadmill.operators.recommend import HORIZON, Recommender
 from threadmill.sources.stored import BatchTable
 from threadmill.sources.topics import Topics
-from threadmill.streaming.ingest import Clock, live_feed
 from threadmill.streaming.job import LiveJob
 from threadmill.streaming.post_stats import active_posts
 from threadmill.streaming.recommend import recommend
+from threadmill.streaming.topic_clock import Clock
+from threadmill.streaming.topic_feed import ACTIVITY_TYPES, TopicFeed
 
 # The topics that report readers subscribe to.
 POST_STATS_TOPIC = "resultStream1"
@@ -26,6 +29,25 @@ REPORT_LINE = "window_end timestamp, line_no long, line_text string"
 REPORT_TEXT = "window_end timestamp, report string"
 
 
+def topic_post_stats(
+    job: LiveJob,
+    messages: DataFrame,
+    cadence: Cadence = Cadence(),
+    disorder: timedelta = DISORDER,
+    clock: Clock = Clock(),
+) -> BatchTable:
+    """Append each closed window's active posts to ``post_stats``, with the time it was closed."""
+    feed = TopicFeed(job, messages, clock, Deadline(cadence.every, disorder), ACTIVITY_TYPES)
+    table = BatchTable(job.folder / "post_stats", f"{SNAPSHOT}, closed_ts timestamp")
+
+    def add_times(snapshots: DataFrame, batch_id: int) -> None:
+        times = feed.closing_times(snapshots.select("window_end").distinct())
+        table.append(salted_join(snapshots, times, ["window_end"]), batch_id)
+
+    active_posts(job, feed.stream(), cadence, disorder, then=add_times)
+    return table
+
+
 def active_post_reports(
     job: LiveJob,
     messages: DataFrame,
@@ -36,12 +58,16 @@ def active_post_reports(
 ) -> BatchTable:
     """Publish a report of the active posts for each closed window, and keep its lines."""
     lines = BatchTable(job.folder / "report_lines", REPORT_LINE)
+    sent, headers = job.tally("reports", "sent"), F.count_if(F.col("line_no") == 0)
 
     def publish(snapshots: DataFrame, batch_id: int) -> None:
-        stored = lines.append(reports.post_stats_lines(snapshots), batch_id)
-        results.publish_reports(POST_STATS_TOPIC, reports.paginate(stored), batch_id)
+        counted = lines.append_observed(reports.post_stats_lines(snapshots), batch_id, sent=headers)
+        pages = reports.paginate(lines.read([batch_id]))
+        results.publish_reports(POST_STATS_TOPIC, pages, batch_id)
+        sent.add(batch_id, counted)
 
-    active_posts(job, live_feed(job, messages, clock), cadence, disorder, then=publish)
+    feed = TopicFeed(job, messages, clock, Deadline(cadence.every, disorder), ACTIVITY_TYPES)
+    active_posts(job, feed.stream(), cadence, disorder, then=publish)
     return lines
 
 
@@ -56,11 +82,15 @@ def follow_reports(
 ) -> BatchTable:
     """Publish a report of the recommendations for each closed hour, and keep its text."""
     texts = BatchTable(job.folder / "report_texts", REPORT_TEXT)
+    sent, deadline = job.tally("reports", "sent"), Deadline(HOUR, disorder)
 
     def publish(lists: DataFrame, batch_id: int) -> None:
-        stored = texts.append(reports.recommendation_texts(lists), batch_id)
-        results.publish_reports(RECOMMENDATION_TOPIC, reports.as_single_pages(stored), batch_id)
+        rendered = reports.recommendation_texts(lists)
+        if (counted := texts.append_observed(rendered, batch_id, sent=F.count("*")))["sent"]:
+            pages = reports.as_single_pages(texts.read([batch_id]))
+            results.publish_reports(RECOMMENDATION_TOPIC, pages, batch_id)
+            sent.add(batch_id, counted)
 
-    feed = live_feed(job, messages, clock)
-    recommend(job, feed, recommender, horizon, Deadline(HOUR, disorder), then=publish)
+    feed = TopicFeed(job, messages, clock, deadline).stream()
+    recommend(job, feed, recommender, horizon, deadline, then=publish)
     return texts

@@ -6,47 +6,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.lateness import Deadline
-from threadmill.functions.time import at_micros, shift, window_bounds, window_end
+from threadmill.functions.time import shift, window_bounds, window_end
 from threadmill.operators.activity import sums
 from threadmill.operators.joins import union_all
 from threadmill.operators.windows import repeat_until
 from threadmill.sources.messages import EVENT_TOPICS
-from threadmill.sources.scratch import ScratchTable, materialize
 from threadmill.sources.stored import BatchTable
-from threadmill.streaming.clock import END_OF_INPUT, without_heartbeats
-from threadmill.streaming.ingest import Clock, live_feed
+from threadmill.streaming.clock import IS_HEARTBEAT, time_window, watermarked, without_heartbeats
 from threadmill.streaming.job import LiveJob
+from threadmill.streaming.topic_clock import Clock
+from threadmill.streaming.topic_feed import TopicFeed
 
-_FIGURES = "counted_events long, late_events long, last_heard_ts timestamp"
-TOPIC_WINDOW = f"window_start timestamp, window_end timestamp, topic string, {_FIGURES}"
-TALLY = f"window_end timestamp, event_type string, {_FIGURES}, reached boolean"
+TOPIC_WINDOW = (
+    "window_start timestamp, window_end timestamp, topic string, "
+    "counted_events long, late_events long, last_heard_ts timestamp"
+)
 
 
-def _summed(*tallies: DataFrame) -> DataFrame:
-    newest = (F.max(name).alias(name) for name in ("last_heard_ts", "reached"))
-    cells = union_all(tallies).groupBy("window_end", "event_type")
-    return cells.agg(*sums("counted_events", "late_events"), *newest)
+def _entries(feed: DataFrame, deadline: Deadline) -> DataFrame:
+    """What each row adds to a window that is still open, which ``event_ts`` then lies in.
 
-
-def _tallies(batch: DataFrame, deadline: Deadline) -> list[DataFrame]:
-    """What each row adds to the open windows, and which of them the clock reached."""
-    events = without_heartbeats(batch).withColumns(
+    A heartbeat opens all the windows that the job's time has passed since the one before it.
+    """
+    topic = F.map_from_arrays(F.lit([*EVENT_TOPICS]), F.lit([*EVENT_TOPICS.values()]))
+    events = without_heartbeats(feed).withColumn("topic", topic[F.col("event_type")])
+    counted = events.where(~deadline.missed()).withColumn("counted_events", F.lit(1))
+    heard = events.withColumns(
         {
-            "own": window_end("event_ts", deadline.every),
-            "next_due": window_end(shift("arrival_ts", -deadline.disorder), deadline.every),
-            "late": deadline.missed().cast("int"),
+            "event_ts": shift("arrival_ts", -deadline.disorder),
+            "late_events": deadline.missed().cast("int"),
+            "last_heard_ts": F.col("arrival_ts"),
         }
     )
-    timely, ticks = events.where("late = 0"), batch.where(f"arrival_ts < {END_OF_INPUT}")
-    current = window_end("arrival_ts", deadline.every).alias("window_end")
-    return [
-        timely.selectExpr("own AS window_end", "event_type", "1 AS counted_events"),
-        events.selectExpr(
-            *("next_due AS window_end", "event_type", "late AS late_events"),
-            *("arrival_ts AS last_heard_ts", "true AS reached"),
-        ),
-        ticks.select(current, F.lit(True).alias("reached")),
-    ]
+    heartbeats = feed.where(IS_HEARTBEAT)
+    since = heartbeats.withColumn("window_end", window_end("since_ts", deadline.every))
+    passed = repeat_until(since, window_end("clock_ts", deadline.every), deadline.every)
+    start = shift("window_end", -deadline.every)
+    opened = {"event_ts": start, "arrival_ts": start, "delivery_id": F.lit(0)}
+    return union_all([counted, heard, heartbeats, passed.withColumns(opened).drop("window_end")])
 
 
 def topic_windows(
@@ -58,26 +55,20 @@ def topic_windows(
     it came. ``last_heard_ts`` is the topic's last arrival before the deadline.
     """
     table = BatchTable(job.folder / "topic_windows", TOPIC_WINDOW)
-    still_open = BatchTable(job.folder / "open_windows", TALLY)
-    topic = F.map_from_arrays(F.lit([*EVENT_TOPICS]), F.lit([*EVENT_TOPICS.values()]))
-    so_far = Window.partitionBy("event_type").orderBy("window_end")
+    figures = *sums("counted_events", "late_events"), F.max("last_heard_ts").alias("last_heard_ts")
+    heard_so_far = F.max("last_heard_ts").over(Window.partitionBy("topic").orderBy("window_end"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tallies = _summed(still_open.before(batch_id, last=1), *_tallies(batch, deadline))
-        reached = F.unix_micros(F.when(F.col("reached"), F.col("window_end")))
-        known = ScratchTable(tallies, first=F.min(reached), last=F.max(reached))
-        first = job.spark.range(1).select(at_micros(known.metrics["first"]).alias("window_end"))
-        passed = repeat_until(first, at_micros(known.metrics["last"]), deadline.every)
-        windows = union_all([passed.withColumn("reached", F.lit(True)), known.rows[["window_end"]]])
-        cells = windows.withColumn("event_type", F.explode(F.map_keys(topic)))
-        grid = _summed(known.rows.where("event_type IS NOT NULL"), cells)
-        grid = materialize(grid.withColumn("last_heard_ts", F.max("last_heard_ts").over(so_far)))
-        now = at_micros(batch.select(F.unix_micros(F.max("arrival_ts"))).first()[0])
-        is_due = shift("window_end", deadline.disorder) <= now
-        start, _ = window_bounds(deadline.every)
-        named = topic[F.col("event_type")].alias("topic")
-        table.append(grid.where(is_due).select("*", start, named), batch_id)
-        still_open.append(grid.where(~is_due.eqNullSafe(True)), batch_id)
+    def fill_in_silent_topics(closed: DataFrame, batch_id: int) -> None:
+        every_topic = F.explode(F.lit([*EVENT_TOPICS.values()])).alias("topic")
+        silent = closed.select("window_end", every_topic)
+        heard_before = table.before(batch_id, last=1).select("topic", "last_heard_ts")
+        rows = union_all([closed, silent, heard_before]).where("topic IS NOT NULL")
+        grid = rows.groupBy("window_end", "topic").agg(*figures)
+        grid = grid.withColumn("last_heard_ts", heard_so_far).where("window_end IS NOT NULL")
+        table.append_observed(grid.select("*", window_bounds(deadline.every)[0]), batch_id)
 
-    job.for_each_batch("topic_windows", live_feed(job, messages, clock), handle)
+    entries = _entries(TopicFeed(job, messages, clock, deadline).stream(), deadline)
+    cells = watermarked(entries, deadline).groupBy(time_window("event_ts", deadline.every), "topic")
+    closed = cells.agg(*figures).selectExpr("window.end AS window_end", "* EXCEPT (window)")
+    job.for_each_batch("topic_windows", closed, fill_in_silent_topics)
     return table
