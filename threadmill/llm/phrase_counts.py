@@ -1,8 +1,9 @@
 """Exact counts of the frequent phrases of a corpus, per language.
 
-Phrases are counted one length at a time. A phrase can only be frequent if the two that are a word
-shorter are, so a Bloom filter of those keeps almost all rare phrases out of the shuffle. The filter
-has a bounded size, and what it wrongly lets through is counted and then found rare.
+Nearly all phrases are rare, and shuffling their text would cost many times the corpus. So a first
+scan only hashes every phrase to one of many cells, and shuffles two bytes for it. A frequent phrase
+must lie in a busy cell. A second scan counts exactly those phrases that a Bloom filter of the busy
+cells lets through. The filter has a bounded size, and what passes it wrongly is then found rare.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import chunks, hash_spans, mix, owners_of, span_texts, utf8
+from threadmill.llm.arrays import binary_array, chunks, hash_spans, mix, owners_of, span_texts, utf8
 from threadmill.llm.tasks import ship_library
 from threadmill.operators.bloom import BIT_FIELDS, BloomFilter
-from threadmill.operators.joins import union_all
+from threadmill.session import estimated_bytes
 from threadmill.sources.scratch import ScratchTable
 
-TALLY_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+# There is a bucket of cells for so many stored bytes, so few phrases share a cell by chance.
+BUCKET_BYTES = 1 << 18
+CELL_BITS = 16
+MAX_BUCKET_BITS = 32
 
 # No phrase reaches across one of the stops, and the blanks part its words.
 STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -33,53 +39,65 @@ BLANKS = b" \t"
 _STOP, _BLANK = STOPS[0], BLANKS[0]
 _FOLDING = bytes(_STOP if b in STOPS else _BLANK if b in BLANKS else b for b in range(256)).lower()
 
+Batches = Iterator[pa.RecordBatch]
 
-@dataclass(frozen=True)
-class _Words:
-    """The words of some texts, each followed by one blank, so that every phrase is a span.
-
-    A word has its ``start`` and ``end`` in ``spelled``, the ``row`` of its text, and the number of
-    the ``piece`` between two stops that it lies in.
-    """
 
-    spelled: bytes
-    start: np.ndarray
-    end: np.ndarray
-    row: np.ndarray
-    piece: np.ndarray
+class _Words:
+    """The words of some texts, each followed by one blank, so that every phrase is a span."""
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Words:
+    def __init__(self, texts: pa.Array, langs: pa.Array):
         raw, offsets = utf8(pc.binary_join_element_wise(texts.cast(pa.string()), chr(_STOP), ""))
         data = np.frombuffer(raw.translate(_FOLDING), np.uint8)
         stops = data == _STOP
         kept = ~stops & (data != _BLANK)
         starts, ends = np.flatnonzero(np.diff(kept, prepend=False)).reshape(-1, 2).T
         kept[ends] = True
-        spelled, new_ends = data[kept], np.cumsum(ends - starts + 1) - 1
-        spelled[new_ends] = _BLANK
-        row = owners_of(np.diff(np.searchsorted(starts, offsets)))
-        piece = owners_of(np.diff(np.searchsorted(starts, np.flatnonzero(stops)), prepend=0))
-        return cls(spelled.tobytes(), new_ends - (ends - starts), new_ends, row, piece)
-
-    def firsts(self, size: int) -> np.ndarray:
-        """The first word of every phrase of ``size`` words."""
-        last_pieces = self.piece[size - 1 :]
-        return np.flatnonzero(self.piece[: len(last_pieces)] == last_pieces)
-
-    def keys(self, langs: pa.Array, size: int) -> np.ndarray:
-        """For each word, a hash of its language and of the ``size`` words from it on."""
-        names, offsets = utf8(langs)
-        keys = hash_spans(names, offsets[:-1], np.diff(offsets))[self.row]
-        words = hash_spans(self.spelled, self.start, self.end - self.start)
-        for ahead in range(size):
-            keys = mix(keys + np.roll(words, -ahead))
-        return keys
-
-    def phrases(self, firsts: np.ndarray, size: int) -> pa.Array:
-        """The phrases of ``size`` words from ``firsts`` on."""
-        starts = self.start[firsts]
-        return span_texts(self.spelled, starts, self.end[firsts + size - 1] - starts)
+        spelled, self._ends = data[kept], np.cumsum(ends - starts + 1) - 1
+        spelled[self._ends] = _BLANK
+        self._spelled, self._starts = spelled.tobytes(), self._ends - (ends - starts)
+        self._langs, self._per_text = langs, np.diff(np.searchsorted(starts, offsets))
+        self._text = owners_of(self._per_text)
+        self._piece = owners_of(np.diff(np.searchsorted(starts, np.flatnonzero(stops)), prepend=0))
+
+    def hashes(self, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 1, 2, ... words: at each word whether one begins there, and its hash."""
+        names, offsets = utf8(self._langs)
+        keys = hash_spans(names, offsets[:-1], np.diff(offsets))[self._text]
+        words = hash_spans(self._spelled, self._starts, self._ends - self._starts)
+        for ahead in range(min(max_words, len(words))):
+            keys = mix(keys[: len(words) - ahead] + words[ahead:])
+            yield self._piece[: len(keys)] == self._piece[ahead:], keys
+
+    def counted(self, firsts: np.ndarray, size: int) -> list[pa.RecordBatch]:
+        """The counts of the phrases of ``size`` words that begin at the words ``firsts``."""
+        starts = self._starts[firsts]
+        phrases = span_texts(self._spelled, starts, self._ends[firsts + size - 1] - starts)
+        each = pa.table({"lang": self._langs.take(self._text[firsts]), "phrase": phrases})
+        counts = each.group_by(each.column_names, use_threads=False).aggregate([([], "count_all")])
+        return counts.rename_columns({"count_all": "count"}).to_batches()
+
+    def totals(self) -> pa.RecordBatch:
+        """The number of words of each text, as the count of the empty phrase."""
+        empty = pa.repeat("", len(self._langs))
+        return pa.record_batch({"lang": self._langs, "phrase": empty, "count": self._per_text})
+
+
+def _words(batches: Batches) -> Iterator[_Words]:
+    for batch in batches:
+        yield from (_Words(chunk["text"], chunk["lang"]) for chunk in chunks(batch, CHUNK_BYTES))
+
+
+def _whole_buckets(batches: Batches) -> Iterator[np.ndarray]:
+    """Unpack rows that are sorted by bucket into the numbers of their cells, parting no bucket."""
+    open_bucket = np.empty(0, np.int64)
+    for chunk in chain.from_iterable(map(chunks, batches)):
+        raw, offsets = utf8(chunk["cells"])
+        buckets = chunk["bucket"].to_numpy() << CELL_BITS
+        cells = np.repeat(buckets, np.diff(offsets) // 2) | np.frombuffer(raw, "<u2")
+        cells = np.concatenate([open_bucket, cells])
+        yield cells[cells < buckets[-1]]
+        open_bucket = cells[cells >= buckets[-1]]
+    yield open_bucket
 
 
 def _passes(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -87,38 +105,53 @@ def _passes(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bloom[keys >> 64 - (len(bloom) - 1).bit_length()] & masks == masks
 
 
-def _tally(
-    size: int, shorter: Broadcast[np.ndarray] | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Count chunk by chunk the phrases of ``size`` words whose parts may be frequent."""
-    for batch in batches:
-        for chunk in chunks(batch, TALLY_BYTES):
-            words = _Words.of(chunk["text"])
-            firsts = words.firsts(size)
-            if shorter:
-                frequent = _passes(shorter.value, words.keys(chunk["lang"], size - 1))
-                firsts = firsts[frequent[firsts] & frequent[firsts + 1]]
-            columns = [chunk["lang"].take(words.row[firsts]), words.phrases(firsts, size)]
-            each = pa.table(columns, ["lang", "phrase"])
-            counted = each.group_by(each.column_names, use_threads=False)
-            yield from counted.aggregate([([], "count_all")]).to_batches()
-
-
-def _keys(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = _Words.of(batch["phrase"]).keys(batch["lang"], size)[::size]
-        yield pa.record_batch({"key": keys.astype(np.int64)})
-
-
-def _filter_of(level: ScratchTable, size: int) -> Broadcast[np.ndarray]:
-    """The words of a Bloom filter of the frequent phrases, which take 16 MB at most."""
-    phrases = level.rows.where("frequent").select("lang", "phrase")
-    keys = phrases.mapInArrow(partial(_keys, size), "key long")
-    bloom = BloomFilter.of(keys, "key", level.metrics["frequent"])
+@dataclass(frozen=True)
+class _Census:
+    """The steps that run in tasks. A phrase's cell is its hash without the ``spare_bits``."""
+
+    min_count: int
+    max_words: int
+    spare_bits: int
+
+    def scatter(self, batches: Batches) -> Batches:
+        """Pack the cells of all phrases by bucket, each at most ``min_count`` times per chunk."""
+        for words in _words(batches):
+            if keys := [keys[begins] for begins, keys in words.hashes(self.max_words)]:
+                cells = np.sort(np.concatenate(keys) >> self.spare_bits).view(np.int64)
+                first, later = np.split(cells, [self.min_count])
+                cells = np.concatenate([first, later[later != cells[: len(later)]]])
+                starts = np.flatnonzero(np.diff(cells >> CELL_BITS, prepend=-1))
+                packed = binary_array(cells.astype("<u2"), 2 * np.append(starts, len(cells)))
+                yield pa.record_batch({"bucket": cells[starts] >> CELL_BITS, "cells": packed})
+
+    def busy_cells(self, batches: Batches) -> Batches:
+        """The filter's ``key`` for each cell that holds ``min_count`` phrases."""
+        for cells in map(np.sort, _whole_buckets(batches)):
+            later = cells[self.min_count - 1 :]
+            busy = np.unique(later[later == cells[: len(later)]])
+            yield pa.record_batch({"key": mix(busy.view(np.uint64)).view(np.int64)})
+
+    def tally(self, busy: Broadcast[np.ndarray], batches: Batches) -> Batches:
+        """Count chunk by chunk the phrases that pass the filter, as all their parts do."""
+        for words in _words(batches):
+            yield words.totals()
+            possible = True
+            for size, (begins, keys) in enumerate(words.hashes(self.max_words), 1):
+                possible = begins & possible
+                tried = np.flatnonzero(possible)
+                possible[tried] = _passes(busy.value, mix(keys[tried] >> self.spare_bits))
+                yield from words.counted(np.flatnonzero(possible), size)
+                possible = possible[:-1] & possible[1:]
+
+
+def _filter_words(keys: DataFrame) -> np.ndarray:
+    """The words of a Bloom filter of the ``keys``, which take 16 MB at most."""
+    stored = ScratchTable(keys, keys=F.count("*"))
+    bloom = BloomFilter.of(stored.rows, "key", stored.metrics["keys"])
     places, bits = (column.to_numpy() for column in bloom.words.toArrow().columns)
     words = np.zeros(1 << bloom.address_bits, np.uint64)
     words[places] = bits.view(np.uint64)
-    return phrases.sparkSession.sparkContext.broadcast(words)
+    return words
 
 
 def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -128,18 +161,13 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> DataFr
     to ``max_words`` words, which are joined by blanks. The empty phrase counts all words.
     """
     ship_library(texts.sparkSession)
-    levels, shorter = [], None
-    for size in range(1, max_words + 1):
-        tally = partial(_tally, size, shorter)
-        tallies = texts.mapInArrow(tally, "lang string, phrase string, count_all long")
-        counts = tallies.groupBy("phrase", "lang").agg(F.sum("count_all").alias("count"))
-        counts = counts.withColumns({"size": F.lit(size), "frequent": F.col("count") >= min_count})
-        level = ScratchTable(counts.where("frequent OR size = 1"), frequent=F.count_if("frequent"))
-        levels.append(level.rows.where("frequent").drop("frequent"))
-        if size == 1:
-            totals = level.rows.groupBy("lang").agg(F.sum("count").alias("count"))
-            levels.append(totals.withColumns({"phrase": F.lit(""), "size": F.lit(0)}))
-        if size == max_words or not level.metrics["frequent"]:
-            break
-        shorter = _filter_of(level, size)
-    return union_all(levels)
+    bucket_bits = min((estimated_bytes(texts) // BUCKET_BYTES).bit_length(), MAX_BUCKET_BITS)
+    census = _Census(min_count, max_words, 64 - CELL_BITS - bucket_bits)
+    cells = texts.mapInArrow(census.scatter, "bucket long, cells binary")
+    by_bucket = cells.repartition("bucket").sortWithinPartitions("bucket")
+    words = _filter_words(by_bucket.mapInArrow(census.busy_cells, "key long"))
+    tally = partial(census.tally, texts.sparkSession.sparkContext.broadcast(words))
+    tallies = texts.mapInArrow(tally, "lang string, phrase string, count long")
+    counts = tallies.groupBy("phrase", "lang").agg(F.sum("count").alias("count"))
+    size = F.expr("size(array_remove(split(phrase, ' '), ''))")
+    return counts.where(F.col("count") >= min_count).withColumn("size", size)
