@@ -1,7 +1,10 @@
 """Language identification: its codes, its accuracy on held-out rows and its odd cases."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, records, store, with_clashes
 from tests.support import rows_of, sample_dir
+from threadmill.llm import language_id
 from threadmill.llm.language_id import LanguageModel, codewords, identify, ngram_features, train
 from threadmill.llm.queries import document_languages, read_corpus_table
 
@@ -58,6 +62,41 @@ def test_held_out_documents_are_predicted_well_without_being_learned(spark, tmp_
     assert rows_of(again, "doc_id", "lang_pred") == rows_of(predicted, "doc_id", "lang_pred")
 
 
+def _plain_scores(model, text):
+    """Each language's score, from one n-gram and one position of the code at a time."""
+    folded = re.sub(rb"[^a-z\x80-\xff]", b"\0", f"   {text}   ".encode().lower())
+    grams = [folded[at : at + size] for size in (1, 2, 3) for at in range(len(folded) - 3)]
+    values = [int.from_bytes(gram.rjust(3, b"\0"), "little") for gram in grams]
+    counts = Counter(value * int(language_id.NGRAM_MULTIPLIER) % 2**32 >> 20 for value in values)
+    del counts[0]
+    outputs = sum(math.sqrt(n / counts.total()) * model.weights[at] for at, n in counts.items())
+    odds = {}
+    for name, signs, trusts in zip(model.languages, model.code, model.trust, strict=True):
+        loss = sum(t * math.exp(-s * o) for s, t, o in zip(signs, trusts, outputs, strict=True))
+        odds[name] = math.exp(-language_id.SHARPNESS * loss)
+    return {name: value / sum(odds.values()) for name, value in odds.items()}
+
+
+def test_predictions_are_those_of_plain_features_and_decoding(spark, model):
+    rng, alphabet = random.Random(2), "".join(LETTERS.values()) + "ABC1."
+    texts = [prose(rng, 1 + n % 30, "".join(rng.sample(alphabet, 9))) for n in range(90)]
+    for row in records(identify(documents(spark, list(enumerate(texts))), model)):
+        scores = _plain_scores(model, row["text"])
+        second, best = sorted(scores.values())[-2:]
+        assert row["score"] == pytest.approx(best, abs=1e-5) == scores[row["lang_pred"]]
+        assert row["ambiguous"] == (best - second < language_id.MIN_MARGIN)
+
+
+def test_floods_of_copies_and_of_null_texts_leave_the_model_unchanged(spark):
+    rng = random.Random(3)
+    rows = [(n, prose(rng, 20, LETTERS[lang]), lang) for n in range(30) for lang in LETTERS]
+    docs = documents(spark, rows).select("text", "lang")
+    flood = spark.range(600_000).select(F.when(F.col("id") % 2 == 0, rows[0][1]), F.lit("aa"))
+    plain, flooded = train(docs, max_rows=100), train(docs.union(flood), max_rows=100)
+    assert flooded.languages == tuple(LETTERS)
+    assert flooded.weights == pytest.approx(plain.weights)
+
+
 def test_the_whole_text_counts_and_an_even_mix_is_ambiguous(spark, model):
     rng = random.Random(1)
     late = prose(rng, 2_000, LETTERS["aa"]) + " " + prose(rng, 200_000, LETTERS["cc"])

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import binary_array, struct_array, utf8
 from threadmill.llm.tasks import with_computed
+from threadmill.operators.ranking import top_k
+from threadmill.sources.scratch import materialize
 
 UNDETERMINED = "und"
 TRAINING_ROWS = 3_000
@@ -41,6 +43,11 @@ SHARPNESS = 4.0
 _FOLDING = bytes(b if b >= 0x80 or chr(b).isalpha() else 0 for b in range(256)).lower()
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any script, without which it has no language."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def codewords(languages: int) -> np.ndarray:
     """A row of signs per language: every two-way split of a few, or a Hadamard code for more."""
     if languages <= 1:
@@ -117,17 +124,16 @@ def _feature_bytes(texts: pa.Array) -> pa.Array:
 
 
 def _training_sample(labelled: DataFrame, max_rows: int) -> pa.Table:
-    """The features of at most ``max_rows`` distinct texts, about as many from each language."""
-    sizes = dict(labelled.groupBy("lang").count().take(max_rows + 1))
-    if len(sizes) > max_rows:
-        raise ValueError(f"{max_rows} training rows are too few for the number of languages")
-    size_of = F.create_map(*map(F.lit, chain(*sizes.items()))).cast("map<string, long>")
-    place = (F.xxhash64("lang", "text") / 2.0**64 + 0.5) * size_of[F.col("lang")]
-    quota = max_rows / max(len(sizes), 1)
-    drawn = labelled.withColumn("place", place).where(F.col("place") < quota)
-    drawn = drawn.where(F.col("text").rlike(r"\p{L}")).distinct()
-    described = with_computed(drawn, F.col("text"), _feature_bytes, "features binary")
-    return described.drop("text").orderBy("place", "lang").limit(max_rows).toArrow()
+    """The features of each language's distinct texts of least hash, ``max_rows`` at most in all."""
+    keyed = labelled.where(has_letter("text")).withColumn("key", F.xxhash64("lang", "text"))
+    keys = materialize(keyed.select("lang", "key").distinct())
+    languages = keys.select("lang").distinct().count()
+    if languages > max_rows:
+        raise ValueError(f"{max_rows} training rows are too few for {languages} languages")
+    drawn = top_k(keys, ["lang"], ["key"], max_rows // max(languages, 1)).select("lang", "key")
+    texts = keyed.join(F.broadcast(drawn), drawn.columns, "left_semi").distinct()
+    described = with_computed(texts, F.col("text"), _feature_bytes, "features binary")
+    return described.drop("text").toArrow().sort_by("key")
 
 
 def train(
@@ -135,8 +141,9 @@ def train(
 ) -> LanguageModel:
     """Fit a model on a sample of at most ``max_rows`` whole texts, which take 16 kB each.
 
-    The sample depends only on the texts and labels, and holds a repeated row once. Rows with a null
-    label or without a letter teach nothing; if there are no others, the model knows no language.
+    Every language has an equal share of the sample, which depends only on the set of texts and
+    labels. Repeated rows, and rows with a null label or without a letter, thus change nothing
+    however many they are. If there are no others, the model knows no language.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(label).cast("string").alias("lang"))
     sample = _training_sample(labelled.where("lang IS NOT NULL"), max_rows)
@@ -171,8 +178,8 @@ def identify(
     It is ambiguous if the runner-up scores within ``min_margin``; a tie goes to the language that
     sorts first. The whole text counts, however long. A text that is null or has no letter gets
     ``und``, 0 and false, as does any text if the model knows no language. Every row stays with its
-    other columns; those that have an added name are replaced.
+    other columns; those that have an added name are replaced. An empty table stays empty.
     """
-    lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
+    lettered = F.when(has_letter(text), F.col(text))
     fields = "lang_pred string, score double, ambiguous boolean"
     return with_computed(docs, lettered, partial(_predict, model, min_margin), fields)
