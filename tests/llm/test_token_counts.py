@@ -69,15 +69,28 @@ def test_odd_rows_whichever_tier_answers(spark, tokenizer, library, entries, cap
     assert "Exchange" not in capsys.readouterr().out
 
 
-def test_the_table_has_the_leaders_of_all_texts(spark, tokenizer, library):
+def test_the_table_has_the_leaders_of_its_sample(spark, tokenizer, library):
     words = [" apple", " pear", " plum", " quince"]
-    rows = [(n, f" {n % 2_000}") for n in range(60_000)]
+    rows = [(n, f" {n}") for n in range(6_000)]
     for n, word in enumerate(words):
-        rows[n * 15_000 + 7] = (n, word * 1_000)
-    frequent = frequent_lengths(documents(spark, rows).repartition(6), tokenizer, entries=1_000)
+        rows[n * 1_500 + 7] = (n, word * 1_000)
+    frequent = frequent_lengths(documents(spark, rows), tokenizer, entries=10, sample_texts=4_000)
     raw, offsets = utf8(pa.array(words))
-    lengths = frequent.get(hash_spans(raw, offsets[:-1], np.diff(offsets)))
-    assert lengths.tolist() == [len(library.encode(w, add_special_tokens=False)) for w in words]
+    *sampled, beyond = frequent.get(hash_spans(raw, offsets[:-1], np.diff(offsets)))
+    assert sampled == [len(library.encode(w, add_special_tokens=False)) for w in words[:3]]
+    assert beyond == frequent.room == 0
+
+
+def test_neither_building_the_table_nor_counting_shuffles(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "token counts")
+    try:
+        document_token_counts(spark, sample_dir("sf0.001")).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("token counts"))
+    assert {len(job.stageIds) for job in jobs} == {1}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

@@ -1,78 +1,56 @@
 """Exact token counts from a two-tier lookup on the map side.
 
 The first tier is a broadcast table with the lengths of the most frequent pre-tokens. The second is
-each worker's own cache, which the tokenizer fills on a miss. Only each partition's most frequent
-pre-tokens are shuffled, to choose those of the table.
+each worker's own cache, which the tokenizer fills on a miss. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import chunks, hash_spans, offsets_of, span_texts, struct_array, utf8
+from threadmill.llm.arrays import hash_spans, offsets_of, span_texts, struct_array, utf8
 from threadmill.llm.byte_bpe import ByteBpe
 from threadmill.llm.lookup import HashTable
-from threadmill.llm.tasks import ship_library, with_computed
+from threadmill.llm.tasks import with_computed
 
 TABLE_ENTRIES = 1 << 16
-TALLY_CHUNK_BYTES = 4 << 20
+SAMPLE_TEXTS = 2_000
+SAMPLE_TEXT_BYTES = 8 << 10
 # A length must fit into the one byte that the table has for it.
 MAX_ENTRY_BYTES = 255
 
 
-def _most_frequent(tallies: pa.Table, entries: int) -> pa.Table:
-    summed = tallies.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-    summed = summed.rename_columns({"counts_sum": "counts"})
-    return summed.sort_by([("counts", "descending")])[:entries]
-
-
-def _tally(
-    tokenizer: ByteBpe, entries: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    leaders = []
-    for batch in batches:
-        for texts in chunks(batch.column(0), TALLY_CHUNK_BYTES):
-            raw, offsets = utf8(texts)
-            cuts = tokenizer.cuts(raw, offsets)
-            sizes = np.diff(cuts)
-            short = sizes <= MAX_ENTRY_BYTES
-            counted = pc.value_counts(span_texts(raw, cuts[:-1][short], sizes[short]))
-            tallies = pa.concat_tables([*leaders, pa.Table.from_struct_array(counted)])
-            leaders = [_most_frequent(tallies, entries)]
-    for table in leaders:
-        yield from table.to_batches()
-
-
 def frequent_lengths(
     docs: DataFrame,
     tokenizer: ByteBpe,
     text: str = "text",
     entries: int = TABLE_ENTRIES,
+    sample_texts: int = SAMPLE_TEXTS,
 ) -> HashTable:
     """A table of the token counts of at most ``entries`` pre-tokens, at 18 bytes an entry.
 
-    Every partition tallies all its texts, keeping its ``entries`` leaders as it goes, and the
-    highest sums of those tallies win. The choice affects only speed, never a count, so one table
-    can serve many corpora.
+    They are the most frequent ones in the first ``sample_texts`` texts of up to 8 kB, so little is
+    read and nothing is shuffled. The choice affects only speed, never a count. One table can thus
+    serve many corpora, and if the first rows are untypical, ``docs`` can be a random sample.
     """
-    ship_library(docs.sparkSession)
-    tally = partial(_tally, tokenizer, entries)
-    tallies = docs.select(F.make_valid_utf8(text)).mapInArrow(tally, "values string, counts long")
-    summed = tallies.groupBy("values").agg(F.sum("counts").alias("counts"))
-    leaders = summed.orderBy(F.desc("counts"), "values").limit(entries)
-    table, gathered = HashTable(entries, np.uint8), leaders.toArrow()
-    if gathered.num_rows:
-        pre_tokens = gathered["values"].combine_chunks()
-        raw, offsets = utf8(pre_tokens)
-        keys = hash_spans(raw, offsets[:-1], np.diff(offsets))
-        table.put(keys, tokenizer.encode_pre_tokens(pre_tokens)[1])
+    usable = docs.where(F.octet_length(text).between(1, SAMPLE_TEXT_BYTES))
+    sample = [row[0] for row in usable.select(F.make_valid_utf8(text)).take(sample_texts)]
+    table = HashTable(entries, np.uint8)
+    if sample:
+        raw, offsets = utf8(pa.array(sample))
+        cuts = tokenizer.cuts(raw, offsets)
+        short = np.flatnonzero(np.diff(cuts) <= MAX_ENTRY_BYTES)
+        starts, sizes = cuts[short], np.diff(cuts)[short]
+        hashes = hash_spans(raw, starts, sizes)
+        _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+        leaders = firsts[np.argsort(-counts, kind="stable")[:entries]]
+        _, lengths = tokenizer.encode_pre_tokens(span_texts(raw, starts[leaders], sizes[leaders]))
+        table.put(hashes[leaders], lengths)
     return table
 
 
@@ -93,9 +71,10 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens``, the UTF-8 and token lengths of each whole text.
 
-    ``frequent`` comes from ``frequent_lengths`` with the same tokenizer; passing one saves a scan.
+    ``frequent`` comes from ``frequent_lengths`` with the same tokenizer, by default on ``docs``.
     Null and empty texts count 0, and invalid UTF-8 counts as replacement characters. Every row
-    stays, repeated or not, with its other columns; those that have an added name are replaced.
+    stays, repeated or not, with its other columns; those that have an added name are replaced. An
+    empty table stays empty.
     """
     kernel = partial(_count, tokenizer, frequent or frequent_lengths(docs, tokenizer, text))
     return with_computed(docs, F.make_valid_utf8(text), kernel, "n_bytes long, n_tokens long")
