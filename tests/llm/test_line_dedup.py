@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, records, store, with_clashes
-from tests.support import assert_matches_sql, rows_of, sample_dir
+from tests.support import assert_matches_sql, frame, rows_of, sample_dir
+from threadmill.llm import line_dedup
 from threadmill.llm.line_dedup import remove_boilerplate, widespread_lines
 from threadmill.llm.queries import documents_without_boilerplate
 from threadmill.llm.queries_sql import DOCUMENTS_WITHOUT_BOILERPLATE
@@ -58,6 +59,32 @@ def test_reprints_are_spared_though_each_edits_another_line(spark):
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts))
 
 
+def test_reprints_meet_though_a_bare_article_is_the_least_page_of_all_their_traits(spark):
+    rng = random.Random(0)
+    article, note = prose(rng, 300), prose(rng, 60)
+    texts = [article, *(f"{article}\n{note} {n}" for n in range(6))]
+    rows = [(n, text, None, f"site {n}") for n, text in enumerate(texts)]
+    cleaned = remove_boilerplate(documents(spark, rows), spare_copies=True)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
+def test_the_copies_are_those_that_comparing_all_pairs_finds(either_size):
+    rng, bases = random.Random(0), [range(0, 45), range(20, 65), range(100, 109), range(200, 290)]
+    sets = []
+    for _ in range(400):
+        base = rng.choice(bases)
+        sets.append({*rng.sample(base, len(base) - rng.randrange(5)), *rng.sample(range(300), 4)})
+    rows = [({"doc": n, "site": 0}, [n % 7], sorted(shingles)) for n, shingles in enumerate(sets)]
+    schema = "page struct<doc long, site long>, traits array<long>, shingles array<long>"
+    expected = [
+        (n,)
+        for n, own in enumerate(sets)
+        if any(9 * len(own & other) >= 8 * max(len(own), len(other)) for other in sets[:n])
+    ]
+    assert rows_of(line_dedup._copies(frame(either_size, schema, rows * 2)), "doc") == expected
+    assert 50 < len(expected) < 350
+
+
 def test_counts_near_a_high_threshold_are_exact(spark):
     lines = spark.range(2_980, 3_020).union(spark.range(100, 6_000, 1_100)).toDF("line")
     sites = lines.selectExpr("line", "explode(sequence(line * 10000, line * 10001 - 1)) AS site")

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm.frames import document_key, id_list, unused_name
-from threadmill.operators.joins import keep_listed, salted_join
-from threadmill.sources.scratch import materialize
+from threadmill.operators.joins import keep_listed, many_to_many_join, salted_join
+from threadmill.operators.ranking import numbered
+from threadmill.sources.scratch import ScratchTable, materialize
 
 MIN_SITES = 5
 SKETCH_BITS = 10
@@ -25,6 +26,7 @@ PADDING = " \t\r\x0b\x0c"
 SHINGLE_WORDS = 5
 # Two texts that each share this much of their shingles have a Jaccard similarity of 0.8 or more.
 COPY_SHARE = 8 / 9
+ROUND_GROWTH = 32
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -89,24 +91,64 @@ def _possible_copies(docs: DataFrame, lines: DataFrame, shared: DataFrame) -> Da
     return materialize(pages.selectExpr("struct(own, doc, site) AS page", traits, "shingles"))
 
 
-def _copies(pages: DataFrame) -> DataFrame:
-    """The ``doc`` and ``site`` of those ``pages`` that are near copies of a lesser page.
+def _unmatched(sets: DataFrame, among: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pages ``among`` the ``sets`` that are near no ``original`` that ``pairs`` gives them."""
+    originals = sets.selectExpr("number AS original", "shingles AS theirs")
+    pairs = materialize(pairs.where("original < number").select("number", "original").distinct())
+    compared = salted_join(pairs, originals, ["original"]).join(among, "number")
+    needed = COPY_SHARE * F.greatest(F.size("shingles"), F.size("theirs"))
+    near = compared.where(F.size(F.array_intersect("shingles", "theirs")) >= needed)
+    return materialize(among.join(id_list(near.select("number").distinct()), "number", "left_anti"))
+
 
-    A page is compared with the least page of each of its traits, so a crowd is never paired up.
+def _prefixes(held: DataFrame, pages: DataFrame) -> DataFrame:
+    """So many of each page's rarest shingles that any lesser page near it must hold one.
+
+    A page with too many shingles that no lesser page holds gets none, as it cannot be a copy.
     """
-    held = pages.selectExpr("page", "size(shingles) AS size", "explode(traits) AS trait")
-    least = held.groupBy("trait").agg(F.min(F.struct("page", "size")).alias("least"))
-    needed = COPY_SHARE * F.greatest("size", "least.size")
-    pairs = (
-        salted_join(held, materialize(least), ["trait"])
-        .where((F.col("page") != F.col("least.page")) & (F.least("size", "least.size") >= needed))
-        .select("page", F.col("least.page").alias("original"), needed.alias("needed"))
-    )
-    sets = materialize(pages.select("page", "shingles").dropDuplicates(["page"]))
-    pairs = materialize(pairs.distinct()).join(sets, "page")
-    compared = salted_join(pairs, sets.toDF("original", "theirs"), ["original"], costly=True)
-    near = compared.where("size(array_intersect(shingles, theirs)) >= needed")
-    return materialize(near.select("page.doc", "page.site"))
+    holders = F.count("*").alias("pages"), F.min("number").alias("least")
+    census = materialize(held.groupBy("shingle").agg(*holders).where("pages > 1"))
+    needed = F.ceil(COPY_SHARE * F.size("shingles")).alias("needed")
+    asked = pages.select("number", needed, F.explode("shingles").alias("shingle"))
+    older = salted_join(asked, census, ["shingle"]).where("least < number")
+    commonest_first = Window.partitionBy("number").orderBy(F.desc("pages"), "shingle")
+    ranked = older.withColumn("rank", F.row_number().over(commonest_first))
+    return ranked.where("rank >= needed").select("number", "shingle")
+
+
+def _originals(sets: DataFrame) -> DataFrame:
+    """The ``number`` of each of the ``sets`` that is near no lesser one.
+
+    Most copies are near the least page of one of their traits. The other pages meet the holders of
+    their rarest shingles, in growing rounds and only until they match. No near pair is missed, and
+    a crowd of copies is never paired up.
+    """
+    traits = sets.selectExpr("number", "explode(traits) AS trait")
+    least = materialize(traits.groupBy("trait").agg(F.min("number").alias("original")))
+    rest = _unmatched(sets, sets[["number", "shingles"]], salted_join(traits, least, ["trait"]))
+    held = sets.selectExpr("number", "explode(shingles) AS shingle")
+    probes = ScratchTable(_prefixes(held, rest), probes=F.count("*"))
+    if not probes.metrics["probes"]:
+        return rest.select("number")
+    holders = materialize(keep_listed(held, materialize(probes.rows.select("shingle").distinct())))
+    queues = numbered(holders.withColumnRenamed("number", "original"), ["shingle"], ["original"])
+    turn = F.floor(F.log(float(ROUND_GROWTH), "rank"))
+    queues = ScratchTable(queues.withColumn("round", turn), last=F.max("round"))
+    for number in range(queues.metrics["last"] + 1):
+        asking = materialize(probes.rows.join(rest, "number", "left_semi"))
+        if asking.isEmpty():
+            break
+        met = many_to_many_join(asking, queues.rows.where(F.col("round") == number), ["shingle"])
+        rest = _unmatched(sets, rest, met)
+    return rest.select("number")
+
+
+def _copies(pages: DataFrame) -> DataFrame:
+    """The ``doc`` and ``site`` of those ``pages`` that are near copies of a lesser page."""
+    numbers = numbered(materialize(pages.select("page").distinct()), [], ["page"], "number")
+    sets = materialize(pages.join(numbers, "page").dropDuplicates(["page"]))
+    copies = sets.join(_originals(sets), "number", "left_anti")
+    return materialize(copies.select("page.doc", "page.site"))
 
 
 def _boilerplate(docs: DataFrame, min_sites: int, spare_copies: bool) -> DataFrame:
@@ -136,14 +178,15 @@ def remove_boilerplate(
 
     An article that many sites reprint would lose its lines in every copy. With ``spare_copies``,
     the sites are counted again without the copies: the texts, of any length, that are mostly
-    widespread lines and were found to share ``COPY_SHARE`` of their shingles with an original, and
-    it with them. The original still counts. The article then stays, for near-duplicate removal to
-    keep once, while a notice on otherwise distinct pages goes, even if it is most of each.
+    widespread lines and share ``COPY_SHARE`` of their shingles with another such text, and it with
+    them. Of the two, the one with less of its own still counts. The article then stays, for
+    near-duplicate removal to keep once, while a notice on otherwise distinct pages goes, even if it
+    is most of each.
 
     All rows with a null site count as one site. A null text stays null, and it and an empty text
     have no lines. A text of boilerplate alone becomes empty. Every row stays, also if it is
     repeated or its id is null or shared, with its other columns; those that have an added name are
-    replaced.
+    replaced. A very long text is cleaned whole, and an empty table stays empty.
     """
     if min_sites < 2:
         raise ValueError(f"min_sites must be at least 2, got {min_sites}")
