@@ -42,6 +42,20 @@ def test_a_bpe_model_gives_the_ids_and_texts_of_the_library(model, library, text
     assert decoded == [library.decode(ids) if ids else "" for ids in lists.to_pylist()]
 
 
+def test_a_long_unbroken_run_is_searched_in_short_windows(model, library, monkeypatch):
+    def recorded(self, words):
+        lengths.append(words.shape[1])
+        return viterbi(self, words)
+
+    rng, lengths, viterbi = random.Random(0), [], PieceModel._viterbi
+    monkeypatch.setattr(PieceModel, "_viterbi", recorded)
+    run = ["".join(rng.choices("acgt", k=100_000))]
+    assert model.encode(pa.array(run)).to_pylist() == library.encode(run)
+    assert sum(lengths) < 1_000
+    periodic = [start + unit * 700 for start in ("", "x", "the") for unit in ("=", "a", "ab", " ")]
+    assert model.encode(pa.array(periodic)).to_pylist() == library.encode(periodic)
+
+
 def test_a_unigram_model_gives_the_best_scoring_path(tmp_path):
     # A made-up unigram model: the same pieces with random log probabilities.
     rng = random.Random(0)

@@ -48,6 +48,8 @@ LATTICE_CELLS = 1 << 20
 CACHED_WORDS = 1 << 20
 CACHED_PAIRS = 1 << 18
 NO_PIECE = -1
+WINDOW_LETTERS = 128
+WINDOW_STRIDE = 96
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -208,10 +210,9 @@ class PieceModel(ProcessLocalCaches):
         lengths = pc.utf8_length(words).to_numpy()
         firsts, endings = offsets_of(lengths)[:-1], np.empty(len(letters), np.int64)
         for length in np.unique(lengths).tolist():
-            alike = firsts[lengths == length]
-            for batch in np.array_split(alike, -(-len(alike) // max(1, LATTICE_CELLS // length))):
-                cells = batch[:, None] + np.arange(length)
-                endings[cells] = self._viterbi(letters[cells])
+            cells = firsts[lengths == length, None] + np.arange(length)
+            search = self._stitched if self._merges and length > 2 * WINDOW_LETTERS else self._paths
+            endings[cells] = search(letters[cells])
 
         data = np.frombuffer(raw, np.uint8)
         leading = data & 0xC0 != 0x80
@@ -221,6 +222,34 @@ class PieceModel(ProcessLocalCaches):
         counts = np.bincount(owners_of(np.diff(byte_offsets))[emitted])
         return np.where(spelled, self._byte_ids[data], by_byte)[emitted], counts
 
+    def _paths(self, words: np.ndarray) -> np.ndarray:
+        """Run :meth:`_viterbi` on so many words at a time that its lattice stays small."""
+        batches = min(len(words), -(-words.size // LATTICE_CELLS))
+        return np.vstack([self._viterbi(batch) for batch in np.array_split(words, batches)])
+
+    def _stitched(self, words: np.ndarray) -> np.ndarray:
+        """The BPE paths of very long words, from overlapping windows that advance together.
+
+        Whether a path is BPE's depends only on each two neighbours, so the paths of two windows can
+        be joined at a piece that they share. A word in which two share none is searched whole.
+        """
+        last = words.shape[1] - WINDOW_LETTERS
+        starts = np.append(np.arange(0, last, WINDOW_STRIDE), last)
+        windows = words[:, starts[:, None] + np.arange(WINDOW_LETTERS)]
+        parts = self._paths(windows.reshape(-1, WINDOW_LETTERS)).reshape(windows.shape)
+        endings, torn = np.empty(words.shape, np.int64), np.zeros(len(words), bool)
+        endings[:, :WINDOW_LETTERS] = parts[:, 0]
+        for number, (before, start) in enumerate(pairwise(starts.tolist()), 1):
+            known, part = endings[:, start : before + WINDOW_LETTERS], parts[:, number]
+            overlap = part[:, : known.shape[1]]
+            joined = np.logical_or.accumulate((known == overlap) & (known != NO_PIECE), axis=1)
+            torn |= ~joined[:, -1]
+            overlap[~joined] = known[~joined]
+            endings[:, start : start + WINDOW_LETTERS] = part
+        if torn.any():
+            endings[torn] = self._paths(words[torn])
+        return endings
+
     def _viterbi(self, words: np.ndarray) -> np.ndarray:
         """For rows of hashed characters, the piece of the best path that ends at each, if any."""
         count, length = words.shape
@@ -275,7 +304,8 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     Only the model's normalisation can break the round trip, as when a text holds the character that
     pieces use for a blank. Null and empty texts have no pieces, control strings such as ``<s>`` are
     ordinary text, and of two unigram paths with one score, that with the longer last piece wins.
-    Every row stays with its other columns; those that have an added name are replaced.
+    Every row stays with its other columns; those that have an added name are replaced. An empty
+    table stays empty.
     """
     kernel, fields = partial(_encode, model), "piece_ids array<int>, round_trip boolean"
     return with_computed(docs, F.make_valid_utf8(text), kernel, fields, CHUNK_BYTES)
