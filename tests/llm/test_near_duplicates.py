@@ -106,5 +106,12 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_stays(spark):
     assert kept == [(n, "mine") for n in (1, 3, 4, 5, 6)]
 
 
+def test_an_id_with_two_texts_joins_no_groups_and_loses_no_text(spark):
+    first, second = (prose(random.Random(seed), 80) for seed in (2, 3))
+    rows = [(1, first), (2, first), (2, second), (3, second), (4, f"{second} too")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert rows_of(kept, "doc_id", "text") == sorted(rows[:4])
+
+
 def test_an_empty_table(spark):
     assert rows_of(group_near_duplicates(documents(spark, []))) == []

@@ -152,7 +152,7 @@ def format_conversations(
 
     A null role or text is empty. Turns without a number come last, turns with the same number are
     ordered by role and text, and repeated rows are all written. Rows with a null id are one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.nvl(F.make_valid_utf8(n), F.lit("")).alias(n) for n in ("role", "text"))
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text)

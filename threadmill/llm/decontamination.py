@@ -161,7 +161,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not
     listed, and a repeated item counts once. Every document row gets one row, for its own text, also
-    if it is repeated or its id is null or shared. Other columns are ignored.
+    if it is repeated or its id is null or shared. A very long text is searched whole. Other columns
+    are ignored. No documents give no rows, and an empty benchmark hits nothing.
     """
     keyed = docs.select(document_key(doc_id, text), text).toDF("doc", "text")
     lengths, hits, windows = _search(keyed, benchmark, window_words, shingles_per_scan)

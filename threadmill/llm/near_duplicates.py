@@ -249,8 +249,9 @@ def group_near_duplicates(
     pair exactly at the threshold is linked. A task holds about two blocks of ``block_bytes``.
 
     A null or blank text has no shingles and is linked with nothing. So is a row with a null id: it
-    is kept, with a null component. Every row gets one row; rows that share an id should share their
-    text, and then get the same. Other columns are ignored.
+    is kept, with a null component. An id that rows with different shingles share names no single
+    document, so they are all kept unlinked. Every row gets one row, and repeated rows get the same.
+    A very long text counts whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(doc_id).cast("long"), text).toDF("id", "text")
     sketched = with_computed(texts, F.col("text"), similarity.sketch, SKETCH)
@@ -258,6 +259,12 @@ def group_near_duplicates(
     sketches = materialize(sketched.withColumn("weight", weight).drop("text"))
 
     linkable = F.expr("id IS NOT NULL AND n_shingles > 0")
+    differ = F.expr("min(xxhash64(fingerprint)) < max(xxhash64(fingerprint)) AS contested")
+    contested = sketches.where(linkable).groupBy("id").agg(differ).where("contested")
+    contested = ScratchTable(contested, ids=F.count("*"))
+    if contested.metrics["ids"]:
+        sketches = materialize(sketches.join(contested.rows, "id", "left"))
+        linkable &= F.isnull("contested")
     ends = F.min("id").alias("original"), F.max("id").alias("last")
     copied = sketches.where(linkable).groupBy("fingerprint").agg(*ends).where("original < last")
     traced = sketches.join(materialize(copied.drop("last")), "fingerprint", "left")
@@ -283,7 +290,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``group_near_duplicates`` keeps.
 
-    Of repeated rows with a kept id, one stays.
+    Of the rows with a kept id, one stays for each different text.
     """
     key = unused_name(docs)
     groups = group_near_duplicates(docs, similarity, text, doc_id).select(doc_id, "kept")
