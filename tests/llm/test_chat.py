@@ -8,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, records, with_clashes
-from tests.support import frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, sample_dir
 from threadmill.llm.chat import Template, digest_conversations, format_conversations
+from threadmill.llm.queries import conversation_digests
+from threadmill.llm.queries_sql import CONVERSATION_DIGESTS
 
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [*Template().controls, *"<|>/s\\\n[é\U0001f600", "INST]"]
@@ -72,3 +74,8 @@ def test_a_huge_conversation_is_cut_into_parts_that_make_up_the_whole(either_siz
 
 def test_an_empty_table(spark):
     assert digest_conversations(format_conversations(frame(spark, TURNS, []))).isEmpty()
+
+
+def test_the_sample_job(spark):
+    folder = sample_dir("sf0.001")
+    assert assert_matches_sql(conversation_digests(spark, folder), CONVERSATION_DIGESTS, folder) > 1

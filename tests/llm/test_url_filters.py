@@ -1,12 +1,14 @@
 """Host rules by example, and mined rules against trying every combination. All URLs are made up."""
 
 import random
+import zlib
 from itertools import combinations
 
 import pytest
 
-from tests.llm.corpus import records, with_clashes
+from tests.llm.corpus import records, store, with_clashes
 from tests.support import frame, rows_of
+from threadmill.llm.queries import page_url_verdicts, url_rule_quality
 from threadmill.llm.url_filters import host_rules, judge_urls, mine_rules
 
 LABELLED = "url string, blocked boolean"
@@ -96,6 +98,25 @@ def test_the_longest_host_rule_decides_and_mined_rules_judge_the_rest(either_siz
     assert rows == [(n, "mine", *row) for n, row in enumerate(expected)]
 
 
+def test_held_out_pages_are_blocked_by_a_rule_that_needs_two_tokens(spark, tmp_path):
+    sites = [f"http://{host}.test/{path}" for host in ("cheap", "ok") for path in ("pills", "tea")]
+    urls = [f"{site}/{n}" for site in sites for n in range(60)]
+    held_out = [url for url in urls if zlib.crc32(url.encode()) % 3 == 1]
+    abusive = [url for url in held_out if url.startswith(sites[0])]
+    # Were they learned from, these wrong labels would leave the rule too little confidence.
+    wrong = {*abusive[:10], held_out[-1]}
+    labels = frame(spark, LABELLED, [(u, u.startswith(sites[0]) != (u in wrong)) for u in urls])
+    pages = frame(spark, "page_id long, url string", enumerate(urls))
+    folder = store(tmp_path, pages=pages, url_labels=labels)
+
+    blocked = page_url_verdicts(spark, folder).where("verdict = 'block'")
+    rule = "host:cheap path:pills"
+    assert rows_of(blocked, "page_id", "pattern") == [(n, rule) for n in range(60)]
+    caught, [quality] = len(abusive) - 10, records(url_rule_quality(spark, folder))
+    assert (quality["urls"], quality["precision"]) == (len(held_out), caught / len(abusive))
+    assert quality["recall"] == caught / (caught + 1)
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, LABELLED, [])
     no_rules = host_rules(spark), mine_rules(nothing)

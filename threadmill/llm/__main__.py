@@ -16,7 +16,10 @@ JOBS = (
     queries.documents_without_boilerplate,
     queries.benchmark_contamination,
     queries.near_duplicate_groups,
+    queries.page_url_verdicts,
+    queries.url_rule_quality,
     queries.stored_token_ids,
+    queries.conversation_digests,
     queries.packed_pieces,
     queries.document_collocations,
     queries.spelling_variants,

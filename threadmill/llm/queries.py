@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm import language_id, sentence_pieces
 from threadmill.llm.byte_bpe import ByteBpe
+from threadmill.llm.chat import digest_conversations, format_conversations
 from threadmill.llm.collocations import mine_collocations, strongest
 from threadmill.llm.decontamination import find_contamination
 from threadmill.llm.line_dedup import remove_boilerplate
@@ -19,12 +20,19 @@ from threadmill.llm.packing import pack
 from threadmill.llm.spelling import group_variants, words_of
 from threadmill.llm.token_counts import count_tokens
 from threadmill.llm.token_files import read_tokens, write_tokens
+from threadmill.llm.url_filters import host_rules, judge_urls, mine_rules, rule_quality
 from threadmill.sources.scratch import new_folder
 from threadmill.sources.tables import table_location
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+# The curated URL rules: a host with its subdomains, and the start of a path.
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
+BLOCKED_URLS = ("net/", "example.com/de/")
+# A third of the labelled URLs is kept from the rule miner, to measure the rules on.
+HELD_OUT_URL = "crc32(url) % 3 = 1"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` with the columns that it has."""
@@ -102,6 +110,36 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float =
     return group_near_duplicates(docs, Similarity(threshold))
 
 
+def judge_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """Judge ``pages`` by the curated rules, else by those mined from two thirds of ``labels``."""
+    rules = host_rules(pages.sparkSession, ALLOWED_URLS, BLOCKED_URLS)
+    mined = mine_rules(labels.where(f"NOT {HELD_OUT_URL}"))
+    judged = judge_urls(pages.select("page_id", "url"), rules, mined)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by curated rules and rules mined from ``url_labels``."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("pages", "url_labels"))
+    return judge_pages(*tables)
+
+
+def held_out_quality(labels: DataFrame) -> DataFrame:
+    """The quality of the rules that ``judge_pages`` mines, on the ``labels`` that it holds out."""
+    return rule_quality(labels.where(HELD_OUT_URL), mine_rules(labels.where(f"NOT {HELD_OUT_URL}")))
+
+
+def url_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the precision and recall of the mined URL rules on held-out ``url_labels``."""
+    return held_out_quality(read_corpus_table(spark, data_dir, "url_labels"))
+
+
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations, and digest the turns and the masked text found in the result."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return digest_conversations(format_conversations(turns))
+
+
 def stored_token_ids(
     spark: SparkSession,
     data_dir: str,

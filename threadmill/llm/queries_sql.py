@@ -179,3 +179,30 @@ SELECT word, form, root, n, n_near, form_n FROM formed JOIN roots USING (word)
 
 
 SPELLING_VARIANTS = variants(DOCUMENT_WORDS)
+
+
+def digests(turns: str) -> str:
+    """The digests of the conversations in the table ``turns``."""
+    return rf"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM {turns}
+), measured AS (
+    SELECT *, role || chr(10) || text || chr(10) AS plain,
+           if(role = 'assistant', text, '') AS learned,
+           list_sum([
+               len(string_split(plain, control)) - 1
+               FOR control IN ['\', '<|', '|>', '<s>', '</s>', '[INST]', '[/INST]']
+           ]) AS escapes
+    FROM turns
+)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(plain, '' ORDER BY turn NULLS LAST, role, text)) AS turns_sha256,
+       sum(length(learned))::BIGINT AS loss_chars,
+       sha256(string_agg(learned, '' ORDER BY turn NULLS LAST, role, text)) AS loss_sha256,
+       sum(length('<||></s>' || plain) + escapes)::BIGINT AS formatted_chars
+FROM measured GROUP BY conv_id
+"""
+
+
+CONVERSATION_DIGESTS = digests("conversations")

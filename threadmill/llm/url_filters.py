@@ -67,6 +67,12 @@ def host_rules(
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
+def _tokenized(labelled: DataFrame) -> DataFrame:
+    """Each labelled ``url`` once, with its ``tokens`` and whether any row has it ``blocked``."""
+    known = labelled.select("url", "blocked").dropna().groupBy("url")
+    return known.agg(F.max("blocked").alias("blocked")).withColumn("tokens", tokens_of("url"))
+
+
 def _containing(baskets: DataFrame, mined: DataFrame) -> DataFrame:
     """Pair each of ``baskets`` with the ``mined`` rules whose words are all in its ``tokens``."""
     probes = baskets.withColumn("anchor", F.explode_outer("tokens"))
@@ -174,9 +180,7 @@ def mine_rules(
     Rows with a null in either column are ignored. A repeated URL counts once, as blocked if any of
     its rows says so. Without blocked URLs there are no rules.
     """
-    known = labelled.select("url", "blocked").dropna().groupBy("url")
-    known = known.agg(F.max("blocked").alias("blocked")).withColumn("tokens", tokens_of("url"))
-    urls = ScratchTable(known, count=F.count("*"))
+    urls = ScratchTable(_tokenized(labelled), count=F.count("*"))
     total = max(urls.metrics["count"], 1)
     needed = max(min_urls, math.ceil(min_support * total))
 
@@ -196,6 +200,23 @@ def mine_rules(
     return rules.selectExpr("pattern", "anchor", *shares)
 
 
+def rule_quality(labelled: DataFrame, mined: DataFrame) -> DataFrame:
+    """How well ``mined`` rules find the ``blocked`` among labelled URLs, best held-out ones.
+
+    Returns one row: the distinct ``urls``, how many are ``blocked``, ``flagged`` by a rule and both
+    (``caught``), and ``precision`` and ``recall``, which are null where they divide by zero.
+    """
+    urls = materialize(_tokenized(labelled))
+    flagged = _containing(urls, mined).selectExpr("url", "true AS flagged").distinct()
+    tests = {"urls": "true", "blocked": "blocked", "flagged": "flagged"}
+    tests["caught"] = "blocked AND flagged"
+    counts = urls.join(flagged, "url", "left").selectExpr(
+        *(f"count_if({test}) AS {name}" for name, test in tests.items())
+    )
+    shares = "try_divide(caught, flagged) AS precision", "try_divide(caught, blocked) AS recall"
+    return counts.selectExpr("*", *shares)
+
+
 def _fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each ``url`` with the host rules that fit it, looked up by each ending of its host."""
     rules = rules.select("rule", "verdict").dropna()
@@ -218,7 +239,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, mined: DataFrame, url: str =
     the one of most confidence, then of most support.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Every row stays
-    with its other columns; those that have an added name are replaced.
+    with its other columns; those that have an added name are replaced. A very long URL is judged by
+    all its tokens, and an empty table stays empty.
     """
     urls = materialize(pages.select(url).toDF("url").dropna().distinct())
     curated = F.struct(F.length("rule").alias("length"), "verdict", "rule").alias("curated")
