@@ -3,10 +3,15 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. Its result is stored as Parquet and read again, so a lost executor never costs more
 than part of one stage.
+
+Every stage reads whole texts, however long, and gives an empty table for an empty one. All but the
+last pass further columns on unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +23,20 @@ from threadmill.llm.near_duplicates import drop_near_duplicates
 from threadmill.llm.queries import encode_pieces, read_corpus_table
 from threadmill.sources.scratch import new_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or whose language is ambiguous.
 
-    The languages are learned from the documents that have a label.
+    The languages are learned from the distinct texts that have a label. If none has, no language
+    is in doubt: every text with a letter stays, and a warning is logged. Null and empty texts go,
+    and repeated rows share one fate.
     """
     model = language_id.train(docs)
+    if not model.languages:
+        log.warning("no text has a language label, so only texts without a letter are dropped")
+        return docs.where(language_id.has_letter("text"))
     judged = language_id.identify(docs.selectExpr("struct(*) AS doc", "text"), model)
     rejected = (judged.lang_pred == language_id.UNDETERMINED) | judged.ambiguous
     return judged.where(~rejected).select("doc.*")
@@ -34,6 +46,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that many sources share, and the documents that had nothing else.
 
     An article that many sources reprint is not boilerplate: the next stage keeps one copy of it.
+    All null sources are one source, so neither they nor repeated rows make a line widespread. Null
+    and empty texts stay as they are, and ``n_chars`` is counted anew.
     """
     others = F.struct(columns_of(docs.drop("text")))
     packed = docs.select("doc_id", "source", "text", others.alias("doc"))
@@ -44,17 +58,28 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Of repeated rows one stays. Null and blank texts are linked with nothing, and so are rows whose
+    id is null or is shared by different texts.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Only the text decides, so repeated rows share one fate. Null and empty texts stay, as does
+    everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def to_piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document, and note whether its ids decode to its text."""
+    """Encode each document, and note whether its ids decode to its text.
+
+    Every row gives one, also if it is repeated or its id is null. Null and empty texts have no ids.
+    """
     return encode_pieces(docs)
 
 
