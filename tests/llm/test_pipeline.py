@@ -39,6 +39,14 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert [row["round_trip"] for row in encoded] == [True] * docs.count()
 
 
+def test_a_corpus_without_labels_keeps_its_texts_and_says_so(spark, caplog):
+    rng = random.Random(0)
+    docs = documents(spark, [*((n, prose(rng, 30)) for n in range(9)), (9, None), (10, "12 !")])
+    kept = corpus_pipeline.keep_identified(spark, docs, "unused")
+    assert rows_of(kept) == rows_of(docs.where("doc_id < 9"))
+    assert "no text has a language label" in caplog.text
+
+
 def test_the_sample(spark):
     rows = records(corpus_pipeline.run(spark, sample_dir("sf0.001")))
     assert 120 < len(rows) < 200
