@@ -15,6 +15,8 @@ FILES = {
     "interests": "1|7\n3|7",
     "places": "01|5\n2|5",
     "studies": "1|0|2010\n4|00|2012",
+    "persons": "1\n2|Ann\n3\n4\n4\n5\n 6\nseven",
+    "targets": "01\n-2",
 }
 
 
@@ -45,19 +47,21 @@ def _write_files(root):
         (root / folder / "1.csv").write_text(f"header\n{lines}\n")
 
 
-def test_recommendations_from_nothing_but_text_files(spark, run, tmp_path):
+@pytest.mark.parametrize(("targets", "damaged"), [([], 3), (["--target-ids", "1,1"], 2)])
+def test_recommendations_from_nothing_but_text_files(spark, run, tmp_path, targets, damaged):
     _write_files(tmp_path)
-    run("files_to_who_to_follow", tmp_path, tmp_path / "out", "--target-ids", "1,1", "--k", "2")
+    run("files_to_who_to_follow", tmp_path, tmp_path / "out", *targets, "--k", "3")
     lists = spark.read.parquet(f"{tmp_path}/out/recommendations")
     ranked = [row[2:] for row in rows_of(lists, "window_end", "rank", "candidate_id", "score")]
-    assert ranked == [(2, 80), (4, 10), (2, 80), (4, 10)]
+    assert ranked == [(2, 80), (4, 10), (5, 0)] * 2
+    assert report(tmp_path / "out")["quarantine/roster"] == damaged
 
 
 def _reports(topics):
     return [file.read_text() for file in sorted(topics.glob("resultStream*/batch-*/*/part-*"))]
 
 
-def test_published_history_reaches_the_live_reports(run, tmp_path):
+def test_published_history_reaches_the_live_reports_and_passes_the_audit(spark, run, tmp_path):
     _write_files(tmp_path)
     people = write_tables(tmp_path / "people", persons=[(1, True), (2, False)])
     topics = tmp_path / "topics"
@@ -76,6 +80,9 @@ def test_published_history_reaches_the_live_reports(run, tmp_path):
         "\nWindowStart: 2024-03-25T11:00:00Z WindowEnd: 2024-03-25T12:00:00Z\n"
         "1 <---> 2 ( 30 , 1 , 0 , 0 , 0 , 0 | Total: 60 ) \n\n",
     ]
+    run("audit_reports", topics, people, tmp_path / "audit")
+    audited = spark.read.parquet(f"{tmp_path}/audit/windows").drop("topic", "window_end")
+    assert rows_of(audited) == [(1, 0, 0, 0)] * 4
 
 
 def test_every_event_of_a_later_load_is_counted_or_late(spark, run, tmp_path):
@@ -85,10 +92,13 @@ def test_every_event_of_a_later_load_is_counted_or_late(spark, run, tmp_path):
 
     stats = tmp_path / "stats"
     _write_files(tmp_path)
+    (tmp_path / "comment_load/2.csv").write_text("header\n21|6|2024-03-25T11:00:00Z|10|-1\n")
     load()
     behind_the_clock = "4|10|2024-03-25T08:45:00Z\n5|10|2024-03-25T10:59:00Z"
     (tmp_path / "like_load/2.csv").write_text(f"header\n{behind_the_clock}\n")
     load("--end-of-input")
-    assert rows_of(spark.read.parquet(f"{stats}/visits"), "person_id") == [(2,), (3,), (5,)]
-    assert rows_of(spark.read.parquet(f"{stats}/late"), "person_id") == [(4,)]
-    assert report(stats) == {"late": 1, "quarantine/messages": 0}
+    visits = spark.read.parquet(f"{stats}/visits/batch-*")
+    assert rows_of(visits, "person_id") == [(2,), (3,), (5,), (6,)]
+    assert rows_of(spark.read.parquet(f"{stats}/late/batch-*"), "person_id") == [(4,)]
+    counts = {"events": 6, "on_time": 4, "late": 1, "quarantine/messages": 0, "sent": 3}
+    assert report(stats).items() >= counts.items()

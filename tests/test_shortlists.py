@@ -6,10 +6,11 @@ from datetime import timedelta
 import pytest
 
 from tests.network import write_tables
-from tests.support import assert_matches_sql, at, duck, rows_of
+from tests.support import assert_matches_sql, at, duck, frame, rows_of
 from threadmill.functions.scoring import Weights
 from threadmill.learning import online_weights
 from threadmill.operators import overlap
+from threadmill.operators.group_search import ANY_RANKING
 from threadmill.operators.recommend import (
     Audience,
     Recent,
@@ -80,6 +81,39 @@ def test_identical_profiles_give_a_linear_number_of_pairs(spark, shared):
     assert rows_of(pairs.groupBy("shared").count()) == [(shared, (people - 1) * (k + 1))]
 
 
+def _checked_index(spark, profiles, k=5, **options):
+    """The index of everyone's sets of traits, once it has found the best ``k`` of all pairs."""
+    rows = [(person, str(trait)) for person, traits in enumerate(profiles) for trait in traits]
+    traits = materialize(frame(spark, "person_id long, trait string", rows))
+    nobody = frame(spark, "person_id long, candidate_id long", [])
+    depths = overlap.seeker_depths(traits.select("person_id").distinct(), nobody, k)
+    index = overlap.TraitIndex(traits, traits.toDF("candidate_id", "trait"), depths, **options)
+    found = [[] for _ in profiles]
+    for person, other, shared in rows_of(index.overlaps({"shared": ""}, nobody)):
+        found[person].append((-shared, other))
+    for person, own in enumerate(profiles):
+        dense = [(-len(own & theirs), n) for n, theirs in enumerate(profiles) if n != person]
+        assert sorted(found[person])[:k] == sorted(dense)[:k]
+    return index, sum(map(len, found))
+
+
+def test_twice_the_people_with_many_unequal_traits_give_twice_the_pairs(spark):
+    rng, compared = random.Random(0), []
+    for people in (500, 1000):
+        profiles = [{*range(12), *rng.sample(range(12, 32), 5)} for _ in range(people)]
+        index, pairs = _checked_index(spark, profiles)
+        assert pairs <= 6 * people and index.search.plain is None
+        compared.append(index.search.compared().count())
+    assert compared[1] < 2.8 * compared[0] and compared[1] < 100 * 1000
+
+
+def test_whoever_would_search_longer_than_a_plain_join_takes_is_joined(large):
+    rng = random.Random(1)
+    profiles = [set(rng.sample(range(14), rng.choice([2, 3, 4, 12]))) for _ in range(60)]
+    index, _ = _checked_index(large, profiles, crowd=8, ranking=ANY_RANKING)
+    assert 0 < index.search.plain.where("seeks").count() < len(profiles)
+
+
 def test_twenty_two_way_hubs_give_a_linear_number_of_pairs(spark, tmp_path, monkeypatch):
     def counted(index, *arguments):
         pairs = materialize(overlaps(index, *arguments))

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.network import awkward_network, write_table
 from tests.support import JOBS, assert_matches_sql, at, duck, report, rows_of, sql_for
 from threadmill.functions.lateness import Deadline
+from threadmill.operators import overlap
 from threadmill.operators.recommend import Recommender
 from threadmill.plans import replays, replays_sql
 from threadmill.plans.steps import read_target_audience
@@ -31,6 +32,7 @@ from threadmill.streaming import (
     recommend,
 )
 from threadmill.streaming.job import LiveJob
+from threadmill.streaming.topic_clock import Clock
 from threadmill.streaming.topic_windows import topic_windows
 
 NETWORK = awkward_network()
@@ -108,7 +110,8 @@ def test_active_posts(spark, awkward_dir, tmp_path):
     result = _run_in_pieces(spark, tmp_path, start, "active_posts", feed=_feed_pieces(4))
     assert_matches_sql(result, replays_sql.STREAM_ACTIVE_POSTS, awkward_dir)
     late = _count(awkward_dir, replays_sql.STREAM_LATE_EVENTS, "event_type IN ('c', 'l')")
-    assert report(tmp_path) == {"late": late}
+    read = sum(row[1] in ("c", "l") for row in NETWORK["feed"])
+    assert report(tmp_path) == {"read": read, "on_time": read - late, "late": late}
 
 
 def test_post_totals(spark, awkward_dir, tmp_path):
@@ -127,7 +130,7 @@ def test_redeliveries(spark, awkward_dir, tmp_path):
 def test_interactions(spark, awkward_dir, tmp_path):
     start = interactions.match_interactions
     result = _run_in_pieces(spark, tmp_path, start, "author_lookups", feed=_feed_pieces(3))
-    assert_matches_sql(result.dropna(), replays_sql.STREAM_INTERACTIONS, awkward_dir)
+    assert_matches_sql(result, replays_sql.STREAM_INTERACTIONS, awkward_dir)
 
 
 def test_interactions_within_a_retention(large, awkward_dir, tmp_path):
@@ -209,8 +212,11 @@ def test_a_batch_reads_no_more_as_roots_and_orphans_pile_up(spark, tmp_path, bat
     assert 0 < max(costs[1:]) == costs[1]
 
 
-def test_recommendations_and_the_serving_table(spark, awkward_dir, tmp_path):
-    recommender = Recommender(read_target_audience(spark, awkward_dir))
+def test_recommendations_from_one_index_and_the_serving_table(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    recommender = Recommender(read_target_audience(spark, awkward_dir), crowd=1)
+    monkeypatch.setattr(overlap, "GroupSearch", lambda *_: pytest.fail("groups are built again"))
 
     def start(job, feed):
         return recommend.recommend(job, feed, recommender)
@@ -296,6 +302,7 @@ def _stopped_and_resumed(spark, name, data_dir, folder):
         "stream_active_post_reports",
         "stream_follow_reports",
         "stream_idle_windows",
+        "stream_slowest_topic_stats",
     ],
 )
 def test_a_replay_resumes_and_every_stage_commits_repeatedly(spark, awkward_dir, tmp_path, name):
@@ -326,7 +333,7 @@ def test_windows_keep_closing_while_all_topics_are_silent(spark, tmp_path):
     second = timedelta(seconds=1)
     job = LiveJob(Output(spark, tmp_path), interval=second / 10)
     silent = Inbox(spark, tmp_path, "topic_messages").stream
-    table = topic_windows(job, silent, Deadline(second, second), ingest.Clock(heartbeat=second))
+    table = topic_windows(job, silent, Deadline(second, second), Clock(heartbeat=second))
     job.while_running(lambda: table.read().isEmpty() or job.stop())
     job.run()
     figures = rows_of(table.read(), "topic", "counted_events", "late_events", "last_heard_ts")

@@ -122,9 +122,9 @@ class TraitIndex:
         for person, side in _SIDES.items():
             lists = self.search.lists.where(side)[["id", "traits"]].toDF(person, f"of_{person}")
             listed = salted_join(listed, lists, [person], "left", costly=True)
-        shared = listed.withColumn("shared", F.array_intersect("of_person_id", "of_candidate_id"))
+        shared = listed.withColumn("_both", F.array_intersect("of_person_id", "of_candidate_id"))
         totals = {
-            name: F.expr(f"{name} + nvl(array_size(filter(shared, t -> startswith(t, '{p}'))), 0)")
+            name: F.expr(f"{name} + nvl(array_size(filter(_both, t -> startswith(t, '{p}'))), 0)")
             for name, p in counts.items()
         }
         return shared.withColumns(totals).select(pairs.columns)
