@@ -7,7 +7,8 @@ and joined to the reduced vocabulary, and the matches are verified on the origin
 
 Many words can have one reduced form. An edit leaves one half of a word as it was, so the letters of
 that half are part of the join key, and such a crowd is not paired up. Keys are polynomial hashes,
-each made from the word's own in constant time; a collision only adds a match to verify.
+each made from the word's own in constant time; a collision only adds a match to verify. Most
+neighbours are no word, and a Bloom filter of bounded size keeps those out of the shuffle.
 
 See Boytsov, "Indexing methods for approximate dictionary searching: comparative analysis" (2011).
 """
@@ -21,6 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,10 @@ from threadmill.llm.arrays import (
     struct_array,
     utf8,
 )
+from threadmill.llm.key_filter import KeyFilter
 from threadmill.llm.tasks import ship_library, with_computed
 from threadmill.operators.forest import nearest_marks
-from threadmill.operators.joins import fan_out, many_to_many_join, salted_join
+from threadmill.operators.joins import fan_out, many_to_many_join
 from threadmill.sources.scratch import materialize
 
 # A run of the letters of ASCII and of the upper part of Latin-1.
@@ -44,7 +47,7 @@ WORD = r"[A-Za-zÀ-ÿ]+"
 MIN_LETTERS = 5
 MIN_COUNT = 3
 DOMINANCE = 2
-SYMBOLS = 4
+SYMBOLS = 12
 CHUNK_BYTES = 1 << 16
 
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
@@ -118,25 +121,29 @@ class _Reduced:
         return np.where(in_tail, head[self._word], tail[self._word])
 
 
-def _keyed(symbols: int, full: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keyed(
+    symbols: int, filed: Broadcast[KeyFilter] | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The words' own keys or, once those are ``filed``, the keys of neighbours that may exist."""
     for batch in batches:
         for chunk in chunks(batch, CHUNK_BYTES):
-            reduced = _Reduced(chunk["word"], symbols)
-            found = reduced.neighbours() if full else reduced.entries()
+            reduced, found = _Reduced(chunk["word"], symbols), []
+            for words, hashes in reduced.neighbours() if filed else reduced.entries():
+                keys = mix(hashes)
+                kept = filed.value.passing(keys) if filed else slice(None)
+                found.append((words[kept], keys[kept]))
             words, keys = map(np.concatenate, zip(*found, strict=True))
             yield pa.record_batch({"id": chunk["id"].take(words), "key": keys.view(np.int64)})
 
 
 def candidate_pairs(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
-    """Each ``id`` and ``near_id`` of stored, non-empty words that may be one edit apart."""
+    """Each ``id`` and greater ``near_id`` of stored, non-empty words that may be one edit apart."""
     ship_library(vocabulary.sparkSession)
-    words = fan_out(vocabulary.select("id", "word"))
-    probes, filed = (
-        materialize(words.mapInArrow(partial(_keyed, symbols, full), "id long, key long"))
-        for full in (True, False)
-    )
-    matches = many_to_many_join(probes, filed.toDF("near_id", "key"), ["key"])
-    return materialize(matches.where("id <> near_id").drop("key").distinct())
+    words, keyed = fan_out(vocabulary.select("id", "word")), "id long, key long"
+    filed = materialize(words.mapInArrow(partial(_keyed, symbols, None), keyed))
+    probes = words.mapInArrow(partial(_keyed, symbols, KeyFilter.broadcast(filed)), keyed)
+    matches = many_to_many_join(materialize(probes), filed.toDF("near_id", "key"), ["key"])
+    return materialize(matches.where("id < near_id").drop("key").distinct())
 
 
 def _verify(pairs: pa.Array) -> pa.Array:
@@ -158,10 +165,11 @@ def _verify(pairs: pa.Array) -> pa.Array:
 def _near_words(vocabulary: DataFrame, symbols: int) -> DataFrame:
     """Each word's ``id`` with every word that is ``near`` it and that one's count ``near_n``."""
     others = vocabulary.selectExpr("id AS near_id", "word AS near", "n AS near_n")
-    spelled = salted_join(candidate_pairs(vocabulary, symbols), others, ["near_id"])
-    both = salted_join(spelled, vocabulary, ["id"], costly=True)
+    # A word is in hardly more pairs than it has one-edit neighbours, so neither key can be hot.
+    both = candidate_pairs(vocabulary, symbols).join(others, "near_id").join(vocabulary, "id")
     verified = with_computed(both, F.struct("word", "near"), _verify, "is_near boolean")
-    return verified.where("is_near")
+    either_way = "stack(2, id, near, near_n, near_id, word, n) AS (id, near, near_n)"
+    return verified.where("is_near").selectExpr(either_way)
 
 
 def words_of(docs: DataFrame, text: str = "text", pattern: str = WORD) -> DataFrame:
