@@ -1,7 +1,7 @@
 """Exact counts of the frequent phrases of a corpus, per language.
 
 Nearly all phrases are rare, and shuffling their text would cost many times the corpus. So a first
-scan only hashes every phrase to one of many cells, and shuffles two bytes for it. A frequent phrase
+scan only hashes every phrase to one of many cells, and shuffles three bytes for it. A frequent phrase
 must lie in a busy cell. A second scan counts exactly those phrases that a Bloom filter of the busy
 cells lets through. The filter has a bounded size, and what passes it wrongly is then found rare.
 """
@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import binary_array, chunks, hash_spans, mix, owners_of, span_texts, utf8
+from threadmill.llm.key_filter import KeyFilter
 from threadmill.llm.tasks import ship_library
-from threadmill.operators.bloom import BIT_FIELDS, BloomFilter
 from threadmill.session import estimated_bytes
-from threadmill.sources.scratch import ScratchTable
+from threadmill.sources.scratch import materialize
 
 CHUNK_BYTES = 2 << 20
-# There is a bucket of cells for so many stored bytes, so few phrases share a cell by chance.
-BUCKET_BYTES = 1 << 18
-CELL_BITS = 16
-MAX_BUCKET_BITS = 32
+# There is a cell for so many stored bytes, so that few phrases share one by chance.
+BYTES_PER_CELL = 16
+# The cells are dealt into buckets, each of which one task counts in an array of bounded size.
+MIN_BUCKET_BITS, MAX_BUCKET_BITS = 8, 32
+MIN_CELL_BITS, MAX_CELL_BITS = 8, 24
 
 # No phrase reaches across one of the stops, and the blanks part its words.
 STOPS = b".,;:!?\n\x0b\x0c\r"
@@ -87,71 +89,61 @@ def _words(batches: Batches) -> Iterator[_Words]:
         yield from (_Words(chunk["text"], chunk["lang"]) for chunk in chunks(batch, CHUNK_BYTES))
 
 
-def _whole_buckets(batches: Batches) -> Iterator[np.ndarray]:
-    """Unpack rows that are sorted by bucket into the numbers of their cells, parting no bucket."""
-    open_bucket = np.empty(0, np.int64)
-    for chunk in chain.from_iterable(map(chunks, batches)):
-        raw, offsets = utf8(chunk["cells"])
-        buckets = chunk["bucket"].to_numpy() << CELL_BITS
-        cells = np.repeat(buckets, np.diff(offsets) // 2) | np.frombuffer(raw, "<u2")
-        cells = np.concatenate([open_bucket, cells])
-        yield cells[cells < buckets[-1]]
-        open_bucket = cells[cells >= buckets[-1]]
-    yield open_bucket
-
-
-def _passes(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    masks = reduce(np.bitwise_or, (np.uint64(1) << (keys >> at & 63) for at in BIT_FIELDS))
-    return bloom[keys >> 64 - (len(bloom) - 1).bit_length()] & masks == masks
-
-
 @dataclass(frozen=True)
 class _Census:
-    """The steps that run in tasks. A phrase's cell is its hash without the ``spare_bits``."""
+    """The steps that run in tasks. The high bits of a phrase's hash choose its bucket and cell."""
 
     min_count: int
     max_words: int
-    spare_bits: int
+    bucket_bits: int
+    cell_bits: int
+
+    @classmethod
+    def sized_for(cls, stored_bytes: int, min_count: int, max_words: int) -> _Census:
+        """A census whose buckets grow with the corpus, and multiply once they are full-grown."""
+        bits = (stored_bytes // BYTES_PER_CELL).bit_length()
+        cell_bits = min(max(bits - MIN_BUCKET_BITS, MIN_CELL_BITS), MAX_CELL_BITS)
+        bucket_bits = min(max(bits - cell_bits, MIN_BUCKET_BITS), MAX_BUCKET_BITS)
+        return cls(min_count, max_words, bucket_bits, cell_bits)
+
+    def cells(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each hash's cell among those of all buckets."""
+        return keys >> 64 - self.bucket_bits - self.cell_bits
 
     def scatter(self, batches: Batches) -> Batches:
         """Pack the cells of all phrases by bucket, each at most ``min_count`` times per chunk."""
         for words in _words(batches):
             if keys := [keys[begins] for begins, keys in words.hashes(self.max_words)]:
-                cells = np.sort(np.concatenate(keys) >> self.spare_bits).view(np.int64)
+                cells = np.sort(self.cells(np.concatenate(keys))).view(np.int64)
                 first, later = np.split(cells, [self.min_count])
                 cells = np.concatenate([first, later[later != cells[: len(later)]]])
-                starts = np.flatnonzero(np.diff(cells >> CELL_BITS, prepend=-1))
-                packed = binary_array(cells.astype("<u2"), 2 * np.append(starts, len(cells)))
-                yield pa.record_batch({"bucket": cells[starts] >> CELL_BITS, "cells": packed})
+                buckets, places = cells >> self.cell_bits, cells & (1 << self.cell_bits) - 1
+                starts = np.flatnonzero(np.diff(buckets, prepend=-1))
+                low_bytes = places.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].flatten()
+                packed = binary_array(low_bytes, 3 * np.append(starts, len(cells)))
+                yield pa.record_batch({"bucket": buckets[starts], "cells": packed})
 
     def busy_cells(self, batches: Batches) -> Batches:
-        """The filter's ``key`` for each cell that holds ``min_count`` phrases."""
-        for cells in map(np.sort, _whole_buckets(batches)):
-            later = cells[self.min_count - 1 :]
-            busy = np.unique(later[later == cells[: len(later)]])
+        """From rows sorted by bucket, a filter ``key`` for each cell with ``min_count`` phrases."""
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for bucket, parts in groupby(rows, itemgetter("bucket")):
+            counts = np.zeros(1 << self.cell_bits, np.int64)
+            for packed in map(itemgetter("cells"), parts):
+                places = np.ndarray(len(packed) // 3, "<u4", packed + b"\0", strides=(3,))
+                np.add.at(counts, places & len(counts) - 1, 1)
+            busy = bucket << self.cell_bits | np.flatnonzero(counts >= self.min_count)
             yield pa.record_batch({"key": mix(busy.view(np.uint64)).view(np.int64)})
 
-    def tally(self, busy: Broadcast[np.ndarray], batches: Batches) -> Batches:
+    def tally(self, busy: Broadcast[KeyFilter], batches: Batches) -> Batches:
         """Count chunk by chunk the phrases that pass the filter, as all their parts do."""
         for words in _words(batches):
             yield words.totals()
             possible = True
             for size, (begins, keys) in enumerate(words.hashes(self.max_words), 1):
-                possible = begins & possible
-                tried = np.flatnonzero(possible)
-                possible[tried] = _passes(busy.value, mix(keys[tried] >> self.spare_bits))
-                yield from words.counted(np.flatnonzero(possible), size)
-                possible = possible[:-1] & possible[1:]
-
-
-def _filter_words(keys: DataFrame) -> np.ndarray:
-    """The words of a Bloom filter of the ``keys``, which take 16 MB at most."""
-    stored = ScratchTable(keys, keys=F.count("*"))
-    bloom = BloomFilter.of(stored.rows, "key", stored.metrics["keys"])
-    places, bits = (column.to_numpy() for column in bloom.words.toArrow().columns)
-    words = np.zeros(1 << bloom.address_bits, np.uint64)
-    words[places] = bits.view(np.uint64)
-    return words
+                tried, passed = np.flatnonzero(begins & possible), np.zeros_like(begins)
+                passed[tried[busy.value.passing(mix(self.cells(keys[tried])))]] = True
+                yield from words.counted(np.flatnonzero(passed), size)
+                possible = passed[:-1] & passed[1:]
 
 
 def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> DataFrame:
@@ -161,12 +153,11 @@ def frequent_phrases(texts: DataFrame, min_count: int, max_words: int) -> DataFr
     to ``max_words`` words, which are joined by blanks. The empty phrase counts all words.
     """
     ship_library(texts.sparkSession)
-    bucket_bits = min((estimated_bytes(texts) // BUCKET_BYTES).bit_length(), MAX_BUCKET_BITS)
-    census = _Census(min_count, max_words, 64 - CELL_BITS - bucket_bits)
+    census = _Census.sized_for(estimated_bytes(texts), min_count, max_words)
     cells = texts.mapInArrow(census.scatter, "bucket long, cells binary")
     by_bucket = cells.repartition("bucket").sortWithinPartitions("bucket")
-    words = _filter_words(by_bucket.mapInArrow(census.busy_cells, "key long"))
-    tally = partial(census.tally, texts.sparkSession.sparkContext.broadcast(words))
+    busy = materialize(by_bucket.mapInArrow(census.busy_cells, "key long"))
+    tally = partial(census.tally, KeyFilter.broadcast(busy))
     tallies = texts.mapInArrow(tally, "lang string, phrase string, count long")
     counts = tallies.groupBy("phrase", "lang").agg(F.sum("count").alias("count"))
     size = F.expr("size(array_remove(split(phrase, ' '), ''))")
