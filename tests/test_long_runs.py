@@ -77,7 +77,8 @@ def test_corrections_read_no_more_as_the_history_grows(spark, job, monkeypatch,
     assert rows_of(table.read(), *expected.columns) == rows_of(expected)
 
 
-def test_a_thousand_consumed_batches_are_no_longer_listed(spark, tmp_path):
+@pytest.mark.parametrize("n", [30, pytest.param(1000, marks=pytest.mark.exhaustive)])
+def test_consumed_batches_are_no_longer_listed(spark, tmp_path, n):
     def run(passes):
         job = LiveJob(Output(spark, tmp_path), interval=timedelta(milliseconds=100))
         table = job.table("numbers", "id long")
@@ -91,15 +92,15 @@ def test_a_thousand_consumed_batches_are_no_longer_listed(spark, tmp_path):
 
     counts, first = [], BatchTable(Location(spark, f"{tmp_path}/numbers"), "id long")
     first.append(spark.range(1, numPartitions=1), 0)
-    for number in range(1, 1000):
+    for number in range(1, n):
         shutil.copytree(first.location(0).path, first.location(number).path)
     table = run(PASSES_PER_TIDYING)
-    assert table.in_place() == [998, 999] and table.ids() == list(range(1000))
-    assert table.before(1000, last=5).count() == 5
+    assert table.in_place() == [n - 2, n - 1] and table.ids() == list(range(n))
+    assert table.before(n, last=5).count() == 5
     assert table.append(spark.range(9), 0).count() == 1
     table.append(spark.range(7), table.next_id())
     run(1)
-    assert counts == [1000, 7]
+    assert counts == [n, 7]
 
 
 def test_a_tally_counts_a_batch_once_and_survives_a_torn_write(spark, tmp_path):

@@ -82,7 +82,8 @@ def _publish_new_lines(output: Output, data_dir: str, topics: Topics, event_type
 
     def publish(batch_id: int) -> None:
         claimed = ledger.claims.read([batch_id])
-        topics.publish(topic, claimed, batch_id)
+        if not claimed.isEmpty():
+            topics.publish(topic, claimed, batch_id)
         receipts.append(claimed.groupBy().count(), batch_id)
 
     if receipts.next_id() < ledger.claims.next_id():

@@ -20,12 +20,12 @@ def decode_messages(job: LiveJob, messages: DataFrame) -> BatchTable:
     """
     events = BatchTable(job.folder / "events", SCHEMAS["feed"])
     rejects = BatchTable(job.folder / "quarantine/messages", codec.REJECTED_MESSAGE)
-    tally, rows = job.tally("decode", "events", "quarantine/messages"), F.count("*")
+    tally, count = job.tally("decode", "events", "quarantine/messages"), F.count("*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         deliveries = codec.decoded_events(batch).withColumnRenamed("message_id", "delivery_id")
-        accepted = events.append_observed(deliveries, batch_id, rows=rows)["rows"]
-        bad = rejects.append_observed(codec.rejected_messages(batch), batch_id, rows=rows)["rows"]
+        accepted = events.append_observed(deliveries, batch_id, n=count)["n"]
+        bad = rejects.append_observed(codec.rejected_messages(batch), batch_id, n=count)["n"]
         tally.add(batch_id, {"events": accepted, "quarantine/messages": bad})
 
     job.for_each_batch("decode", codec.decode(messages.where("message_id IS NOT NULL")), handle)
