@@ -1,9 +1,9 @@
 """Exact counts of the frequent phrases of a corpus, per language.
 
 Nearly all phrases are rare, and shuffling their text would cost many times the corpus. So a first
-scan only hashes every phrase to one of many cells, and shuffles three bytes for it. A frequent phrase
-must lie in a busy cell. A second scan counts exactly those phrases that a Bloom filter of the busy
-cells lets through. The filter has a bounded size, and what passes it wrongly is then found rare.
+scan only hashes every phrase to one of many cells, and shuffles three bytes for it. A frequent
+phrase must lie in a busy cell. A second scan counts exactly those phrases that a Bloom filter of
+the busy cells lets through. The filter has a bounded size, and what passes wrongly is found rare.
 """
 
 from __future__ import annotations
