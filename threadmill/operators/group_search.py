@@ -105,16 +105,18 @@ class GroupSearch:
             growing = levels[-1].rows.where("open AND NOT plain")
 
         placed = union_all([*(level.rows.where("NOT open") for level in levels), growing])
-        self._members = placed.where("NOT seeks").select("combination", "traits", "small")
-        visits = placed.where("seeks").withColumnRenamed("id", "person_id")
-        visits = visits.withColumn("floor", F.max("floor").over(Window.partitionBy("person_id")))
-        columns = ("person_id", "depth", "traits AS own", "combination", "reach", "floor")
-        self.visits = materialize(visits.where(ranking.may_win()).selectExpr(*columns))
-
         self.plain, self.lists = None, searching
         if quitting := [table.rows for table in (people, *levels) if table.metrics["plain"]]:
             self.plain = self._with_twins(union_all(quitting).where("plain"))
             self.lists = materialize(searching.join(self.plain, list(_PERSON), "left_anti"))
+            placed = placed.join(self.plain, list(_PERSON), "left_anti")
+
+        visits = placed.where("seeks").withColumnRenamed("id", "person_id")
+        visits = visits.withColumn("floor", F.max("floor").over(Window.partitionBy("person_id")))
+        columns = ("person_id", "depth", "traits AS own", "combination", "reach", "floor")
+        self.visits = materialize(visits.where(ranking.may_win()).selectExpr(*columns))
+        members = placed.where("NOT seeks").select("combination", "traits", "small")
+        self._members = materialize(keep_listed(members, self.visits[["combination"]].distinct()))
 
     def compared(self, pools: DataFrame | None = None) -> DataFrame:
         """Each seeker with those whom it meets in its groups, among all or within each pool."""

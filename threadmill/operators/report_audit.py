@@ -97,7 +97,8 @@ def _judged(lines: DataFrame, layout: ReportLayout) -> DataFrame:
         F.count("entry").alias("entries"),
         F.count_if(F.col("line_text") != "").alias("lines"),
     )
-    reason = F.when(F.col("headers") == 0, "no header").when(F.col("headers") > 1, "several headers")
+    reason = F.when(F.col("headers") == 0, "no header")
+    reason = reason.when(F.col("headers") > 1, "several headers")
     reason = reason.when(F.expr("lines > headers + entries"), "unreadable line")
     if "entries" in layout.header.fields:
         reason = reason.when(F.expr("header.entries <> entries"), "wrong number of lines")

@@ -113,7 +113,8 @@ STREAM_SLOWEST_TOPIC_STATS = statement(
         SELECT * FROM clocked
         QUALIFY (lag(closed_up_to) OVER (ORDER BY arrival_ts, delivery_id)
                  >= {end_of("event_ts", 30)}) IS NOT TRUE)""",
-    f"""SELECT *, (SELECT min(arrival_ts) FROM clocked WHERE closed_up_to >= window_end) AS closed_ts
+    f"""SELECT *,
+               (SELECT min(arrival_ts) FROM clocked WHERE closed_up_to >= window_end) AS closed_ts
         FROM ({snapshots("timely")})""",
 )
 
@@ -126,9 +127,10 @@ def backlog_progress(rounds: int) -> str:
         f"rounds AS (SELECT unnest(range(1, {rounds + 1})) AS round_no)",
         f"""taken AS MATERIALIZED (
             SELECT topic, event_type, event_ts, {end_of("event_ts", 30)} AS window_end,
-                   1 + (row_number() OVER (PARTITION BY topic ORDER BY m.arrival_ts, message_id) - 1)
-                       // ((count(*) OVER (PARTITION BY topic) - 1) // {rounds} + 1) AS turn
-            FROM topic_messages m JOIN topics USING (topic) LEFT JOIN decoded USING (message_id))""",
+                   (row_number() OVER (PARTITION BY topic ORDER BY m.arrival_ts, message_id) - 1)
+                   // ((count(*) OVER (PARTITION BY topic) - 1) // {rounds} + 1) + 1 AS turn
+            FROM topic_messages m JOIN topics USING (topic)
+            LEFT JOIN decoded USING (message_id))""",
         f"""closings AS (
             SELECT w.window_end,
                    greatest(coalesce(min(turn) FILTER (event_type = 'c'), {rounds}),

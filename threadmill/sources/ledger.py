@@ -70,7 +70,7 @@ class Ledger:
         return batch_id
 
     def _unchanged(self, files: DataFrame, batch_id: int) -> DataFrame:
-        """The ``file_name`` of those ``files`` whose contents the last run saw at least as often."""
+        """The ``file_name`` of the ``files`` whose contents the last run saw at least as often."""
         before = self._files.before(batch_id, last=1).selectExpr("contents", "-1 AS more")
         both = files.selectExpr("contents", "1 AS more").union(before)
         seen = both.groupBy("contents").agg(F.sum("more").alias("more")).where("more <= 0")

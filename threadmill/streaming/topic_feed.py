@@ -138,7 +138,7 @@ class TopicFeed:
         before = END_MICROS if has_ended else self._tally.marks.get("time", 0)
         marks, ticks = self._advance(seen, before)
         events = codec.decoded_events(portion.rows).withColumnRenamed("message_id", "delivery_id")
-        rows = union_all([self._timed(events, before), *ticks])
+        rows = union_all([self._events.read([]), self._timed(events, before), *ticks])
         rejects = codec.rejected_messages(portion.rows).where("message_id IS NOT NULL")
         verdicts, _ = concurrently(
             self._job.spark,
