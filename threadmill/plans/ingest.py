@@ -109,6 +109,8 @@ def publish_events(
     only new lines and further copies of known ones. Returns the messages now on the topics.
     """
     output = Output(spark, output_dir)
+    if (output.folder / "claimed").exists():
+        raise ValueError(f"{output.folder.path} predates the ledger; its lines would be sent again")
     topics = topics or FolderTopics(output.folder / "topics")
     names = messages.EVENT_TOPICS
     steps = (partial(_publish_new_lines, output, data_dir, topics, kind) for kind in names)
