@@ -46,6 +46,13 @@ class BloomFilter:
 
     def sift(self, rows: DataFrame, key: str) -> DataFrame:
         """All the ``rows`` whose ``key`` is in the filter, and a few others."""
-        in_word = _word(key, self.address_bits) == F.col("_word")
-        all_set = F.col("_bits").bitwiseAND(_mask(key)) == _mask(key)
-        return rows.join(F.broadcast(self.words), in_word & all_set, "left_semi")
+        return self._probe(rows, key, "left_semi")
+
+    def rule_out(self, rows: DataFrame, key: str) -> DataFrame:
+        """Exactly those ``rows`` that :meth:`sift` does not give."""
+        return self._probe(rows, key, "left_anti")
+
+    def _probe(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        in_word = _word(key, self.address_bits) == self.words["_word"]
+        all_set = self.words["_bits"].bitwiseAND(_mask(key)) == _mask(key)
+        return rows.join(F.broadcast(self.words), in_word & all_set, how)
