@@ -46,6 +46,16 @@ def test_the_newest_change_of_a_key_wins_across_compactions(either_size, folder,
     assert rows_of(table.read()) == [(1, "newest"), (2, "twice"), (2, "twice"), (None, "new")]
 
 
+def test_a_growing_table_is_folded_ever_more_rarely(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "CHANGES_PER_SNAPSHOT", 2)
+    table, changes, size = KeyedTable(folder, ENTRY, ["key"]), 12, 2_000
+    for n in range(changes):
+        keys = spark.range(n * size, (n + 1) * size, numPartitions=1)
+        table.upsert(keys.selectExpr("id AS key", "md5(string(id)) AS value"))
+    assert table.read().count() == changes * size
+    assert 0 < BatchTable(folder / "snapshots", ENTRY).read().count() <= 2 * changes * size
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     with scratch.scratch_scope():
         [rows] = concurrently(spark, lambda: scratch.materialize(spark.range(3)))

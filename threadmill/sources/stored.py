@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.operators.joins import null_safe_key, salted_join
+from threadmill.session import estimated_bytes
 from threadmill.sources.filesystem import Location
 
 BATCH_PREFIX = "batch-"
@@ -157,8 +158,9 @@ class KeyedTable:
     """A table with upserts and deletes by key, at a cost that follows the size of the change.
 
     It is a snapshot plus the change sets since; readers let the newest change of a key win. Once
-    enough change sets have gathered they are folded into a new snapshot. Nulls in keys are equal,
-    and the first snapshot may repeat keys.
+    enough change sets have gathered, and they are as large as the snapshot, they are folded into a
+    new one. Folding thus costs a fixed multiple of the changes, however large the table grows.
+    Nulls in keys are equal, and the first snapshot may repeat keys.
     """
 
     def __init__(self, folder: Location, schema: StructType | str, keys: Sequence[str]):
@@ -166,6 +168,7 @@ class KeyedTable:
         fields = [*self._snapshots.schema, *StructType.fromDDL("_version long, _deleted boolean")]
         self._changes = BatchTable(folder / "changes", StructType(fields))
         self.keys, self.columns = list(keys), self._snapshots.schema.names
+        self._last_weighed = 0
 
     def version(self) -> int:
         """The number of the newest change set, or 0 before the first."""
@@ -204,9 +207,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        newest = self._snapshots.ids()[-1:]
-        snapshot = self._snapshots.read(newest)
-        pending = [version for version in self._changes.ids() if [version] > newest]
+        snapshot, pending = self._parts()
         if not pending:
             return snapshot
         changes = self._changes.read(pending)
@@ -229,5 +230,14 @@ class KeyedTable:
             raise ValueError(f"change sets are numbered from 1, got {version}")
         marks = {"_version": F.lit(version).cast("long"), "_deleted": deleted}
         self._changes.append(rows.withColumns(marks), version)
-        if version - max(self._snapshots.ids(), default=0) >= CHANGES_PER_SNAPSHOT:
-            self.compact()
+        if version - max([self._last_weighed, *self._snapshots.ids()]) >= CHANGES_PER_SNAPSHOT:
+            self._last_weighed = version
+            snapshot, pending = self._parts()
+            if estimated_bytes(self._changes.read(pending)) >= estimated_bytes(snapshot):
+                self.compact()
+
+    def _parts(self) -> tuple[DataFrame, list[int]]:
+        """The newest snapshot, and the versions of the change sets since."""
+        newest = self._snapshots.ids()[-1:]
+        pending = [version for version in self._changes.ids() if [version] > newest]
+        return self._snapshots.read(newest), pending
