@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tests.llm.corpus import documents, odd_rows, prose, records, with_clashes
 from tests.support import rows_of, sample_dir
 from threadmill.llm import packing
 from threadmill.llm.byte_bpe import ByteBpe
-from threadmill.llm.packing import Layout, Piece, arrange, pack
+from threadmill.llm.packing import Layout, Piece, arrange, pack, with_model_inputs
 from threadmill.llm.queries import BYTE_BPE_FILE, packed_pieces, read_corpus_table, tokenizer_file
 
 SMALL = Layout((8, 32, 64), devices=4, device_tokens=128)
@@ -106,6 +107,21 @@ def test_the_devices_of_a_step_get_equal_tokens_and_similar_work(spark, tokenize
     assert slowest < 1.01 * sum(costs[step].total() / 4 for step in full)
 
 
+def test_model_inputs_fill_their_tier_and_keep_the_pieces_apart(spark, tokenizer, encode):
+    rng = random.Random(0)
+    texts = [None, "", *(prose(rng, rng.randint(1, 40)) for _ in range(60))]
+    packed = pack(documents(spark, [*enumerate(texts)]), tokenizer, 0, replace(SMALL, max_gap=3))
+    ignored, gaps = packing.IGNORED_LABEL, []
+    for row in records(with_model_inputs(packed, pad_id=1)):
+        parts = [encode(texts[p["doc_id"]])[p["start"] :][: p["length"]] for p in row["pieces"]]
+        gaps.append(gap := row["tier"] - sum(map(len, parts)))
+        assert row["input_ids"] == [n for part in parts for n in part] + [1] * gap
+        assert row["position_ids"] == [n for part in parts for n in range(len(part))] + [0] * gap
+        assert row["labels"] == [n for p in parts for n in (ignored, *p[1:])] + [ignored] * gap
+        assert row["boundaries"] == np.cumsum([0, *map(len, parts)]).tolist()
+    assert any(gaps)
+
+
 def test_no_documents(spark, tokenizer):
     assert pack(documents(spark, []), tokenizer, 0).isEmpty()
 

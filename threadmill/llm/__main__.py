@@ -21,6 +21,7 @@ JOBS = (
     queries.stored_token_ids,
     queries.conversation_digests,
     queries.packed_pieces,
+    queries.training_sequences,
     queries.document_collocations,
     queries.spelling_variants,
 )

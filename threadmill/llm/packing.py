@@ -30,7 +30,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import binary_array, chunks, list_array, offsets_of, ranges, struct_array
@@ -42,6 +42,8 @@ POOL_IDS = 2 << 20
 # Every task ends with one padded sequence, so a task should have at least this much text.
 MIN_TASK_BYTES = 1 << 20
 MAX_TASKS = 2**31 - 1
+# The label that the usual cross-entropy losses skip.
+IGNORED_LABEL = -100
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, offset long"
 SEQUENCE = f"sequence_id long, tier int, step long, device int, pieces array<struct<{PIECE}>>"
@@ -243,3 +245,28 @@ def pack(
         lambda batches: _sequences(layout, as_bytes, shared.value(batches)),
         f"{SEQUENCE}, ids {'binary' if as_bytes else 'array<int>'}",
     )
+
+
+def with_model_inputs(sequences: DataFrame, pad_id: int) -> DataFrame:
+    """Replace the array ``ids`` of packed ``sequences`` by what a trainer is given.
+
+    ``input_ids`` are padded to the tier. ``position_ids`` start at 0 in every piece, and are 0 in
+    the padding. The ``boundaries`` are where each piece begins and the last ends, so that attention
+    can be kept within pieces. ``labels`` are the ids, not shifted, with ``IGNORED_LABEL`` in the
+    padding and for the first id of each piece, which nothing before it predicts.
+    """
+    if pad_id < 0:
+        raise ValueError(f"a token id cannot be negative, got {pad_id}")
+
+    def padded(values: str, filler: int) -> Column:
+        return F.expr(f"concat({values}, array_repeat({filler}, tier - size(ids)))")
+
+    positions = F.expr("flatten(transform(pieces, piece -> sequence(0, int(piece.length) - 1)))")
+    labels = f"zip_with(ids, position_ids, (id, place) -> if(place = 0, {IGNORED_LABEL}, id))"
+    inputs = {
+        "input_ids": padded("ids", pad_id),
+        "position_ids": padded("position_ids", 0),
+        "labels": padded(labels, IGNORED_LABEL),
+        "boundaries": F.array_append(F.col("pieces.offset").cast("array<int>"), F.size("ids")),
+    }
+    return sequences.withColumn("position_ids", positions).withColumns(inputs).drop("ids")

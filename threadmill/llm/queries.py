@@ -16,7 +16,7 @@ from threadmill.llm.decontamination import find_contamination
 from threadmill.llm.line_dedup import remove_boilerplate
 from threadmill.llm.near_duplicates import Similarity, group_near_duplicates
 from threadmill.llm.neighbours import nearest
-from threadmill.llm.packing import pack
+from threadmill.llm.packing import pack, with_model_inputs
 from threadmill.llm.spelling import group_variants, words_of
 from threadmill.llm.token_counts import count_tokens
 from threadmill.llm.token_files import read_tokens, write_tokens
@@ -167,6 +167,15 @@ def packed_pieces(
     return pieces.selectExpr("doc_id", "start", "length", digest, "doc_tokens", *placed)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, end_id: int = 0, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into padded sequences, with the positions and labels to train on."""
+    tokenizer = ByteBpe(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return with_model_inputs(pack(docs, tokenizer, end_id), pad_id=end_id)
+
+
 def document_collocations(spark: SparkSession, data_dir: str, k: int = 2000) -> DataFrame:
     """List for each language the ``k`` frequent phrases whose words stick together most."""
     best = strongest(mine_collocations(read_corpus_table(spark, data_dir, "documents")), k)
