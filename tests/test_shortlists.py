@@ -16,6 +16,7 @@ from threadmill.operators.recommend import (
     Recent,
     Recommender,
     best_lists,
+    closest_interests,
     friends_of_friends,
 )
 from threadmill.operators.similarity import similar_interests
@@ -155,6 +156,15 @@ def test_the_learner_s_moments_are_those_of_all_pairs(spark, awkward_dir):
         assert moments == pytest.approx(expected)
 
 
+def test_closest_interests_when_most_tags_are_crowded(spark, tmp_path):
+    rng = random.Random(0)
+    rows = [(n, tag) for n in range(200) for tag in rng.sample(range(7), rng.randrange(4))]
+    rows += [(n, 100 + n // 3) for n in range(60)] + [(999, 999)]
+    folder = write_tables(tmp_path, interests=rows + rows[:50])
+    matches = closest_interests(read_table(spark, folder, "interests"), crowd=4)
+    assert assert_matches_sql(matches, recommendations_sql.CLOSEST_INTERESTS, folder) > 0
+
+
 def test_friends_of_friends_through_crowded_hubs(large, awkward_dir):
     suggestions = friends_of_friends(read_table(large, awkward_dir, "knows"), crowd=1)
     assert_matches_sql(suggestions, recommendations_sql.FRIENDS_OF_FRIENDS, awkward_dir)

@@ -100,6 +100,12 @@ class Recent:
         per_pair = self.into_windows(offered).groupBy("window_end", *PAIR)
         return per_pair.agg(F.sum("interactions").alias("interactions"))
 
+    def contacts_afterwards(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Like :meth:`contacts`, for the horizon that follows each window."""
+        later = self.windows.select(shift("window_end", self.horizon).alias("window_end"))
+        met = Recent(self.counts, later, self.horizon, self.every).contacts(seekers, candidates)
+        return met.withColumn("window_end", shift("window_end", -self.horizon))
+
     def into_windows(self, rows: DataFrame) -> DataFrame:
         """Repeat rows of single steps for each reported window that has them in its horizon."""
         return keep_listed(slide(rows, self.horizon, self.every), self.windows, costly=True)
@@ -317,6 +323,26 @@ def friends_of_friends(
     return best.select("person_id", "rank", "candidate_id", "mutual_friends")
 
 
+def closest_interests(interests: DataFrame, k: int = LIST_LENGTH, crowd: int = CROWD) -> DataFrame:
+    """For everyone, the ``k`` others with whom they share most tags, and those ``tag_ids``.
+
+    The smaller id wins a tie, a repeated tag counts once, and two people without a common tag are
+    no match. Popular tags count in full, although their holders are not paired up.
+    """
+    tags = sized(interests.select("person_id", "tag_id").distinct())
+    held = tags.selectExpr("person_id", "string(tag_id) AS trait")
+    no_pairs = tags.selectExpr("person_id", "person_id AS candidate_id").limit(0)
+    depths = seeker_depths(tags.select("person_id").distinct(), no_pairs, k)
+    index = TraitIndex(held, held.toDF("candidate_id", "trait"), depths, crowd)
+    matches = index.overlaps({"common_tags": ""}, no_pairs)
+    best = materialize(top_k(matches, ["person_id"], [F.desc("common_tags"), "candidate_id"], k))
+    own = many_to_many_join(best, tags, ["person_id"])
+    shared = keep_listed(own, tags.toDF("candidate_id", "tag_id"), costly=True)
+    listed = F.array_join(F.sort_array(F.collect_list("tag_id")).cast("array<string>"), ",")
+    per_match = shared.groupBy("person_id", "rank", "candidate_id", "common_tags")
+    return per_match.agg(listed.alias("tag_ids"))
+
+
 def list_changes(recommendations: DataFrame) -> DataFrame:
     """Who entered, left or moved within each seeker's list since the seeker's previous list."""
     history = Window.partitionBy("person_id").orderBy("window_end")
@@ -343,11 +369,8 @@ def list_changes(recommendations: DataFrame) -> DataFrame:
 
 def backtest(recommendations: DataFrame, audience: Audience, recent: Recent) -> DataFrame:
     """Per seeker and rank, how often the two interacted within the horizon after the advice."""
-    later_windows = recent.windows.select(shift("window_end", recent.horizon).alias("window_end"))
-    afterwards = Recent(recent.counts, later_windows, recent.horizon, recent.every)
-    followed = afterwards.contacts(audience.seekers, audience.candidates).select(
-        shift("window_end", -recent.horizon).alias("window_end"), *PAIR, F.lit(True).alias("hit")
-    )
+    met = recent.contacts_afterwards(audience.seekers, audience.candidates)
+    followed = met.select("window_end", *PAIR, F.lit(True).alias("hit"))
     return (
         recommendations.join(followed, ["window_end", *PAIR], "left")
         .groupBy("person_id", "rank")

@@ -12,18 +12,22 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.scoring import Weights
 from threadmill.learning import (
     author_tastes,
     comment_risk,
     follow_ranking,
+    online_weights,
     post_engagement,
     segments,
 )
 from threadmill.learning.training import ranking_quality
+from threadmill.operators import trial
 from threadmill.operators.interactions import directed_counts
-from threadmill.operators.recommend import LIST_LENGTH
+from threadmill.operators.recommend import HORIZON, LIST_LENGTH, Recent, Recommender, best_lists
 from threadmill.plans.interactions import parent_interactions
 from threadmill.plans.steps import read_export, read_target_audience
+from threadmill.session import concurrently
 from threadmill.sources.output import Output
 from threadmill.sources.scratch import materialize
 from threadmill.sources.tables import read_table
@@ -56,6 +60,37 @@ def learned_follow_ranking(
     return estimates
 
 
+def learned_who_to_follow(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Weights = Weights(),
+    horizon: timedelta = HORIZON,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Backfill the hourly lists under relearned weights, and try them against the fixed ones.
+
+    Every hour is its own cut: as in ``stream_learned_who_to_follow``, its lists come from a model
+    of the hours before. They are judged on the hours after, beside those that ``weights`` give.
+    """
+    output = Output(spark, output_dir)
+    fixed, recent = concurrently(
+        spark,
+        lambda: Recommender(read_target_audience(spark, data_dir), weights, k),
+        lambda: Recent.at_every_window(parent_interactions(spark, data_dir), horizon),
+    )
+    fitted, contenders = concurrently(
+        spark,
+        lambda: output.table("models", online_weights.fit_history(fixed, recent)),
+        lambda: materialize(fixed.contenders(recent)),
+    )
+    lists = output.table("recommendations", online_weights.rank(contenders, fitted, k))
+    outcomes = trial.list_outcomes(best_lists(contenders, k), lists, fixed.audience, recent)
+    output.report("quality", trial.overall_result(output.table("list_outcomes", outcomes)))
+    return lists
+
+
 def learned_author_recommendations(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.scoring import Weights
-from threadmill.operators import recommend, reports
+from threadmill.operators import recommend, reports, trial
 from threadmill.operators.interactions import export_interactions
 from threadmill.operators.profiles import Profiles
 from threadmill.operators.recommend import HORIZON, LIST_LENGTH, Audience, Recent, Recommender
@@ -28,6 +28,9 @@ from threadmill.sources.scratch import materialize
 from threadmill.sources.tables import read_table, read_tables
 from threadmill.sources.topics import write_reports
 
+# Unless told otherwise, a trial asks whether interactions should count twice as much.
+PROPOSED_WEIGHTS = Weights(interaction=60)
+
 
 def _for_targets(
     spark: SparkSession,
@@ -183,6 +186,11 @@ def friends_of_friends(spark: SparkSession, data_dir: str, *, k: int = LIST_LENG
     return recommend.friends_of_friends(read_table(spark, data_dir, "knows"), k)
 
 
+def closest_interests(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+    """List for everyone the five people with whom they share most tags, and those tags."""
+    return recommend.closest_interests(read_table(spark, data_dir, "interests"), k)
+
+
 def recommendation_report(
     spark: SparkSession,
     data_dir: str,
@@ -224,3 +232,30 @@ def recommendation_backtest(
     """Measure how often a recommended person interacts with the target in the next four hours."""
     recommender, recent = _for_targets(spark, data_dir, weights, horizon, k)
     return recommend.backtest(recommender.rank(recent), recommender.audience, recent)
+
+
+def follow_weights_trial(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    weights: Weights = Weights(),
+    proposed: Weights = PROPOSED_WEIGHTS,
+    horizon: timedelta = HORIZON,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Try other weights on history, and compare day by day how often the advice comes true.
+
+    Each list's hits under both weights are stored, and ``quality.json`` gives the overall gain with
+    its standard error.
+    """
+    output = Output(spark, output_dir)
+    current, recent = _for_targets(spark, data_dir, weights, horizon, k)
+    lists = concurrently(
+        spark,
+        lambda: current.rank(recent),
+        lambda: Recommender(current.audience, proposed, k).rank(recent),
+    )
+    outcomes = output.table("list_outcomes", trial.list_outcomes(*lists, current.audience, recent))
+    output.report("quality", trial.overall_result(outcomes))
+    return trial.daily_results(outcomes)

@@ -146,6 +146,20 @@ FRIENDS_OF_FRIENDS = statement(
        FROM paths ANTI JOIN links USING (person_id, friend_id) QUALIFY rank <= 5""",
 )
 
+CLOSEST_INTERESTS = statement(
+    "tags AS (SELECT DISTINCT person_id, tag_id FROM interests)",
+    """matches AS (
+        SELECT a.person_id, b.person_id AS candidate_id, count(*) AS common_tags,
+               string_agg(a.tag_id, ',' ORDER BY a.tag_id) AS tag_ids
+        FROM tags a JOIN tags b ON a.tag_id = b.tag_id AND a.person_id <> b.person_id
+        GROUP BY ALL)""",
+    """SELECT person_id,
+              row_number()
+                  OVER (PARTITION BY person_id ORDER BY common_tags DESC, candidate_id) AS rank,
+              candidate_id, common_tags, tag_ids
+       FROM matches QUALIFY rank <= 5""",
+)
+
 RECOMMENDATION_REPORT = statement(FEED_ANSWERS, scores(), best(), REPORT_TEXTS)
 
 RECOMMENDATION_CHANGES = statement(
@@ -165,19 +179,44 @@ RECOMMENDATION_CHANGES = statement(
        WHERE old_rank IS DISTINCT FROM rank""",
 )
 
+_JUDGED = """judged AS (
+    SELECT *, EXISTS (
+        FROM answers
+        WHERE least(actor_id, owner_id) = least(person_id, candidate_id)
+          AND greatest(actor_id, owner_id) = greatest(person_id, candidate_id)
+          AND event_ts >= window_end AND event_ts < window_end + INTERVAL 4 HOUR) AS hit
+    FROM best)"""
+
 RECOMMENDATION_BACKTEST = statement(
     FEED_ANSWERS,
     scores(),
     best(),
-    """judged AS (
-        SELECT *, EXISTS (
-            FROM answers
-            WHERE least(actor_id, owner_id) = least(person_id, candidate_id)
-              AND greatest(actor_id, owner_id) = greatest(person_id, candidate_id)
-              AND event_ts >= window_end AND event_ts < window_end + INTERVAL 4 HOUR) AS hit
-        FROM best)""",
+    _JUDGED,
     """SELECT person_id, rank, count(*) AS shown, count(DISTINCT candidate_id) AS candidates,
               count(*) FILTER (hit) AS hits,
               count(*) FILTER (hit AND interactions = 0) AS fresh_hits, hits / shown AS hit_rate
        FROM judged GROUP BY 1, 2""",
 )
+
+
+def _judged_lists(weights: Weights) -> str:
+    return statement(
+        FEED_ANSWERS,
+        scores(weights=weights),
+        best(),
+        _JUDGED,
+        """SELECT window_end, person_id, list(candidate_id) AS listed, count(*) FILTER (hit) AS hits
+           FROM judged GROUP BY ALL""",
+    )
+
+
+FOLLOW_WEIGHTS_TRIAL = f"""
+    SELECT date_trunc('day', window_end)::TIMESTAMP AS day_start, count(*) AS lists,
+           sum(len(a.listed))::BIGINT AS shown,
+           sum(len(a.listed) - len(list_intersect(a.listed, b.listed)))::BIGINT AS replaced,
+           sum(a.hits)::BIGINT AS current_hits, sum(b.hits)::BIGINT AS proposed_hits,
+           count(*) FILTER (b.hits > a.hits) AS wins, count(*) FILTER (b.hits < a.hits) AS losses,
+           current_hits / shown AS current_hit_rate, proposed_hits / shown AS proposed_hit_rate
+    FROM ({_judged_lists(Weights(30, 30, 20, 10, 20, -10000))}) a
+    JOIN ({_judged_lists(Weights(30, 60, 20, 10, 20, -10000))}) b USING (window_end, person_id)
+    GROUP BY 1"""
