@@ -10,6 +10,7 @@ from threadmill.llm import line_dedup
 from threadmill.llm.line_dedup import remove_boilerplate, widespread_lines
 from threadmill.llm.queries import documents_without_boilerplate
 from threadmill.llm.queries_sql import DOCUMENTS_WITHOUT_BOILERPLATE
+from threadmill.operators.bloom import BloomFilter
 
 
 def test_the_sample(spark):
@@ -28,6 +29,19 @@ def test_only_the_number_of_sites_counts(spark):
     assert shown == [("own 0\n\nOur motto", 4, "mine"), ("Our motto", 2, "mine"), ("", 1, "mine")]
 
 
+def test_texts_without_boilerplate_stay_out_of_the_join(spark, monkeypatch):
+    def recorded(*arguments):
+        joined.append(sift(*arguments))
+        return joined[-1]
+
+    joined, sift = [], BloomFilter.sift
+    monkeypatch.setattr(BloomFilter, "sift", recorded)
+    rows = [(n, f"own {n}" + "\nAccept cookies" * (n < 100), None, str(n)) for n in range(3_000)]
+    cleaned = remove_boilerplate(with_clashes(documents(spark, rows), "_word", "_bits"))
+    assert rows_of(cleaned, "doc_id", "text") == [(n, f"own {n}") for n in range(3_000)]
+    assert 100 <= joined[0].count() < 150
+
+
 def test_reprinted_articles_can_be_spared_while_their_boilerplate_goes(either_size):
     rng = random.Random(0)
     article = f"{prose(rng, 80)}\n\n{prose(rng, 80)}"

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm.frames import document_key, id_list, unused_name
-from threadmill.operators.joins import keep_listed, many_to_many_join, salted_join
+from threadmill.operators.bloom import BloomFilter
+from threadmill.operators.joins import keep_listed, many_to_many_join, salted_join, union_all
 from threadmill.operators.ranking import numbered
 from threadmill.sources.scratch import ScratchTable, materialize
 
@@ -163,6 +164,15 @@ def _boilerplate(docs: DataFrame, min_sites: int, spare_copies: bool) -> DataFra
     return keep_listed(lines.select("doc", "position", "line"), widespread)
 
 
+def _with_cuts(docs: DataFrame, cuts: DataFrame, doc: str) -> DataFrame:
+    """Left-join ``cuts`` on the key ``doc``, shuffling hardly any text that has none."""
+    stored, text_hash = ScratchTable(cuts, docs=F.count("*")), f"{doc}.text_hash"
+    affected = BloomFilter.of(stored.rows, text_hash, stored.metrics["docs"])
+    # Hashing the short lists of positions spares the texts a sort.
+    joined = affected.sift(docs, text_hash).join(stored.rows.hint("shuffle_hash"), doc, "left")
+    return union_all([joined, affected.rule_out(docs, text_hash)])
+
+
 def remove_boilerplate(
     docs: DataFrame,
     min_sites: int = MIN_SITES,
@@ -194,10 +204,7 @@ def remove_boilerplate(
     narrow = docs.select(doc_id, text, site).toDF("id", "text", "origin")
     boilerplate = _boilerplate(narrow, min_sites, spare_copies)
     cuts = boilerplate.groupBy("doc").agg(F.collect_set("position")).toDF(doc, removed)
-
-    # Hashing the short lists of positions spares the texts a sort.
-    marked = docs.withColumn(doc, key).join(cuts.hint("shuffle_hash"), doc, "left")
-    marked = marked.withColumn(doc, F.split(text, "\n"))
+    marked = _with_cuts(docs.withColumn(doc, key), cuts, doc).withColumn(doc, F.split(text, "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size(doc) - 1), removed)
     cleaned = F.array_join(F.transform(staying, lambda position: F.col(doc)[position]), "\n")
     return marked.withColumns(
