@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, records, store, with_clashes
 from tests.support import assert_matches_sql, frame, rows_of, sample_dir
+from threadmill.llm import decontamination
 from threadmill.llm.decontamination import drop_contaminated, find_contamination
 from threadmill.llm.frames import id_list
 from threadmill.llm.queries import benchmark_contamination
@@ -49,6 +50,20 @@ def test_spans_when_the_benchmark_takes_several_scans(spark):
     assert rows_of(drop_contaminated(docs, items), "doc_id", "key") == [(2, "mine"), (3, "mine")]
 
 
+def test_no_context_is_stored_for_a_common_phrase_of_the_benchmark(spark, monkeypatch):
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    stored, materialize = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    question = "which of the following is the lightest of all metals"
+    rows = [(n, f"tell me which of the following is number {n}") for n in range(500)]
+    docs, items = documents(spark, [*rows, (500, question)]), frame(spark, ITEMS, [(1, question)])
+    assert rows_of(drop_contaminated(docs, items), "doc_id", "text") == rows
+    assert sum(table.count() for table in stored if "context" in table.columns) == 1
+
+
 @pytest.mark.parametrize(("bound", "join"), [(3, "BroadcastHashJoin"), (2, "ShuffledHashJoin")])
 def test_ids_are_broadcast_only_within_their_bound(large, bound, join, capsys):
     rest = large.range(5).join(id_list(large.range(3), bound), "id", "left_anti")

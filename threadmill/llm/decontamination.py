@@ -6,8 +6,9 @@ a document must share is thus the single rarest one. Documents are joined to the
 on length and position discard matches where the window would not fit, and the rest are compared
 word for word.
 
-Everything runs in Spark's own functions. The texts are scanned but never shuffled: only the few
-words around each shared shingle leave the scan.
+Everything runs in Spark's own functions, and the texts are never shuffled. A first scan only notes
+the shared shingles, to count them. A second splits just the documents that hold a prefix, and only
+the few words around each prefix leave it. A common phrase in the benchmark thus costs no text.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.frames import document_key, id_list, unused_name
-from threadmill.operators.joins import many_to_many_join, salted_join, union_all
+from threadmill.operators.bloom import BloomFilter
+from threadmill.operators.joins import keep_listed, many_to_many_join, salted_join, union_all
 from threadmill.sources.scratch import ScratchTable, materialize
 
 WINDOW_WORDS = 10
@@ -82,12 +84,29 @@ def _scan(docs: DataFrame, wanted: DataFrame, sizes: list[int], window_words: in
     )
 
 
-def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The rarest ``shingle`` of each ``passage`` and its ``offset``, unless it occurs nowhere."""
-    counts = materialize(occurrences.groupBy("shingle").count())
+def _scans(
+    docs: DataFrame, wanted: ScratchTable, sizes: list[int], window_words: int, per_scan: int
+) -> list[DataFrame]:
+    """As many scans as it takes to broadcast the ``wanted`` shingles in bounded shares."""
+    shares = max(1, math.ceil(wanted.metrics["shingles"] / per_scan))
+    shingles, share = wanted.rows.select("shingle"), F.pmod("shingle", F.lit(shares))
+    return [_scan(docs, shingles.where(share == n), sizes, window_words) for n in range(shares)]
+
+
+def _prefixes(shingles: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The rarest ``shingle`` of each ``passage``, with ``offset`` and ``count``, if it occurs."""
+    counts = materialize(sightings.groupBy("shingle").count())
     rated = salted_join(shingles, counts, ["shingle"], "left").fillna({"count": 0})
     rarest = rated.groupBy("passage").agg(F.min(F.struct("count", "shingle", "offset")).alias("it"))
-    return materialize(rarest.where("it.count > 0").select("passage", "it.shingle", "it.offset"))
+    return materialize(rarest.where("it.count > 0").select("passage", "it.*"))
+
+
+def _holders(docs: DataFrame, sightings: DataFrame, wanted: ScratchTable) -> DataFrame:
+    """All ``docs`` in which a ``wanted`` shingle was sighted, and a few others."""
+    key = F.xxhash64("doc").alias("key")
+    holding = keep_listed(sightings, wanted.rows.select("shingle")).select(key)
+    bloom = BloomFilter.of(holding, "key", wanted.metrics["sightings"] or 0)
+    return bloom.sift(docs.select("*", key), "key")
 
 
 def _verified(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -128,17 +147,20 @@ def _search(
         raise ValueError(f"a window needs at least one word, got {window_words}")
     windows = materialize(_windows(benchmark, window_words))
     shingles = ScratchTable(_shingles(windows), sizes=F.collect_set("size"))
-    wanted = ScratchTable(shingles.rows.select("shingle").distinct(), count=F.count("*"))
+    wanted = ScratchTable(shingles.rows.select("shingle").distinct(), shingles=F.count("*"))
     sizes = sorted(shingles.metrics["sizes"]) or [SHINGLE_WORDS]
-    shares = max(1, math.ceil(wanted.metrics["count"] / shingles_per_scan))
-    scan = partial(_scan, docs, sizes=sizes, window_words=window_words)
-    scans = [
-        materialize(scan(wanted.rows.where(F.pmod("shingle", F.lit(shares)) == share)))
-        for share in range(shares)
-    ]
-    occurrences = union_all(scans).where("shingle IS NOT NULL").drop("first")
-    hits = _verified(occurrences, _prefixes(shingles.rows, occurrences))
-    return scans[0].where("first").select("doc", "n_words"), hits, windows
+    scans = partial(_scans, sizes=sizes, window_words=window_words, per_scan=shingles_per_scan)
+    noted = ("doc", "n_words", "first", "shingle")
+    surveys = [materialize(scan.select(*noted)) for scan in scans(docs, wanted)]
+    sightings = union_all(surveys).where("shingle IS NOT NULL").select("doc", "shingle")
+
+    prefixes = _prefixes(shingles.rows, sightings)
+    totals = {"shingles": F.count("*"), "sightings": F.sum("count")}
+    rarest = ScratchTable(prefixes.select("shingle", "count").distinct(), **totals)
+    found = scans(_holders(docs, sightings, rarest), rarest)
+    occurrences = union_all(materialize(scan.where("shingle IS NOT NULL")) for scan in found)
+    hits = _verified(occurrences.drop("first"), prefixes.drop("count"))
+    return surveys[0].where("first").select("doc", "n_words"), hits, windows
 
 
 def find_contamination(
