@@ -177,9 +177,11 @@ def words_of(docs: DataFrame, text: str = "text", pattern: str = WORD) -> DataFr
 
     Null and empty texts have no words. The other columns stay; one named ``word`` is replaced.
     """
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    found = F.explode(F.regexp_extract_all(lowered, F.lit(pattern), 0))
-    return docs.withColumn("word", found).drop(*{text} - {"word"})
+    found = docs.withColumn("word", F.explode(F.regexp_extract_all(text, F.lit(pattern), 0)))
+    # ``lower`` is much faster than ``translate``, but it would change letters beyond ASCII too.
+    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word"))
+    lowered = lowered.otherwise(F.translate("word", string.ascii_uppercase, string.ascii_lowercase))
+    return found.withColumn("word", lowered).drop(*{text} - {"word"})
 
 
 def group_variants(
@@ -204,8 +206,10 @@ def group_variants(
     if dominance <= 1 or symbols < 1:
         raise ValueError("a form must be more frequent than its variant, and symbols are needed")
     each = occurrences.select(F.make_valid_utf8(word).alias("word"))
-    counted = each.where(F.length("word") >= max(min_letters, 1)).groupBy("word")
-    counted = counted.agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    # As part of a test of the count, that of the length is not pushed down, where every word would
+    # be computed a second time for it.
+    counting = F.when(F.length("word") >= max(min_letters, 1), F.col("n"))
+    counted = each.groupBy("word").agg(F.count("*").alias("n")).where(counting >= min_count)
     # The ids may differ when a task runs again, so they are used only once they are stored.
     vocabulary = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
 
