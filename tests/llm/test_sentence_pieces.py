@@ -42,20 +42,41 @@ def test_a_bpe_model_gives_the_ids_and_texts_of_the_library(model, library, text
     assert decoded == [library.decode(ids) if ids else "" for ids in lists.to_pylist()]
 
 
-def test_a_long_unbroken_run_is_searched_in_short_windows(model, library, monkeypatch):
+@pytest.fixture
+def lengths(monkeypatch):
+    """The steps of each Viterbi search that a test makes."""
+
     def recorded(self, words):
-        lengths.append(words.shape[1])
+        steps.append(words.shape[1])
         return viterbi(self, words)
 
-    rng, lengths, viterbi = random.Random(0), [], PieceModel._viterbi
+    steps, viterbi = [], PieceModel._viterbi
     monkeypatch.setattr(PieceModel, "_viterbi", recorded)
-    run = ["".join(rng.choices("acgt", k=100_000))]
+    return steps
+
+
+def test_a_long_unbroken_run_is_searched_in_short_windows(model, library, lengths):
+    run = ["".join(random.Random(0).choices("acgt", k=100_000))]
     assert model.encode(pa.array(run)).to_pylist() == library.encode(run)
     assert sum(lengths) < 1_000
     periodic = [start + unit * 700 for start in ("", "x", "the") for unit in ("=", "a", "ab", " ")]
     assert model.encode(pa.array(periodic)).to_pylist() == library.encode(periodic)
 
 
+@pytest.mark.parametrize("unit", ["=", "-", "*", ".", " ", "a", "ab", "ha", "acgt"])
+def test_a_long_periodic_run_takes_few_searches(model, library, lengths, unit):
+    runs = [start + unit * (30_000 // len(unit)) for start in ("", "x", "the")]
+    assert model.encode(pa.array(runs)).to_pylist() == library.encode(runs)
+    assert sum(lengths) < 3_000
+
+
+@settings(deadline=None, max_examples=25)
+@given(st.lists(st.tuples(st.sampled_from([*"=-*ael ", "ab"]), st.integers(1, 500)), max_size=6))
+def test_runs_that_follow_each_other_give_the_ids_of_the_library(model, library, runs):
+    texts = ["".join(unit * times for unit, times in runs)]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_gives_the_best_scoring_path(tmp_path):
     # A made-up unigram model: the same pieces with random log probabilities.
     rng = random.Random(0)

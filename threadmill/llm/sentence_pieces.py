@@ -12,7 +12,8 @@ themselves, stay those two pieces. The search allows only such steps, so it give
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -47,6 +48,7 @@ CHUNK_BYTES = 2 << 20
 LATTICE_CELLS = 1 << 20
 CACHED_WORDS = 1 << 20
 CACHED_PAIRS = 1 << 18
+CACHED_WINDOWS = 1 << 8
 NO_PIECE = -1
 WINDOW_LETTERS = 128
 WINDOW_STRIDE = 96
@@ -203,6 +205,12 @@ class PieceModel(ProcessLocalCaches):
     def _cache(self) -> WordCache:
         return WordCache(CACHED_WORDS)
 
+    @cached_property
+    def _window_path(self) -> Callable[[bytes], np.ndarray]:
+        """The path of one window of hashed characters. Those of a periodic run keep coming back."""
+        remembered = lru_cache(CACHED_WINDOWS)
+        return remembered(lambda window: self._viterbi(np.frombuffer(window, np.uint64)[None])[0])
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``words``, and how many each has."""
         raw, byte_offsets = utf8(words)
@@ -231,7 +239,7 @@ class PieceModel(ProcessLocalCaches):
         """The BPE paths of very long words, from overlapping windows that advance together.
 
         Whether a path is BPE's depends only on each two neighbours, so the paths of two windows can
-        be joined at a piece that they share. A word in which two share none is searched whole.
+        be joined at a piece that they share. A word in which two share none is mended by itself.
         """
         last = words.shape[1] - WINDOW_LETTERS
         starts = np.append(np.arange(0, last, WINDOW_STRIDE), last)
@@ -240,14 +248,43 @@ class PieceModel(ProcessLocalCaches):
         endings, torn = np.empty(words.shape, np.int64), np.zeros(len(words), bool)
         endings[:, :WINDOW_LETTERS] = parts[:, 0]
         for number, (before, start) in enumerate(pairwise(starts.tolist()), 1):
-            known, part = endings[:, start : before + WINDOW_LETTERS], parts[:, number]
+            known, part = endings[:, start : before + WINDOW_LETTERS], parts[:, number].copy()
             overlap = part[:, : known.shape[1]]
             joined = np.logical_or.accumulate((known == overlap) & (known != NO_PIECE), axis=1)
             torn |= ~joined[:, -1]
             overlap[~joined] = known[~joined]
             endings[:, start : start + WINDOW_LETTERS] = part
-        if torn.any():
-            endings[torn] = self._paths(words[torn])
+        for row in np.flatnonzero(torn):
+            endings[row] = self._mended(words[row], starts, parts[row])
+        return endings
+
+    def _mended(self, word: np.ndarray, starts: np.ndarray, parts: np.ndarray) -> np.ndarray:
+        """The BPE path of a word whose windows are out of step, as in a run of one letter.
+
+        Where the next of its ``parts`` shares no piece with the path so far, a window that starts
+        at a piece of that path takes its place. If that fails too, the word is searched whole.
+        """
+        endings, known = np.empty(len(word), np.int64), WINDOW_LETTERS
+        endings[:known] = parts[0]
+
+        def continuations() -> Iterator[tuple[int, np.ndarray]]:
+            start = known - WINDOW_LETTERS + WINDOW_STRIDE
+            number = np.searchsorted(starts, start, side="right") - 1
+            yield starts[number], parts[number]
+            while start and endings[start - 1] == NO_PIECE:
+                start -= 1
+            yield start, self._window_path(word[start : start + WINDOW_LETTERS].tobytes())
+
+        while known < len(word):
+            for start, part in continuations():
+                overlap = endings[start:known][: len(part)]
+                shared = np.flatnonzero((overlap == part[: len(overlap)]) & (overlap != NO_PIECE))
+                if len(shared) and start + len(part) > known:
+                    known = start + len(part)
+                    endings[start + shared[0] : known] = part[shared[0] :]
+                    break
+            else:
+                return self._viterbi(word[None])[0]
         return endings
 
     def _viterbi(self, words: np.ndarray) -> np.ndarray:
