@@ -22,7 +22,7 @@ from threadmill.sources.topics import FolderTopics, KafkaTopics, from_kafka_reco
 from threadmill.streaming.job import LiveJob
 from threadmill.streaming.post_stats import post_windows
 from threadmill.streaming.topic_clock import Clock, TopicTimes
-from threadmill.streaming.topic_feed import ACTIVITY_TYPES, TopicFeed
+from threadmill.streaming.topic_feed import ACTIVITY_TYPES, TIMED_EVENT, TopicFeed
 
 KAFKA_RECORD = (
     "topic string, partition int, offset long, timestamp timestamp, value string, "
@@ -40,6 +40,12 @@ def _events(spark, hours):
     return frame(spark, "payload string, event_ms long, copy long", rows)
 
 
+def _like_records(spark, hours):
+    """One file of Kafka records, with a like for each partition at its hour."""
+    rows = [("likeStream", n, hour, at(hour), _payload(hour), []) for n, hour in hours.items()]
+    return frame(spark, KAFKA_RECORD, rows).coalesce(1)
+
+
 def test_a_lagging_topic_loses_nothing_and_every_read_is_bounded(spark, tmp_path):
     topics = FolderTopics(Location(spark, f"{tmp_path}/topics"), messages_per_file=2)
     topics.publish("commentStream", _events(spark, [6, 2, 4, 3, 5]), 0)
@@ -83,6 +89,35 @@ def test_a_silent_topic_holds_windows_open_only_until_it_is_idle(spark, tmp_path
     assert job.figures()["late"] == job.figures()["late/likeStream"] == 1
 
 
+@pytest.mark.parametrize(
+    ("by_events", "hidden", "late"), [(False, [], 0), (True, [], 0), (True, ["partition"], 1)]
+)
+def test_a_lagging_partition_is_waited_for_if_named(spark, tmp_path, by_events, hidden, late):
+    inbox = BatchTable(Location(spark, f"{tmp_path}/inbox"), KAFKA_RECORD)
+    for hour in range(2):
+        inbox.append(_like_records(spark, {0: hour, 1: hour + 5}), hour)
+    job = LiveJob(Output(spark, tmp_path))
+    messages = from_kafka_records(inbox.stream(maxFilesPerTrigger=1)).drop(*hidden)
+    TopicFeed(job, messages, Clock(by_events), awaited="l")
+    job.run()
+    counts = {"counted/likeStream": 4 - late, "late/likeStream": late}
+    assert report(tmp_path).items() >= counts.items()
+
+
+def test_a_silent_partition_is_waited_for_across_restarts_until_it_is_idle(spark, tmp_path):
+    def time_after(hours):
+        inbox.append(_like_records(spark, hours), inbox.next_id())
+        job, clock = LiveJob(Output(spark, tmp_path)), Clock(by_events=True, idle_timeout=3 * HOUR)
+        TopicFeed(job, from_kafka_records(inbox.stream()), clock, awaited="l")
+        job.run()
+        return max(rows_of(BatchTable(job.folder / "events", TIMED_EVENT).read(), "clock_ts"))[0]
+
+    inbox = BatchTable(Location(spark, f"{tmp_path}/inbox"), KAFKA_RECORD)
+    assert time_after({0: 0, 1: 1}) == at(0)
+    assert time_after({1: 2}) == at(0)
+    assert time_after({1: 3}) == at(3)
+
+
 def test_the_arrival_clock_waits_for_a_topic_with_a_backlog_but_not_for_a_silent_one():
     behind, ahead, silent = TopicTimes(1, 5, True), TopicTimes(1, 9, True), TopicTimes(0, 0, False)
     assert Clock().read_up_to([behind, ahead, silent], heartbeat=20) == 5

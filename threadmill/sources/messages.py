@@ -16,6 +16,7 @@ EVENT_TOPICS = {"p": "postStream", "c": "commentStream", "l": "likeStream"}
 COMMON_FIELDS = {"epoch_ms": "timestamp", "person_id": "personId", "post_id": "postId"}
 COMMENT_FIELDS = {"comment_id": "commentId", "reply_to_comment_id": "replyToCommentId"}
 
+PARTITION = "partition"
 REJECTED_MESSAGE = f"{SCHEMAS['topic_messages']}, reason string"
 MAX_EPOCH_MS = 10**13 - 1
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -55,7 +56,7 @@ def _integer(variant: str) -> str:
 def decode(messages: DataFrame) -> DataFrame:
     """Every message with its event's columns and the ``reason`` to reject it, if any.
 
-    Only rejected messages keep their ``payload``.
+    Only rejected messages keep their ``payload``. All keep their ``partition``, if they have one.
     """
     event_type = " ".join(f"WHEN '{topic}' THEN '{kind}'" for kind, topic in EVENT_TOPICS.items())
     integers = COMMON_FIELDS | COMMENT_FIELDS
@@ -77,6 +78,7 @@ def decode(messages: DataFrame) -> DataFrame:
     return fields.withColumn("reason", reason).select(
         "message_id",
         "topic",
+        *{PARTITION}.intersection(messages.columns),
         "arrival_ts",
         F.expr("nvl2(reason, payload, NULL)").alias("payload"),
         "event_type",

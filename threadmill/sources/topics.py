@@ -1,7 +1,8 @@
 """Topics to publish to and subscribe to: folders, or a Kafka cluster.
 
-Both deliver ``message_id``, ``topic``, ``arrival_ts`` and ``payload``. A batch of events is
-published in the order of their times, so that a reader can work through it in bounded portions.
+Both deliver ``message_id``, ``topic``, ``arrival_ts`` and ``payload``, and Kafka also the
+``partition``. A batch of events is published in the order of their times, so that a reader can work
+through it in bounded portions.
 """
 
 from __future__ import annotations
@@ -257,4 +258,5 @@ def from_kafka_records(records: DataFrame, repeat_window: timedelta = REPEAT_WIN
         "topic",
         "timestamp AS arrival_ts",
         "string(value) AS payload",
+        "partition",
     )

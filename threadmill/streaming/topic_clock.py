@@ -1,4 +1,4 @@
-"""The time of a job that follows topics, from a clock per topic."""
+"""The time of a job that follows topics, from a clock per topic or per partition of one."""
 
 from __future__ import annotations
 
@@ -32,6 +32,9 @@ class Clock:
     slowest. Lag alone then loses nothing. A topic that has been silent for ``idle_timeout``, if
     that is not zero, no longer holds the others back.
 
+    Messages keep their order only within a partition. So where they name one, each partition counts
+    as a topic of its own from its first message on.
+
     ``end_of_input`` closes all windows after what the topics hold now; whatever follows is late.
 
     A ``merged`` stream brings all topics in one order of arrival, so the time moves with each

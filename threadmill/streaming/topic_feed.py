@@ -14,7 +14,7 @@ from threadmill.operators.joins import union_all
 from threadmill.operators.ranking import running_max, running_min
 from threadmill.session import concurrently
 from threadmill.sources import messages as codec
-from threadmill.sources.messages import EVENT_TOPICS
+from threadmill.sources.messages import EVENT_TOPICS, PARTITION
 from threadmill.sources.scratch import ScratchTable, materialize
 from threadmill.sources.stored import BatchTable
 from threadmill.sources.tables import SCHEMAS
@@ -37,6 +37,8 @@ PROGRESS = (
     f"round_no long, topic string, {', '.join(f'{name} long' for name in FIGURES.values())}, "
     "clock_ts timestamp, reports_sent long"
 )
+# Each time that is kept per topic and partition, and the column whose greatest value it is.
+TIMES = {"newest": "event_ts", "heard": "arrival_ts"}
 # The end of input follows every batch of messages.
 END_BATCH = 9_999_999_999
 
@@ -53,11 +55,41 @@ def _survey() -> dict[str, Column]:
         own, accepted = f"topic = '{topic}'", f"topic = '{topic}' AND reason IS NULL"
         seen[f"read/{topic}"] = f"count_if({own})"
         seen[f"rejected/{topic}"] = f"count_if({own} AND reason IS NOT NULL)"
-        for mark, column in (("newest", "event_ts"), ("heard", "arrival_ts")):
+        for mark, column in TIMES.items():
             seen[f"{mark}/{topic}"] = f"unix_micros(max(if({accepted}, {column}, NULL)))"
     return {name: F.zeroifnull(F.expr(how)) for name, how in seen.items()}
 
 
+def _survey_partitions(decoded: DataFrame) -> dict[str, int]:
+    """The messages read and the times of each partition, such as ``heard/likeStream/3``."""
+    times = (
+        F.expr(f"zeroifnull(unix_micros(max(if(reason IS NULL, {column}, NULL)))) AS {mark}")
+        for mark, column in TIMES.items()
+    )
+    partitions = decoded.where(F.isnotnull(PARTITION)).groupBy("topic", PARTITION)
+    return {
+        f"{name}/{row.topic}/{row[PARTITION]}": row[name]
+        for row in partitions.agg(F.count("*").alias("read"), *times).collect()
+        for name in ("read", *TIMES)
+    }
+
+
+def _clocks(
+    topics: Iterable[str], marks: Mapping[str, int], seen: Mapping[str, int]
+) -> list[TopicTimes]:
+    """The times of each known partition of the ``topics``, or of a whole one that has none."""
+
+    def sources(topic: str) -> list[str]:
+        known = (name for name in marks if name.startswith(f"heard/{topic}/"))
+        return [name.removeprefix("heard/") for name in known] or [topic]
+
+    return [
+        TopicTimes(*(marks[f"{mark}/{source}"] for mark in TIMES), bool(seen.get(f"read/{source}")))
+        for topic in topics
+        for source in sources(topic)
+    ]
+
+
 class TopicFeed:
     """The events in ``messages``, timed for windows that wait for the ``awaited`` event types.
 
@@ -135,6 +167,8 @@ class TopicFeed:
             return
         portion = ScratchTable(batch, self._job.spark, **_survey())
         seen, has_ended = portion.metrics, self._events.location(END_BATCH).exists()
+        if PARTITION in batch.columns and not self._clock.merged:
+            seen = seen | _survey_partitions(portion.rows)
         before = END_MICROS if has_ended else self._tally.marks.get("time", 0)
         marks, ticks = self._advance(seen, before)
         events = codec.decoded_events(portion.rows).withColumnRenamed("message_id", "delivery_id")
@@ -149,15 +183,14 @@ class TopicFeed:
 
     def _advance(self, seen: Mapping[str, int], before: int) -> tuple[dict, list[DataFrame]]:
         """The clocks after a portion, and the heartbeats that announce the job's new time."""
-        earlier, marks, topics = self._tally.marks, {}, {}
-        for topic in EVENT_TOPICS.values():
-            names = f"newest/{topic}", f"heard/{topic}"
-            marks |= {name: max(seen[name], earlier.get(name, 0)) for name in names}
-            topics[topic] = TopicTimes(*map(marks.get, names), has_more=seen[f"read/{topic}"] > 0)
+        earlier = self._tally.marks
+        names = (name for name in {**earlier, **seen} if name.split("/")[0] in TIMES)
+        marks = {name: max(seen.get(name, 0), earlier.get(name, 0)) for name in names}
         ends = max(seen["heartbeat"], before) >= END_MICROS
         first = earlier.get("first") or seen["first"]
-        received = self._clock.read_up_to(topics.values(), 0 if ends else seen["heartbeat"])
-        awaited = [topics[name] for name in self._awaited.values()]
+        everything = _clocks(EVENT_TOPICS.values(), marks, seen)
+        received = self._clock.read_up_to(everything, 0 if ends else seen["heartbeat"])
+        awaited = _clocks(self._awaited.values(), marks, seen)
         now = max(before, self._clock.time(awaited, received, first))
         since = before or (now if self._clock.by_events else first)
         ticks = [self._tick(now, received, since)] if 0 < now < END_MICROS else []
