@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, records, store, with_clashes
-from tests.support import rows_of, sample_dir
+from tests.support import frame, rows_of, sample_dir
 from threadmill.llm import language_id
 from threadmill.llm.language_id import LanguageModel, codewords, identify, ngram_features, train
 from threadmill.llm.queries import document_languages, read_corpus_table
@@ -97,6 +97,21 @@ def test_floods_of_copies_and_of_null_texts_leave_the_model_unchanged(spark):
     assert flooded.weights == pytest.approx(plain.weights)
 
 
+@pytest.mark.parametrize("share", [1, 100])
+def test_the_least_hashes_are_drawn_without_ranking_a_whole_language(spark, monkeypatch, share):
+    def measured(rows, *arguments):
+        ranked.append(rows.count())
+        return top_k(rows, *arguments)
+
+    ranked, top_k = [], language_id.top_k
+    monkeypatch.setattr(language_id, "top_k", measured)
+    extremes = [("bb", key) for key in (-(2**63), 1 - 2**63, -1, 0, 2**63 - 1)]
+    many = spark.range(50_000).selectExpr("'aa' AS lang", "xxhash64(id) AS key")
+    keys = many.union(frame(spark, "lang string, key long", extremes))
+    assert rows_of(language_id._least_keys(keys, share)) == rows_of(many)[:share] + extremes[:share]
+    assert ranked[0] <= 3 * share + len(extremes)
+
+
 def test_the_whole_text_counts_and_an_even_mix_is_ambiguous(spark, model):
     rng = random.Random(1)
     late = prose(rng, 2_000, LETTERS["aa"]) + " " + prose(rng, 200_000, LETTERS["cc"])

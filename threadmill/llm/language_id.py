@@ -18,7 +18,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import binary_array, struct_array, utf8
@@ -123,6 +123,21 @@ def _feature_bytes(texts: pa.Array) -> pa.Array:
     return struct_array(features=binary_array(features, offsets))
 
 
+def _least_keys(keys: DataFrame, share: int) -> DataFrame:
+    """Each language's ``share`` least hashes, of which at most about twice as many are ranked.
+
+    A hash's level is the bit length of its distance from the least possible one, so each level
+    holds about as many as all lower ones. Their counts tell exactly which levels are needed.
+    """
+    levelled = keys.withColumn("level", F.length(F.bin(F.col("key").bitwiseXOR(-(2**63)))))
+    lower = F.sum("count").over(Window.partitionBy("lang").orderBy("level")) - F.col("count")
+    counts = levelled.groupBy("lang", "level").count().withColumn("lower", lower)
+    # There are at most 64 levels a language, and no more languages than training rows.
+    needed = F.broadcast(counts.where(F.col("lower") < share))
+    few = levelled.join(needed, ["lang", "level"], "left_semi")
+    return top_k(few, ["lang"], ["key"], share).select("lang", "key")
+
+
 def _training_sample(labelled: DataFrame, max_rows: int) -> pa.Table:
     """The features of each language's distinct texts of least hash, ``max_rows`` at most in all."""
     keyed = labelled.where(has_letter("text")).withColumn("key", F.xxhash64("lang", "text"))
@@ -130,7 +145,7 @@ def _training_sample(labelled: DataFrame, max_rows: int) -> pa.Table:
     languages = keys.select("lang").distinct().count()
     if languages > max_rows:
         raise ValueError(f"{max_rows} training rows are too few for {languages} languages")
-    drawn = top_k(keys, ["lang"], ["key"], max_rows // max(languages, 1)).select("lang", "key")
+    drawn = _least_keys(keys, max_rows // max(languages, 1))
     texts = keyed.join(F.broadcast(drawn), drawn.columns, "left_semi").distinct()
     described = with_computed(texts, F.col("text"), _feature_bytes, "features binary")
     return described.drop("text").toArrow().sort_by("key")
