@@ -13,6 +13,8 @@ from threadmill.session import overridden
 EXACT_JOBS = [name for name in JOBS if sql_for(name)]
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 JOBS_AT_ONCE = 4
+MAIN_BATCH_JOBS = ("clean_export", "active_post_stats", "who_to_follow")
+MAIN_JOBS = (*MAIN_BATCH_JOBS, "publish_events", "stream_active_posts", "stream_who_to_follow")
 ONE_OF_EACH_FAMILY = (
     "thread_shapes",
     "publish_events",
@@ -88,11 +90,13 @@ class TestSample(TestAwkwardNetwork):
     data = "sf0.001"
 
 
-@pytest.mark.exhaustive
 class TestEmptyTables:
     data, settings = "empty", {}
 
-    @pytest.mark.parametrize("name", JOBS)
+    @pytest.mark.parametrize(
+        "name",
+        [pytest.param(n, marks=() if n in MAIN_JOBS else pytest.mark.exhaustive) for n in JOBS],
+    )
     def test_job(self, results, name):
         folder, running = results
         result = running[name].result()
@@ -102,7 +106,7 @@ class TestEmptyTables:
             assert result.isEmpty()
 
 
-@pytest.mark.parametrize("name", ["clean_export", "active_post_stats", "who_to_follow"])
+@pytest.mark.parametrize("name", MAIN_BATCH_JOBS)
 def test_main_jobs_on_a_sample_without_broadcasts(large, name):
     folder = sample_dir("sf0.01")
     assert assert_matches_sql(JOBS[name](large, folder), sql_for(name), folder) > 0
