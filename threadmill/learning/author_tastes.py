@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.learning.factorisation import Factorisation
 from threadmill.operators.group_search import PAIR
-from threadmill.operators.joins import keep_listed
+from threadmill.operators.joins import keep_listed, salted_join
 from threadmill.operators.overlap import seeker_depths
 from threadmill.operators.ranking import take_leading, top_k
 from threadmill.sources.output import Output
@@ -53,6 +53,14 @@ def train(answered: DataFrame, method: Factorisation = Factorisation()) -> Taste
     return TasteModel(people.toDF("person_id", "tastes"), authors.toDF("candidate_id", "appeal"))
 
 
+def _with_floors(takers: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Add each person's ``floor``: a score that ``depth`` leaders of a single taste all reach."""
+    last = leaders.selectExpr("taste", "rank AS depth", "strength")
+    reached = F.expr("max(double(liking) * nvl(strength, 0))").over(Window.partitionBy("person_id"))
+    rated = salted_join(takers, last, ["taste", "depth"], "left", costly=True)
+    return rated.withColumn("floor", reached).drop("strength")
+
+
 def suggest(model: TasteModel, answered: DataFrame, k: int) -> DataFrame:
     """For each person, ``k`` authors whom they have not answered yet, by ``score``."""
     depths = seeker_depths(model.people, answered, k)
@@ -61,10 +69,10 @@ def suggest(model: TasteModel, answered: DataFrame, k: int) -> DataFrame:
     )
     strengths = model.authors.selectExpr("candidate_id", "posexplode(appeal) AS (taste, strength)")
     order = [F.desc("strength"), "candidate_id"]
-    leaders = top_k(strengths, ["taste"], order, depths.metrics["deepest"])
+    leaders = sized(top_k(strengths, ["taste"], order, depths.metrics["deepest"]))
     scored = (
-        take_leading(sized(takers), leaders, ["taste"])
-        .where("person_id <> candidate_id")
+        take_leading(sized(_with_floors(takers, leaders)), leaders, ["taste"])
+        .where("person_id <> candidate_id AND double(liking) * strength >= floor")
         .groupBy(*PAIR)
         .agg(F.expr("max(double(liking) * strength)").alias("score"))
         .join(answered, list(PAIR), "left_anti")

@@ -1,7 +1,8 @@
 """Non-negative factors for implicit feedback, by alternating least squares on grouped sums.
 
-An id's normal equations are sums over its ratings. Every task adds up its own share before the
-shuffle, so a celebrity costs one small row per task. MLlib's ALS would hold all of that id's
+An id's normal equations are sums over its ratings. The sums are far wider than a rating, so the
+ratings of an ordinary id are brought together first. For a celebrity, every task adds up its own
+share before the shuffle, which costs one row per task. MLlib's ALS would hold all of that id's
 ratings in one block, and needs ids of 32 bits.
 
 See Hu, Koren and Volinsky, "Collaborative filtering for implicit feedback datasets" (2008).
@@ -15,7 +16,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import salted_join
+from threadmill.operators.joins import Salt, salted_join, union_all
+from threadmill.session import is_small
 from threadmill.sources.scratch import ScratchTable
 
 
@@ -57,11 +59,15 @@ class Factorisation:
         """The ``factors`` for each id of ``side``, given the :meth:`stored` ``other`` side."""
         rated = salted_join(ratings, other.rows, other.rows.drop("factors").columns)
         pulls = (F.expr(f"sum((1D + weight) * factors[{i}])") for i in range(self.rank))
-        sums = rated.groupBy(side).agg(
+        totals = (
             self._summed_products("weight").alias("own"),
             F.array(*pulls).alias("target"),
             (F.count("*") * self.penalty).alias("ridge"),
         )
+        parts = [rated.repartition(side)]
+        if not is_small(ratings) and (salt := Salt.sampled_from(ratings, [side])).hot:
+            parts = [rated.where(~salt.is_hot()).repartition(side), rated.where(salt.is_hot())]
+        sums = union_all(part.groupBy(side).agg(*totals) for part in parts)
         gram = F.expr("array({})".format(", ".join(f"{x!r}D" for x in other.metrics["gram"])))
         equations = sums.withColumn("matrix", F.zip_with("own", gram, lambda a, b: a + b))
         return equations.select(side, self._solution().alias("factors"))

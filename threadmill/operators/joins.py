@@ -96,16 +96,17 @@ class Salt:
         if not self.hot:
             return rows
         chosen = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.lanes))
-        return rows.withColumn(self.lane, F.when(self._is_hot(), chosen).otherwise(0))
+        return rows.withColumn(self.lane, F.when(self.is_hot(), chosen).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every lane that its key is spread over."""
         if not self.hot:
             return rows
-        last = F.when(self._is_hot(), self.lanes - 1).otherwise(0)
+        last = F.when(self.is_hot(), self.lanes - 1).otherwise(0)
         return rows.withColumn(self.lane, F.explode(F.sequence(F.lit(0), last)))
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
         return F.xxhash64(*self.keys).isin(list(self.hot))
 
 
