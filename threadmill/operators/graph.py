@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from threadmill.operators.forest import nearest_marks
 from threadmill.operators.joins import Salt, keep_listed, salted_join, union_all
 from threadmill.operators.ranking import numbered
-from threadmill.session import cached, is_small
+from threadmill.session import cached, concurrently, estimated_bytes, is_small
 from threadmill.sources.scratch import ScratchTable, materialize, sized
 
 DAMPING = 0.85
 STEPS_PER_CHECKPOINT = 5
 MAX_SEARCH_LAYERS = 8
 WALKS_PER_ROW = 16
+TILE_BYTES = 128 << 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -38,12 +40,36 @@ def along(edges: DataFrame) -> Iterator[Step]:
         yield lambda rows: kept.join(salt.replicate(rows), key).drop(*salt.columns)
 
 
-def _iterate(state: DataFrame, step: Step, times: int) -> DataFrame:
+@contextmanager
+def along_tiles(edges: DataFrame) -> Iterator[Step]:
+    """Like :func:`along`, for stored, wide rows that are then summed per ``neighbour``.
+
+    The edges are cached as a square of tiles, cut by both of their ends. A node's incoming edges
+    lie in one strip of tiles, so it costs a partial sum per tile of that strip and not per edge.
+    """
+    if is_small(edges):
+        yield lambda rows: rows.join(edges, "node")
+        return
+    spark = edges.sparkSession
+    tiles = max(spark.sparkContext.defaultParallelism, estimated_bytes(edges) / TILE_BYTES)
+    side = math.ceil(math.sqrt(tiles))
+    strip_no = F.pmod(F.xxhash64("neighbour"), F.lit(side))
+    with ExitStack() as kept:
+        cuts = (edges.where(strip_no == n).repartition(side, "node") for n in range(side))
+        strips = [kept.enter_context(cached(cut.sortWithinPartitions("node"))) for cut in cuts]
+        # The planner knows how a cached table is partitioned only once the cache is filled.
+        concurrently(spark, *(strip.count for strip in strips))
+        yield lambda rows: union_all(strip.join(rows.hint("merge"), "node") for strip in strips)
+
+
+def _iterate(
+    state: DataFrame, step: Step, times: int, store_every: int = STEPS_PER_CHECKPOINT
+) -> DataFrame:
     """Apply ``step`` so many times, storing the state now and then to keep its lineage short."""
     stored = None
     for done in range(1, times + 1):
         state = step(state)
-        if done % STEPS_PER_CHECKPOINT == 0 or done == times:
+        if done % store_every == 0 or done == times:
             outdated, stored = stored, ScratchTable(state)
             state = stored.rows
             if outdated:
@@ -109,13 +135,13 @@ def random_walks(
     )
     restart = start.withColumn("share", F.lit(1 - damping))
     totals = [F.expr(f"sum({value} * share) AS {value}") for value in values]
-    with along(_shares(materialize(edges))) as send:
+    with along_tiles(_shares(materialize(edges))) as send:
 
         def step(state: DataFrame) -> DataFrame:
             moved = send(state).select("neighbour", "pack", *values, F.col("share") * damping)
             return restart.union(moved).groupBy("node", "pack").agg(*totals)
 
-        packed = _iterate(start, step, iterations)
+        packed = _iterate(start, step, iterations, store_every=1)
     each_walk = F.posexplode(F.array(values)).alias("seat", "closeness")
     reached = packed.select("node", "pack", each_walk).where("closeness > 0")
     return salted_join(reached, seats, ["pack", "seat"]).select("origin", "node", "closeness")
