@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.time import micros, require_multiple, shift, window_end
+from threadmill.session import in_bounded_tasks
 from threadmill.sources.scratch import sized
 
 STRETCH = 64
@@ -78,9 +79,10 @@ def sliding_distinct(
     """
     sightings = Window.partitionBy(*member, *keys).orderBy("window_end")
     seen_again = F.least(F.lead("window_end").over(sightings), shift("window_end", horizon))
+    step = [*keys, *member, "window_end"]
+    steps = in_bounded_tasks(rows, step).groupBy(step).agg(F.sum("events").alias("events"))
     spans = (
-        rows.groupBy(*keys, *member, "window_end")
-        .agg(F.sum("events").alias("events"))
+        in_bounded_tasks(steps, [*member, *keys])
         .withColumn("until", seen_again)
         .groupBy(*keys, "window_end", "until")
         .agg(F.count("*").alias("members"), F.sum("events").alias("events"))

@@ -23,6 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+TASK_BYTES = 16 << 20
 
 
 def build_session(
@@ -72,6 +73,25 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that ``rows`` is computed from, or None if one has no known size."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size())]
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return None if unknown in sizes else sum(sizes)
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], growth: float = 1) -> DataFrame:
+    """Deal ``rows`` by ``keys`` so that more input makes more tasks and not larger ones.
+
+    This is for grouping by keys that are mostly distinct: combining them before the shuffle saves
+    little, and holds all that a task yields. Each input row gives about ``growth`` of these rows.
+    """
+    size = scanned_bytes(rows)
+    tasks = shuffle_partitions(rows.sparkSession) if size is None else size * growth / TASK_BYTES
+    return split_by(rows, keys, tasks)
+
+
 def plan_hash(rows: DataFrame) -> int:
     """A hash that is equal for tables which the optimizer reduces to the same plan."""
     return rows._jdf.queryExecution().optimizedPlan().semanticHash()
