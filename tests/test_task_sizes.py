@@ -1,9 +1,12 @@
 """More input makes more tasks, and not larger ones."""
 
+from pyspark.sql import functions as F
+
 from tests.plans import measured
 from tests.support import rows_of
 from threadmill import session
 from threadmill.functions.time import HOUR
+from threadmill.operators import overlap
 from threadmill.operators.windows import sliding_distinct
 
 ROWS_PER_TASK = 100
@@ -24,3 +27,16 @@ def test_distinct_members_are_counted_in_tasks_of_bounded_size(spark, monkeypatc
     counts = sliding_distinct(rows, [], ["member"], 2 * HOUR, HOUR)
     assert measured(counts, "Exchange", "numPartitions")[-2:] == [tasks, tasks]
     assert rows_of(counts, "members") == [(tasks * ROWS_PER_TASK // 2,)] * 3
+
+
+def test_shared_traits_are_counted_by_seeker_in_tasks_of_bounded_size(spark, monkeypatch):
+    ids, tasks = _ids_for_many_tasks(spark, monkeypatch)
+    monkeypatch.setattr(overlap, "MATCHES_PER_TASK", 4 * ROWS_PER_TASK)
+    traits = ids.selectExpr("id AS person_id", "string(id DIV 4) AS trait")
+    nobody = traits.selectExpr("person_id", "person_id AS candidate_id").limit(0)
+    depths = overlap.seeker_depths(traits, nobody, 5)
+    index = overlap.TraitIndex(traits, traits.toDF("candidate_id", "trait"), depths)
+    pairs = index.overlaps({"shared": ""}, nobody).withColumn("task", F.spark_partition_id())
+    placed = rows_of(pairs, "task", "person_id", "shared")
+    assert len({task for task, _, _ in placed}) == tasks
+    assert len(placed) == 3 * len(set(placed)) == 3 * tasks * ROWS_PER_TASK

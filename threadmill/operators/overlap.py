@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.group_search import PAIR, SMALL_GROUP, GroupSearch, Ranking
-from threadmill.operators.joins import keep_listed, many_to_many_join, salted_join, union_all
+from threadmill.operators.joins import Salt, keep_listed, many_to_many_join, salted_join, union_all
+from threadmill.session import split_by
 from threadmill.sources.scratch import ScratchTable, sized
 
 CROWD = 64
+MATCHES_PER_TASK = 1_000_000
 
 _SIDES = {"person_id": "seeks", "candidate_id": "NOT seeks"}
 
@@ -55,6 +57,7 @@ class TraitIndex:
     ):
         self._seeker_traits, self._candidate_traits = seeker_traits, candidate_traits
         self.search: GroupSearch | None = None
+        self._matches = self._widest = 0
         if depths.metrics["seekers"] <= crowd:
             return
         holders = seeker_traits.selectExpr("true AS seeks", "person_id AS id", "trait").union(
@@ -62,11 +65,19 @@ class TraitIndex:
         )
         sides = "count_if(seeks) AS seekers", "count_if(NOT seeks) AS candidates"
         census = holders.groupBy("trait").agg(*map(F.expr, sides))
-        crowded = census.where(F.least("seekers", "candidates") > crowd)
-        crowds = ScratchTable(crowded, traits=F.count("*"))
-        if crowds.metrics["traits"]:
-            self._crowds = crowds.rows.select("trait")
-            in_crowds = salted_join(holders, crowds.rows, ["trait"])
+        is_crowded = F.least("seekers", "candidates") > crowd
+        joined = F.when(~is_crowded, F.col("candidates"))
+        sought = ScratchTable(
+            census.where("seekers > 0"),
+            crowds=F.count_if(is_crowded),
+            matches=F.zeroifnull(F.sum(joined * F.col("seekers"))),
+            widest=F.zeroifnull(F.max(joined)),
+        )
+        self._matches, self._widest = sought.metrics["matches"], sought.metrics["widest"]
+        if sought.metrics["crowds"]:
+            crowds = sized(sought.rows.where(is_crowded))
+            self._crowds = crowds.select("trait")
+            in_crowds = salted_join(holders, crowds, ["trait"])
             self.search = GroupSearch(in_crowds, depths, ranking, min(crowd, SMALL_GROUP))
 
     def overlaps(self, counts: Mapping[str, str], also: DataFrame) -> DataFrame:
@@ -78,9 +89,9 @@ class TraitIndex:
         """
         flags = [name for name in also.columns if name not in PAIR]
         best = [self.search.best_pairs()] if self.search else []
+        matches = union_all([*self._direct_matches(), also, *best])
         pairs = (
-            union_all([*self._direct_matches(), also, *best])
-            .where("person_id <> candidate_id")
+            self._in_tasks(matches.where("person_id <> candidate_id"))
             .groupBy(*PAIR)
             .agg(
                 *(F.expr(f"count_if(startswith(trait, '{p}')) AS {n}") for n, p in counts.items()),
@@ -102,6 +113,18 @@ class TraitIndex:
         zeros = {name: F.lit(0).cast("long") for name in known.columns if name not in PAIR}
         return self._with_crowded(new.withColumns(zeros), counts)
 
+    def _in_tasks(self, matches: DataFrame) -> DataFrame:
+        """Deal matches to tasks of bounded size: by seeker, unless one has too many for a task.
+
+        A seeker's pairs can then be ranked where they are counted.
+        """
+        tasks = self._matches / MATCHES_PER_TASK
+        if tasks <= 1:
+            return matches
+        has_hubs = Salt.sampled_from(self._seeker_traits, ["person_id"]).hot
+        keys = PAIR if has_hubs or self._widest > MATCHES_PER_TASK else ["person_id"]
+        return split_by(matches, keys, tasks)
+
     def _direct_matches(self) -> list[DataFrame]:
         """One row per pair and shared trait that the search does not cover."""
         seekers, candidates = self._seeker_traits, self._candidate_traits
