@@ -7,6 +7,7 @@ from tests.support import rows_of
 from threadmill import session
 from threadmill.functions.time import HOUR
 from threadmill.operators import overlap
+from threadmill.operators.interactions import windowed_counts
 from threadmill.operators.windows import sliding_distinct
 
 ROWS_PER_TASK = 100
@@ -40,3 +41,13 @@ def test_shared_traits_are_counted_by_seeker_in_tasks_of_bounded_size(spark, mon
     placed = rows_of(pairs, "task", "person_id", "shared")
     assert len({task for task, _, _ in placed}) == tasks
     assert len(placed) == 3 * len(set(placed)) == 3 * tasks * ROWS_PER_TASK
+
+
+def test_hourly_interactions_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    ids, tasks = _ids_for_many_tasks(spark, monkeypatch)
+    answers = ids.selectExpr(
+        "id DIV 10 AS owner_id", "id DIV 2 AS actor_id", "timestamp_seconds(id) AS event_ts"
+    )
+    counts = windowed_counts(answers)
+    assert measured(counts, "Exchange", "numPartitions") == [tasks]
+    assert rows_of(counts, "interactions") == [(2,)] * (tasks * ROWS_PER_TASK // 2)

@@ -17,6 +17,7 @@ from threadmill.operators.history import EVENT_IDENTITY
 from threadmill.operators.joins import salted_join, union_all
 from threadmill.operators.ranking import top_k
 from threadmill.operators.windows import sliding_distinct
+from threadmill.session import in_bounded_tasks
 
 # The id comes first because Spark sorts fastest when the first key tells most rows apart.
 PARENT_KEY = ("parent_id", "parent_kind")
@@ -104,7 +105,9 @@ def directed_counts(interactions: DataFrame) -> DataFrame:
 def windowed_counts(interactions: DataFrame, every: timedelta = HOUR) -> DataFrame:
     """The number of ``interactions`` per ``window_end``, owner and actor."""
     end = window_end("event_ts", every).alias("window_end")
-    return interactions.groupBy(end, "owner_id", "actor_id").agg(F.count("*").alias("interactions"))
+    keys = interactions.select(end, "owner_id", "actor_id")
+    groups = in_bounded_tasks(keys, keys.columns).groupBy(keys.columns)
+    return groups.agg(F.count("*").alias("interactions"))
 
 
 def both_ways(interactions: DataFrame) -> DataFrame:
