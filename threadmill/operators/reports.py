@@ -6,12 +6,19 @@ in page order make up the window's report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.time import iso_time
-from threadmill.operators.ranking import numbered
 from threadmill.operators.recommend import FEATURES
+from threadmill.session import fixed_partitions
+from threadmill.sources.scratch import materialize
 
 # The line layouts of the two reports.
 WINDOW_HEADER = "WindowStart: %s WindowEnd: %s"
@@ -20,6 +27,9 @@ POST_STATS_LINE = "PostID: %s | (%s,%s,%s,%s,%s)"
 RECOMMENDATION_LINE = "%s <---> %s ( %s , %s , %s , %s , %s , %s | Total: %s ) "
 
 LINES_PER_PAGE = 10_000
+LINES_PER_TASK = 2_000_000
+
+_SHOWN = ("post_id", "comment_count", "reply_count", "unique_users_hourly")
 
 
 def _fill(layout: str, *values: Column | str) -> Column:
@@ -34,25 +44,71 @@ def _in_order(order: str, text: Column) -> Column:
     return F.array_join(pieces["text"], "")
 
 
-def post_stats_lines(stats: DataFrame) -> DataFrame:
-    """One row per report line: a header as ``line_no`` 0, then the posts by ascending id."""
-    header = _fill(POST_STATS_HEADER, iso_time("window_start"), iso_time("window_end"), "count")
-    headers = (
-        stats.groupBy("window_start", "window_end")
-        .count()
-        .select("window_end", F.lit(0).cast("long").alias("line_no"), header.alias("line_text"))
+def in_report_order(stats: DataFrame) -> DataFrame:
+    """What reports show of ``stats``, sorted into slices of bounded size, with its ``_place``."""
+    order, spark = ["window_end", "post_id"], stats.sparkSession
+    tasks = max(math.ceil(stats.count() / LINES_PER_TASK), fixed_partitions(spark))
+    posts = stats.select("window_start", "window_end", *_SHOWN, "last_activity_ts")
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return posts.repartitionByRange(tasks, *order).sortWithinPartitions(*order).withColumns(places)
+
+
+def post_stats_lines(stats: DataFrame, in_order: bool = False) -> DataFrame:
+    """One row per report line: a header as ``line_no`` 0, then the posts by ascending id.
+
+    A line's number follows from its place and the sizes of the slices before it. Say ``in_order``
+    if ``stats`` is the cached result of :func:`in_report_order`. The lines then keep that order,
+    within tasks and across them, and can be paginated and written without shuffling any text.
+    """
+    placed = stats if in_order else materialize(in_report_order(stats))
+    run, report = ["window_end", "_slice"], Window.partitionBy("window_end")
+    runs = placed.groupBy(run).agg(F.count("*").alias("posts"), F.max("_place").alias("_last"))
+    offsets = runs.select(
+        *run,
+        (F.sum("posts").over(report.orderBy("_slice")) - F.col("_last")).alias("_offset"),
+        F.sum("posts").over(report).alias("count"),
     )
-    shown = ["post_id", "comment_count", "reply_count", "unique_users_hourly"]
+    numbers = F.expr("explode(if(_place + _offset = 1, array(0L, 1L), array(_place + _offset)))")
+    # There is one run per window, and one more for each slice that begins within a window.
+    lines = placed.join(F.broadcast(offsets), run).withColumn("line_no", numbers)
+    header = _fill(POST_STATS_HEADER, iso_time("window_start"), iso_time("window_end"), "count")
     last = F.col("last_activity_ts")
-    line = _fill(POST_STATS_LINE, *shown, F.unix_millis(last), iso_time(last))
-    posts = numbered(stats.select("window_end", *shown, last), ["window_end"], ["post_id"])
-    return headers.union(posts.select("window_end", "rank", line))
+    line = _fill(POST_STATS_LINE, *_SHOWN, F.unix_millis(last), iso_time(last))
+    text = F.when(F.col("line_no") == 0, header).otherwise(line)
+    return lines.select("window_end", "line_no", text.alias("line_text"))
+
+
+def _join_runs(lines: DataFrame, lines_per_page: int) -> DataFrame:
+    """Join the lines of a page that follow each other in a task, under the first one's number."""
+
+    # Being nested, this travels to the executors by value, and they need not have the library.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ends, numbers, texts = batch.columns
+            starts = np.union1d(0, np.flatnonzero(numbers.to_numpy() % lines_per_page == 0))
+            runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), texts)
+            pages = [ends.take(starts), numbers.take(starts), pc.binary_join(runs, "")]
+            yield pa.record_batch(pages, names=["window_end", "page_no", "report"])
+
+    texts = lines.select("window_end", "line_no", _with_newline().alias("text"))
+    return texts.mapInArrow(join, "window_end timestamp, page_no long, report string")
+
+
+def _with_newline() -> Column:
+    return F.concat("line_text", F.lit("\n"))
+
 
+def paginate(
+    lines: DataFrame, lines_per_page: int = LINES_PER_PAGE, in_order: bool = False
+) -> DataFrame:
+    """Join report lines into pages of bounded size, each line ending in a newline.
 
-def paginate(lines: DataFrame, lines_per_page: int = LINES_PER_PAGE) -> DataFrame:
-    """Join report lines into pages of bounded size, each line ending in a newline."""
+    Lines that are ``in_order`` are joined where they lie, and their pages keep that order.
+    """
+    if in_order:
+        return _join_runs(lines, lines_per_page)
     pages = lines.groupBy("window_end", F.expr(f"line_no DIV {lines_per_page}").alias("page_no"))
-    return pages.agg(_in_order("line_no", F.concat("line_text", F.lit("\n"))).alias("report"))
+    return pages.agg(_in_order("line_no", _with_newline()).alias("report"))
 
 
 def whole_reports(pages: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from threadmill.operators.cleaning import blacklist_closure
 from threadmill.operators.joins import keep_listed, salted_join
 from threadmill.operators.post_stats import EXPIRY, SNAPSHOT, SNAPSHOT_KEY, TOTALS, Cadence
 from threadmill.plans.steps import read_export, scan_cleaned_events, scan_files, store_clean_export
-from threadmill.sources.output import Output
+from threadmill.session import cached
+from threadmill.sources.output import COMPACT_CODEC, Output
 from threadmill.sources.scratch import materialize, sized
 from threadmill.sources.stored import BatchTable, KeyedTable
 from threadmill.sources.tables import read_table
@@ -82,8 +83,11 @@ def post_stats_report(
     """Write the active-post statistics as one text report per window, and return its lines."""
     output = Output(spark, output_dir)
     stats = active_post_stats(spark, data_dir, output.folder.path, cadence=cadence)
-    lines = output.table("report_lines", reports.post_stats_lines(stats))
-    output.store("reports", lambda path: write_reports(reports.paginate(lines), path))
+    with cached(reports.in_report_order(stats)) as posts:
+        rendered = reports.post_stats_lines(posts, in_order=True)
+        lines = output.table("report_lines", rendered, compression=COMPACT_CODEC)
+        pages = reports.paginate(rendered, in_order=True)
+        output.store("reports", lambda path: write_reports(pages, path, in_order=True))
     return lines
 
 

@@ -71,9 +71,9 @@ class Output:
         staging.rename_to(target)
         return target.path
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as stored."""
-        self._write(name, rows, "parquet", {})
+    def table(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
+        """Write a Parquet table, with the writer's ``options``, and return it as stored."""
+        self._write(name, rows, "parquet", options)
         return self.spark.read.schema(rows.schema).parquet((self.folder / name).path)
 
     def daily_table(self, name: str, rows: DataFrame, time: str) -> DataFrame:

@@ -44,8 +44,10 @@ class Topics(Protocol):
     def publish(self, topic: str, messages: DataFrame, batch_id: int) -> None:
         """Send each ``copy`` of each ``payload`` without a key, in the order of ``event_ms``."""
 
-    def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
-        """Send the pages of text reports."""
+    def publish_reports(
+        self, topic: str, pages: DataFrame, batch_id: int, in_order: bool = False
+    ) -> None:
+        """Send the pages of text reports, which may be dealt to tasks ``in_order`` already."""
 
     def subscribe(self, topics: Collection[str], batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """A stream of the topics' messages from their start, about ``batch_bytes`` at a time."""
@@ -75,8 +77,11 @@ def queue_files(folder: Location) -> None:
         (folder / name).set_modified(epoch_ms)
 
 
-def write_reports(pages: DataFrame, path: str) -> None:
-    """Write a folder per window, whose files in name order make up that window's report."""
+def write_reports(pages: DataFrame, path: str, in_order: bool = False) -> None:
+    """Write a folder per window, whose files in name order make up that window's report.
+
+    Pages that are dealt to their tasks ``in_order`` already are written without a shuffle.
+    """
     order = ["window", "page_no"]
     files = pages.select(
         F.translate(iso_time("window_end"), ":-", "").alias("window"),
@@ -84,10 +89,10 @@ def write_reports(pages: DataFrame, path: str) -> None:
         # The text writer puts back the newline that ends a page.
         F.expr("left(report, length(report) - 1)").alias("text"),
     )
-    # Creating files costs more than filling them, so the tasks are not coalesced by size.
-    spread = files.repartitionByRange(fixed_partitions(pages.sparkSession), *order)
-    in_order = spread.sortWithinPartitions(*order).drop("page_no")
-    in_order.write.partitionBy("window").text(path)
+    if not in_order:
+        # Creating files costs more than filling them, so the tasks are not coalesced by size.
+        files = files.repartitionByRange(fixed_partitions(pages.sparkSession), *order)
+    files.sortWithinPartitions(*order).drop("page_no").write.partitionBy("window").text(path)
 
 
 class FolderTopics:
@@ -110,9 +115,12 @@ class FolderTopics:
 
         table.commit(batch_id, write)
 
-    def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
+    def publish_reports(
+        self, topic: str, pages: DataFrame, batch_id: int, in_order: bool = False
+    ) -> None:
         """Store the reports as text files, in a folder per batch and window."""
-        Batches(self.root / topic).commit(batch_id, lambda path: write_reports(pages, path))
+        batches = Batches(self.root / topic)
+        batches.commit(batch_id, lambda path: write_reports(pages, path, in_order))
 
     def subscribe(self, topics: Collection[str], batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """A stream of the topics' messages: whole files, of each topic at least one at a time."""
@@ -166,7 +174,9 @@ class KafkaTopics:
             for part in _in_turn(timed):
                 self._send(topic, event_records(part))
 
-    def publish_reports(self, topic: str, pages: DataFrame, batch_id: int) -> None:
+    def publish_reports(
+        self, topic: str, pages: DataFrame, batch_id: int, in_order: bool = False
+    ) -> None:
         """Send each window's whole report as one message without a key, in window order."""
         limit = int(self.options.get("kafka.max.request.size", MAX_REQUEST_BYTES))
         with scratch_scope():

@@ -13,6 +13,7 @@ from threadmill.operators import reports
 from threadmill.operators.joins import salted_join
 from threadmill.operators.post_stats import SNAPSHOT, Cadence
 from threadmill.operators.recommend import HORIZON, Recommender
+from threadmill.session import cached
 from threadmill.sources.stored import BatchTable
 from threadmill.sources.topics import Topics
 from threadmill.streaming.job import LiveJob
@@ -61,9 +62,11 @@ def active_post_reports(
     sent, headers = job.tally("reports", "sent"), F.count_if(F.col("line_no") == 0)
 
     def publish(snapshots: DataFrame, batch_id: int) -> None:
-        counted = lines.append_observed(reports.post_stats_lines(snapshots), batch_id, sent=headers)
-        pages = reports.paginate(lines.read([batch_id]))
-        results.publish_reports(POST_STATS_TOPIC, pages, batch_id)
+        with cached(reports.in_report_order(snapshots)) as posts:
+            rendered = reports.post_stats_lines(posts, in_order=True)
+            counted = lines.append_observed(rendered, batch_id, sent=headers)
+            pages = reports.paginate(rendered, in_order=True)
+            results.publish_reports(POST_STATS_TOPIC, pages, batch_id, True)
         sent.add(batch_id, counted)
 
     feed = TopicFeed(job, messages, clock, Deadline(cadence.every, disorder), ACTIVITY_TYPES)
