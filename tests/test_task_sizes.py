@@ -7,7 +7,7 @@ from tests.support import rows_of
 from threadmill import session
 from threadmill.functions.time import HOUR
 from threadmill.operators import overlap
-from threadmill.operators.interactions import windowed_counts
+from threadmill.operators.interactions import feed_interactions, windowed_counts
 from threadmill.operators.windows import sliding_distinct
 
 ROWS_PER_TASK = 100
@@ -51,3 +51,16 @@ def test_hourly_interactions_are_counted_in_tasks_of_bounded_size(spark, monkeyp
     counts = windowed_counts(answers)
     assert measured(counts, "Exchange", "numPartitions") == [tasks]
     assert rows_of(counts, "interactions") == [(2,)] * (tasks * ROWS_PER_TASK // 2)
+
+
+def test_answers_meet_their_parents_in_tasks_of_bounded_size(large, monkeypatch):
+    ids, tasks = _ids_for_many_tasks(large, monkeypatch)
+    feed = ids.selectExpr(
+        *("id AS delivery_id", "if(id % 2 = 0, 'p', 'l') AS event_type", "id AS person_id"),
+        *("id DIV 2 AS post_id", "bigint(NULL) AS comment_id", "comment_id AS reply_to_comment_id"),
+        *("timestamp_seconds(id) AS event_ts", "event_ts AS arrival_ts"),
+    )
+    matched = feed_interactions(feed)
+    assert matched.rdd.getNumPartitions() == 2 * tasks
+    posts = range(0, tasks * ROWS_PER_TASK, 2)
+    assert rows_of(matched, "owner_id", "actor_id") == [(n, n + 1) for n in posts]

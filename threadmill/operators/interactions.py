@@ -17,7 +17,7 @@ from threadmill.operators.history import EVENT_IDENTITY
 from threadmill.operators.joins import salted_join, union_all
 from threadmill.operators.ranking import top_k
 from threadmill.operators.windows import sliding_distinct
-from threadmill.session import in_bounded_tasks
+from threadmill.session import bounded_tasks, in_bounded_tasks
 
 # The id comes first because Spark sorts fastest when the first key tells most rows apart.
 PARENT_KEY = ("parent_id", "parent_kind")
@@ -79,7 +79,8 @@ def feed_interactions(feed: DataFrame, answers: DataFrame | None = None) -> Data
     """
     owners = _least_parents(feed, *ARRIVAL_ORDER, "person_id")
     asked = children(feed if answers is None else answers, "delivery_id")
-    return salted_join(asked, owners, PARENT_KEY).selectExpr(
+    tasks = bounded_tasks(asked) + bounded_tasks(owners)
+    return salted_join(asked, owners, PARENT_KEY, tasks=tasks).selectExpr(
         "delivery_id", "kind", "parent.person_id AS owner_id", "actor_id", "event_ts"
     )
 

@@ -21,6 +21,7 @@ from threadmill.session import (
     is_small,
     plan_hash,
     shuffle_partitions,
+    split_by,
 )
 from threadmill.sources.scratch import materialize, sized
 
@@ -117,19 +118,22 @@ def salted_join(
     how: str = "inner",
     *,
     costly: bool = False,
+    tasks: float = 0,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Sampling reads ``rows`` one more
-    time, so say when they are ``costly`` to compute, and they are stored first.
+    time, so say when they are ``costly`` to compute, and they are stored first. A join that needs
+    a shuffle runs in so many ``tasks`` or more.
     """
     if is_small(table) or is_small(rows):
         return rows.join(table, list(keys), how)
     if costly:
         rows = materialize(rows)
     salt = Salt.sampled_from(rows, keys)
-    joined = salt.spread(rows).join(salt.replicate(table), [*keys, *salt.columns], how)
-    return joined.drop(*salt.columns)
+    on = [*keys, *salt.columns]
+    left, right = (split_by(side, on, tasks) for side in (salt.spread(rows), salt.replicate(table)))
+    return left.join(right, on, how).drop(*salt.columns)
 
 
 def keep_listed(rows: DataFrame, listed: DataFrame, *, costly: bool = False) -> DataFrame:

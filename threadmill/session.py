@@ -81,15 +81,19 @@ def scanned_bytes(rows: DataFrame) -> int | None:
     return None if unknown in sizes else sum(sizes)
 
 
+def bounded_tasks(rows: DataFrame, growth: float = 1) -> float:
+    """How many tasks of bounded size ``growth`` times the input of ``rows`` fills."""
+    size = scanned_bytes(rows)
+    return shuffle_partitions(rows.sparkSession) if size is None else size * growth / TASK_BYTES
+
+
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], growth: float = 1) -> DataFrame:
     """Deal ``rows`` by ``keys`` so that more input makes more tasks and not larger ones.
 
     This is for grouping by keys that are mostly distinct: combining them before the shuffle saves
     little, and holds all that a task yields. Each input row gives about ``growth`` of these rows.
     """
-    size = scanned_bytes(rows)
-    tasks = shuffle_partitions(rows.sparkSession) if size is None else size * growth / TASK_BYTES
-    return split_by(rows, keys, tasks)
+    return split_by(rows, keys, bounded_tasks(rows, growth))
 
 
 def plan_hash(rows: DataFrame) -> int:
