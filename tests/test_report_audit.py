@@ -1,6 +1,8 @@
 """Published reports are read back, judged and compared. The reports here are made up."""
 
+from tests.plans import measured
 from tests.support import at, frame, rows_of
+from threadmill import session
 from threadmill.operators.report_audit import (
     POST_STATS,
     RECOMMENDATIONS,
@@ -58,3 +60,12 @@ def test_a_recommendation_s_rank_is_its_position_among_its_target_s_lines(spark)
 
 def test_a_topic_without_reports_has_no_lines(spark, tmp_path):
     assert FolderTopics(Location(spark, str(tmp_path))).read_reports("silent").isEmpty()
+
+
+def test_many_entries_are_sorted_once_to_be_compared(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 800)
+    shown = (f"id AS {name}" for name in POST_STATS.shown)
+    entries = spark.range(100).selectExpr("id % 1 AS window_end", "id AS post_id", *shown)
+    summary = summarize(compare(entries.where("post_id > 0"), entries, POST_STATS))
+    assert len(measured(summary, "Sort", "peakMemory")) == 1
+    assert rows_of(summary.drop("window_end")) == [(99, 0, 1, 0)]

@@ -39,8 +39,11 @@ def audit_reports(
         entries, unreadable = report_audit.parse_reports(results.read_reports(topic), layout)
         output.table(f"quarantine/{topic}", unreadable)
         published = output.table(f"published/{topic}", entries)
-        compared = materialize(report_audit.compare(published, true, layout))
-        output.table(f"mismatches/{topic}", compared.where("verdict <> 'equal'"))
+        # Equal entries are only counted, so their values are not stored.
+        differs = F.col("verdict") != "equal"
+        details = {n: F.when(differs, F.col(n)) for n in (*layout.key, "published", "expected")}
+        compared = materialize(report_audit.compare(published, true, layout).withColumns(details))
+        output.table(f"mismatches/{topic}", compared.where(differs))
         return report_audit.summarize(compared).select(F.lit(topic).alias("topic"), "*")
 
     def statistics() -> DataFrame:
