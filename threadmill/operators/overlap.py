@@ -98,7 +98,7 @@ class TraitIndex:
                 *(F.expr(f"coalesce(max({flag}), 0L) AS {flag}") for flag in flags),
             )
         )
-        return self._with_crowded(pairs, counts) if self.search else pairs
+        return self._with_crowded(pairs, counts, self._deals_by_seeker()) if self.search else pairs
 
     def further_overlaps(
         self, counts: Mapping[str, str], known: DataFrame, also: DataFrame, pools: DataFrame
@@ -118,12 +118,14 @@ class TraitIndex:
 
         A seeker's pairs can then be ranked where they are counted.
         """
-        tasks = self._matches / MATCHES_PER_TASK
-        if tasks <= 1:
-            return matches
-        has_hubs = Salt.sampled_from(self._seeker_traits, ["person_id"]).hot
-        keys = PAIR if has_hubs or self._widest > MATCHES_PER_TASK else ["person_id"]
-        return split_by(matches, keys, tasks)
+        keys = ["person_id"] if self._deals_by_seeker() else PAIR
+        return split_by(matches, keys, self._matches / MATCHES_PER_TASK)
+
+    def _deals_by_seeker(self) -> bool:
+        """Whether the matches need several tasks, and those of any one seeker fit into one."""
+        if self._matches <= MATCHES_PER_TASK or self._widest > MATCHES_PER_TASK:
+            return False
+        return not Salt.sampled_from(self._seeker_traits, ["person_id"]).hot
 
     def _direct_matches(self) -> list[DataFrame]:
         """One row per pair and shared trait that the search does not cover."""
@@ -139,12 +141,20 @@ class TraitIndex:
             sides.append((searched, sized(keep_listed(candidates, asked))))
         return [many_to_many_join(sized(left), right, ["trait"]) for left, right in sides]
 
-    def _with_crowded(self, pairs: DataFrame, counts: Mapping[str, str]) -> DataFrame:
-        """Add the traits that the search covers to the ``counts`` of ``pairs``."""
+    def _with_crowded(
+        self, pairs: DataFrame, counts: Mapping[str, str], by_seeker: bool = False
+    ) -> DataFrame:
+        """Add the traits that the search covers to the ``counts`` of ``pairs``.
+
+        Pairs that are dealt ``by_seeker`` meet their seekers' traits where they lie.
+        """
         listed = pairs
         for person, side in _SIDES.items():
             lists = self.search.lists.where(side)[["id", "traits"]].toDF(person, f"of_{person}")
-            listed = salted_join(listed, lists, [person], "left", costly=True)
+            if by_seeker and person == "person_id":
+                listed = listed.join(lists, person, "left")
+            else:
+                listed = salted_join(listed, lists, [person], "left", costly=True)
         shared = listed.withColumn("_both", F.array_intersect("of_person_id", "of_candidate_id"))
         totals = {
             name: F.expr(f"{name} + nvl(array_size(filter(_both, t -> startswith(t, '{p}'))), 0)")
