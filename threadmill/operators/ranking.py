@@ -7,13 +7,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadmill.operators.joins import many_to_many_join
+from threadmill.operators.joins import SAMPLE_FRACTION, many_to_many_join, salted_join
 from threadmill.session import is_small
 from threadmill.sources.scratch import ScratchTable, sized
 
 Order = Sequence[Column | str]
 
 FIRST_TIER = 16
+# Each range of values ends at such a share of all rows, so the lowest ranges are the narrowest.
+RANGE_SHARES = [0.7**n for n in range(1, 26)]
 
 
 def _running(
@@ -96,6 +98,30 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFra
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 
 
+def lowest_ranges(rows: DataFrame, keys: Sequence[str], column: str, k: int) -> DataFrame:
+    """The ``k`` rows of each group with the least number in ``column``, and some of the next.
+
+    This spares :func:`top_k` a sort of all the stored ``rows``, which must have no nulls. A sample
+    cuts the numbers into ranges, and exact counts tell how many of these each group needs.
+    """
+    if is_small(rows):
+        return rows
+    sample = rows.sample(SAMPLE_FRACTION, seed=0)
+    ends = sample.select(F.percentile_approx(column, RANGE_SHARES)).first()[0] or []
+    position = sum(((F.col(column) > end).cast("int") for end in set(ends)), F.lit(0))
+    ranged = rows.withColumn("_range", position)
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range"))
+    needed = (
+        ranged.groupBy(*keys, "_range")
+        .count()
+        .withColumn("_below", so_far - F.col("count"))
+        .where(F.col("_below") < k)
+        .groupBy(*keys)
+        .agg(F.max("_range").alias("_last"))
+    )
+    return salted_join(ranged, sized(needed), keys).where("_range <= _last").select(rows.columns)
+
+
 def top_k_per_bit(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, bits: str
 ) -> DataFrame:

@@ -31,9 +31,9 @@ from threadmill.operators.joins import (
 )
 from threadmill.operators.overlap import CROWD, TraitIndex, seeker_depths
 from threadmill.operators.profiles import TRAIT_FEATURES, Profiles, non_targets, targets
-from threadmill.operators.ranking import take_leading, top_k, top_k_per_bit
+from threadmill.operators.ranking import lowest_ranges, take_leading, top_k, top_k_per_bit
 from threadmill.operators.windows import pack_windows, slide, unpack_windows
-from threadmill.session import concurrently, is_small, split_by
+from threadmill.session import bounded_tasks, concurrently, in_bounded_tasks, is_small, split_by
 from threadmill.sources.scratch import ScratchTable, materialize, sized
 
 HORIZON = timedelta(hours=4)
@@ -42,6 +42,8 @@ FEATURES = ("online_points", "interactions", *TRAIT_FEATURES, "friend_penalty",
 # Friend lists are longer than tag lists, so it takes more people to make a crowd.
 FRIEND_CROWD = 256
 SCORED_PER_TASK = 500_000
+# A candidate's steps are stored side by side, and compress this much better than other rows.
+PRESENCE_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -91,16 +93,25 @@ class Recent:
         return cls(stored, sized(stored.select("window_end").distinct()), horizon, every)
 
     def present(self, candidates: DataFrame) -> DataFrame:
-        """Per single step of time, the candidates at either end of an interaction."""
+        """Per single step of time, the distinct ``candidates`` at either end of an interaction."""
         ends = F.explode(F.array("owner_id", "actor_id")).alias("candidate_id")
-        sightings = self.counts.select("window_end", ends)
-        seen = pack_windows(sightings, ["candidate_id"], self.every, self.every)
-        return unpack_windows(seen.join(candidates, "candidate_id", "left_semi"), self.every)
+        sightings, key = self.counts.select("window_end", ends), ["candidate_id"]
+        tasks, step = bounded_tasks(sightings, growth=2), (self.every, self.every)
+        if tasks > 1 and (salt := Salt.sampled_from(sightings, key)).hot:
+            lanes = [*key, salt.lane]
+            per_lane = pack_windows(split_by(salt.spread(sightings), lanes, tasks), lanes, *step)
+            per_stretch = split_by(per_lane, key, tasks).groupBy(*key, "stretch")
+            seen = per_stretch.agg(F.bit_or("windows").alias("windows"))
+        else:
+            seen = pack_windows(split_by(sightings, key, tasks), key, *step)
+        # Spark would move a semi join ahead of the packing, and sort every sighting for it.
+        return unpack_windows(seen.join(split_by(candidates[key], key, tasks), key), self.every)
 
     def online(self, present: DataFrame) -> DataFrame:
         """Per candidate, the packed windows that have them :meth:`present` in their horizon."""
         reported = pack_windows(self.windows, [], self.every, self.every).toDF("stretch", "wanted")
-        reached = pack_windows(present, ["candidate_id"], self.horizon, self.every)
+        dealt = in_bounded_tasks(present, ["candidate_id"], PRESENCE_GROWTH)
+        reached = pack_windows(dealt, ["candidate_id"], self.horizon, self.every)
         return (
             reached.join(F.broadcast(reported), "stretch")
             .selectExpr("candidate_id", "stretch", "windows & wanted AS windows")
@@ -293,9 +304,12 @@ class Recommender:
 
     def _first_online(self, present: DataFrame, recent: Recent) -> DataFrame:
         """The smallest ids online in any window, each with the best ``rank`` that it reaches."""
-        by_id = ["window_end"], ["candidate_id"], self._depths.metrics["deepest"]
-        online = recent.into_windows(top_k(present, *by_id).drop("rank")).distinct()
-        return top_k(online, *by_id).groupBy("candidate_id").agg(F.min("rank").alias("rank"))
+        window, depth = ["window_end"], self._depths.metrics["deepest"]
+        leading = lowest_ranges(present, window, "candidate_id", depth)
+        online = sized(unpack_windows(recent.online(leading), recent.every))
+        contenders = lowest_ranges(online, window, "candidate_id", depth)
+        first = top_k(contenders, window, ["candidate_id"], depth)
+        return first.groupBy("candidate_id").agg(F.min("rank").alias("rank"))
 
     def _unrelated(self, first: DataFrame, similar: DataFrame) -> DataFrame:
         """Each seeker with those of the ``first`` ids that it may need and ``similar`` lacks."""
