@@ -63,6 +63,7 @@ def test_rows_too_few_for_a_sample_are_all_kept(large, size):
         "recommendation_backtest",
         "recommendation_changes",
         "recommendation_report",
+        "who_to_follow_online",
     ],
 )
 def test_few_of_the_people_online_are_sorted_by_id(large, tmp_path, monkeypatch, name):
