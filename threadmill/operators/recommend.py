@@ -44,6 +44,8 @@ FRIEND_CROWD = 256
 SCORED_PER_TASK = 500_000
 # A candidate's steps are stored side by side, and compress this much better than other rows.
 PRESENCE_GROWTH = 4
+# Likewise for contacts, in which the same few seekers recur.
+CONTACT_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,10 @@ class Recent:
         """Per window, seeker and candidate, their recent ``interactions`` in either direction."""
         sought = keep_listed(both_ways(between_people(self.counts)), seekers)
         offered = keep_listed(sought.withColumnRenamed("other_id", "candidate_id"), candidates)
-        per_pair = self.into_windows(offered).groupBy("window_end", *PAIR)
+        # A pair has at most two rows per step, so no celebrity can overload a task.
+        steps = sized(offered.select("window_end", *PAIR, "interactions"))
+        dealt = in_bounded_tasks(steps, PAIR, CONTACT_GROWTH * self.horizon / self.every)
+        per_pair = self.into_windows(dealt).groupBy("window_end", *PAIR)
         return per_pair.agg(F.sum("interactions").alias("interactions"))
 
     def contacts_afterwards(self, seekers: DataFrame, candidates: DataFrame) -> DataFrame:
