@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from threadmill.functions.time import HOUR, utc_date, window_end
 from threadmill.operators.activity import COUNTS, activity, kind_counts, sums
 from threadmill.operators.history import EVENT_IDENTITY
-from threadmill.operators.joins import salted_join, union_all
+from threadmill.operators.joins import Salt, salted_join, union_all
 from threadmill.operators.ranking import top_k
 from threadmill.operators.windows import sliding_distinct
-from threadmill.session import bounded_tasks, in_bounded_tasks
+from threadmill.session import bounded_tasks, in_bounded_tasks, split_by
 
 # The id comes first because Spark sorts fastest when the first key tells most rows apart.
 PARENT_KEY = ("parent_id", "parent_kind")
@@ -69,7 +69,13 @@ def parent_rows(events: DataFrame, *fields: str) -> DataFrame:
 
 
 def _least_parents(events: DataFrame, *fields: str) -> DataFrame:
-    return parent_rows(events, *fields).groupBy(*PARENT_KEY).agg(F.min("parent").alias("parent"))
+    """The least row of each parent. Finding it takes a sort, so it runs in bounded tasks."""
+    rows, least = parent_rows(events, *fields), F.min("parent").alias("parent")
+    tasks = bounded_tasks(rows)
+    if tasks > 1 and (salt := Salt.sampled_from(rows, PARENT_KEY)).hot:
+        lanes = [*PARENT_KEY, salt.lane]
+        rows = split_by(salt.spread(rows), lanes, tasks).groupBy(lanes).agg(least)
+    return split_by(rows, PARENT_KEY, tasks).groupBy(*PARENT_KEY).agg(least)
 
 
 def feed_interactions(feed: DataFrame, answers: DataFrame | None = None) -> DataFrame:
