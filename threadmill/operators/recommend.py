@@ -96,9 +96,10 @@ class Recent:
 
     def present(self, candidates: DataFrame) -> DataFrame:
         """Per single step of time, the distinct ``candidates`` at either end of an interaction."""
-        ends = F.explode(F.array("owner_id", "actor_id")).alias("candidate_id")
-        sightings, key = self.counts.select("window_end", ends), ["candidate_id"]
-        tasks, step = bounded_tasks(sightings, growth=2), (self.every, self.every)
+        # In a wide shuffle a task holds all that it yields, so each end gets its own scan.
+        ends = (F.col(end).alias("candidate_id") for end in ("owner_id", "actor_id"))
+        sightings = union_all(self.counts.select("window_end", end) for end in ends)
+        key, tasks, step = ["candidate_id"], bounded_tasks(sightings), (self.every, self.every)
         if tasks > 1 and (salt := Salt.sampled_from(sightings, key)).hot:
             lanes = [*key, salt.lane]
             per_lane = pack_windows(split_by(salt.spread(sightings), lanes, tasks), lanes, *step)
